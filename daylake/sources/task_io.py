@@ -1,0 +1,132 @@
+"""File operations that run inside Spark tasks, one file per row.
+
+A location is a plain path or ``scheme://authority/path`` for any store that ``pyarrow.fs``
+knows. As in Hadoop, the path part is literal: nothing in it is percent-decoded.
+"""
+
+import contextlib
+import hashlib
+import re
+import sys
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from daylake.functions.text import ColumnOrName, column
+from daylake.runtime import as_struct
+
+CHUNK_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 32 * 1024 * 1024
+
+_LOCATION = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
+_SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
+_file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so that executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def for_each_row(
+    df: DataFrame,
+    action: Callable[..., tuple],
+    arguments: Sequence[ColumnOrName],
+    results: str,
+    keep: Sequence[str],
+) -> DataFrame:
+    """Call ``action`` on each row's ``arguments``; return the ``keep`` columns and its results.
+
+    A row with a null argument is skipped and gets null results. Output batches are cut by size,
+    so a task holds only a few large results at a time. ``action`` runs again if its task does.
+    """
+    kept_fields = [df.schema[name] for name in keep]
+    result_struct = as_struct(results)
+    result_type = pa.struct(to_arrow_schema(result_struct))
+    n_kept, skipped = len(keep), (None,) * len(result_struct)
+
+    def output(batch: pa.RecordBatch, end: int, values: list[tuple]) -> pa.RecordBatch:
+        kept = batch.slice(end - len(values), len(values)).columns[:n_kept]
+        added = pa.array(values, result_type).flatten()
+        return pa.record_batch([*kept, *added], names=[*keep, *result_struct.names])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, n_bytes = [], 0
+            inputs = (array.to_pylist() for array in batch.columns[n_kept:])
+            for end, row in enumerate(zip(*inputs), start=1):
+                values.append(skipped if None in row else action(*row))
+                n_bytes += sum(len(value) for value in values[-1] if isinstance(value, bytes))
+                if n_bytes >= BATCH_BYTES or end == batch.num_rows:
+                    yield output(batch, end, values)
+                    values, n_bytes = [], 0
+
+    named = [column(argument).alias(f"_argument_{n}") for n, argument in enumerate(arguments)]
+    return df.select(*keep, *named).mapInArrow(run, StructType([*kept_fields, *result_struct]))
+
+
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location, and the path inside it."""
+    parts = _LOCATION.fullmatch(location)
+    scheme, authority, path = parts.groups("") if parts else ("file", "", location)
+    root = f"{_SCHEME_ALIASES.get(scheme, scheme)}://{authority}/"
+    if root not in _file_systems:
+        _file_systems[root] = fs.FileSystem.from_uri(root)
+    file_system, base = _file_systems[root]
+    return file_system, base.rstrip("/") + path
+
+
+def exists(location: str) -> bool:
+    """Whether a file is there."""
+    file_system, path = resolve(location)
+    return file_system.get_file_info(path).is_file
+
+
+def read_chunks(location: str) -> Iterator[bytes]:
+    """The stored bytes of a file, a piece at a time. Nothing is unpacked, whatever its name."""
+    file_system, path = resolve(location)
+    with file_system.open_input_file(path) as stream:
+        size = stream.size()
+        for start in range(0, size, CHUNK_BYTES):
+            yield stream.read(min(CHUNK_BYTES, size - start))
+
+
+def write(location: str, chunks: Iterable[bytes]) -> None:
+    """Create or replace a file. It is written under a hidden name and shown only when whole."""
+    file_system, path = resolve(location)
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    if file_system.type_name not in ("s3", "gcs"):
+        file_system.create_dir(folder)
+    try:
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
+        file_system.move(draft, path)
+    except OSError:
+        with contextlib.suppress(OSError):
+            file_system.delete_file(draft)
+        raise
+
+
+def is_draft(name: str) -> bool:
+    """Whether a file is what an interrupted :func:`write` left behind."""
+    return re.fullmatch(r"\.[0-9a-f]{32}\.draft", name) is not None
+
+
+def fingerprint(location: str) -> tuple[int, str]:
+    """The length and SHA-256 digest of a file as it is stored."""
+    n_bytes, digest = 0, hashlib.sha256()
+    for chunk in read_chunks(location):
+        n_bytes += len(chunk)
+        digest.update(chunk)
+    return n_bytes, digest.hexdigest()
+
+
+ship_with_tasks(__name__)
