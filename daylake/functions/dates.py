@@ -5,6 +5,7 @@ Parsers check the layout first and then cast, so a bad value gives null under an
 """
 
 import re
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -42,6 +43,12 @@ def days_between(first_day: date | str, last_day: date | str) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def is_one_of(day: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether a date is among ``days``. On a partition column this prunes the other folders."""
+    literals = ", ".join(f"DATE '{each}'" for each in days)
+    return F.array_contains(F.expr(f"CAST(array({literals}) AS array<date>)"), column(day))
+
+
 def parse_run_date(text: ColumnOrName) -> Column:
     """A real day/month/year date from 1900 on, padded or not; otherwise null."""
     iso = F.regexp_replace(text, _RUN_DATE, "$3-$2-$1")

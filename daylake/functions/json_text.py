@@ -36,10 +36,13 @@ def record_count(body: ColumnOrName) -> Column:
     return F.when(is_blank(body), 0).otherwise(count)
 
 
-def records(body: ColumnOrName, schema: Schema) -> Column:
-    """The body's records as an array of ``schema``; null if it has none or is malformed."""
-    parsed = F.from_json(body, ArrayType(as_struct(schema)), STANDARD_JSON)
-    return F.when(record_count(body) > 0, parsed)
+def records(body: ColumnOrName, schema: Schema, count: Column | None = None) -> Column:
+    """The body's records as an array of ``schema``; null if it has none or is malformed.
+
+    Pass the :func:`record_count` if it is at hand, so that the body is not checked again.
+    """
+    count = record_count(body) if count is None else count
+    return F.when(count > 0, F.from_json(body, ArrayType(as_struct(schema)), STANDARD_JSON))
 
 
 def record_texts(body: ColumnOrName) -> Column:

@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daylake.functions import json_text
+from daylake.functions import csv_text
 from daylake.functions.amounts import json_cents
 from daylake.operators import csv_files, events, json_files
 from daylake.operators.invoices import DELIVERY_ORDER
-from daylake.operators.keyed import latest_per_key
-from daylake.runtime import Schema, as_struct, materialize, run_concurrently
+from daylake.runtime import Schema, as_struct, materialize
 from daylake.schemas import INVOICE_SCHEMA, LOAD_DATE
 from daylake.sources import tables
 from daylake.sources.landing import set_aside
 from daylake.sources.merge import merge_into
+from daylake.sources.warehouse import TABLE, Warehouse
 
 
 def load_csv_by_header(
@@ -31,16 +31,16 @@ def load_csv_by_header(
     tables.overwrite_partitions(csv_files.records_by_header(usable, fields), table_path)
 
 
-def load_sound_csv_lines(
-    files: DataFrame, schema: Schema, table_path: str, quarantine_path: str
-) -> None:
-    """Load the well-formed lines of CSV files; store each other line with its file and reason."""
+def load_sound_csv_lines(files: DataFrame, schema: Schema, warehouse: Warehouse, name: str) -> None:
+    """Load the well-formed lines of CSV files into the table ``name``.
+
+    The same pass stores every other ``line``, with its ``reason``, in ``<name>_quarantine``.
+    """
     lines = csv_files.check_lines(tables.gathered(files), len(as_struct(schema)))
-    sound = lines.where(F.col("reason").isNull()).drop("reason")
-    _write_both(
-        (csv_files.parse_lines(sound, schema), table_path),
-        (lines.where(F.col("reason").isNotNull()), quarantine_path),
-    )
+    is_sound, line = F.isnull("reason"), F.col("line")
+    fields = F.when(is_sound, csv_text.parse_line(line, schema))
+    rows = lines.withColumns({"_fields": fields, "line": F.when(~is_sound, line)})
+    _store_apart(rows.select("_fields.*", *lines.columns), is_sound, warehouse, name)
 
 
 def validate_json_files(files: DataFrame, id_member: str, quarantine_path: str) -> DataFrame:
@@ -57,14 +57,12 @@ def recover_json_records(files: DataFrame, table_path: str) -> None:
     tables.overwrite_partitions(tables.gathered(json_files.lost_records(files)), table_path)
 
 
-def load_typed_events(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Store events with typed columns, and those that do not convert unchanged in a quarantine."""
-    typed, problems = events.type_events(raw), F.col("problems")
-    rejected = typed.where(problems.isNotNull()).select(*raw.columns, problems)
-    _write_both(
-        (typed.where(problems.isNull()).drop("problems"), table_path),
-        (tables.gathered(rejected), quarantine_path),
-    )
+def load_typed_events(raw: DataFrame, warehouse: Warehouse, name: str) -> None:
+    """Store the events, with typed columns beside the raw ones, in the table ``name``.
+
+    The same pass stores those that have ``problems`` in ``<name>_quarantine`` instead.
+    """
+    _store_apart(events.type_events(raw), F.isnull("problems"), warehouse, name)
 
 
 def load_deduplicated_events(raw: DataFrame, table_path: str) -> None:
@@ -79,28 +77,22 @@ def upsert_invoices(deliveries: DataFrame, table_path: str, quarantine_path: str
     day, delivery and position wins, whatever the order of merging. Invoices without an id go to
     the quarantine.
     """
-    parsed = F.posexplode(json_text.records("body", INVOICE_SCHEMA)).alias("position", "invoice")
-    day = F.col("extract_day")
-    invoices = (
-        deliveries.select("store", *DELIVERY_ORDER, day.alias("first_day"), parsed)
-        .withColumn("last_day", F.col("first_day"))
-        .select("invoice.*", json_cents("invoice.total").alias("total_cents"), "*")
-        .drop("invoice")
+    dated = deliveries.withColumnRenamed("extract_day", LOAD_DATE)
+    origin = ["store", *DELIVERY_ORDER, LOAD_DATE]
+    invoices = json_files.explode_records(dated, INVOICE_SCHEMA, origin)
+    has_id, day = F.isnotnull("invoice_id"), F.col(LOAD_DATE)
+    tables.overwrite_partitions(tables.gathered(invoices.where(~has_id)), quarantine_path)
+    added = {"total_cents": json_cents("total"), "first_day": day, "last_day": day}
+    merge_into(
+        invoices.where(has_id).withColumns(added).drop(LOAD_DATE),
+        table_path,
+        keys=["invoice_id"],
+        order=["last_day", *DELIVERY_ORDER, "record_no"],
+        cohort=F.col("first_day"),
+        keep_least=["first_day"],
     )
-    invoices = materialize(invoices, "invoices")
-    anonymous = invoices.where(F.col("invoice_id").isNull()).drop("first_day")
-    anonymous = anonymous.withColumnRenamed("last_day", LOAD_DATE)
-    tables.overwrite_partitions(tables.gathered(anonymous), quarantine_path)
-    identified = invoices.where(F.col("invoice_id").isNotNull())
-    merge_into(identified, table_path, ["invoice_id"], _latest_state, cohort=F.col("first_day"))
-
-
-def _latest_state(invoices: DataFrame) -> DataFrame:
-    order = ["last_day", *DELIVERY_ORDER, "position"]
-    latest = latest_per_key(invoices, ["invoice_id"], order, F.min("first_day").alias("since"))
-    return latest.withColumn("first_day", F.col("since")).drop("since")
 
 
-def _write_both(*outputs: tuple[DataFrame, str]) -> None:
-    spark = outputs[0][0].sparkSession
-    run_concurrently(spark, lambda output: tables.overwrite_partitions(*output), outputs)
+def _store_apart(rows: DataFrame, is_sound: Column, warehouse: Warehouse, name: str) -> None:
+    table = F.when(is_sound, name).otherwise(f"{name}_quarantine")
+    warehouse.overwrite_days(rows.withColumn(TABLE, table))

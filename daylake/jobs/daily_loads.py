@@ -13,12 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.functions import dates, json_text
+from daylake.functions import dates, json_schema, json_text
 from daylake.operators.json_files import explode_records
 from daylake.operators.rows import stamp_load_date
-from daylake.runtime import Schema, as_struct, run_concurrently, small_frame
+from daylake.runtime import Schema, run_concurrently, small_frame
 from daylake.schemas import LOAD_DATE, SOURCE_FILE
-from daylake.sources import folders, json_schema, readers, tables
+from daylake.sources import folders, readers, tables
 from daylake.sources.landing import LandingZone, set_aside
 
 RunDates = date | str | Sequence[date | str]
@@ -68,14 +68,16 @@ def ingest_json_daily(
     run_date: RunDates,
     schema: Schema | None = None,
     on_empty: str = "keep",
+    all_or_nothing: bool = False,
 ) -> DataFrame:
     """Load the whole-file JSON of the day before ``run_date``; see :func:`ingest_csv_daily`.
 
     Without a ``schema``, each day is stored with all the members and types of its own records.
-    Malformed files are copied to :func:`quarantine_of` the table, and the others are loaded.
+    Malformed files are copied to :func:`quarantine_of` the table. The day's other files are
+    loaded, unless ``all_or_nothing`` asks for the caution of :func:`guarded_reload`.
     """
-    zone = LandingZone(spark, path_template)
-    loads = load_json_days(zone, table_path, _load_dates(run_date, on_empty), schema)
+    zone, days = LandingZone(spark, path_template), _load_dates(run_date, on_empty)
+    loads = load_json_days(zone, table_path, days, schema, all_or_nothing)
     return summarize(spark, table_path, loads, on_empty)
 
 
@@ -122,14 +124,18 @@ def load_csv_days(
 
 
 def load_json_days(
-    zone: LandingZone, table_path: str, days: Sequence[date], schema: Schema | None
+    zone: LandingZone,
+    table_path: str,
+    days: Sequence[date],
+    schema: Schema | None,
+    all_or_nothing: bool = False,
 ) -> list[DayLoad]:
     """Replace the given load dates with the records of their JSON files."""
     n_files = zone.file_counts(days)
     loads = {day: DayLoad(day, "kept_empty") for day in n_files}
     if n_files:
-        files = zone.whole_files(n_files)
-        loads |= {load.day: load for load in load_json_files(files, table_path, schema)}
+        done = load_json_files(zone.whole_files(n_files), table_path, schema, all_or_nothing)
+        loads |= {load.day: load for load in done}
     return [
         loads[day]._replace(n_files=n_files[day]) if day in loads else DayLoad(day) for day in days
     ]
@@ -143,33 +149,44 @@ def load_json_files(
     A first pass checks every file and infers each day's schema, before any partition is touched.
     It brings back one row per day. The days that have the same schema then share a write.
     """
-    n_records = F.col("n_records")
+    spark, n_records = files.sparkSession, F.col("n_records")
     inferred = F.lit(None) if schema else json_schema.infer(F.when(n_records > 0, F.col("body")))
     census = (
         files.withColumn("n_records", json_text.record_count("body"))
-        .groupBy(LOAD_DATE)
-        .agg(F.count("*"), F.count_if(n_records.isNull()), F.sum(n_records), inferred)
+        .groupBy(F.col(LOAD_DATE).alias("day"))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.count_if(n_records.isNull()).alias("n_malformed"),
+            F.zeroifnull(F.sum(n_records)).alias("n_rows"),
+            F.avg(F.octet_length("body")).alias("file_bytes"),
+            inferred.alias("inferred"),
+        )
         .collect()
     )
-    loads, days_by_schema = [], defaultdict(list)
-    for day, n_files, n_malformed, n_rows, day_schema in sorted(census):
-        outcome = "rejected" if all_or_nothing and n_malformed else _outcome(n_rows)
-        n_written = n_rows if outcome == "replaced" else 0
-        loads.append(DayLoad(day, outcome, n_files, n_malformed, n_written))
-        if n_written:
-            members = as_struct(schema) if schema else json_schema.record_schema(day_schema)
-            days_by_schema[members].append(day)
-
-    def write(members) -> None:
-        own_files = files.where(F.col(LOAD_DATE).isin(days_by_schema[members]))
-        rows = explode_records(tables.gathered(own_files), members, [SOURCE_FILE, LOAD_DATE])
+    loads, alike = [], defaultdict(list)
+    for found in sorted(census):
+        load = DayLoad(found.day, _outcome(found.n_rows), found.n_files, found.n_malformed)
+        if all_or_nothing and found.n_malformed:
+            load = load._replace(outcome="rejected")
+        elif found.n_rows:
+            load = load._replace(n_rows=found.n_rows)
+            alike[schema or json_schema.record_schema(found.inferred)].append(found)
+        loads.append(load)
+
+    def write(members: Schema) -> None:
+        days = alike[members]
+        own_files = files.where(dates.is_one_of(LOAD_DATE, [found.day for found in days]))
+        if len(days) > 1 and min(found.file_bytes for found in days) < SMALL_FILE_BYTES:
+            own_files = tables.gathered(own_files)
+        rows = explode_records(own_files, members, [SOURCE_FILE, LOAD_DATE])
         tables.overwrite_partitions(rows, table_path)
 
     if spoiled := [load.day for load in loads if load.n_malformed]:
-        is_malformed = F.col(LOAD_DATE).isin(spoiled) & json_text.record_count("body").isNull()
-        set_aside(files.where(is_malformed), quarantine_of(table_path))
-    tables.finish_rewrites(files.sparkSession, table_path)
-    run_concurrently(files.sparkSession, write, days_by_schema)
+        suspects = files.where(dates.is_one_of(LOAD_DATE, spoiled))
+        malformed = suspects.where(json_text.record_count("body").isNull())
+        set_aside(malformed, quarantine_of(table_path))
+    tables.finish_rewrites(spark, table_path)
+    run_concurrently(spark, write, alike)
     return loads
 
 

@@ -4,25 +4,23 @@ Both take a table of runs (see :func:`daylake.operators.extracts.plan_extracts`)
 store and the tables as running them one by one would, in a fixed number of Spark jobs.
 """
 
-import json
 from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.functions import dates, json_text
+from daylake.functions import csv_text, dates, json_schema, json_text
 from daylake.jobs.extractor import land_new_targets
 from daylake.operators import csv_files
 from daylake.operators.extracts import fetch_urls, plan_extracts, require_text
 from daylake.operators.json_files import explode_records
-from daylake.operators.keyed import latest_per_key, lookup
+from daylake.operators.keyed import latest_per_key, lookup, only_ids
 from daylake.operators.rows import with_error
-from daylake.runtime import Schema, materialize, small_frame, task_count
+from daylake.runtime import Schema, materialize, small_frame, spread
 from daylake.schemas import LAT_SCHEMA, LOAD_DATE, OBJECT, SOURCE_FILE
-from daylake.sources import folders, json_schema
 from daylake.sources.api import Api, HttpApi
-from daylake.sources.manifest import for_environment
+from daylake.sources.config import read_config
 from daylake.sources.object_store import ObjectStore
 from daylake.sources.warehouse import TABLE, TablePaths, Warehouse
 
@@ -40,40 +38,37 @@ def extract_and_load(
     env: str,
     run_date: date | str | None,
     config_path: str,
-    api: Api = HttpApi(),
+    api: Api | None = None,
 ) -> DataFrame:
     """Run every feed of a config file for an environment and a run date (by default yesterday).
 
     The file is JSON: ``store`` is the root of the object store, and ``feeds`` maps names to a
     ``format`` (``json`` or ``csv``), the templates ``path``, ``table`` and ``url``, and optionally
     a ``schema``. Tables are written at their own paths, or under ``warehouse`` if that is given.
+    ``api`` may hold the ``concurrency`` and ``timeout_s`` of the calls.
     """
-    config = json.loads(folders.read_text(spark, for_environment(config_path, env)))
+    config = read_config(spark, config_path, env)
+    api = api or HttpApi(**config.get("api", {}))
+    store = ObjectStore(config["store"])
+    sink = Warehouse(config["warehouse"]) if "warehouse" in config else TablePaths()
     day = None if run_date is None else f"{dates.as_run_date(run_date):%d/%m/%Y}"
-    store = ObjectStore(for_environment(config["store"], env))
-    warehouse = config.get("warehouse")
-    sink = Warehouse(for_environment(warehouse, env)) if warehouse else TablePaths()
     now = datetime.now(UTC).replace(tzinfo=None)
-    runs_by_layout = {}
-    for n, (name, feed) in enumerate(config["feeds"].items()):
-        if feed["format"] not in ("json", "csv"):
-            raise ValueError(f"the feed {name} has the unknown format {feed['format']!r}")
-        run = (n, now, name, feed["format"], env, day, feed["path"], feed["table"], feed["url"])
-        runs_by_layout.setdefault((feed["format"], feed.get("schema")), []).append(run)
-    if not runs_by_layout:
-        raise ValueError(f"{config_path} names no feeds")
-
-    def run_together(fmt: str, schema: str | None, runs: DataFrame) -> DataFrame:
-        if fmt == "json":
-            return run_json_feeds(runs, api, store, sink, schema)
-        landed = store.existing(_planned(runs).select(*OBJECT))
-        return run_csv_feeds(runs, api, store, sink, landed, schema or LAT_SCHEMA).drop("sha256")
-
-    reports = [
-        run_together(*layout, small_frame(spark, runs, RUN_SCHEMA))
-        for layout, runs in runs_by_layout.items()
-    ]
-    return reduce(DataFrame.union, reports)
+    formats = {feed["format"] for feed in config["feeds"].values()}
+    if not formats or formats - {"json", "csv"}:
+        raise ValueError(f"{config_path} must name feeds of the formats json or csv")
+
+    def run_feed(numbered: tuple[int, str]) -> DataFrame:
+        extract_id, name = numbered
+        feed = config["feeds"][name]
+        templates = (feed["path"], feed["table"], feed["url"])
+        run = (extract_id, now, name, feed["format"], env, day, *templates)
+        runs = small_frame(spark, [run], RUN_SCHEMA)
+        if feed["format"] == "json":
+            return run_json_feeds(runs, api, store, sink, feed.get("schema"))
+        landed, schema = store.existing(_planned(runs)), feed.get("schema", LAT_SCHEMA)
+        return run_csv_feeds(runs, api, store, sink, landed, schema).drop("sha256")
+
+    return reduce(DataFrame.union, map(run_feed, enumerate(config["feeds"], start=1)))
 
 
 def run_json_feeds(
@@ -95,8 +90,7 @@ def run_json_feeds(
 
     def last_run_per(keys: tuple[str, ...], candidates: DataFrame) -> DataFrame:
         chosen = latest_per_key(candidates.select(*keys, *RUN_ORDER), keys, RUN_ORDER)
-        spread = fetched.repartition(task_count(runs.sparkSession), "extract_id")
-        return spread.join(chosen.select("extract_id"), "extract_id", "left_semi")
+        return only_ids(fetched, chosen, "extract_id")
 
     to_land = last_run_per(OBJECT, fetched.where(F.col("error").isNull()))
     receipts = store.put(to_land.select(*OBJECT, "content"))
@@ -114,7 +108,8 @@ def run_json_feeds(
         *_PARTITION, F.col("object_key").alias(SOURCE_FILE), body.alias("body")
     )
     schema = schema or json_schema.record_schema(files.select(json_schema.infer("body")).first()[0])
-    sink.overwrite_days(explode_records(files, schema, [SOURCE_FILE, *_PARTITION]))
+    records = explode_records(spread(files, _PARTITION), schema, [SOURCE_FILE, *_PARTITION])
+    sink.overwrite_days(records)
     return _report(decided)
 
 
@@ -140,8 +135,8 @@ def run_csv_feeds(
     body = F.coalesce(F.col("content").cast("string"), F.raise_error(F.col("error")))
     files = files.select(*_PARTITION, *RUN_ORDER, body.alias("body"))
     latest = latest_per_key(files.where(csv_files.has_records()), _PARTITION, RUN_ORDER)
-    spread = latest.drop(*RUN_ORDER).repartition(task_count(runs.sparkSession), *_PARTITION)
-    sink.overwrite_days(csv_files.records_by_position(spread, schema))
+    records = F.inline(csv_text.records_by_position("body", schema))
+    sink.overwrite_days(spread(latest, _PARTITION).select(records, *_PARTITION))
     return _report(decided, "sha256")
 
 

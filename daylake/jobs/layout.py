@@ -64,4 +64,4 @@ def file_by_business_date(events: DataFrame, table_path: str) -> None:
 
 
 def _file_counts(spark: SparkSession, days: dict[date, str]) -> dict[date, int]:
-    return {day: folders.count_files(spark, folders.escape_glob(path)) for day, path in days.items()}
+    return {day: folders.count_files(spark, folders.escape_glob(days[day])) for day in days}

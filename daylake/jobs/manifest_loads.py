@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from daylake.functions.dates import as_run_date
 from daylake.operators.rows import stamp_load_date
 from daylake.runtime import run_concurrently, small_frame
-from daylake.schemas import LOAD_DATE
 from daylake.sources import tables
 from daylake.sources.datasets import SharedSource, Sources
 from daylake.sources.manifest import Dataset, read_manifest

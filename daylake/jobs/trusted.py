@@ -1,6 +1,5 @@
 """The raw-to-trusted step: apply a job's rules, publish what passes and keep what does not."""
 
-import json
 import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -13,12 +12,12 @@ from pyspark.sql import functions as F
 from daylake.functions import dates
 from daylake.jobs.manifest_loads import table_of
 from daylake.operators.rows import stamp_load_date
-from daylake.operators.rules import DOCUMENT_RULES, EVENT_RULES, Rules
+from daylake.operators.rules import STARTING_POINTS, Rules
 from daylake.runtime import run_concurrently, small_frame
-from daylake.sources import folders, tables
+from daylake.sources import tables
 from daylake.sources.datasets import SharedSource, Sources
 from daylake.sources.drifted import scans_by_schema
-from daylake.sources.manifest import DOCUMENT_KIND, Dataset, read_manifest
+from daylake.sources.manifest import Dataset, read_manifest
 from daylake.sources.warehouse import TABLE, Warehouse
 
 ACCOUNT_SCHEMA = (
@@ -31,21 +30,22 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RuleBook:
-    """Which rules each dataset gets: those of its kind, extended by those of its job."""
+    """Which rules each dataset gets: those of its kind, extended by those of its job.
 
-    by_job: Mapping[str, Mapping] = field(default_factory=dict)
-    by_kind: Mapping[str, Rules] = field(default_factory=lambda: {DOCUMENT_KIND: DOCUMENT_RULES})
-    default: Rules = field(default_factory=lambda: EVENT_RULES)
+    ``by_job`` is plain JSON data: for a job id, any parts of :class:`Rules`, and optionally the
+    ``base`` to extend instead of the kind's rules, ``events`` or ``documents``.
+    """
 
-    @classmethod
-    def read(cls, spark: SparkSession, path: str) -> "RuleBook":
-        """Read the jobs' rules from a JSON file of job id to ``columns`` and ``require``."""
-        return cls(json.loads(folders.read_text(spark, path)))
+    by_job: Mapping[str, Mapping] = field(default_factory=dict)
+    by_kind: Mapping[str, Rules] = field(default_factory=dict)
+    default: Rules = field(default_factory=Rules)
 
     def of(self, dataset: Dataset) -> Rules:
         """The rules of a dataset."""
-        base = self.by_kind.get(dataset.kind, self.default)
-        return base.extended(**self.by_job.get(dataset.job_id, {}))
+        own = dict(self.by_job.get(dataset.job_id, {}))
+        if "base" in own:
+            return STARTING_POINTS[own.pop("base")].extended(**own)
+        return self.by_kind.get(dataset.kind, self.default).extended(**own)
 
 
 def promote_day(

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylake.functions import csv_text
-from daylake.functions.text import empty_to_null
-from daylake.runtime import Schema, as_struct
 
 # Why a line is not loaded, in the order in which the reasons are tried.
 REJECT_REASONS = ("repeated_header", "open_quote", "wrong_width")
@@ -53,30 +51,15 @@ def check_lines(files: DataFrame, n_fields: int) -> DataFrame:
         ~csv_text.has_width(line, n_fields),
     )
     reason = F.coalesce(*(F.when(test, name) for test, name in zip(tests, REJECT_REASONS)))
-    others = _other_columns(files)
+    others, records = _other_columns(files), csv_text.after_header("_lines")
     return (
         files.withColumn("_lines", csv_text.lines("body"))
         .withColumn("_header", F.get("_lines", 0))
-        .select(*others, "_header", F.posexplode(_after_header("_lines")).alias("_n", "line"))
+        .select(*others, "_header", F.posexplode(records).alias("_n", "line"))
         .select(*others, (F.col("_n") + 1).alias("record_no"), line, reason.alias("reason"))
     )
 
 
-def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
-    """Replace ``line`` by its fields, bound to ``schema`` by position as a plain load binds them."""
-    others = [name for name in lines.columns if name != "line"]
-    fields = F.from_csv("line", F.lit(as_struct(schema).toDDL()), csv_text.DIALECT)
-    return lines.withColumn("_fields", fields).select("_fields.*", *others)
-
-
-def records_by_position(files: DataFrame, schema: Schema) -> DataFrame:
-    """One row per line after the header, as Spark's reader would give for the files on disk."""
-    lines = files.withColumn("_lines", csv_text.lines("body")).select(
-        *_other_columns(files), F.explode(_after_header("_lines")).alias("line")
-    )
-    return parse_lines(lines, schema)
-
-
 def has_records() -> Column:
     """Whether anything follows the header in ``body``."""
     return F.size(csv_text.lines("body")) > 1
@@ -97,24 +80,17 @@ def records_by_header(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     others = _other_columns(files)
     positions = F.transform(F.lit(list(fields)), lambda name: F.array_position("_names", name) - 1)
-    picked = [
-        F.get("_fields", F.get("_positions", n).cast("int")).alias(name)
-        for n, name in enumerate(fields)
-    ]
+    picked = [F.get("_values", F.get("_positions", n)).alias(name) for n, name in enumerate(fields)]
     return (
         files.withColumn("_all", csv_text.multiline_records("body"))
         .withColumn("_names", csv_text.header_names(F.get("_all", 0)))
-        .withColumn("_positions", positions)
-        .select(*others, "_positions", F.explode(_after_header("_all")).alias("_record"))
-        .withColumn("_fields", csv_text.raw_fields("_record"))
+        .withColumn("_positions", positions.cast("array<int>"))
+        .select(*others, "_positions", F.explode(csv_text.after_header("_all")).alias("_record"))
+        .withColumn("_values", csv_text.fields("_record"))
         .select(*others, *picked)
-        .withColumns({name: empty_to_null(csv_text.unquote(F.col(name))) for name in fields})
+        .replace("", None, list(fields))
     )
 
 
 def _other_columns(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "body"]
-
-
-def _after_header(records: str) -> Column:
-    return F.slice(records, 2, F.size(records))

@@ -7,7 +7,7 @@ from daylake.functions import json_text, variants
 from daylake.functions.amounts import json_cents
 from daylake.functions.text import sha256
 from daylake.operators.json_files import explode_records
-from daylake.operators.keyed import earliest_per_key, latest_per_key
+from daylake.operators.keyed import earliest_per_key, latest_per_key, only_ids
 from daylake.operators.ordered import OrderedGroups
 from daylake.schemas import LOAD_DATE
 
@@ -19,13 +19,13 @@ DELIVERY_ORDER = ("landed_at", "file_id")
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries that count. They are chosen without reading or sorting any body."""
     chosen = latest_per_key(_receipts(deliveries), DELIVERY_SLOT, DELIVERY_ORDER)
-    return deliveries.join(chosen.select("file_id"), "file_id", "left_semi")
+    return only_ids(deliveries, chosen, "file_id")
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """The first delivery of each store and day."""
     chosen = earliest_per_key(_receipts(deliveries), DELIVERY_SLOT, DELIVERY_ORDER)
-    return deliveries.join(chosen.select("file_id"), "file_id", "left_semi")
+    return only_ids(deliveries, chosen, "file_id")
 
 
 def control_totals(deliveries: DataFrame) -> DataFrame:

@@ -1,31 +1,39 @@
-"""Checks and repairs for JSON extracts. The input has one row per file, with its text in ``body``."""
+"""Checks and repairs for JSON extracts. The input has a row per file, its text in ``body``."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from daylake.functions import json_text, variants
+from daylake.functions import json_schema, json_text, variants
 from daylake.functions.text import matches
 from daylake.runtime import Schema, as_struct, materialize
 from daylake.schemas import LOAD_DATE
-from daylake.sources.json_schema import column_names
 
 
-def explode_records(files: DataFrame, schema: Schema, keep: Sequence[str]) -> DataFrame:
-    """One row per record: the members of ``schema``, ``record_no`` and the file's ``keep`` columns.
+def explode_records(
+    files: DataFrame, schema: Schema, keep: Sequence[str], corrupt_column: str | None = None
+) -> DataFrame:
+    """One row per record: the members of ``schema``, ``record_no`` and the ``keep`` columns.
 
-    Malformed files give no rows. A member whose name is taken gets a suffix.
+    A malformed file gives no rows, or one with its text in ``corrupt_column`` if that is named.
+    A member whose name is taken by another column gets a suffix.
     """
-    schema = as_struct(schema)
-    names = column_names(schema.names, taken=["record_no", *keep]).values()
-    members = [F.col(f"_record._{n}").alias(name) for n, name in enumerate(names)]
+    schema, keep = as_struct(schema), list(keep)
+    # Members are addressed by position, as their names may differ in nothing but letter case.
     numbered = StructType([StructField(f"_{n}", field.dataType) for n, field in enumerate(schema)])
+    files = files.withColumn("_count", json_text.record_count("body"))
+    found = json_text.records("body", schema, F.col("_count")).cast(ArrayType(numbered))
+    if corrupt_column:
+        files = files.withColumn(corrupt_column, F.when(F.isnull("_count"), F.col("body")))
+        found = F.when(F.isnull("_count"), F.array(F.lit(None))).otherwise(found)
+        keep.append(corrupt_column)
+    names = json_schema.column_names(schema.names, taken=["record_no", *keep]).values()
     return (
-        files.select(*keep, F.posexplode(json_text.records("body", schema)).alias("_n", "_record"))
-        .withColumn("_record", F.col("_record").cast(numbered))
-        .select(*members, (F.col("_n") + 1).alias("record_no"), *keep)
+        files.select(*keep, F.posexplode(found).alias("_n", "_record"))
+        .select("_record.*", F.col("_n") + 1, *keep)
+        .toDF(*names, "record_no", *keep)
     )
 
 
@@ -118,8 +126,8 @@ def schema_drift(files: DataFrame, day: str = LOAD_DATE) -> DataFrame:
 
 
 def _n_delivered() -> Column:
-    shape = F.col("shape")
-    return F.when(shape == "envelope", 0).when(shape == "json_lines", 1).otherwise(F.size("records"))
+    shape, n_records = F.col("shape"), F.size("records")
+    return F.when(shape == "envelope", 0).when(shape == "json_lines", 1).otherwise(n_records)
 
 
 def _member_types(files: DataFrame, day: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylake.functions.text import ColumnOrName
+from daylake.runtime import materialize
 
 
 def earliest_per_key(
@@ -39,6 +40,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def with_presence(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add whether ``table``, which has one row per key, has each row's key."""
+    present = table.select(*keys, F.lit(True).alias(name))
+    return lookup(rows, present, keys).withColumn(name, F.isnotnull(name))
+
+
+def only_ids(rows: DataFrame, chosen: DataFrame, id_column: str) -> DataFrame:
+    """The ``rows``, typically wide ones, whose unique id occurs in ``chosen``.
+
+    The ids are stored first, so Spark knows their true size. If they fit its broadcast limit the
+    rows are filtered where they lie, and otherwise they are shuffled by id.
+    """
+    return rows.join(materialize(chosen.select(id_column), "ids"), id_column, "left_semi")
+
+
 def renamed(df: DataFrame, old: Sequence[str], new: Sequence[str]) -> DataFrame:
     """Rename a compound key, such as an object's name into the source of a copy."""
     return df.withColumnsRenamed(dict(zip(old, new, strict=True)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daylake.schemas import LOAD_DATE
@@ -40,15 +40,13 @@ def partition_checksums(df: DataFrame, columns: Sequence[str], by: str = LOAD_DA
     It is the sum of the rows' hashes, so unlike with exclusive-or a doubled row shows. Values are
     prefixed with their length, so moving text from one column to the next shows as well.
     """
-
-    def framed(name: str) -> Column:
-        text = F.col(name).cast("string")
-        return F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-"))
-
-    digest = F.sha2(F.concat(*map(framed, columns)), 256)
+    pieces = []
+    for text in (F.col(name).cast("string") for name in columns):
+        pieces += [F.octet_length(text), F.when(text.isNull(), "-").otherwise(":"), text]
+    digest = F.sha2(F.concat_ws("", *pieces), 256)
     number = F.conv(digest.substr(1, CHECKSUM_HEX_DIGITS), 16, 10).cast("long")
-    total = F.sum(number.cast("decimal(28,0)"))
-    return df.groupBy(by).agg(
+    total = F.sum(F.col("number").cast("decimal(28,0)"))
+    return df.select(by, number.alias("number")).groupBy(by).agg(
         F.count("*").alias("n_rows"),
         (total % 16**CHECKSUM_HEX_DIGITS).cast("long").alias("checksum"),
     )
@@ -57,7 +55,7 @@ def partition_checksums(df: DataFrame, columns: Sequence[str], by: str = LOAD_DA
 def volume_anomalies(
     df: DataFrame, source: str, baseline_days: int = 7, tolerance: float = 2
 ) -> DataFrame:
-    """Judge each day of each ``source`` against the median of its preceding days.
+    """Compare each day of each ``source`` with the median of its preceding days.
 
     A source is expected daily from its first load to the table's last one. The ``verdict`` is
     ``missing``, ``no_baseline``, ``low`` or ``high`` (off by more than a factor of

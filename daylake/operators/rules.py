@@ -35,15 +35,11 @@ class Rules:
     publish_if: str = "true"
     """Which of the kept rows belong in the trusted table."""
 
-    def extended(
-        self, columns: Mapping[str, str] | None = None, require: Mapping[str, str] | None = None
-    ) -> "Rules":
-        """These rules with a job's own columns and conditions added."""
-        return replace(
-            self,
-            columns={**self.columns, **(columns or {})},
-            require={**self.require, **(require or {})},
-        )
+    def extended(self, **changes) -> "Rules":
+        """These rules with further ``columns`` and conditions, and any other part replaced."""
+        columns = {**self.columns, **changes.pop("columns", {})}
+        require = {**self.require, **changes.pop("require", {})}
+        return replace(self, columns=columns, require=require, **changes)
 
     def apply(self, raw: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
         """The trusted rows, and the rejected ones with the names of their ``broken_rules``.
@@ -132,3 +128,5 @@ INVOICE_RULES = Rules(
     key=["invoice_id"],
     order=[SOURCE_FILE, "record_no"],
 )
+
+STARTING_POINTS = {"events": EVENT_RULES, "documents": DOCUMENT_RULES}

@@ -39,7 +39,8 @@ def job_of(step_name: ColumnOrName = "step_name") -> Column:
 
 def run_date_of(step_name: ColumnOrName = "step_name") -> Column:
     """The run date at the end of a step's name; null unless it is a real one of this century."""
-    return dates.parse_run_date(F.regexp_extract(step_name, r"_([0-9]{2}/[0-9]{2}/20[0-9]{2})\z", 1))
+    written = F.regexp_extract(step_name, r"_([0-9]{2}/[0-9]{2}/20[0-9]{2})\z", 1)
+    return dates.parse_run_date(written)
 
 
 def elapsed_seconds() -> Column:

@@ -11,13 +11,14 @@ from daylake.functions import dates
 from daylake.jobs import manifest_loads, snapshots, trusted
 from daylake.operators import job_health
 from daylake.operators.documents import DOCUMENT, VERSION_SCHEMA
-from daylake.plans.inputs import REPROCESS_FROM, RUN_DATE, step_logs, table
+from daylake.operators.rules import DOCUMENT_RULES, EVENT_RULES
+from daylake.plans.inputs import REPROCESS_FROM, RUN_DATE, new_warehouse, step_logs, table
 from daylake.runtime import new_folder
 from daylake.schemas import LOAD_DATE
 from daylake.sources import folders
 from daylake.sources.datasets import SharedSource, Sources
 from daylake.sources.manifest import DOCUMENT_KIND, ManifestError, parse_manifest, read_manifest
-from daylake.sources.warehouse import TABLE, Warehouse
+from daylake.sources.warehouse import TABLE
 
 REPROCESS_UNTIL = "23/01/2022"
 
@@ -27,7 +28,7 @@ log = logging.getLogger(__name__)
 def load_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each dataset of the production manifest fares when all of them are loaded."""
     manifest_path, sources = _manifest_file(spark, data_dir, "prd"), _sources(spark, data_dir)
-    warehouse = _new_warehouse(spark)
+    warehouse = new_warehouse(spark)
     report = manifest_loads.load_datasets(spark, "prd", RUN_DATE, manifest_path, sources, warehouse)
     return report.select("name", "table_name", "outcome", LOAD_DATE, "n_rows")
 
@@ -35,7 +36,7 @@ def load_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_datasets_stop_on_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The development manifest, loaded by a job that stops at each failure and is restarted."""
     manifest_path, sources = _manifest_file(spark, data_dir, "dev"), _sources(spark, data_dir)
-    warehouse, progress_path = _new_warehouse(spark), new_folder(spark, "progress")
+    warehouse, progress_path = new_warehouse(spark), new_folder(spark, "progress")
     while True:
         state = manifest_loads.load_until_failure(
             spark, "dev", RUN_DATE, manifest_path, sources, warehouse, progress_path
@@ -53,15 +54,15 @@ def apply_trusted_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         RUN_DATE,
         _manifest_file(spark, data_dir, "prd"),
         _sources(spark, data_dir),
-        trusted.RuleBook(job_rules),
-        trusted=_new_warehouse(spark),
-        rejects=_new_warehouse(spark),
+        trusted.RuleBook(job_rules, {DOCUMENT_KIND: DOCUMENT_RULES}, default=EVENT_RULES),
+        trusted=new_warehouse(spark),
+        rejects=new_warehouse(spark),
     )
 
 
 def load_document_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents in the trusted tables of the production manifest's collections."""
-    versions, warehouse = table(spark, data_dir, "document_versions"), _new_warehouse(spark)
+    versions, warehouse = table(spark, data_dir, "document_versions"), new_warehouse(spark)
     manifest_path = _manifest_file(spark, data_dir, "prd")
     snapshots.load_snapshots(versions, "prd", RUN_DATE, manifest_path, warehouse)
     stored = warehouse.read_all(spark, VERSION_SCHEMA)
@@ -70,7 +71,7 @@ def load_document_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reprocess_document_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every collection's daily snapshot after a range of dates is rebuilt."""
-    versions, warehouse = table(spark, data_dir, "document_versions"), _new_warehouse(spark)
+    versions, warehouse = table(spark, data_dir, "document_versions"), new_warehouse(spark)
     snapshots.reprocess_snapshots(versions, REPROCESS_FROM, REPROCESS_UNTIL, warehouse)
     return (
         warehouse.read_all(spark, VERSION_SCHEMA)
@@ -107,7 +108,3 @@ def _sources(spark: SparkSession, data_dir: str) -> Sources:
     collections = SharedSource(table(spark, data_dir, "document_versions"), "collection_name")
     apps = SharedSource(table(spark, data_dir, "app_events"), "app_id")
     return Sources(default=apps, by_kind={DOCUMENT_KIND: collections})
-
-
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(new_folder(spark, "warehouse"))

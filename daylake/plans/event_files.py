@@ -1,17 +1,19 @@
 """Plans over the CSV extracts of the app-event feed, ``event_files``."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.functions import dates
+from daylake.functions import csv_text, dates
 from daylake.jobs import backfills, curation, daily_loads, layout
 from daylake.operators import csv_files
-from daylake.operators.ordered import OrderedGroups
 from daylake.plans import inputs
 from daylake.plans.inputs import REPROCESS_FROM, RUN_DATE, table
-from daylake.runtime import new_folder, small_frame
+from daylake.runtime import evaluate, new_folder, small_frame
 from daylake.schemas import (
     EVENT_FIELDS,
     EVENT_SCHEMA,
@@ -20,7 +22,8 @@ from daylake.schemas import (
     RAW_EVENT_SCHEMA,
     SOURCE_FILE,
 )
-from daylake.sources import readers, tables
+from daylake.sources import folders, readers, tables
+from daylake.workers.files import write
 
 
 def scan_csv_declared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,9 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     before = tables.rows_per_day(spark, path)
     last_day = max(inputs.extract_days(files), default=REPROCESS_FROM - timedelta(days=1))
     template = inputs.landed(files, "csv").template
-    loaded = backfills.backfill(spark, "csv", template, path, REPROCESS_FROM, last_day, EVENT_SCHEMA)
+    loaded = backfills.backfill(
+        spark, "csv", template, path, REPROCESS_FROM, last_day, EVENT_SCHEMA
+    )
     counts = [(day, before.get(day), n) for day, n in tables.rows_per_day(spark, path).items()]
     return (
         small_frame(spark, counts, f"{LOAD_DATE} date, n_before long, n_rows long")
@@ -86,15 +91,10 @@ def load_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every record of each file ended up: in the table, or in the quarantine and why."""
-    path, quarantine_path = new_folder(spark, "events"), new_folder(spark, "quarantine")
-    curation.load_sound_csv_lines(_landed_files(spark, data_dir), EVENT_SCHEMA, path, quarantine_path)
-    loaded, rejected = (
-        tables.read_table(spark, folder, f"{SOURCE_FILE} string, reason string, {LOAD_DATE} date")
-        for folder in (path, quarantine_path)
-    )
-    reason = F.col("reason")
+    warehouse, reason = inputs.new_warehouse(spark), F.col("reason")
+    curation.load_sound_csv_lines(_landed_files(spark, data_dir), EVENT_SCHEMA, warehouse, "events")
     fates = (
-        loaded.union(rejected)
+        warehouse.read_all(spark, f"{SOURCE_FILE} string, reason string")
         .groupBy(inputs.file_id_of(SOURCE_FILE))
         .agg(
             F.count("*").alias("n_records"),
@@ -125,10 +125,20 @@ def _landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_file_by_file(exported: DataFrame, path: str) -> None:
-    """Leave the layout of one load per file in a single write: task n gets each day's file n."""
-    files = exported.select("file_id", F.col("extract_day").alias(LOAD_DATE), "body")
-    numbered = OrderedGroups.of(files.drop("body"), [LOAD_DATE], ["file_id"])
-    numbers = numbered.with_running_sum("n", F.lit(1)).rows.select("file_id", "n")
-    n_tasks = numbers.select(F.max("n")).first()[0] or 1
-    apart = files.join(numbers, "file_id").repartitionById(n_tasks, F.col("n").cast("int"))
-    tables.write_partitioned(csv_files.records_by_position(apart.drop("n"), EVENT_SCHEMA), path)
+    """Leave what a load per landed file leaves, a data file for each, without a job for each."""
+    root = folders.absolute(exported.sparkSession, path)
+
+    def write_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, day, records in zip(*batch.columns):
+                content = pa.BufferOutputStream()
+                parquet.write_table(pa.Table.from_struct_array(records.values), content)
+                write(f"{root}/{LOAD_DATE}={day}/part-{file_id}.parquet", [content.getvalue()])
+            yield batch.select(["file_id"])
+
+    records = F.transform(
+        csv_text.records_by_position("body", EVENT_SCHEMA),
+        lambda record: record.withField("file_id", F.col("file_id")),
+    )
+    files = exported.where(csv_files.has_records()).select("file_id", "extract_day", records)
+    evaluate(files.mapInArrow(write_apart, "file_id long"))

@@ -13,11 +13,15 @@ def lines_of(text: str) -> str:
         lambda line: trim(line, ' ' || chr(9)) <> '')"""
 
 
-def values_of(record: str) -> str:
-    """SQL for the list of a record's unquoted fields."""
+def values_of(record: str, lone_quote: str = "") -> str:
+    """SQL for the list of a record's unquoted fields.
+
+    ``lone_quote`` is the value of a last field that was cut off right after its opening quote.
+    Spark's CSV reader keeps that quote.
+    """
     return f"""list_transform(
         regexp_extract_all(',' || {record}, ',({_FIELD})', 1),
-        lambda field: CASE WHEN starts_with(field, '"')
+        lambda field: CASE WHEN field = '"' THEN '{lone_quote}' WHEN starts_with(field, '"')
             THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"') ELSE field END)"""
 
 
@@ -31,7 +35,7 @@ _BY_NAME = ", ".join(
 _RECORDS = f"""
 split AS (SELECT file_id, extract_day, {lines_of("body")} AS lines FROM event_files),
 lines AS (SELECT file_id, extract_day, lines[1] AS head, unnest(lines[2:]) AS line FROM split),
-parsed AS (SELECT *, {values_of("line")} AS cells FROM lines),
+parsed AS (SELECT *, {values_of("line", lone_quote='"')} AS cells FROM lines),
 records AS (SELECT file_id, {_BY_POSITION}, extract_day AS data_atualizacao FROM parsed)"""
 
 FIRST_FIELDS = f"WITH {_RECORDS} SELECT file_id, is_lat FROM records"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daylake.functions import dates
 from daylake.jobs import curation, layout
 from daylake.operators import events, profiling, rows, sketches
-from daylake.plans.inputs import RUN_DATE, table
+from daylake.plans.inputs import RUN_DATE, new_warehouse, table
 from daylake.runtime import new_folder
 from daylake.schemas import EVENT_FIELDS, LOAD_DATE, RAW_EVENT_SCHEMA
 from daylake.sources import tables
@@ -31,8 +31,8 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's business date, also written as a run date, beside its local calendar date."""
-    timed = table(spark, data_dir, "app_events").withColumn("ts", dates.parse_utc_time("event_time"))
-    dated = rows.with_business_date(timed, "ts")
+    raw = table(spark, data_dir, "app_events")
+    dated = rows.with_business_date(raw.withColumn("ts", dates.parse_utc_time("event_time")), "ts")
     dated = rows.with_business_date(dated, "ts", zone=dates.BUSINESS_ZONE, name="zone_date")
     run_date = dates.format_run_date("business_date").alias("run_date")
     return dated.select("event_id", "event_time", "business_date", run_date, "zone_date")
@@ -58,15 +58,13 @@ def dedupe_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event's typed values and problems, from the typed table and its quarantine."""
-    raw = table(spark, data_dir, "app_events")
-    typed_path, quarantine_path = new_folder(spark, "typed"), new_folder(spark, "quarantine")
-    curation.load_typed_events(raw, typed_path, quarantine_path)
-    typed = tables.read_table(spark, typed_path, events.type_events(raw).schema)
-    quarantined = events.type_events(tables.read_table(spark, quarantine_path, RAW_EVENT_SCHEMA))
-    is_lat = F.col("limits_tracking").alias("is_lat")
-    return typed.unionByName(quarantined).select(
-        "event_id", LOAD_DATE, is_lat, "event_ts", "revenue_cents", "problems"
-    )
+    raw, warehouse = table(spark, data_dir, "app_events"), new_warehouse(spark)
+    curation.load_typed_events(raw, warehouse, "events")
+    schema = """
+        event_id string, limits_tracking boolean, event_ts timestamp_ntz, revenue_cents long,
+        problems string"""
+    stored = warehouse.read_all(spark, schema).withColumnRenamed("limits_tracking", "is_lat")
+    return stored.select("event_id", LOAD_DATE, "is_lat", "event_ts", "revenue_cents", "problems")
 
 
 def repartition_by_business_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +111,14 @@ def partition_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app's daily volume, judged against the week before."""
+    """Each app's daily volume, compared with the week before."""
     return profiling.volume_anomalies(table(spark, data_dir, "app_events"), "app_id")
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and weekly devices per app, answered from stored daily sketches."""
-    daily = sketches.distinct_sketches(table(spark, data_dir, "app_events"), ["app_id"], "device_id")
-    path = new_folder(spark, "device-sketches")
+    raw, path = table(spark, data_dir, "app_events"), new_folder(spark, "device-sketches")
+    daily = sketches.distinct_sketches(raw, ["app_id"], "device_id")
     tables.overwrite_partitions(daily, path)
     stored = tables.read_table(spark, path, daily.schema)
     estimates = sketches.trailing_distinct(stored, ["app_id"], days=7)
@@ -128,5 +126,5 @@ def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that hold a percent or more of an event field, and would skew a job keyed on it."""
+    """The values that hold a percent or more of a field, and would skew a job keyed on it."""
     return sketches.heavy_values(table(spark, data_dir, "app_events"), EVENT_FIELDS)

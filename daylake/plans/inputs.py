@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daylake.jobs.feeds import RUN_SCHEMA
 from daylake.operators.inventory import describe_objects
 from daylake.runtime import new_folder
 from daylake.schemas import LOAD_DATE, RAW_EVENT_SCHEMA, SOURCE_FILE
-from daylake.sources import folders
+from daylake.sources import folders, tables
 from daylake.sources.api import RecordedApi
 from daylake.sources.landing import LandingZone
 from daylake.sources.object_store import ObjectStore
+from daylake.sources.warehouse import Warehouse
 
 # The run that plans rehearse, and the first load date that they reprocess.
 RUN_DATE = "08/01/2022"
@@ -22,9 +24,7 @@ TABLES = {
     "event_files": "file_id long, extract_day date, landed_at timestamp_ntz, body string",
     "invoice_files": """
         file_id long, store string, extract_day date, landed_at timestamp_ntz, body string""",
-    "extract_runs": """
-        extract_id long, submitted_at timestamp_ntz, feed string, feed_format string, env string,
-        run_date string, path_template string, table_template string, url_template string""",
+    "extract_runs": RUN_SCHEMA,
     "extract_requests": """
         request_id long, requested_at timestamp_ntz, bucket string, file_path string,
         api_url string""",
@@ -77,7 +77,7 @@ def as_files(exported: DataFrame, extension: str) -> DataFrame:
     return named.withColumnRenamed("extract_day", LOAD_DATE)
 
 
-def file_id_of(file_name: str) -> Column:
+def file_id_of(file_name: Column | str) -> Column:
     """The id in a file name given by :func:`as_files`."""
     return F.substring_index(file_name, ".", 1).cast("long").alias("file_id")
 
@@ -96,9 +96,14 @@ def landed(exported: DataFrame, extension: str) -> LandingZone:
 
 def extract_days(exported: DataFrame) -> list[date]:
     """The days that there are exported files for."""
-    return sorted(row.extract_day for row in exported.select("extract_day").distinct().collect())
+    return tables.days_in(exported, "extract_day")
 
 
 def new_store(spark: SparkSession) -> ObjectStore:
     """An empty object store."""
     return ObjectStore(folders.absolute(spark, new_folder(spark, "store")))
+
+
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse without tables."""
+    return Warehouse(new_folder(spark, "warehouse"))

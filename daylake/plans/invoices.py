@@ -17,6 +17,7 @@ from daylake.runtime import new_folder, small_frame
 from daylake.schemas import INVOICE_SCHEMA, LOAD_DATE, SOURCE_FILE
 from daylake.sources import readers, tables
 from daylake.sources.drifted import read_drifted
+from daylake.sources.landing import file_name
 
 
 def scan_json_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,17 +25,14 @@ def scan_json_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, "invoice_files")
     paths = map(inputs.landed(files, "json").path, inputs.extract_days(files))
     records = readers.scan_json_multiline(spark, list(paths))
-    is_corrupt = F.col(readers.CORRUPT_RECORD).isNotNull()
-    values = {
-        **{name: as_text(member(records, name)) for name in ("invoice_id", "access_key", "issued_at")},
-        "customer_tier": as_text(member(records, "customer"), "$.tier"),
-        "n_items": variants.length(member(records, "items")),
-        "n_wrapped": variants.length(member(records, "data")),
-    }
+    texts = ("invoice_id", "access_key", "issued_at")
     return records.select(
-        inputs.file_id_of("_metadata.file_name"),
-        is_corrupt.alias("is_corrupt"),
-        *(F.when(~is_corrupt, value).alias(name) for name, value in values.items()),
+        inputs.file_id_of(file_name("path")),
+        F.isnotnull(readers.CORRUPT_RECORD).alias("is_corrupt"),
+        *(as_text(member(records, name)).alias(name) for name in texts),
+        as_text(member(records, "customer"), "$.tier").alias("customer_tier"),
+        variants.length(member(records, "items")).alias("n_items"),
+        variants.length(member(records, "data")).alias("n_wrapped"),
     )
 
 

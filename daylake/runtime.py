@@ -2,20 +2,32 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from daylake.sources.folders import OwnFolder
+
 Schema = StructType | str
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -25,7 +37,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="daylake-"))
         root = context.getCheckpointDir()
@@ -33,9 +45,24 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_root(spark)}/daylake-{application}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder."""
+    return f"{_scratch.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put what a block stores in the shared folder into a new folder, and remove that after it.
+
+    Use it around work whose result is written elsewhere, such as each batch of a stream, which
+    would otherwise fill the shared folder for as long as it runs.
+    """
+    folder = OwnFolder(spark, _application_folder(spark))
+    token = _scratch.set(folder.path)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        folder.remove()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -49,11 +76,48 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def evaluate(df: DataFrame) -> None:
+    """Compute ``df`` for its side effects alone."""
+    df.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session's owner has not chosen."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many paths in as many tasks as there are cores; Spark's default is a task per path."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_settings(spark, {setting: task_count(spark)})
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work that Spark cannot size from the bytes of its rows."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to use for work that Spark cannot size from the bytes of its rows.
+
+    A cluster may still grow, so there the session's shuffle partitions are the least it gets.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(shuffle_partitions, 4 * cores))
+    if is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Use all cores for rows that are small themselves, but each stand for a file to read or write.
+
+    Partitioning by a hash of the keys, and not by the keys, keeps Spark from taking an earlier
+    shuffle for this one and then merging its small partitions.
+    """
+    return df.repartition(task_count(df.sparkSession), F.xxhash64(*by))
 
 
 def as_struct(schema: Schema) -> StructType:
@@ -73,3 +137,7 @@ def run_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> lis
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/daylake-{spark.sparkContext.applicationId}"

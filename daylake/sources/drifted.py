@@ -3,14 +3,13 @@
 from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from daylake.functions.variants import to_variant
+from daylake.functions import json_schema
 from daylake.runtime import run_concurrently, small_frame
 from daylake.schemas import LOAD_DATE
-from daylake.sources import folders, json_schema, tables
+from daylake.sources import folders, tables
 
 
 def read_drifted(spark: SparkSession, path: str) -> DataFrame:
@@ -26,12 +25,10 @@ def read_drifted(spark: SparkSession, path: str) -> DataFrame:
         return small_frame(spark, [], f"{LOAD_DATE} date")
     common = reduce(_merge_members, (rows.schema[:-1] for rows in scans))
     names = json_schema.column_names(common.names)
-
-    def conformed(rows: DataFrame) -> DataFrame:
-        members = _conform_members(lambda name: F.col(_quoted(name)), rows.schema, common)
-        return rows.select(*(value.alias(names[name]) for name, value in members), LOAD_DATE)
-
-    return reduce(DataFrame.union, map(conformed, scans))
+    columns = [
+        rows.selectExpr(*_conform_members("", rows.schema, common), LOAD_DATE) for rows in scans
+    ]
+    return reduce(DataFrame.union, (rows.toDF(*names.values(), LOAD_DATE) for rows in columns))
 
 
 def scans_by_schema(spark: SparkSession, path: str, day_paths: list[str]) -> list[DataFrame]:
@@ -70,21 +67,25 @@ def _merge(left: T.DataType, right: T.DataType) -> T.DataType:
     return T.VariantType()
 
 
-def _conform_members(get, stored: T.StructType, wanted: T.StructType) -> list[tuple[str, Column]]:
-    return [
-        (field.name, _conform(get(field.name), stored[field.name].dataType, field.dataType))
-        if field.name in stored.names
-        else (field.name, F.lit(None).cast(field.dataType))
-        for field in wanted
-    ]
+def _conform_members(prefix: str, stored: T.StructType, wanted: T.StructType) -> list[str]:
+    """SQL for each wanted member, taken from the stored ones that are found under ``prefix``."""
+
+    def value(field: T.StructField) -> str:
+        if field.name not in stored.names:
+            return "NULL"
+        return _conform(prefix + _quoted(field.name), stored[field.name].dataType, field.dataType)
+
+    return [f"{value(field)} AS {_quoted(field.name)}" for field in wanted]
 
 
-def _conform(value: Column, stored: T.DataType, wanted: T.DataType) -> Column:
+def _conform(value: str, stored: T.DataType, wanted: T.DataType) -> str:
     if stored == wanted:
         return value
     if isinstance(wanted, T.ArrayType):
-        return F.transform(value, lambda v: _conform(v, stored.elementType, wanted.elementType))
+        return f"transform({value}, e -> {_conform('e', stored.elementType, wanted.elementType)})"
     if isinstance(wanted, T.StructType):
-        members = _conform_members(value.getField, stored, wanted)
-        return F.when(value.isNotNull(), F.struct(*(part.alias(name) for name, part in members)))
-    return to_variant(value, stored)
+        members = ", ".join(_conform_members(f"{value}.", stored, wanted))
+        return f"CASE WHEN {value} IS NOT NULL THEN struct({members}) END"
+    if isinstance(stored, (T.ArrayType, T.MapType, T.StructType)):
+        return f"to_variant_object({value})"
+    return f"CAST({value} AS variant)"

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from daylake.functions import dates
 from daylake.functions.text import ColumnOrName, column, fill_template
+from daylake.runtime import evaluate
 from daylake.schemas import LOAD_DATE, SOURCE_FILE
-from daylake.sources import folders, readers, tables, task_io
+from daylake.sources import folders, readers, tables
+from daylake.sources.row_actions import for_each_row
+from daylake.workers.files import write
 
 _LIST = "list"
 _DAY = "{day}"
@@ -65,8 +68,7 @@ class LandingZone:
     def land(self, files: DataFrame, day: ColumnOrName, name: Column, body: ColumnOrName) -> None:
         """Write each row's body unchanged, as the file ``name`` in the folder of its day."""
         folder = fill_template(F.lit(self._absolute), day=dates.compact_date(day))
-        written = _write_files(files, F.concat(folder, F.lit("/"), name), body, keep=[])
-        written.write.format("noop").mode("append").save()
+        evaluate(_write_files(files, F.concat(folder, F.lit("/"), name), body, keep=[]))
 
     @property
     def _absolute(self) -> str:
@@ -77,14 +79,14 @@ def set_aside(files: DataFrame, folder: str) -> None:
     """Copy bad files unchanged to ``<folder>/<yyyyMMdd>/<source_file>``, and list them there."""
     root = F.lit(folders.absolute(files.sparkSession, folder))
     location = F.concat_ws("/", root, dates.compact_date(LOAD_DATE), SOURCE_FILE)
-    listed = _write_files(files, location, "body", keep=[LOAD_DATE, SOURCE_FILE])
-    tables.overwrite_partitions(tables.gathered(listed), f"{folder}/{_LIST}")
+    listed = _write_files(tables.gathered(files), location, "body", keep=[LOAD_DATE, SOURCE_FILE])
+    listed.write.mode("append").parquet(f"{folder}/{_LIST}")
 
 
 def files_set_aside(spark: SparkSession, folder: str) -> DataFrame:
-    """The list that :func:`set_aside` keeps: per load date, the files of its last such run."""
-    schema = f"{SOURCE_FILE} string, n_bytes long, {LOAD_DATE} date"
-    return tables.read_table(spark, f"{folder}/{_LIST}", schema)
+    """The load date, ``source_file`` and ``n_bytes`` of every file in a quarantine folder."""
+    schema = f"{LOAD_DATE} date, {SOURCE_FILE} string, n_bytes long"
+    return tables.read_table(spark, f"{folder}/{_LIST}", schema).distinct()
 
 
 def file_name(file_path: ColumnOrName = "_metadata.file_path") -> Column:
@@ -97,8 +99,8 @@ def _write_files(
     files: DataFrame, location: Column, body: ColumnOrName, keep: list[str]
 ) -> DataFrame:
     def write_one(target: str, content: bytes) -> tuple[int]:
-        task_io.write(target, [content])
+        write(target, [content])
         return (len(content),)
 
     arguments = [location, column(body).cast("binary")]
-    return task_io.for_each_row(files, write_one, arguments, "n_bytes long", keep)
+    return for_each_row(files, write_one, arguments, "n_bytes long", keep)

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from daylake.schemas import ENVIRONMENTS
 from daylake.sources import folders
+from daylake.sources.config import for_environment
 
 # The kind, compared exactly, of the datasets that come from the document store.
 DOCUMENT_KIND = "Mongo"
@@ -32,13 +32,6 @@ class Dataset:
         return None if self.job_id is None else f"{self.job_id}_{self.name}_trusted"
 
 
-def for_environment(path: str, env: str) -> str:
-    """Check an environment's name and put it in place of ``{env}`` in a path."""
-    if env not in ENVIRONMENTS:
-        raise ValueError(f"the environment must be one of {', '.join(ENVIRONMENTS)}, not {env!r}")
-    return path.replace("{env}", env)
-
-
 def read_manifest(spark: SparkSession, path: str, env: str) -> list[Dataset]:
     """The datasets in an environment's manifest file, in order of name."""
     path = for_environment(path, env)

@@ -1,12 +1,13 @@
 """Keyed tables on plain Parquet, kept up to date by merging batches into them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daylake.operators.keyed import lookup
-from daylake.runtime import materialize
+from daylake.functions.dates import is_one_of
+from daylake.operators.keyed import latest_per_key, lookup
+from daylake.runtime import materialize, temporary_scratch
 from daylake.sources import tables
 
 COHORT = "cohort"
@@ -16,33 +17,45 @@ def merge_into(
     batch: DataFrame,
     path: str,
     keys: Sequence[str],
-    reduce: Callable[[DataFrame], DataFrame],
+    order: Sequence[str],
     cohort: Column,
+    keep_least: Sequence[str] = (),
 ) -> None:
-    """Insert the batch's new keys into a table that holds each key once, and update known ones.
+    """Insert and update rows, so that a table holds the last row of each key in ``order``.
 
-    ``reduce`` turns any number of rows per key into one with the same columns. It is applied to
-    the batch, and then to each batch row together with its stored row. If it picks or takes
-    extremes, the order of batches does not matter and merging one twice changes nothing.
+    The columns ``keep_least`` hold the least value that their key ever had. The order of batches
+    does not matter, and merging one again writes nothing.
 
-    A key stays for good in the partition that ``cohort``, a date, gave it on insertion. Only the
-    key columns of the whole table are read, and only partitions that hold or receive a key of the
-    batch are rewritten, so batches that touch recent rows leave the history alone.
+    A key stays for good in the partition that ``cohort``, a date, gave it on insertion. Of the
+    whole table only the key and order columns are read, and only partitions in which a row
+    changes are rewritten, so batches that touch recent rows leave the history alone.
     """
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        least = {f"_least_{name}": name for name in keep_least}
+        minima = [F.min(name).alias(alias) for alias, name in least.items()]
+        latest = latest_per_key(rows, keys, order, *minima)
+        return latest.drop(*keep_least).withColumnsRenamed(least)
+
     spark = batch.sparkSession
     tables.finish_rewrites(spark, path)
-    incoming = reduce(batch)
-    stored = tables.read_table(spark, path, incoming.withColumn(COHORT, cohort).schema)
+    incoming = reduced(batch).withColumn(COHORT, cohort)
+    stored = tables.read_table(spark, path, incoming.schema)
     if stored.isEmpty():
-        first_rows = tables.gathered(incoming.withColumn(COHORT, cohort), COHORT)
-        tables.overwrite_partitions(first_rows, path, COHORT)
+        tables.overwrite_partitions(tables.gathered(incoming, COHORT), path, COHORT)
         return
-    placed = lookup(incoming, stored.select(*keys, COHORT), keys)
-    placed = materialize(placed.withColumn(COHORT, F.coalesce(COHORT, cohort)), "merge")
-    touched = [row[COHORT] for row in placed.select(COHORT).distinct().collect()]
-    if not touched:
-        return
-    current = stored.where(F.col(COHORT).isin(touched))
-    unchanged = lookup(current, placed.select(*keys), keys, "left_anti")
-    changed = reduce(lookup(current, placed.select(*keys), keys, "left_semi").unionByName(placed))
-    tables.rewrite_partitions(unchanged.unionByName(tables.gathered(changed, COHORT)), path, COHORT)
+
+    known = F.struct(F.struct(*order).alias("_turn"), COHORT, *keep_least).alias("_known")
+    is_news = F.isnull("_known") | (F.struct(*order) > F.col("_known._turn"))
+    for name in keep_least:
+        is_news |= F.col(name) < F.col("_known")[name]
+    news = lookup(incoming, stored.select(*keys, known), keys).where(is_news)
+    with temporary_scratch(spark):
+        placed = news.withColumn(COHORT, F.coalesce(f"_known.{COHORT}", COHORT)).drop("_known")
+        placed = materialize(placed, "news")
+        if touched := tables.days_in(placed, COHORT):
+            current = stored.where(is_one_of(COHORT, touched))
+            unchanged = lookup(current, placed.select(*keys), keys, "left_anti")
+            outdated = lookup(current, placed.select(*keys), keys, "left_semi")
+            changed = tables.gathered(reduced(outdated.unionByName(placed)), COHORT)
+            tables.rewrite_partitions(unchanged.unionByName(changed), path, COHORT)

@@ -5,10 +5,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daylake.runtime import Schema, as_struct, small_frame
+from daylake.functions.dates import is_one_of
+from daylake.runtime import Schema, batched_listing, small_frame
 from daylake.schemas import LOAD_DATE
 from daylake.sources import folders
 
@@ -77,7 +77,8 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read the given columns of a table. One that was never written has no rows."""
     if not folders.exists(spark, path):
         return small_frame(spark, [], schema)
-    return spark.read.schema(as_struct(schema)).parquet(folders.escape_glob(path))
+    with batched_listing(spark):
+        return spark.read.schema(schema).parquet(folders.escape_glob(path))
 
 
 def stored_days(spark: SparkSession, path: str) -> dict[date, str]:
@@ -90,13 +91,18 @@ def stored_days(spark: SparkSession, path: str) -> dict[date, str]:
     }
 
 
+def days_in(df: DataFrame, day: str = LOAD_DATE) -> list[date]:
+    """The distinct values of a date column, in order."""
+    return sorted(row[day] for row in df.select(day).distinct().collect())
+
+
 def rows_per_day(
     spark: SparkSession, path: str, days: Sequence[date] | None = None
 ) -> dict[date, int]:
     """The row count of each load date, or of the given ones. No data column is read."""
     stamps = read_table(spark, path, f"{LOAD_DATE} date")
     if days is not None:
-        stamps = stamps.where(F.col(LOAD_DATE).isin(list(days)))
+        stamps = stamps.where(is_one_of(LOAD_DATE, days))
     return dict(stamps.groupBy(LOAD_DATE).count().collect())
 
 

@@ -46,7 +46,7 @@ class Warehouse:
         return tables.read_table(spark, self.root, columns)
 
     def replace_day(self, rows: DataFrame, day: date) -> dict[str, int]:
-        """Stamp ``rows`` and replace that day; return the rows read back from each table written."""
+        """Stamp ``rows`` and replace that day; count the rows back in each table written."""
         written = Observation()
         stamped = stamp_load_date(rows, day)
         self.overwrite_days(stamped.observe(written, F.collect_set(TABLE).alias("names")))

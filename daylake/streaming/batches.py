@@ -1,26 +1,58 @@
-"""What the streams share: starting them, and storing the output of their micro-batches."""
+"""What the streams share: running them, and storing the output of their micro-batches."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from daylake.runtime import batched_listing, default_settings, task_count, temporary_scratch
 from daylake.sources import folders, tables
 
 BATCH = "batch"
 
 _BATCH_TIME = "_batch_time"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start a stream that resumes from ``checkpoint``.
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Run a stream from where its ``checkpoint`` left off.
 
-    By default it catches up with what has arrived and stops, which suits a scheduler. With an
-    interval such as ``every="1 minute"`` it keeps running.
+    By default this returns once the stream has caught up with what has arrived, which suits a
+    scheduler. With an interval such as ``every="1 minute"`` it returns the running stream.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    defaults = {
+        # State that no watermark bounds belongs on disk, with only its changes checkpointed.
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
+        "spark.sql.shuffle.partitions": task_count(spark),
+    }
+    with default_settings(spark, defaults), batched_listing(spark):
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        if not every:
+            query.awaitTermination()
+    return query
+
+
+def run_batches(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Run a stream that hands each batch of new or changed rows, and its id, to a function."""
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
+    return run_stream(stream.sparkSession, writer, checkpoint, every)
 
 
 def group_arrivals(stream: DataFrame, *keys: str) -> GroupedData:

@@ -1,7 +1,7 @@
 """Reporting steps and runs once, when they end.
 
 There is no watermark, because an ending may be repeated or follow its submission after any
-length of time. The state is one small row per step; on a large log, keep it in RocksDB.
+length of time. The state is one small row per step.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daylake.operators import steps
-from daylake.streaming.batches import BatchTable, first_seen_in_this_batch, group_arrivals, start
+from daylake.streaming.batches import (
+    BatchTable,
+    first_seen_in_this_batch,
+    group_arrivals,
+    run_batches,
+)
 
 _STEP_SCHEMA = (
     "step_id long, state string, observed_at timestamp_ntz, failure_details string, elapsed_s long"
@@ -40,8 +45,8 @@ def report_steps(
     polls: DataFrame, output_path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each step's completion, once, to the output that :func:`completed_steps` reads."""
-    writer = step_completions(polls).writeStream.outputMode("update")
-    return start(writer.foreachBatch(BatchTable(output_path, _STEP_SCHEMA).write), checkpoint, every)
+    output = BatchTable(output_path, _STEP_SCHEMA)
+    return run_batches(step_completions(polls), output.write, checkpoint, every)
 
 
 def completed_steps(spark: SparkSession, output_path: str) -> DataFrame:
@@ -85,8 +90,7 @@ def report_runs(
             finished.select("run_id", "n_steps", succeeded, "submitted_at", "finished_at"), batch_id
         )
 
-    writer = _step_changes(submissions, polls).writeStream.outputMode("update")
-    return start(writer.foreachBatch(tally), checkpoint, every)
+    return run_batches(_step_changes(submissions, polls), tally, checkpoint, every)
 
 
 def completed_runs(spark: SparkSession, output_path: str) -> DataFrame:

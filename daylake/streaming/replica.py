@@ -7,15 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from daylake.operators import documents
 from daylake.sources import tables
 from daylake.sources.merge import merge_into
-from daylake.streaming.batches import start
+from daylake.streaming.batches import run_batches
 
 
 def replicate_documents(
     versions: DataFrame, table_path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Merge every batch of writes into the table that :func:`current_documents` reads."""
-    writer = versions.writeStream.foreachBatch(lambda batch, _: merge_versions(batch, table_path))
-    return start(writer, checkpoint, every)
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        merge_versions(batch, table_path)
+
+    return run_batches(versions, merge, checkpoint, every)
 
 
 def merge_versions(versions: DataFrame, table_path: str) -> None:
@@ -28,7 +31,7 @@ def merge_versions(versions: DataFrame, table_path: str) -> None:
         versions.select(*documents.VERSION_COLUMNS),
         table_path,
         documents.DOCUMENT,
-        documents.latest_versions,
+        documents.VERSION_ORDER,
         cohort=F.col("written_at").cast("date"),
     )
 

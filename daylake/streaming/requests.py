@@ -10,7 +10,7 @@ from daylake.runtime import as_struct
 from daylake.schemas import OBJECT
 from daylake.sources.api import Api
 from daylake.sources.object_store import ObjectStore
-from daylake.streaming.batches import BatchTable, start
+from daylake.streaming.batches import BatchTable, run_batches
 
 _RECEIPT_SCHEMA = (
     "request_id long, bucket string, object_key string, outcome string, error string, "
@@ -41,7 +41,7 @@ def serve_requests(
         served = land_new_targets(check_requests(batch), api, store, taken)
         receipts.write(served.select(as_struct(_RECEIPT_SCHEMA).names), batch_id)
 
-    return start(requests.writeStream.foreachBatch(serve), checkpoint, every)
+    return run_batches(requests, serve, checkpoint, every)
 
 
 def served_requests(spark: SparkSession, receipts_path: str) -> DataFrame:

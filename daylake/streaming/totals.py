@@ -6,7 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daylake.functions import dates
 from daylake.functions.amounts import text_cents
-from daylake.streaming.batches import BatchTable, first_seen_in_this_batch, group_arrivals, start
+from daylake.streaming.batches import (
+    BatchTable,
+    first_seen_in_this_batch,
+    group_arrivals,
+    run_batches,
+)
 
 _TOTALS_SCHEMA = "business_date date, app_id string, n_events long, revenue_cents long"
 
@@ -17,9 +22,8 @@ def keep_totals(
     """Add each new event to the totals of its own business date, however late it comes.
 
     Rows equal in id, time, app and revenue are one event. Events are sent again after any length
-    of time, so the stream's state remembers all of them; on a large feed, keep it in RocksDB.
-    Each batch stores a new version of the totals, made from the one before, so that a replay
-    counts nothing twice.
+    of time, so the stream's state remembers all of them. Each batch stores a new version of the
+    totals, made from the one before, so that a replay counts nothing twice.
     """
     totals = BatchTable(totals_path, _TOTALS_SCHEMA)
     timed = events.withColumn("event_ts", dates.parse_utc_time("event_time"))
@@ -45,7 +49,7 @@ def keep_totals(
         )
         totals.write(updated, batch_id)
 
-    return start(new_events.writeStream.outputMode("update").foreachBatch(add), checkpoint, every)
+    return run_batches(new_events, add, checkpoint, every)
 
 
 def current_totals(spark: SparkSession, totals_path: str) -> DataFrame:

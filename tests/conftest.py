@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import OddRows, write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -29,6 +31,14 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session", params=["exported", "odd", "empty"])
+def any_data_dir(request, spark, tmp_path_factory) -> str:
+    if request.param == "exported":
+        return request.getfixturevalue("data_dir")
+    rows = OddRows(seed=1).tables() if request.param == "odd" else {}
+    return write_tables(tmp_path_factory.mktemp(request.param), rows)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
