@@ -89,9 +89,12 @@ def run_compact(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def run_upload(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Store a file that the executors can read as an object."""
-    upload = _one_row(spark, ("path", *OBJECT), (folders.absolute(spark, args.file), *args.to))
-    return ObjectStore(args.store).upload(upload)
+    """Store a file, or all files below a folder, from a path that the executors can read."""
+    store, (bucket, key) = ObjectStore(args.store), args.to
+    if key.endswith("/"):
+        return store.upload_folder(spark, args.path, bucket, prefix=key)
+    path = folders.absolute(spark, args.path)
+    return store.upload(_one_row(spark, (*OBJECT, "path"), (bucket, key, path)))
 
 
 def run_copy(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -171,8 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_compact).add_argument("table")
 
     sub = on_store(run_upload)
-    sub.add_argument("file")
-    sub.add_argument("to", **an_object)
+    sub.add_argument("path")
+    sub.add_argument("to", **an_object, help="end it with a slash to upload a folder")
 
     sub = on_store(run_copy)
     sub.add_argument("source", **an_object)

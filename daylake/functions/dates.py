@@ -43,10 +43,15 @@ def days_between(first_day: date | str, last_day: date | str) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """Dates as one constant array."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"CAST(array({literals}) AS array<date>)")
+
+
 def is_one_of(day: ColumnOrName, days: Iterable[date]) -> Column:
     """Whether a date is among ``days``. On a partition column this prunes the other folders."""
-    literals = ", ".join(f"DATE '{each}'" for each in days)
-    return F.array_contains(F.expr(f"CAST(array({literals}) AS array<date>)"), column(day))
+    return F.array_contains(date_array(days), column(day))
 
 
 def parse_run_date(text: ColumnOrName) -> Column:

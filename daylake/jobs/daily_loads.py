@@ -5,6 +5,7 @@ The jobs return a summary with a row per day: ``table_path``, the load date, ``o
 partition; ``no_files``, ``kept_empty`` and ``rejected`` leave the day's old rows in place.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
@@ -28,6 +29,8 @@ SMALL_FILE_BYTES = 32 * 1024 * 1024
 
 DAY_LOAD_SCHEMA = f"{LOAD_DATE} date, outcome string, n_files long, n_malformed long, n_rows long"
 
+log = logging.getLogger(__name__)
+
 
 class DayLoad(NamedTuple):
     """What a load did to one day."""
@@ -81,13 +84,15 @@ def ingest_json_daily(
     return summarize(spark, table_path, loads, on_empty)
 
 
-def guarded_reload(files: DataFrame, table_path: str, schema: Schema | None = None) -> DataFrame:
+def guarded_reload(
+    files: DataFrame, table_path: str, schema: Schema | None = None, *, rejects_path: str
+) -> DataFrame:
     """Reload days from JSON ``files`` only where all of a day's files are sound.
 
     One malformed file rejects its day, since loading the rest would silently drop that file's
-    earlier rows. The files to blame are copied to and listed in :func:`quarantine_of` the table.
+    earlier rows. The files to blame are copied to and listed in ``rejects_path``.
     """
-    loads = load_json_files(files, table_path, schema, all_or_nothing=True)
+    loads = load_json_files(files, table_path, schema, rejects_path, all_or_nothing=True)
     return summarize(files.sparkSession, table_path, loads)
 
 
@@ -134,7 +139,8 @@ def load_json_days(
     n_files = zone.file_counts(days)
     loads = {day: DayLoad(day, "kept_empty") for day in n_files}
     if n_files:
-        done = load_json_files(zone.whole_files(n_files), table_path, schema, all_or_nothing)
+        files = zone.whole_files(n_files)
+        done = load_json_files(files, table_path, schema, all_or_nothing=all_or_nothing)
         loads |= {load.day: load for load in done}
     return [
         loads[day]._replace(n_files=n_files[day]) if day in loads else DayLoad(day) for day in days
@@ -142,7 +148,11 @@ def load_json_days(
 
 
 def load_json_files(
-    files: DataFrame, table_path: str, schema: Schema | None = None, all_or_nothing: bool = False
+    files: DataFrame,
+    table_path: str,
+    schema: Schema | None = None,
+    quarantine_path: str | None = None,
+    all_or_nothing: bool = False,
 ) -> list[DayLoad]:
     """Replace load dates with the records of ``files``: the date, ``source_file`` and ``body``.
 
@@ -184,7 +194,7 @@ def load_json_files(
     if spoiled := [load.day for load in loads if load.n_malformed]:
         suspects = files.where(dates.is_one_of(LOAD_DATE, spoiled))
         malformed = suspects.where(json_text.record_count("body").isNull())
-        set_aside(malformed, quarantine_of(table_path))
+        set_aside(malformed, quarantine_path or quarantine_of(table_path))
     tables.finish_rewrites(spark, table_path)
     run_concurrently(spark, write, alike)
     return loads
@@ -193,7 +203,9 @@ def load_json_files(
 def summarize(
     spark: SparkSession, table_path: str, loads: Sequence[DayLoad], on_empty: str = "keep"
 ) -> DataFrame:
-    """The summary of a load."""
+    """Log what a load did to each day, and return that as a table."""
+    for load in loads:
+        log.info("%s %s: %s, %d rows", table_path, load.day, load.outcome, load.n_rows)
     empty = [str(load.day) for load in loads if not load.n_rows]
     if empty and on_empty == "error":
         raise EmptyDayError(f"nothing to load into {table_path} for {', '.join(empty)}")

@@ -4,6 +4,7 @@ Both take a table of runs (see :func:`daylake.operators.extracts.plan_extracts`)
 store and the tables as running them one by one would, in a fixed number of Spark jobs.
 """
 
+from collections import defaultdict
 from datetime import UTC, date, datetime
 from functools import reduce
 
@@ -53,22 +54,25 @@ def extract_and_load(
     sink = Warehouse(config["warehouse"]) if "warehouse" in config else TablePaths()
     day = None if run_date is None else f"{dates.as_run_date(run_date):%d/%m/%Y}"
     now = datetime.now(UTC).replace(tzinfo=None)
-    formats = {feed["format"] for feed in config["feeds"].values()}
-    if not formats or formats - {"json", "csv"}:
+    alike = defaultdict(list)
+    for extract_id, (name, feed) in enumerate(config["feeds"].items(), start=1):
+        fmt, templates = feed["format"], (feed["path"], feed["table"], feed["url"])
+        schema = feed.get("schema", LAT_SCHEMA if fmt == "csv" else None)
+        # Feeds of one declared schema share their jobs; an inferred schema is a feed's own.
+        run = (extract_id, now, name, fmt, env, day, *templates)
+        alike[fmt, schema, None if schema else name].append(run)
+    if not alike or any(fmt not in ("json", "csv") for fmt, _, _ in alike):
         raise ValueError(f"{config_path} must name feeds of the formats json or csv")
 
-    def run_feed(numbered: tuple[int, str]) -> DataFrame:
-        extract_id, name = numbered
-        feed = config["feeds"][name]
-        templates = (feed["path"], feed["table"], feed["url"])
-        run = (extract_id, now, name, feed["format"], env, day, *templates)
-        runs = small_frame(spark, [run], RUN_SCHEMA)
-        if feed["format"] == "json":
-            return run_json_feeds(runs, api, store, sink, feed.get("schema"))
-        landed, schema = store.existing(_planned(runs)), feed.get("schema", LAT_SCHEMA)
-        return run_csv_feeds(runs, api, store, sink, landed, schema).drop("sha256")
-
-    return reduce(DataFrame.union, map(run_feed, enumerate(config["feeds"], start=1)))
+    reports = []
+    for (fmt, schema, _), listed in alike.items():
+        runs = small_frame(spark, listed, RUN_SCHEMA)
+        if fmt == "json":
+            reports.append(run_json_feeds(runs, api, store, sink, schema))
+        else:
+            landed = store.existing(_planned(runs))
+            reports.append(run_csv_feeds(runs, api, store, sink, landed, schema).drop("sha256"))
+    return reduce(DataFrame.union, reports)
 
 
 def run_json_feeds(

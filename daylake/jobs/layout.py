@@ -4,9 +4,10 @@ import math
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daylake.functions.dates import date_array
 from daylake.operators.events import event_business_date
 from daylake.runtime import small_frame
 from daylake.schemas import LOAD_DATE
@@ -34,8 +35,8 @@ def compact_partitions(
         n_files = [files_needed(path) for path in days.values()]
         *first_tasks, n_tasks = accumulate(n_files, initial=0)
 
-        def of_day(values: list[int]):
-            return F.map_from_arrays(F.lit(list(days)), F.lit(values))[F.col(LOAD_DATE)]
+        def of_day(values: list[int]) -> Column:
+            return F.map_from_arrays(date_array(days), F.lit(values))[F.col(LOAD_DATE)]
 
         row = F.hash("_metadata.file_name", "_metadata.row_index")
         return saved.repartitionById(n_tasks, of_day(first_tasks) + F.pmod(row, of_day(n_files)))

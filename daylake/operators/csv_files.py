@@ -54,7 +54,7 @@ def check_lines(files: DataFrame, n_fields: int) -> DataFrame:
     others, records = _other_columns(files), csv_text.after_header("_lines")
     return (
         files.withColumn("_lines", csv_text.lines("body"))
-        .withColumn("_header", F.get("_lines", 0))
+        .withColumn("_header", csv_text.without_byte_order_mark(F.get("_lines", 0)))
         .select(*others, "_header", F.posexplode(records).alias("_n", "line"))
         .select(*others, (F.col("_n") + 1).alias("record_no"), line, reason.alias("reason"))
     )

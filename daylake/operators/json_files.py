@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from daylake.functions import json_schema, json_text, variants
+from daylake.functions import dates, json_schema, json_text, variants
 from daylake.functions.text import matches
 from daylake.runtime import Schema, as_struct, materialize
 from daylake.schemas import LOAD_DATE
+from daylake.sources import tables
 
 
 def explode_records(
@@ -109,11 +110,13 @@ def schema_drift(files: DataFrame, day: str = LOAD_DATE) -> DataFrame:
     over. The types are those that Spark's JSON reader would infer from the day's files.
     """
     types = materialize(_member_types(files, day), "member-types")
-    by_date = Window.partitionBy(F.lit(0)).orderBy(day)
-    calendar = types.select(day).distinct().withColumn("next_day", F.lead(day).over(by_date))
+    days = tables.days_in(types, day)
+    next_day = F.map_from_arrays(dates.date_array(days[:-1]), dates.date_array(days[1:]))
     members = types.where(F.col("field_name").isNotNull())
-    previous = members.join(calendar.dropna(), day).select(
-        F.col("next_day").alias(day), "field_name", F.col("field_type").alias("previous_type")
+    previous = (
+        members.withColumn(day, next_day[F.col(day)])
+        .where(F.isnotnull(day))
+        .withColumnRenamed("field_type", "previous_type")
     )
     now, before = F.col("field_type"), F.col("previous_type")
     return members.join(previous, [day, "field_name"], "full").withColumn(

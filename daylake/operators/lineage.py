@@ -7,7 +7,7 @@ place with several sources. Pointer jumping finds that junction in a logarithmic
 with one row per link, and the search then only has to go from junction to junction.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylake.operators.copies import is_usable
@@ -24,7 +24,8 @@ def reachable_copies(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     links = requests.where(is_usable()).select(_place(SOURCE, "start"), _place(DESTINATION, "end"))
     stored = inventory.select(_place(OBJECT, "start"))
     paths = _paths_from_junctions(materialize(links.distinct(), "links"), stored)
-    reached = _search(stored, paths.where("ends_at_junction"))
+    origins = stored.join(paths.select("start").distinct(), "start", "left_semi")
+    reached = _search(materialize(origins, "origins"), paths.where("ends_at_junction"))
     return (
         _extend(reached, paths.where("not ends_at_junction"))
         .union(reached.where(F.col("n_hops") > 0))
@@ -38,7 +39,7 @@ def reachable_copies(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def _place(names: tuple[str, str], alias: str):
+def _place(names: tuple[str, str], alias: str) -> Column:
     return F.struct(F.col(names[0]).alias("bucket"), F.col(names[1]).alias("key")).alias(alias)
 
 
@@ -69,9 +70,9 @@ def _paths_from_junctions(links: DataFrame, stored: DataFrame) -> DataFrame:
     return paths.where("is_anchored")
 
 
-def _search(stored: DataFrame, paths: DataFrame) -> DataFrame:
+def _search(origins: DataFrame, paths: DataFrame) -> DataFrame:
     """The fewest hops from each ``origin`` to each junction, itself included, as ``start``."""
-    frontier = reached = stored.select(
+    frontier = reached = origins.select(
         F.col("start").alias("origin"), "start", F.lit(0).alias("n_hops")
     )
     while not frontier.isEmpty():

@@ -12,8 +12,11 @@ from daylake.functions.text import ColumnOrName
 from daylake.operators.keyed import earliest_per_key, latest_per_key, lookup
 from daylake.operators.ordered import OrderedGroups
 
+# The states and the failure action as the cluster service spells them.
 TERMINAL_STATES = ("COMPLETED", "FAILED", "CANCELLED", "INTERRUPTED")
 FAILURE_STATES = ("FAILED", "INTERRUPTED")
+CANCEL_THE_REST = "CANCEL_AND_WAIT"
+
 POLL_ORDER = ("observed_at", "poll_id")
 
 
@@ -112,6 +115,28 @@ def run_outcomes(submissions: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
+def cancellation_causes(submissions: DataFrame, polls: DataFrame) -> DataFrame:
+    """Each cancelled step with the failed step that cancelled it, which has to be fixed first.
+
+    A step sent with ``CANCEL_AND_WAIT`` cancels the rest of its run when it fails. Without such a
+    step before it, the cause is null: somebody cancelled the step by hand.
+    """
+    ended, place = with_endings(submissions, polls), F.struct("step_no", "step_id", "step_name")
+    blockers = (
+        ended.where(has_failed() & (F.col("action_on_failure") == CANCEL_THE_REST))
+        .groupBy("run_id")
+        .agg(F.min(place).alias("blocker"))
+    )
+    cause = F.when(F.col("blocker") < place, F.col("blocker"))
+    return lookup(ended.where(F.col("state") == "CANCELLED"), blockers, ["run_id"]).select(
+        "step_id",
+        "run_id",
+        "step_name",
+        cause["step_id"].alias("cause_step_id"),
+        cause["step_name"].alias("cause_step_name"),
+    )
+
+
 def stuck_steps(submissions: DataFrame, polls: DataFrame, patience_s: int = 3600) -> DataFrame:
     """Steps never seen to end that nobody has looked at for more than ``patience_s`` seconds.
 

@@ -6,10 +6,14 @@ from daylake.schemas import EVENT_FIELDS
 _FIELD = r'(?:"(?:[^"]|"")*"?)?[^,\n]*'
 
 
+def _unmarked(text: str) -> str:
+    return rf"regexp_replace({text}, '^\x{{FEFF}}', '')"
+
+
 def lines_of(text: str) -> str:
     """SQL for the list of a file's non-blank lines."""
     return rf"""list_filter(
-        regexp_split_to_array(regexp_replace({text}, '^\x{{FEFF}}', ''), '[\r\n]'),
+        regexp_split_to_array({_unmarked(text)}, '[\r\n]'),
         lambda line: trim(line, ' ' || chr(9)) <> '')"""
 
 
@@ -25,6 +29,10 @@ def values_of(record: str, lone_quote: str = "") -> str:
             THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"') ELSE field END)"""
 
 
+def _names_in(header: str) -> str:
+    return f"list_transform({values_of(_unmarked(header))}, lambda name: lower(trim(name, ' ')))"
+
+
 _BY_POSITION = ", ".join(
     f"nullif(cells[{n}], '') AS {name}" for n, name in enumerate(EVENT_FIELDS, start=1)
 )
@@ -70,8 +78,7 @@ HEADER_VERDICTS = f"""
 WITH {_RECORDS},
 headers AS (
     SELECT file_id, lines, {list(EVENT_FIELDS)} AS expected,
-        coalesce(list_transform({values_of("lines[1]")}, lambda n: lower(trim(n, ' '))), [])
-            AS found
+        coalesce({_names_in("lines[1]")}, []) AS found
     FROM split
 ),
 compared AS (
@@ -89,7 +96,7 @@ FROM compared
 EVENTS_BY_HEADER = rf"""
 WITH texts AS (
     SELECT file_id, extract_day,
-        regexp_replace(regexp_replace(body, '^\x{{FEFF}}', ''), '\r\n?', chr(10), 'g') AS content
+        regexp_replace({_unmarked("body")}, '\r\n?', chr(10), 'g') AS content
     FROM event_files
 ),
 split AS (
@@ -98,10 +105,7 @@ split AS (
         lambda record: trim(record, ' ' || chr(9)) <> '') AS records
     FROM texts
 ),
-headed AS (
-    SELECT *, list_transform({values_of("records[1]")}, lambda n: lower(trim(n, ' '))) AS names
-    FROM split
-),
+headed AS (SELECT *, {_names_in("records[1]")} AS names FROM split),
 records AS (
     SELECT file_id, extract_day, names, unnest(records[2:]) AS record
     FROM headed WHERE list_contains(names, 'event_id')
@@ -114,7 +118,7 @@ RECORD_FATES = rf"""
 WITH {_RECORDS},
 fates AS (
     SELECT file_id,
-        CASE WHEN regexp_replace(line, '^\x{{FEFF}}', '') = head THEN 'repeated_header'
+        CASE WHEN {_unmarked("line")} = {_unmarked("head")} THEN 'repeated_header'
             WHEN regexp_full_match(
                 regexp_extract_all(',' || line, ',({_FIELD})', 1)[-1], '"([^"]|"")*')
                 THEN 'open_quote'

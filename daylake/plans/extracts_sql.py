@@ -155,7 +155,8 @@ SELECT extract_id,
     CASE WHEN table_path IS NULL THEN 'invalid' WHEN body IS NULL THEN 'failed'
         WHEN invoices IS NULL THEN 'malformed' WHEN len(invoices) = 0 THEN 'empty'
         ELSE 'loaded' END AS outcome,
-    table_path, start_date AS data_atualizacao, coalesce(n_rows, 0) AS n_rows
+    table_path, start_date AS data_atualizacao,
+    CASE WHEN outcome <> 'invalid' THEN coalesce(n_rows, 0) END AS n_rows
 FROM (SELECT extract_id FROM extract_runs WHERE feed_format = 'json')
 LEFT JOIN runs USING (extract_id) LEFT JOIN partitions USING (table_path, start_date)
 """
@@ -185,7 +186,9 @@ partitions AS (
         PARTITION BY table_path, start_date ORDER BY submitted_at DESC, extract_id DESC)
 )
 SELECT extract_id, coalesce(outcome, 'invalid') AS outcome, table_path,
-    start_date AS data_atualizacao, coalesce(n_rows, 0) AS n_rows, coalesce(n_lat, 0) AS n_lat,
+    start_date AS data_atualizacao,
+    CASE WHEN runs.outcome IS NOT NULL THEN coalesce(n_rows, 0) END AS n_rows,
+    CASE WHEN runs.outcome IS NOT NULL THEN coalesce(n_lat, 0) END AS n_lat,
     CASE outcome WHEN 'loaded' THEN sha256(cleaned) END AS sha256
 FROM (SELECT extract_id FROM extract_runs WHERE feed_format = 'csv')
 LEFT JOIN runs USING (extract_id) LEFT JOIN partitions USING (table_path, start_date)

@@ -79,12 +79,13 @@ def resume_invoice_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guarded_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each day when its first deliveries are reloaded from the latest ones."""
-    path = new_folder(spark, "invoices")
+    path, rejects_path = new_folder(spark, "invoices"), new_folder(spark, "rejects")
     first = invoices.first_deliveries(table(spark, data_dir, "invoice_files"))
     daily_loads.load_json_files(inputs.as_files(first, "json"), path, INVOICE_SCHEMA)
     before = _stored_rows(spark, path, "n_before")
+    latest = _latest_files(spark, data_dir)
     return (
-        daily_loads.guarded_reload(_latest_files(spark, data_dir), path, INVOICE_SCHEMA)
+        daily_loads.guarded_reload(latest, path, INVOICE_SCHEMA, rejects_path=rejects_path)
         .select(LOAD_DATE, "outcome", "n_malformed")
         .join(before, LOAD_DATE, "left")
         .join(_stored_rows(spark, path, "n_rows"), LOAD_DATE, "left")

@@ -14,6 +14,13 @@ SELECT bucket, object_key, octet_length(content) AS n_bytes, sha256(content) AS
 FROM lake_objects
 """
 
+UPLOAD_RECEIPTS = """
+SELECT 'example-archive' AS bucket,
+    format('events/{}/{}.csv', strftime(extract_day, '%Y%m%d'), file_id) AS object_key,
+    strlen(body) AS n_bytes, sha256(body) AS sha256
+FROM event_files
+"""
+
 COPY_RECEIPTS = f"""
 WITH {_COPIES},
 decided AS (

@@ -22,6 +22,11 @@ def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.run_outcomes(*step_logs(spark, data_dir))
 
 
+def cancellation_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed step behind each cancelled one."""
+    return steps.cancellation_causes(*step_logs(spark, data_dir))
+
+
 def stuck_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps that never ended and that no monitor has looked at for over an hour."""
     return steps.stuck_steps(*step_logs(spark, data_dir))

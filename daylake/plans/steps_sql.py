@@ -48,6 +48,17 @@ SELECT run_id, count(*) AS n_steps, count(*) FILTER (completed) AS n_completed,
 FROM steps GROUP BY run_id
 """
 
+CANCELLATION_CAUSES = f"""
+WITH {STEPS}
+SELECT steps.step_id, steps.run_id, steps.step_name,
+    cause.step_id AS cause_step_id, cause.step_name AS cause_step_name
+FROM steps LEFT JOIN steps AS cause
+    ON cause.run_id = steps.run_id AND cause.failed AND cause.action_on_failure = 'CANCEL_AND_WAIT'
+    AND (cause.step_no, cause.step_id) < (steps.step_no, steps.step_id)
+WHERE steps.state = 'CANCELLED'
+QUALIFY 1 = row_number() OVER (PARTITION BY steps.step_id ORDER BY cause.step_no, cause.step_id)
+"""
+
 STUCK_STEPS = f"""
 WITH {STEPS}, {_LAST_POLLS},
 open_steps AS (

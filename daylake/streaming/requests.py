@@ -36,8 +36,8 @@ def serve_requests(
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         earlier = receipts.read(batch.sparkSession, before=batch_id)
-        taken = earlier.where(F.col("outcome") == "landed").select(*OBJECT)
-        taken = taken.union(inventory.select(*OBJECT)).distinct()
+        landed = earlier.where(F.col("outcome") == "landed")
+        taken = landed.select(*OBJECT).union(inventory.select(*OBJECT))
         served = land_new_targets(check_requests(batch), api, store, taken)
         receipts.write(served.select(as_struct(_RECEIPT_SCHEMA).names), batch_id)
 

@@ -119,7 +119,7 @@ class OddRows:
 
         header, end = self.pick(*HEADERS), self.pick("\n", "\r\n", "\r")
         tails = ("", 'x,"open, ', f'x,"two{end}{end}lines",y', '"')
-        start = self.pick("", "", "\ufeff", f" {end}", f"\ufeff{end}")
+        start = self.pick("", "", "\ufeff", f" {end}", f"\ufeff{end}", f"{end}\ufeff")
         lines = [header, *self.some(6, line), *self.some(1, lambda: self.pick(*tails))]
         return self.pick(*[start + end.join(lines)] * 9, "", "\ufeff")
 
@@ -235,7 +235,7 @@ class OddRows:
                 self.pick("7_shop_trusted", "J_short_trusted", "", "j\n", "j_01/01/2022")
                 + self.pick(*endings, "_08/01/2022\n"),
                 self.pick("c", "C", ""),
-                None,
+                self.mostly(["CONTINUE", "CANCEL_AND_WAIT"]),
                 self.mostly([self.some(12, lambda: self.pick(*words))]),
                 self.instant(),
             )

@@ -89,7 +89,8 @@ def test_upload_copy_and_sync(run, tmp_path):
     assert run("copy --store ~/store one/jobs/job.sh two/copy.sh") == 0
     assert run("copy --store ~/store one/absent.sh two/other.sh") == 1
     assert run("sync --store ~/store two three") == 0
-    assert (tmp_path / "store/three/copy.sh").read_text() == "true"
+    assert run("upload --store ~/store ~/store/three four/all/") == 0
+    assert (tmp_path / "store/four/all/copy.sh").read_text() == "true"
 
 
 def test_a_plan_can_be_run_by_name(spark, run, tmp_path, data_dir):

@@ -110,15 +110,15 @@ def test_malformed_json_is_set_aside_unchanged(spark, land, table, tmp_path):
     assert rows(listed) == [(JAN[7], "é +%.json", 6)]
 
 
-def test_a_guarded_reload_leaves_a_spoiled_day_untouched(spark, land, table):
+def test_a_guarded_reload_leaves_a_spoiled_day_untouched(spark, land, table, tmp_path):
     template = land({"20220107/x": '{"a": "old"}', "20220108/x": '{"a": "old"}'})
     backfills.backfill(spark, "json", template, table, JAN[7], JAN[8])
     land({"20220107/x": '{"a": "new"}', "20220107/y": "<html>", "20220108/x": '{"a": "new"}'})
     files = LandingZone(spark, template).whole_files([JAN[7], JAN[8]])
-    summary = daily_loads.guarded_reload(files, table)
+    summary = daily_loads.guarded_reload(files, table, rejects_path=f"{tmp_path}/rejects")
     assert rows(summary, LOAD_DATE, "outcome") == [(JAN[7], "rejected"), (JAN[8], "replaced")]
     assert rows(spark.read.parquet(table), LOAD_DATE, "a") == [(JAN[7], "old"), (JAN[8], "new")]
-    assert rows(files_set_aside(spark, daily_loads.quarantine_of(table)), SOURCE_FILE) == [("y",)]
+    assert rows(files_set_aside(spark, f"{tmp_path}/rejects"), SOURCE_FILE) == [("y",)]
 
 
 @pytest.mark.parametrize(
