@@ -147,7 +147,8 @@ def run_csv_feeds(
 def _planned(runs: DataFrame) -> DataFrame:
     names = {"path": "object_key", "table_path": TABLE, "start_date": LOAD_DATE}
     planned = plan_extracts(runs).withColumnsRenamed(names)
-    return planned.select(*RUN_ORDER, "feed", "url", *OBJECT, *_PARTITION, "error")
+    needed = planned.select(*RUN_ORDER, "feed", "url", *OBJECT, *_PARTITION, "error")
+    return materialize(needed, "planned")
 
 
 def _report(runs: DataFrame, *more: str) -> DataFrame:

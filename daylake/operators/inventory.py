@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daylake.functions.dates import parse_compact_date
 from daylake.functions.text import byte_count, sha256
 from daylake.operators.keyed import lookup
+from daylake.runtime import materialize
 from daylake.schemas import OBJECT
 
 # <prefix>/<yyyyMMdd>/<name>, where the name is not that of a marker or a temporary file.
@@ -55,11 +56,11 @@ def duplicate_objects(inventory: DataFrame) -> DataFrame:
     """Every non-empty object that repeats an older one's bytes, with the oldest as its original.
 
     ``same_bucket`` tells whether an older copy lies in the object's own bucket. Each object is
-    compared with one summary row, so a much-copied file causes no pairs.
+    compared with one summary row, so a much-copied file causes no pairs. The digests are stored
+    first, so that no content is read twice.
     """
-    objects = inventory.where(F.col("n_bytes") > 0).withColumn(
-        "age", F.struct("modified_at", *OBJECT)
-    )
+    digests = materialize(inventory.where(F.col("n_bytes") > 0), "digests")
+    objects = digests.withColumn("age", F.struct("modified_at", *OBJECT))
     per_bucket = objects.groupBy("sha256", "bucket").agg(F.min("age").alias("oldest_here"))
     originals = per_bucket.groupBy("sha256").agg(F.min("oldest_here").alias("original"))
     return (

@@ -9,6 +9,7 @@ from daylake.functions.text import sha256
 from daylake.operators.json_files import explode_records
 from daylake.operators.keyed import earliest_per_key, latest_per_key, only_ids
 from daylake.operators.ordered import OrderedGroups
+from daylake.runtime import materialize
 from daylake.schemas import LOAD_DATE
 
 # A later delivery for the same store and day overwrites the earlier one.
@@ -84,9 +85,8 @@ def redelivery_diff(deliveries: DataFrame) -> DataFrame:
     pair = ["file_id", "previous_file_id"]
     history = OrderedGroups.of(_receipts(deliveries), DELIVERY_SLOT, DELIVERY_ORDER)
     pairs = history.with_previous("previous_file_id", F.col("file_id")).rows.select(pair).dropna()
-    sides = pairs.withColumn("side", F.explode(F.array(*pair))).join(
-        deliveries.select(F.col("file_id").alias("side"), "body"), "side"
-    )
+    wanted = materialize(pairs.withColumn("side", F.explode(F.array(*pair))), "redeliveries")
+    sides = deliveries.select(F.col("file_id").alias("side"), "body").join(wanted, "side")
     members = "invoice_id string, status string, total variant, items variant"
     invoice, is_new = F.col("invoice"), F.col("side") == F.col("file_id")
     tallies = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylake.functions.text import ColumnOrName
-from daylake.runtime import materialize
+from daylake.runtime import materialize, task_count
 
 
 def earliest_per_key(
@@ -40,6 +40,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left :func:`lookup` of wide rows, such as bodies, by narrow ones.
+
+    Adaptive execution weighs what goes into a join, so it would not split a hot key whose bulk
+    only arises in it. Here the commonest keys, one per task at most, are dealt out over the tasks,
+    each with a copy of its row of ``table``. Any other key is too rare to overload a task.
+    """
+    n_tasks = task_count(rows.sparkSession)
+    common = rows.dropna(subset=key).groupBy(key).count().where(F.col("count") > n_tasks)
+    hot_keys = [row[key] for row in common.orderBy(F.desc("count")).take(n_tasks)]
+    if not hot_keys:
+        return lookup(rows, table, [key])
+    n_salts = F.when(F.col(key).isin(hot_keys), n_tasks).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return lookup(salted, copied, [key, "_salt"]).drop("_salt")
+
+
 def with_presence(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add whether ``table``, which has one row per key, has each row's key."""
     present = table.select(*keys, F.lit(True).alias(name))

@@ -60,7 +60,8 @@ class Rules:
 
 def _prepare_events(raw: DataFrame) -> DataFrame:
     dated = raw.withColumnRenamed(LOAD_DATE, "first_loaded")
-    return type_events(dated).withColumn("business_date", event_business_date())
+    derived = {"business_date": event_business_date(), "row_hash": F.xxhash64(*EVENT_FIELDS)}
+    return type_events(dated).withColumns(derived)
 
 
 def _prepare_invoices(raw: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ EVENT_RULES = Rules(
         "values_convert": "problems IS NULL",
     },
     key=["event_id"],
-    order=["first_loaded", *EVENT_FIELDS],
+    order=["first_loaded", "row_hash"],
     keep_first=True,
 )
 

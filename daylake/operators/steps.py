@@ -144,14 +144,16 @@ def stuck_steps(submissions: DataFrame, polls: DataFrame, patience_s: int = 3600
     """
     times = polls.select("observed_at").union(submissions.select("submitted_at"))
     now = times.select(F.max("observed_at")).scalar()
-    ended = polls.where(is_terminal()).select("step_id").distinct()
-    open_polls = lookup(polls.select("step_id", "state", *POLL_ORDER), ended, ["step_id"], "anti")
     looks = latest_per_key(
-        open_polls.distinct(), ["step_id"], POLL_ORDER, F.count("*").alias("n_polls")
+        polls.select("step_id", "state", *POLL_ORDER).distinct(),
+        ["step_id"],
+        POLL_ORDER,
+        F.count("*").alias("n_polls"),
+        F.bool_or(is_terminal()).alias("has_ended"),
     )
     return (
-        submissions.join(ended, "step_id", "anti")
-        .join(looks, "step_id", "left")
+        submissions.join(looks, "step_id", "left")
+        .where(~F.col("has_ended").eqNullSafe(True))
         .withColumn("last_seen", F.coalesce("observed_at", "submitted_at"))
         .withColumn("silence", dates.seconds_between("last_seen", now))
         .where(F.col("silence") > patience_s)
