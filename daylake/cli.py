@@ -1,9 +1,10 @@
-"""Run the daily lake jobs. The exit status is 1 if any item of a job failed."""
+"""Run the daily lake jobs. The exit status is 1 if an item failed, and 2 for bad arguments."""
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from daylake.functions import dates
 from daylake.jobs import backfills, copying, daily_loads, feeds, layout, manifest_loads, trusted
 from daylake.operators.keyed import renamed
 from daylake.plans import datasets, event_files, events, extracts, invoices, objects, steps, streams
-from daylake.runtime import small_frame, temporary_scratch
+from daylake.runtime import materialize_at, small_frame, temporary_scratch
 from daylake.schemas import DEFAULT_ENVIRONMENT, DESTINATION, ENVIRONMENTS, OBJECT, SOURCE
 from daylake.sources import folders
 from daylake.sources.config import read_config
@@ -90,7 +91,7 @@ def run_compact(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run_upload(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store a file, or all files below a folder, from a path that the executors can read."""
-    store, (bucket, key) = ObjectStore(args.store), args.to
+    store, (bucket, key) = ObjectStore.at(spark, args.store), args.to
     if key.endswith("/"):
         return store.upload_folder(spark, args.path, bucket, prefix=key)
     path = folders.absolute(spark, args.path)
@@ -100,12 +101,12 @@ def run_upload(spark: SparkSession, args: Arguments) -> DataFrame:
 def run_copy(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy one object."""
     pair = _one_row(spark, (*SOURCE, *DESTINATION), (*args.source, *args.to))
-    return ObjectStore(args.store).copy(pair)
+    return ObjectStore.at(spark, args.store).copy(pair)
 
 
 def run_copies(spark: SparkSession, args: Arguments) -> DataFrame:
     """Carry out a Parquet table of copy requests."""
-    store, requests = ObjectStore(args.store), spark.read.parquet(args.requests)
+    store, requests = ObjectStore.at(spark, args.store), spark.read.parquet(args.requests)
     present = store.existing(renamed(requests.select(*SOURCE), SOURCE, OBJECT))
     job = copying.replay_copies if args.in_order else copying.copy_objects
     return job(requests, store, present)
@@ -113,19 +114,23 @@ def run_copies(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run_sync(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy what one bucket lacks from another."""
-    return copying.sync_buckets(spark, ObjectStore(args.store), args.source, args.target)
+    return copying.sync_buckets(spark, ObjectStore.at(spark, args.store), args.source, args.target)
 
 
 def run_plan(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made plan over a folder of exported tables."""
-    return PLANS[args.name](spark, args.data_dir)
+    plan, options = PLANS[args.name], dict(args.options)
+    known = list(inspect.signature(plan).parameters)[2:]
+    if options.keys() - known:
+        raise ValueError(f"the options of {args.name} are: {', '.join(known) or 'none'}")
+    return plan(spark, args.data_dir, **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The command line, with a command for each ``run_`` function."""
     parser = argparse.ArgumentParser(prog="daylake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    day = {"type": dates.as_run_date, "metavar": "D/M/YYYY"}
+    day = {"type": _day, "metavar": "D/M/YYYY"}
     an_object = {"type": _object_name, "metavar": "BUCKET/KEY"}
 
     def command(run: Callable) -> argparse.ArgumentParser:
@@ -160,7 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = from_landing(run_load)
     sub.add_argument("--run-date", "--data_atualizacao", required=True, **day)
-    sub.add_argument("--on-empty", choices=("keep", "error"), default="keep")
+    sub.add_argument("--on-empty", choices=("keep", "error"), default="error")
 
     sub = from_landing(run_backfill)
     sub.add_argument("--first-day", required=True, **day)
@@ -192,6 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(run_plan)
     sub.add_argument("name", choices=sorted(PLANS), metavar="name", help="one of %(choices)s")
     sub.add_argument("data_dir")
+    sub.add_argument("options", nargs="*", type=_option, help="such as run_date=8/1/2022")
     return parser
 
 
@@ -200,18 +206,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName("daylake").getOrCreate()
     with temporary_scratch(spark):
-        result = args.run(spark, args)
+        try:
+            result = args.run(spark, args)
+        except (ValueError, FileNotFoundError) as error:
+            print(f"daylake: error: {error}", file=sys.stderr)
+            return 1 if isinstance(error, daily_loads.EmptyDayError) else 2
         if result is None:
             return 0
         if args.report:
-            result.write.parquet(args.report)
-            result = spark.read.parquet(args.report)
-        result.show(truncate=60)
+            result = materialize_at(result, args.report)
+        result.show(truncate=80)
         return int(args.run is not run_plan and _has_failures(result))
 
 
 def _has_failures(result: DataFrame) -> bool:
-    signs = {"error": F.isnotnull("error"), "outcome": F.col("outcome").isin(*FAILURES)}
+    signs = {
+        "error": F.isnotnull("error"),
+        "outcome": F.col("outcome").isin(*FAILURES),
+        "n_malformed": F.col("n_malformed") > 0,
+    }
     return any(not result.where(signs[name]).isEmpty() for name in signs if name in result.columns)
 
 
@@ -219,8 +232,22 @@ def _one_row(spark: SparkSession, names: Sequence[str], values: Sequence[str]) -
     return small_frame(spark, [values], ", ".join(f"{name} string" for name in names))
 
 
+def _day(text: str) -> date:
+    try:
+        return dates.as_run_date(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _object_name(text: str) -> tuple[str, str]:
     bucket, _, key = text.partition("/")
     if not bucket or not key:
         raise argparse.ArgumentTypeError(f"{text!r} is not written BUCKET/KEY")
     return bucket, key
+
+
+def _option(text: str) -> tuple[str, str | int]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not written NAME=VALUE")
+    return name, int(value) if value.isdecimal() else value

@@ -49,11 +49,6 @@ def date_array(days: Iterable[date]) -> Column:
     return F.expr(f"CAST(array({literals}) AS array<date>)")
 
 
-def is_one_of(day: ColumnOrName, days: Iterable[date]) -> Column:
-    """Whether a date is among ``days``. On a partition column this prunes the other folders."""
-    return F.array_contains(date_array(days), column(day))
-
-
 def parse_run_date(text: ColumnOrName) -> Column:
     """A real day/month/year date from 1900 on, padded or not; otherwise null."""
     iso = F.regexp_replace(text, _RUN_DATE, "$3-$2-$1")

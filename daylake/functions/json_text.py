@@ -33,7 +33,7 @@ def record_count(body: ColumnOrName) -> Column:
     """
     objects = F.from_json(body, "array<struct<>>", STANDARD_JSON)
     count = F.aggregate(objects, F.lit(0), lambda n, item: F.when(item.isNotNull(), n + 1))
-    return F.when(is_blank(body), 0).otherwise(count)
+    return F.coalesce(count, F.when(is_blank(body), 0))
 
 
 def records(body: ColumnOrName, schema: Schema, count: Column | None = None) -> Column:

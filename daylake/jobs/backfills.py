@@ -1,5 +1,6 @@
 """Reprocessing a range of load dates. The table ends up as one daily load per date leaves it."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ def backfill(
     Days with nothing to load are reported and keep their rows. CSV needs a ``schema``.
     """
     zone, days = LandingZone(spark, path_template), dates.days_between(first_day, last_day)
-    return summarize(spark, table_path, _loader(fmt, schema)(zone, table_path, days, schema))
+    return summarize(spark, table_path, _loader(fmt)(zone, table_path, days, schema))
 
 
 def resumable_backfill(
@@ -54,7 +55,7 @@ def resumable_backfill(
     restart leaves recorded days alone. ``stop_after`` ends the pass at that date, for instance to
     fit a maintenance window. Returns all days recorded so far, each with its ``pass_no``.
     """
-    zone, load = LandingZone(spark, path_template), _loader(fmt, schema)
+    zone, load = LandingZone(spark, path_template), _loader(fmt)
     progress = ProgressLog(spark, progress_path)
     recorded = progress.entries()
     done, pass_no = {entry["day"] for entry in recorded}, next_pass(recorded)
@@ -75,9 +76,7 @@ def resumable_backfill(
     return small_frame(spark, rows, f"pass_no int, {DAY_LOAD_SCHEMA}")
 
 
-def _loader(fmt: str, schema: Schema | None):
+def _loader(fmt: str) -> Callable[..., list[DayLoad]]:
     if fmt not in LOADERS:
         raise ValueError(f"the format must be one of {', '.join(LOADERS)}, not {fmt!r}")
-    if fmt == "csv" and not schema:
-        raise ValueError("CSV files are read by position, so they need a schema")
     return LOADERS[fmt]

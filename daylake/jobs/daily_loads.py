@@ -105,6 +105,8 @@ def load_csv_days(
     zone: LandingZone, table_path: str, days: Sequence[date], schema: Schema
 ) -> list[DayLoad]:
     """Replace the given load dates with the records of their CSV files, read once."""
+    if not schema:
+        raise ValueError("CSV files are read by position, so they need a schema")
     spark, n_files = zone.spark, zone.file_counts(days)
     n_rows = {}
     if n_files:
@@ -159,22 +161,8 @@ def load_json_files(
     A first pass checks every file and infers each day's schema, before any partition is touched.
     It brings back one row per day. The days that have the same schema then share a write.
     """
-    spark, n_records = files.sparkSession, F.col("n_records")
-    inferred = F.lit(None) if schema else json_schema.infer(F.when(n_records > 0, F.col("body")))
-    census = (
-        files.withColumn("n_records", json_text.record_count("body"))
-        .groupBy(F.col(LOAD_DATE).alias("day"))
-        .agg(
-            F.count("*").alias("n_files"),
-            F.count_if(n_records.isNull()).alias("n_malformed"),
-            F.zeroifnull(F.sum(n_records)).alias("n_rows"),
-            F.avg(F.octet_length("body")).alias("file_bytes"),
-            inferred.alias("inferred"),
-        )
-        .collect()
-    )
     loads, alike = [], defaultdict(list)
-    for found in sorted(census):
+    for found in sorted(_census(files, infer=not schema).collect()):
         load = DayLoad(found.day, _outcome(found.n_rows), found.n_files, found.n_malformed)
         if all_or_nothing and found.n_malformed:
             load = load._replace(outcome="rejected")
@@ -185,18 +173,19 @@ def load_json_files(
 
     def write(members: Schema) -> None:
         days = alike[members]
-        own_files = files.where(dates.is_one_of(LOAD_DATE, [found.day for found in days]))
+        own_files = files.where(F.col(LOAD_DATE).isin([found.day for found in days]))
         if len(days) > 1 and min(found.file_bytes for found in days) < SMALL_FILE_BYTES:
             own_files = tables.gathered(own_files)
-        rows = explode_records(own_files, members, [SOURCE_FILE, LOAD_DATE])
+        sound = not any(found.n_malformed for found in days)
+        rows = explode_records(own_files, members, [SOURCE_FILE, LOAD_DATE], known_sound=sound)
         tables.overwrite_partitions(rows, table_path)
 
     if spoiled := [load.day for load in loads if load.n_malformed]:
-        suspects = files.where(dates.is_one_of(LOAD_DATE, spoiled))
+        suspects = files.where(F.col(LOAD_DATE).isin(spoiled))
         malformed = suspects.where(json_text.record_count("body").isNull())
         set_aside(malformed, quarantine_path or quarantine_of(table_path))
-    tables.finish_rewrites(spark, table_path)
-    run_concurrently(spark, write, alike)
+    tables.finish_rewrites(files.sparkSession, table_path)
+    run_concurrently(files.sparkSession, write, alike)
     return loads
 
 
@@ -213,6 +202,26 @@ def summarize(
     return small_frame(spark, rows, f"table_path string, {DAY_LOAD_SCHEMA}")
 
 
+def _census(files: DataFrame, infer: bool) -> DataFrame:
+    """Per day: its files, malformed files and records, their size and their inferred schema."""
+    n_records = F.col("n_records")
+    specimens = F.when(F.lit(infer), json_schema.specimens("body", n_records))
+    starts_a_file = F.zeroifnull("position") == 0
+    return (
+        files.withColumn("n_records", json_text.record_count("body"))
+        .withColumn("n_bytes", F.octet_length("body"))
+        .select("*", F.posexplode_outer(specimens).alias("position", "specimen"))
+        .groupBy(F.col(LOAD_DATE).alias("day"))
+        .agg(
+            F.count_if(starts_a_file).alias("n_files"),
+            F.count_if(n_records.isNull()).alias("n_malformed"),
+            F.sum(F.when(starts_a_file, n_records)).alias("n_rows"),
+            F.avg(F.when(starts_a_file, F.col("n_bytes"))).alias("file_bytes"),
+            F.schema_of_variant_agg("specimen").alias("inferred"),
+        )
+    )
+
+
 def _outcome(n_rows: int | None) -> str:
     return "replaced" if n_rows else "kept_empty"
 

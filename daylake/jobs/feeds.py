@@ -11,11 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.functions import csv_text, dates, json_schema, json_text
+from daylake.functions import csv_text, dates, json_text
 from daylake.jobs.extractor import land_new_targets
 from daylake.operators import csv_files
 from daylake.operators.extracts import fetch_urls, plan_extracts, require_text
-from daylake.operators.json_files import explode_records
+from daylake.operators.json_files import explode_records, infer_schema
 from daylake.operators.keyed import latest_per_key, lookup, only_ids
 from daylake.operators.rows import with_error
 from daylake.runtime import Schema, materialize, small_frame, spread
@@ -50,7 +50,7 @@ def extract_and_load(
     """
     config = read_config(spark, config_path, env)
     api = api or HttpApi(**config.get("api", {}))
-    store = ObjectStore(config["store"])
+    store = ObjectStore.at(spark, config["store"])
     sink = Warehouse(config["warehouse"]) if "warehouse" in config else TablePaths()
     day = None if run_date is None else f"{dates.as_run_date(run_date):%d/%m/%Y}"
     now = datetime.now(UTC).replace(tzinfo=None)
@@ -58,8 +58,8 @@ def extract_and_load(
     for extract_id, (name, feed) in enumerate(config["feeds"].items(), start=1):
         fmt, templates = feed["format"], (feed["path"], feed["table"], feed["url"])
         schema = feed.get("schema", LAT_SCHEMA if fmt == "csv" else None)
-        # Feeds of one declared schema share their jobs; an inferred schema is a feed's own.
         run = (extract_id, now, name, fmt, env, day, *templates)
+        # Feeds of one declared schema share their jobs; an inferred schema is a feed's own.
         alike[fmt, schema, None if schema else name].append(run)
     if not alike or any(fmt not in ("json", "csv") for fmt, _, _ in alike):
         raise ValueError(f"{config_path} must name feeds of the formats json or csv")
@@ -111,7 +111,7 @@ def run_json_feeds(
     files = last_run_per(_PARTITION, decided.where(F.col("outcome") == "loaded")).select(
         *_PARTITION, F.col("object_key").alias(SOURCE_FILE), body.alias("body")
     )
-    schema = schema or json_schema.record_schema(files.select(json_schema.infer("body")).first()[0])
+    schema = schema or infer_schema(files)
     records = explode_records(spread(files, _PARTITION), schema, [SOURCE_FILE, *_PARTITION])
     sink.overwrite_days(records)
     return _report(decided)
@@ -129,7 +129,8 @@ def run_csv_feeds(
 
     A run whose target is in the inventory ``landed``, or was landed by an earlier run, neither
     fetches nor loads. Any other lands its cleaned body, with the digest ``sha256``, and the
-    records of that file, if it has any, replace the run's partition.
+    records of that file, if it has any, replace the run's partition. To load a file that is
+    already landed, use :func:`daylake.jobs.daily_loads.ingest_csv_daily`.
     """
     served = land_new_targets(_planned(runs), api, store, landed, RUN_ORDER)
     outcome = F.col("outcome")

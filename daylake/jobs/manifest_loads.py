@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daylake.functions.dates import as_run_date
 from daylake.operators.rows import stamp_load_date
-from daylake.runtime import run_concurrently, small_frame
+from daylake.runtime import error_text, run_concurrently, small_frame
 from daylake.sources import tables
 from daylake.sources.datasets import SharedSource, Sources
 from daylake.sources.manifest import Dataset, read_manifest
@@ -138,7 +138,7 @@ class DatasetLoader:
             return _counted(dataset, sum(tables.rows_per_day(self.spark, path, days).values()))
         except Exception as error:
             log.exception("could not load the dataset %s", dataset.name)
-            return Result(dataset.name, dataset.table_name, "failed", error=repr(error))
+            return Result(dataset.name, dataset.table_name, "failed", error=error_text(error))
 
     def report(self, results: Sequence[Result]) -> DataFrame:
         """The results as a table, stamped with the run date."""

@@ -13,7 +13,7 @@ from daylake.functions import dates
 from daylake.jobs.manifest_loads import table_of
 from daylake.operators.rows import stamp_load_date
 from daylake.operators.rules import STARTING_POINTS, Rules
-from daylake.runtime import run_concurrently, small_frame
+from daylake.runtime import error_text, run_concurrently, small_frame
 from daylake.sources import tables
 from daylake.sources.datasets import SharedSource, Sources
 from daylake.sources.drifted import scans_by_schema
@@ -101,7 +101,7 @@ def promote_datasets(
             n_rows = trusted.replace_day(passed, day)
         except Exception as error:
             log.exception("could not apply the rules of %s", datasets[0].job_id)
-            return [_unloaded(dataset, "failed", repr(error)) for dataset in datasets]
+            return [_unloaded(dataset, "failed", error_text(error)) for dataset in datasets]
         counts = (n_source, n_rejected, n_rows)
         return [
             _account(dataset, *(count.get(dataset.table_name, 0) for count in counts))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from daylake.functions import dates, json_schema, json_text, variants
 from daylake.functions.text import matches
@@ -13,22 +13,32 @@ from daylake.schemas import LOAD_DATE
 from daylake.sources import tables
 
 
+def infer_schema(files: DataFrame) -> StructType:
+    """The schema that holds every member of every record in the well-formed files."""
+    specimens = json_schema.specimens("body", json_text.record_count("body"))
+    records = files.select(F.explode(specimens).alias("specimen"))
+    return json_schema.record_schema(records.select(F.schema_of_variant_agg("specimen")).first()[0])
+
+
 def explode_records(
-    files: DataFrame, schema: Schema, keep: Sequence[str], corrupt_column: str | None = None
+    files: DataFrame,
+    schema: Schema,
+    keep: Sequence[str],
+    corrupt_column: str | None = None,
+    known_sound: bool = False,
 ) -> DataFrame:
     """One row per record: the members of ``schema``, ``record_no`` and the ``keep`` columns.
 
     A malformed file gives no rows, or one with its text in ``corrupt_column`` if that is named.
-    A member whose name is taken by another column gets a suffix.
+    Files that are ``known_sound`` are not checked again. A member whose name is taken by another
+    column gets a suffix.
     """
-    schema, keep = as_struct(schema), list(keep)
-    # Members are addressed by position, as their names may differ in nothing but letter case.
-    numbered = StructType([StructField(f"_{n}", field.dataType) for n, field in enumerate(schema)])
-    files = files.withColumn("_count", json_text.record_count("body"))
-    found = json_text.records("body", schema, F.col("_count")).cast(ArrayType(numbered))
+    schema, keep, count = as_struct(schema), list(keep), F.col("_count")
+    files = files.withColumn("_count", F.lit(1) if known_sound else json_text.record_count("body"))
+    found = json_text.records("body", schema, count)
     if corrupt_column:
-        files = files.withColumn(corrupt_column, F.when(F.isnull("_count"), F.col("body")))
-        found = F.when(F.isnull("_count"), F.array(F.lit(None))).otherwise(found)
+        files = files.withColumn(corrupt_column, F.when(count.isNull(), F.col("body")))
+        found = F.when(count.isNull(), F.array(F.lit(None))).otherwise(found)
         keep.append(corrupt_column)
     names = json_schema.column_names(schema.names, taken=["record_no", *keep]).values()
     return (

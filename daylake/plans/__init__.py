@@ -1,8 +1,8 @@
 """Ready-made runs of every job and report over a folder of exported tables.
 
-A plan takes ``(spark, data_dir)`` and returns a DataFrame. Plans that write do so in a new folder
-under ``spark.checkpoint.dir`` and return what they read back from there, so they rehearse a job on
-real data without touching a live table, bucket or API. :mod:`daylake.plans.inputs` lists the
-tables. Beside each module, a ``_sql`` module states the same results in DuckDB's SQL, as an
-independent check.
+A plan takes ``(spark, data_dir)``, and at times options such as a day/month/year run date, and
+returns a DataFrame. Plans that write do so in a new folder under ``spark.checkpoint.dir`` and
+return what they read back from there, so they rehearse a job on real data without touching a live
+table, bucket or API. :mod:`daylake.plans.inputs` lists the tables. Beside each module, a ``_sql``
+module states the results for the default options in DuckDB's SQL, as a check.
 """

@@ -25,34 +25,40 @@ REPROCESS_UNTIL = "23/01/2022"
 log = logging.getLogger(__name__)
 
 
-def load_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each dataset of the production manifest fares when all of them are loaded."""
-    manifest_path, sources = _manifest_file(spark, data_dir, "prd"), _sources(spark, data_dir)
+def load_datasets(
+    spark: SparkSession, data_dir: str, env: str = "prd", run_date: str = RUN_DATE
+) -> DataFrame:
+    """How each dataset of a manifest fares when all of them are loaded."""
+    manifest_path, sources = _manifest_file(spark, data_dir, env), _sources(spark, data_dir)
     warehouse = new_warehouse(spark)
-    report = manifest_loads.load_datasets(spark, "prd", RUN_DATE, manifest_path, sources, warehouse)
+    report = manifest_loads.load_datasets(spark, env, run_date, manifest_path, sources, warehouse)
     return report.select("name", "table_name", "outcome", LOAD_DATE, "n_rows")
 
 
-def load_datasets_stop_on_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The development manifest, loaded by a job that stops at each failure and is restarted."""
-    manifest_path, sources = _manifest_file(spark, data_dir, "dev"), _sources(spark, data_dir)
+def load_datasets_stop_on_failure(
+    spark: SparkSession, data_dir: str, env: str = "dev", run_date: str = RUN_DATE
+) -> DataFrame:
+    """A manifest's datasets, loaded by a job that stops at each failure and is restarted."""
+    manifest_path, sources = _manifest_file(spark, data_dir, env), _sources(spark, data_dir)
     warehouse, progress_path = new_warehouse(spark), new_folder(spark, "progress")
     while True:
         state = manifest_loads.load_until_failure(
-            spark, "dev", RUN_DATE, manifest_path, sources, warehouse, progress_path
+            spark, env, run_date, manifest_path, sources, warehouse, progress_path
         )
         if state.where(F.col("outcome") == "cancelled").isEmpty():
             return state.select("name", "table_name", "pass_no", "n_cancelled", "outcome", "n_rows")
 
 
-def apply_trusted_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each production dataset's rows go under its job's rules; see ``job_rules.json``."""
+def apply_trusted_rules(
+    spark: SparkSession, data_dir: str, env: str = "prd", run_date: str = RUN_DATE
+) -> DataFrame:
+    """Where each dataset's rows go under its job's rules; see ``job_rules.json``."""
     job_rules = json.loads(resources.files(__package__).joinpath("job_rules.json").read_text())
     return trusted.promote_datasets(
         spark,
-        "prd",
-        RUN_DATE,
-        _manifest_file(spark, data_dir, "prd"),
+        env,
+        run_date,
+        _manifest_file(spark, data_dir, env),
         _sources(spark, data_dir),
         trusted.RuleBook(job_rules, {DOCUMENT_KIND: DOCUMENT_RULES}, default=EVENT_RULES),
         trusted=new_warehouse(spark),
@@ -60,19 +66,26 @@ def apply_trusted_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_document_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents in the trusted tables of the production manifest's collections."""
+def load_document_snapshots(
+    spark: SparkSession, data_dir: str, env: str = "prd", run_date: str = RUN_DATE
+) -> DataFrame:
+    """The documents in the trusted tables of a manifest's collections."""
     versions, warehouse = table(spark, data_dir, "document_versions"), new_warehouse(spark)
-    manifest_path = _manifest_file(spark, data_dir, "prd")
-    snapshots.load_snapshots(versions, "prd", RUN_DATE, manifest_path, warehouse)
+    manifest_path = _manifest_file(spark, data_dir, env)
+    snapshots.load_snapshots(versions, env, run_date, manifest_path, warehouse)
     stored = warehouse.read_all(spark, VERSION_SCHEMA)
     return stored.select(*DOCUMENT, TABLE, "version_id", "body", LOAD_DATE)
 
 
-def reprocess_document_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def reprocess_document_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: str = REPROCESS_FROM,
+    last_day: str = REPROCESS_UNTIL,
+) -> DataFrame:
     """The size of every collection's daily snapshot after a range of dates is rebuilt."""
     versions, warehouse = table(spark, data_dir, "document_versions"), new_warehouse(spark)
-    snapshots.reprocess_snapshots(versions, REPROCESS_FROM, REPROCESS_UNTIL, warehouse)
+    snapshots.reprocess_snapshots(versions, first_day, last_day, warehouse)
     return (
         warehouse.read_all(spark, VERSION_SCHEMA)
         .groupBy("collection_name", LOAD_DATE)
@@ -84,9 +97,9 @@ def reprocess_document_snapshots(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def dataset_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each dataset of the production manifest is behind."""
-    manifest = read_manifest(spark, _manifest_file(spark, data_dir, "prd"), "prd")
+def dataset_freshness(spark: SparkSession, data_dir: str, env: str = "prd") -> DataFrame:
+    """How many days each dataset of a manifest is behind."""
+    manifest = read_manifest(spark, _manifest_file(spark, data_dir, env), env)
     return job_health.freshness(manifest, *step_logs(spark, data_dir))
 
 

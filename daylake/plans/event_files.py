@@ -1,7 +1,7 @@
 """Plans over the CSV extracts of the app-event feed, ``event_files``."""
 
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow as pa
 from pyarrow import parquet
@@ -34,37 +34,35 @@ def scan_csv_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(inputs.file_id_of("_metadata.file_name"), "is_lat")
 
 
-def ingest_csv_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_daily(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """The raw table after every day's run, and one of those runs a second time."""
     files, path = table(spark, data_dir, "event_files"), new_folder(spark, "events")
     template = inputs.landed(files, "csv").template
     all_runs = [day + timedelta(days=1) for day in inputs.extract_days(files)]
-    for run_date in (all_runs, RUN_DATE):
-        daily_loads.ingest_csv_daily(spark, template, path, run_date, EVENT_SCHEMA)
+    for runs in (all_runs, run_date):
+        daily_loads.ingest_csv_daily(spark, template, path, runs, EVENT_SCHEMA)
     return tables.read_table(spark, path, RAW_EVENT_SCHEMA)
 
 
-def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def overwrite_partitions(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """The existing raw table after one day is reloaded, and after an overwrite with no rows."""
     raw, path = table(spark, data_dir, "app_events"), new_folder(spark, "events")
     tables.write_partitioned(raw, path)
     files = table(spark, data_dir, "event_files")
-    zone = inputs.landed(files.where(F.col("extract_day") == dates.load_date_of(RUN_DATE)), "csv")
-    daily_loads.ingest_csv_daily(spark, zone.template, path, RUN_DATE, EVENT_SCHEMA)
+    zone = inputs.landed(files.where(F.col("extract_day") == dates.load_date_of(run_date)), "csv")
+    daily_loads.ingest_csv_daily(spark, zone.template, path, run_date, EVENT_SCHEMA)
     tables.overwrite_partitions(small_frame(spark, [], RAW_EVENT_SCHEMA), path)
     return tables.read_table(spark, path, RAW_EVENT_SCHEMA)
 
 
-def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill(spark: SparkSession, data_dir: str, first_day: str = REPROCESS_FROM) -> DataFrame:
     """Each day's rows before and after the existing raw table is reprocessed from the files."""
     files, path = table(spark, data_dir, "event_files"), new_folder(spark, "events")
     tables.write_partitioned(table(spark, data_dir, "app_events"), path)
     before = tables.rows_per_day(spark, path)
-    last_day = max(inputs.extract_days(files), default=REPROCESS_FROM - timedelta(days=1))
+    last_day = max(inputs.extract_days(files), default=date.min)
     template = inputs.landed(files, "csv").template
-    loaded = backfills.backfill(
-        spark, "csv", template, path, REPROCESS_FROM, last_day, EVENT_SCHEMA
-    )
+    loaded = backfills.backfill(spark, "csv", template, path, first_day, last_day, EVENT_SCHEMA)
     counts = [(day, before.get(day), n) for day, n in tables.rows_per_day(spark, path).items()]
     return (
         small_frame(spark, counts, f"{LOAD_DATE} date, n_before long, n_rows long")

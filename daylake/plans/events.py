@@ -18,9 +18,9 @@ from daylake.sources import tables
 _ID_FIRST = ("event_id", *(field for field in EVENT_FIELDS if field != "event_id"))
 
 
-def stamp_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def stamp_load_date(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Every event, stamped anew with the day that the run loads."""
-    return rows.stamp_load_date(table(spark, data_dir, "app_events"), dates.load_date_of(RUN_DATE))
+    return rows.stamp_load_date(table(spark, data_dir, "app_events"), dates.load_date_of(run_date))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +67,12 @@ def type_app_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("event_id", LOAD_DATE, "is_lat", "event_ts", "revenue_cents", "problems")
 
 
-def repartition_by_business_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def repartition_by_business_date(
+    spark: SparkSession, data_dir: str, later_from: str = RUN_DATE
+) -> DataFrame:
     """What each business date holds once the later loads were added to the earlier ones twice."""
     raw, path = table(spark, data_dir, "app_events"), new_folder(spark, "by-business-date")
-    is_earlier = F.col(LOAD_DATE) < dates.as_run_date(RUN_DATE)
+    is_earlier = F.col(LOAD_DATE) < dates.as_run_date(later_from)
     for batch in (is_earlier, ~is_earlier, ~is_earlier):
         layout.file_by_business_date(raw.where(batch), path)
     return (

@@ -9,15 +9,15 @@ from daylake.jobs.feeds import RUN_SCHEMA
 from daylake.operators.inventory import describe_objects
 from daylake.runtime import new_folder
 from daylake.schemas import LOAD_DATE, RAW_EVENT_SCHEMA, SOURCE_FILE
-from daylake.sources import folders, tables
+from daylake.sources import tables
 from daylake.sources.api import RecordedApi
 from daylake.sources.landing import LandingZone
 from daylake.sources.object_store import ObjectStore
 from daylake.sources.warehouse import Warehouse
 
-# The run that plans rehearse, and the first load date that they reprocess.
+# The defaults for the run that plans rehearse, and for the first load date that they reprocess.
 RUN_DATE = "08/01/2022"
-REPROCESS_FROM = date(2022, 1, 1)
+REPROCESS_FROM = "01/01/2022"
 
 TABLES = {
     "app_events": RAW_EVENT_SCHEMA,
@@ -101,7 +101,7 @@ def extract_days(exported: DataFrame) -> list[date]:
 
 def new_store(spark: SparkSession) -> ObjectStore:
     """An empty object store."""
-    return ObjectStore(folders.absolute(spark, new_folder(spark, "store")))
+    return ObjectStore.at(spark, new_folder(spark, "store"))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

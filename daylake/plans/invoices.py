@@ -1,6 +1,6 @@
 """Plans over the JSON extracts of the invoice feed, ``invoice_files``."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +36,13 @@ def scan_json_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_json_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_json_daily(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """The invoices in the raw table after every day's run, and one of those runs a second time."""
     files, path = table(spark, data_dir, "invoice_files"), new_folder(spark, "invoices")
     template = inputs.landed(invoices.latest_deliveries(files), "json").template
     all_runs = [day + timedelta(days=1) for day in inputs.extract_days(files)]
-    for run_date in (all_runs, RUN_DATE):
-        daily_loads.ingest_json_daily(spark, template, path, run_date)
+    for runs in (all_runs, run_date):
+        daily_loads.ingest_json_daily(spark, template, path, runs)
     raw = read_drifted(spark, path)
     return raw.select(
         LOAD_DATE,
@@ -65,14 +65,16 @@ def read_drifted_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resume_invoice_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_invoice_backfill(
+    spark: SparkSession, data_dir: str, first_day: str = REPROCESS_FROM, stop_after: str = RUN_DATE
+) -> DataFrame:
     """Each day of a backfill that was stopped partway and started again."""
     files = table(spark, data_dir, "invoice_files")
     path, progress_path = new_folder(spark, "invoices"), new_folder(spark, "progress")
     template = inputs.landed(invoices.latest_deliveries(files), "json").template
-    last_day = max(inputs.extract_days(files), default=REPROCESS_FROM - timedelta(days=1))
-    job = (spark, "json", template, path, REPROCESS_FROM, last_day, INVOICE_SCHEMA, progress_path)
-    backfills.resumable_backfill(*job, stop_after=dates.as_run_date(RUN_DATE))
+    last_day = max(inputs.extract_days(files), default=date.min)
+    job = (spark, "json", template, path, first_day, last_day, INVOICE_SCHEMA, progress_path)
+    backfills.resumable_backfill(*job, stop_after=dates.as_run_date(stop_after))
     days = backfills.resumable_backfill(*job).select(LOAD_DATE, "pass_no", "n_files", "n_malformed")
     return days.join(_stored_rows(spark, path, "n_rows"), LOAD_DATE, "left").fillna(0)
 
@@ -93,11 +95,11 @@ def guarded_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_invoices(spark: SparkSession, data_dir: str, later_from: str = RUN_DATE) -> DataFrame:
     """Each invoice in its latest state, after merging the days in two batches and one again."""
     latest = invoices.latest_deliveries(table(spark, data_dir, "invoice_files"))
     path, quarantine_path = new_folder(spark, "invoices"), new_folder(spark, "quarantine")
-    is_earlier = F.col("extract_day") < dates.as_run_date(RUN_DATE)
+    is_earlier = F.col("extract_day") < dates.as_run_date(later_from)
     for batch in (is_earlier, ~is_earlier, is_earlier):
         curation.upsert_invoices(latest.where(batch), path, quarantine_path)
     schema = """
@@ -106,13 +108,15 @@ def upsert_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, path, schema).drop("cohort")
 
 
-def invoices_raw_to_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoices_raw_to_trusted(
+    spark: SparkSession, data_dir: str, run_date: str = RUN_DATE
+) -> DataFrame:
     """The trusted invoices of one run date: typed, checked, and each of them once."""
     raw_path, trusted_path, rejects_path = (
         new_folder(spark, name) for name in ("raw", "trusted", "rejects")
     )
     daily_loads.load_json_files(_latest_files(spark, data_dir), raw_path, INVOICE_SCHEMA)
-    trusted.promote_day(spark, raw_path, trusted_path, rejects_path, RUN_DATE, INVOICE_RULES)
+    trusted.promote_day(spark, raw_path, trusted_path, rejects_path, run_date, INVOICE_RULES)
     raw_schema = f"{INVOICE_SCHEMA}, record_no int, {SOURCE_FILE} string, {LOAD_DATE} date"
     layout, _ = INVOICE_RULES.apply(small_frame(spark, [], raw_schema))
     return tables.read_table(spark, trusted_path, layout.schema)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daylake.functions.dates import as_run_date
 from daylake.jobs import forecasts
 from daylake.operators import cluster_load, job_health, step_arguments, steps
 from daylake.plans.inputs import step_logs, table
 from daylake.runtime import new_folder
 
 # The forecasts learn from the steps submitted before this date and predict the others.
-FORECAST_FROM = "2022-01-17"
+FORECAST_FROM = "17/01/2022"
 
 
 def step_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,23 +68,28 @@ def approx_step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_load.duration_quantiles(*step_logs(spark, data_dir))
 
 
-def predict_step_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_step_duration(
+    spark: SparkSession, data_dir: str, later_from: str = FORECAST_FROM
+) -> DataFrame:
     """The expected run time of the later steps, from a model saved from the earlier ones."""
-    earlier, later, polls = _split_in_time(spark, data_dir)
+    earlier, later, polls = _split_in_time(*step_logs(spark, data_dir), later_from)
     model_path = new_folder(spark, "duration-model")
     forecasts.train_duration_model(earlier, polls, model_path)
     return forecasts.predict_durations(later, model_path)
 
 
-def predict_step_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_step_failure(
+    spark: SparkSession, data_dir: str, later_from: str = FORECAST_FROM
+) -> DataFrame:
     """The chance that each later step fails, from a model saved from the earlier ones."""
-    earlier, later, polls = _split_in_time(spark, data_dir)
+    earlier, later, polls = _split_in_time(*step_logs(spark, data_dir), later_from)
     model_path = new_folder(spark, "failure-model")
     forecasts.train_failure_model(earlier, polls, model_path)
     return forecasts.predict_failures(later, model_path)
 
 
-def _split_in_time(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    submissions, polls = step_logs(spark, data_dir)
-    is_earlier = F.col("submitted_at") < F.lit(FORECAST_FROM).cast("timestamp_ntz")
+def _split_in_time(
+    submissions: DataFrame, polls: DataFrame, later_from: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    is_earlier = F.col("submitted_at") < F.lit(as_run_date(later_from)).cast("timestamp_ntz")
     return submissions.where(is_earlier), submissions.where(~is_earlier), polls

@@ -8,19 +8,24 @@ from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from daylake.sources.folders import OwnFolder
+from daylake.sources.folders import OwnFolder, escape_glob
 
 Schema = StructType | str
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# A row may hold a whole file. By default Parquet buffers a hundred rows before it looks at their
+# size, and a reader then has to unpack a large row group of them at once.
+_WIDE_ROW_OPTIONS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 4 * 1024 * 1024}
+
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
@@ -71,9 +76,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, so side effects in ``df`` are not repeated by later actions, and the
     rows outlive any executor.
     """
-    path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return materialize_at(df, new_folder(df.sparkSession, label))
+
+
+def materialize_at(df: DataFrame, path: str) -> DataFrame:
+    """Like :func:`materialize`, into a new folder of the caller's choice."""
+    df.write.options(**_WIDE_ROW_OPTIONS).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 
 def evaluate(df: DataFrame) -> None:
@@ -142,5 +151,12 @@ def run_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> lis
         return [future.result() for future in futures]
 
 
+def error_text(error: Exception) -> str:
+    """The gist of an exception in one line, also of one that was thrown in the JVM."""
+    if isinstance(error, Py4JJavaError):
+        return error.java_exception.toString().partition("\n")[0]
+    return f"{type(error).__name__}: {error}".partition("\n")[0]
+
+
 def _application_folder(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/daylake-{spark.sparkContext.applicationId}"

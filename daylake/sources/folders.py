@@ -52,6 +52,8 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a config or a manifest."""
     file_system, target = _resolve(spark, path)
+    if not file_system.exists(target):
+        raise FileNotFoundError(f"there is no file at {path}")
     stream = file_system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")

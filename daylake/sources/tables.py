@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daylake.functions.dates import is_one_of
 from daylake.runtime import Schema, batched_listing, small_frame
 from daylake.schemas import LOAD_DATE
 from daylake.sources import folders
@@ -102,7 +102,7 @@ def rows_per_day(
     """The row count of each load date, or of the given ones. No data column is read."""
     stamps = read_table(spark, path, f"{LOAD_DATE} date")
     if days is not None:
-        stamps = stamps.where(is_one_of(LOAD_DATE, days))
+        stamps = stamps.where(F.col(LOAD_DATE).isin(*days))
     return dict(stamps.groupBy(LOAD_DATE).count().collect())
 
 

@@ -67,9 +67,10 @@ def first_seen_in_this_batch(condition: Column | None = None) -> Column:
     update-mode aggregation on this emits each key once. Unlike ``dropDuplicates`` it can choose
     among the rows of that batch, and it combines a hot key's rows before they are shuffled.
     """
-    now = F.col(_BATCH_TIME)
-    first = F.min(now if condition is None else F.when(condition, now))
-    return first.eqNullSafe(F.max(now))
+    seen = F.col(_BATCH_TIME) if condition is None else F.when(condition, F.col(_BATCH_TIME))
+    # Both ends are checked, as the clock may have been set back since an earlier batch.
+    now = F.current_timestamp()
+    return F.min(seen).eqNullSafe(now) & F.max(seen).eqNullSafe(now)
 
 
 @dataclass(frozen=True)

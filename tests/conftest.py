@@ -12,10 +12,12 @@ from tests.odd_tables import OddRows, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # A task gets a second attempt, as it would on a cluster.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC and with daylight saving, to show that no result depends on it.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

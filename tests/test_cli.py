@@ -1,4 +1,4 @@
-"""The command line, run in this process. The API and its answers are made up."""
+"""The command line, run in this process. The API and the broken file are made up."""
 
 import json
 from datetime import date
@@ -10,6 +10,7 @@ from daylake import cli
 from daylake.jobs import feeds
 from daylake.schemas import LOAD_DATE
 from daylake.sources.api import HttpApi
+from daylake.sources.readers import CORRUPT_RECORD
 from tests.support import rows, write_files
 
 FRIDAY = date(2022, 1, 7)
@@ -64,9 +65,26 @@ def test_load_backfill_follow_and_compact(spark, run, tmp_path):
     assert run(f"backfill {landing} --first-day 5/1/2022 --last-day 6/1/2022 --progress ~/p") == 0
     assert run("compact ~/table --report ~/report") == 0
     assert rows(spark.read.parquet(f"{tmp_path}/report"), "files_after") == [(1,), (1,)]
+    write_files(tmp_path, {"in/20220107/cut": '[{"a":'})
     assert run(f"follow {landing}2 --schema struct<a:long> --checkpoint ~/checkpoint") == 0
     loaded, followed = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("table", "table2"))
-    assert rows(loaded) == rows(followed) and loaded.count() == 4
+    sound = followed.where(f"{CORRUPT_RECORD} IS NULL").drop(CORRUPT_RECORD)
+    assert rows(loaded) == rows(sound) and loaded.count() == 4
+    assert rows(followed.dropna(subset=CORRUPT_RECORD), CORRUPT_RECORD) == [('[{"a":',)]
+
+
+@pytest.mark.parametrize(
+    ("line", "status", "message"),
+    [
+        ("load json --landing ~/typo/{day} --table ~/t --run-date 8/1/2022", 1, "nothing to load"),
+        ("load csv --landing ~/{day} --table ~/t --run-date 8/1/2022", 2, "need a schema"),
+        ("feeds --config ~/absent.json", 2, "there is no file"),
+        ("plan backfill ~ day=1", 2, "are: first_day"),
+    ],
+)
+def test_mistakes_get_one_line_and_an_exit_status(run, capsys, line, status, message):
+    assert run(line) == status
+    assert message in capsys.readouterr().err
 
 
 def test_datasets_report_a_failure_in_the_exit_status(spark, run, tmp_path):
@@ -94,5 +112,6 @@ def test_upload_copy_and_sync(run, tmp_path):
 
 
 def test_a_plan_can_be_run_by_name(spark, run, tmp_path, data_dir):
-    assert run(f"plan preview {data_dir} --report ~/report") == 0
-    assert spark.read.parquet(f"{tmp_path}/report").count() == 20
+    assert run(f"plan stamp_load_date {data_dir} run_date=2/1/2022 --report ~/report") == 0
+    stamps = spark.read.parquet(f"{tmp_path}/report").select(LOAD_DATE).distinct()
+    assert rows(stamps) == [(date(2022, 1, 1),)]

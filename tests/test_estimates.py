@@ -77,7 +77,7 @@ def test_duration_quantiles_are_within_half_a_percent_in_rank(spark, any_data_di
 def held_out(data_dir: str, target: str) -> tuple[dict[str, list], list[tuple]]:
     """The earlier steps' targets by job, and the later steps' id, job and target."""
     sql = f"""
-        WITH {STEPS} SELECT submitted_at < '{steps.FORECAST_FROM}', step_id, job, {target} AS y
+        WITH {STEPS} SELECT submitted_at < '2022-01-17', step_id, job, {target} AS y
         FROM steps WHERE y IS NOT NULL"""
     history, later = defaultdict(list), []
     for is_earlier, step_id, job, y in run_sql(sql, data_dir)[1]:
@@ -111,7 +111,7 @@ def test_failures_are_predicted_as_well_as_by_the_jobs_smoothed_rate(spark, data
 
 
 def test_every_later_step_gets_a_usable_forecast(spark, any_data_dir):
-    sql = f"SELECT step_id FROM step_submissions WHERE submitted_at >= '{steps.FORECAST_FROM}'"
+    sql = "SELECT step_id FROM step_submissions WHERE submitted_at >= '2022-01-17'"
     later = sorted(step_id for (step_id,) in run_sql(sql, any_data_dir)[1])
     durations = rows(steps.predict_step_duration(spark, any_data_dir))
     failures = rows(steps.predict_step_failure(spark, any_data_dir))

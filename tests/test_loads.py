@@ -57,6 +57,11 @@ def test_json_scan_keeps_nesting_and_digits_and_flags_unreadable_files(spark, tm
     ]
 
 
+def test_packed_and_plain_json_files_are_read_together(spark, tmp_path):
+    write_files(tmp_path, {"x.json.gz": gzip.compress(b'{"a": 1}'), "y.json": '{"a": 2}'})
+    assert rows(readers.scan_json_multiline(spark, str(tmp_path)), "a") == [(1,), (2,)]
+
+
 def test_a_run_loads_the_day_before_and_can_be_repeated(spark, land, table):
     template = land({"20220107/x.csv": "h\n1,2", "20220108/x.csv.gz": gzip.compress(b"h\n3,4")})
     for run_date in ("8/1/2022", JAN[9], "08/01/2022"):

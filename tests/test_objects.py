@@ -1,6 +1,7 @@
 """The object store and the jobs that copy within it."""
 
 import hashlib
+import os
 import random
 from collections import deque
 from pathlib import Path
@@ -8,6 +9,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from daylake.jobs import copying
 from daylake.operators import copy_chains, lineage
@@ -82,6 +84,22 @@ def test_a_failed_write_leaves_the_old_object_and_no_draft(tmp_path):
     assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"x": b"old"}
 
 
+def test_a_worker_lost_midway_costs_no_object_and_doubles_no_receipt(spark, store, configure):
+    def die_once(batches):
+        for n, batch in enumerate(batches):
+            if n == 5 and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            yield batch
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    objects = spark.range(0, 200, numPartitions=2).selectExpr(
+        "'b' AS bucket", "string(id) AS object_key", "binary(repeat(string(id), 9999)) AS content"
+    )
+    receipts = store.put(objects.mapInArrow(die_once, objects.schema))
+    assert receipts.where("error IS NULL").count() == 200
+    assert contents(spark, store) == dict(rows(objects, "object_key", "content"))
+
+
 def test_upload_streams_a_file_of_several_chunks(spark, store, tmp_path):
     content = random.Random(0).randbytes(files.CHUNK_BYTES + 5)
     (tmp_path / "big.gz").write_bytes(content)

@@ -1,5 +1,6 @@
 """Streams across restarts, and across a crash between writing a batch and recording it."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -40,11 +41,18 @@ class Rig:
         return self.spark.readStream.schema(schema).parquet(inbox)
 
     def run_with_crash(self, job, *arguments) -> None:
-        """Run a stream, lose the record of its last batch, and let it replay that batch."""
+        """Run a stream, lose the record of its last batch, and let it replay that batch.
+
+        The replay gets a timestamp before all earlier ones, as if the clock had been set back.
+        """
         last_batch = job(*arguments, self.output, self.checkpoint).lastProgress["batchId"]
         record = Path(self.checkpoint, "commits", str(last_batch))
+        offsets = Path(self.checkpoint, "offsets", str(last_batch))
+        earlier = f'"batchTimestampMs":{1000 - last_batch}'
+        offsets.write_text(re.sub(r'"batchTimestampMs":\d+', earlier, offsets.read_text()))
         record.unlink()
-        record.with_name(f".{last_batch}.crc").unlink(missing_ok=True)
+        for changed in (record, offsets):
+            changed.with_name(f".{last_batch}.crc").unlink(missing_ok=True)
         replayed = job(*arguments, self.output, self.checkpoint).lastProgress
         assert replayed["batchId"] == last_batch and "addBatch" in replayed["durationMs"]
         assert record.exists()

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from daylake.functions.dates import is_one_of
 from daylake.jobs import layout
 from daylake.operators.rows import stamp_load_date
 from daylake.plans import event_files, event_files_sql
@@ -17,7 +16,7 @@ from daylake.schemas import LOAD_DATE
 from daylake.sources import tables
 from daylake.sources.drifted import read_drifted
 from daylake.sources.merge import merge_into
-from daylake.sources.warehouse import TABLE, Warehouse
+from daylake.sources.warehouse import TABLE, TablePaths, Warehouse
 from tests.support import files_under, plan_text, rows, run_sql
 
 SCHEMA = f"value string, {LOAD_DATE} date"
@@ -48,7 +47,7 @@ def test_an_overwrite_touches_only_the_days_that_it_has_rows_for(spark, table):
 
 
 def test_a_filter_on_days_prunes_partitions(spark, table):
-    friday = tables.read_table(spark, table, SCHEMA).where(is_one_of(LOAD_DATE, [FRIDAY]))
+    friday = tables.read_table(spark, table, SCHEMA).where(F.col(LOAD_DATE).isin([FRIDAY]))
     assert "PartitionFilters: []" not in plan_text(friday)
     assert friday.count() == 2
 
@@ -165,6 +164,14 @@ def test_late_rows_join_a_business_date_without_rewriting_it(spark, tmp_path):
     assert before.items() <= files_under(path, "*.parquet").items()
 
 
+def test_rows_can_name_their_tables_by_path(spark, tmp_path):
+    paths = [f"{tmp_path}/one", f"{tmp_path}/deeper/two"]
+    routed = [(path, path, FRIDAY) for path in paths]
+    TablePaths().overwrite_days(small_frame(spark, routed, f"{TABLE} string, {SCHEMA}"))
+    for path in paths:
+        assert rows(spark.read.parquet(path)) == [(path, FRIDAY)]
+
+
 def test_each_table_of_a_warehouse_can_be_read_on_its_own(spark, tmp_path):
     names = ["plain", "../up", "s3://b/t", "é {x}*", "".join(map(chr, range(1, 48))), "[\\]^|~\x7f"]
     warehouse = Warehouse(str(tmp_path / "warehouse"))
