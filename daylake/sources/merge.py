@@ -25,9 +25,9 @@ def merge_into(
     The columns ``keep_least`` hold the least value that their key ever had. The order of batches
     does not matter, and merging one again writes nothing.
 
-    A key stays for good in the partition that ``cohort``, a date, gave it on insertion. Of the
-    whole table only the key and order columns are read, and only partitions in which a row
-    changes are rewritten, so batches that touch recent rows leave the history alone.
+    A key stays for good in the partition that ``cohort``, a date, gave it on insertion, so
+    batches that touch recent rows leave the history alone. Of the whole table only the key and
+    order columns are read, and they are shuffled only if the batch is too large to broadcast.
     """
 
     def reduced(rows: DataFrame) -> DataFrame:
@@ -41,20 +41,29 @@ def merge_into(
     incoming = reduced(batch).withColumn(COHORT, cohort)
     stored = tables.read_table(spark, path, incoming.schema)
     if stored.isEmpty():
-        tables.overwrite_partitions(tables.gathered(incoming, COHORT), path, COHORT)
+        tables.append(tables.gathered(incoming, COHORT), path, COHORT)
         return
 
     known = F.struct(F.struct(*order).alias("_turn"), COHORT, *keep_least).alias("_known")
     is_news = F.isnull("_known") | (F.struct(*order) > F.col("_known._turn"))
     for name in keep_least:
         is_news |= F.col(name) < F.col("_known")[name]
-    news = lookup(incoming, stored.select(*keys, known), keys).where(is_news)
     with temporary_scratch(spark):
-        placed = news.withColumn(COHORT, F.coalesce(f"_known.{COHORT}", COHORT)).drop("_known")
-        placed = materialize(placed, "news")
-        if touched := tables.days_in(placed, COHORT):
+        incoming = materialize(incoming, "batch")
+        news = lookup(incoming, _having(stored, incoming, keys).select(*keys, known), keys)
+        news = news.where(is_news).withColumn(COHORT, F.coalesce(f"_known.{COHORT}", COHORT))
+        news = materialize(news, "news")
+        inserts = news.where(F.isnull("_known")).drop("_known")
+        updates = news.where(F.isnotnull("_known")).drop("_known")
+        if touched := tables.days_in(updates, COHORT):
             current = stored.where(F.col(COHORT).isin(touched))
-            unchanged = lookup(current, placed.select(*keys), keys, "left_anti")
-            outdated = lookup(current, placed.select(*keys), keys, "left_semi")
-            changed = tables.gathered(reduced(outdated.unionByName(placed)), COHORT)
-            tables.rewrite_partitions(unchanged.unionByName(changed), path, COHORT)
+            unchanged = lookup(current, updates.select(*keys), keys, "left_anti")
+            changed = reduced(_having(current, updates, keys).unionByName(updates))
+            rewritten = unchanged.unionByName(tables.gathered(changed, COHORT))
+            tables.rewrite_partitions(rewritten, path, COHORT)
+        if not inserts.isEmpty():
+            tables.append(tables.gathered(inserts, COHORT), path, COHORT)
+
+
+def _having(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(rows, others.select(*keys), keys, "left_semi")

@@ -1,6 +1,7 @@
 """Partitioned Parquet tables. A table is a folder, and it has one writer at a time."""
 
 import json
+import secrets
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -31,6 +32,14 @@ def overwrite_partitions(df: DataFrame, path: str, by: PartitionColumns = LOAD_D
     _overwrite(df, path, by)
 
 
+def append(df: DataFrame, path: str, by: PartitionColumns = LOAD_DATE) -> None:
+    """Add rows to a table. To be safe to repeat, a job must pass only rows that are not there."""
+    finish_rewrites(df.sparkSession, path)
+    # Jobs otherwise share one staging folder, and would publish what a killed job left in it.
+    writer = df.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    writer.mode("append").partitionBy(*_names(by)).parquet(path)
+
+
 def gathered(df: DataFrame, by: PartitionColumns = LOAD_DATE) -> DataFrame:
     """Bring each partition's rows together to get few files, splitting the large partitions."""
     return df.hint("rebalance", *_names(by))

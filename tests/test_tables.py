@@ -46,6 +46,13 @@ def test_an_overwrite_touches_only_the_days_that_it_has_rows_for(spark, table):
     assert files_under(f"{table}/{LOAD_DATE}={SATURDAY}") == other_day
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, table):
+    day = f"{LOAD_DATE}={SATURDAY}"
+    shutil.copytree(f"{table}/{day}", f"{table}/_temporary/0/task_1/{LOAD_DATE}=2022-01-09")
+    tables.append(small_frame(spark, [("d", SATURDAY)], SCHEMA), table)
+    assert rows(spark.read.parquet(table), "value") == [("a",), ("b",), ("c",), ("d",)]
+
+
 def test_a_filter_on_days_prunes_partitions(spark, table):
     friday = tables.read_table(spark, table, SCHEMA).where(F.col(LOAD_DATE).isin([FRIDAY]))
     assert "PartitionFilters: []" not in plan_text(friday)
@@ -150,6 +157,8 @@ def test_a_merge_rewrites_only_partitions_that_change(spark, tmp_path):
     friday = files_under(tmp_path / f"cohort={FRIDAY}")
     merge(spark, [("c", 2, SATURDAY)], tmp_path)
     assert files_under(tmp_path / f"cohort={FRIDAY}") == friday != {}
+    merge(spark, [("new", 1, FRIDAY)], tmp_path)
+    assert files_under(tmp_path / f"cohort={FRIDAY}").items() > friday.items()
 
 
 def test_late_rows_join_a_business_date_without_rewriting_it(spark, tmp_path):
