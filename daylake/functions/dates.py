@@ -87,6 +87,11 @@ def from_epoch_micros(micros: Column) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + micros * F.lit(timedelta(microseconds=1))
 
 
+def as_instant(utc_time: ColumnOrName) -> Column:
+    """A UTC time as a timestamp with zone, the only type that a watermark accepts."""
+    return F.concat(column(utc_time).cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def hours(count: int) -> Column:
     """An interval of whole hours."""
     return F.lit(timedelta(hours=count))

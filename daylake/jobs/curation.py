@@ -1,4 +1,8 @@
-"""Loads that look at what they load: they repair, set aside or merge, and lose nothing."""
+"""Loads that look at what they load: they repair, set aside or merge, and lose nothing.
+
+``files`` are rows of a load date, ``source_file`` and ``body``, such as a landing zone gives. The
+CSV loads do not shuffle them; pass many small ones through :func:`daylake.sources.tables.gathered`.
+"""
 
 from collections.abc import Sequence
 
@@ -27,8 +31,8 @@ def load_csv_by_header(
     """
     is_usable = csv_files.has_column(required)
     set_aside(files.where(~is_usable), quarantine_path)
-    usable = tables.gathered(files.where(is_usable))
-    tables.overwrite_partitions(csv_files.records_by_header(usable, fields), table_path)
+    records = csv_files.records_by_header(files.where(is_usable), fields)
+    tables.overwrite_partitions(records, table_path)
 
 
 def load_sound_csv_lines(files: DataFrame, schema: Schema, warehouse: Warehouse, name: str) -> None:
@@ -36,7 +40,7 @@ def load_sound_csv_lines(files: DataFrame, schema: Schema, warehouse: Warehouse,
 
     The same pass stores every other ``line``, with its ``reason``, in ``<name>_quarantine``.
     """
-    lines = csv_files.check_lines(tables.gathered(files), len(as_struct(schema)))
+    lines = csv_files.check_lines(files, len(as_struct(schema)))
     is_sound, line = F.isnull("reason"), F.col("line")
     fields = F.when(is_sound, csv_text.parse_line(line, schema))
     rows = lines.withColumns({"_fields": fields, "line": F.when(~is_sound, line)})

@@ -7,11 +7,13 @@ place with several sources. Pointer jumping finds that junction in a logarithmic
 with one row per link, and the search then only has to go from junction to junction.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylake.operators.copies import is_usable
-from daylake.operators.keyed import lookup
+from daylake.operators.keyed import lookup, with_presence
 from daylake.runtime import materialize
 from daylake.schemas import DESTINATION, OBJECT, SOURCE
 
@@ -46,11 +48,10 @@ def _place(names: tuple[str, str], alias: str) -> Column:
 def _paths_from_junctions(links: DataFrame, stored: DataFrame) -> DataFrame:
     """Every link, lengthened backwards until it starts at a junction, with its ``length``."""
     merges = links.groupBy(F.col("end").alias("start")).count().where(F.col("count") > 1)
-    junctions = stored.union(merges.select("start")).distinct().withColumn("found", F.lit(True))
+    junctions = stored.union(merges.select("start")).distinct()
     paths = links.withColumn("length", F.lit(1))
     for side, name in (("start", "is_anchored"), ("end", "ends_at_junction")):
-        marked = lookup(paths, junctions.withColumnRenamed("start", side), [side])
-        paths = marked.withColumn(name, F.col("found").isNotNull()).drop("found")
+        paths = with_presence(paths, junctions.toDF(side), [side], name)
     paths = materialize(paths, "paths")
     n_loose, n_before = paths.where("not is_anchored").count(), None
     # What stays loose through a whole pass hangs on a cycle that nothing leads into.
@@ -71,20 +72,28 @@ def _paths_from_junctions(links: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _search(origins: DataFrame, paths: DataFrame) -> DataFrame:
-    """The fewest hops from each ``origin`` to each junction, itself included, as ``start``."""
+    """The fewest hops from each ``origin`` to each junction, itself included, as ``start``.
+
+    An origin drops out as soon as a pass finds it nothing new, so a few long searches do not
+    drag the many short ones along.
+    """
     frontier = reached = origins.select(
         F.col("start").alias("origin"), "start", F.lit(0).alias("n_hops")
     )
+    findings = [frontier]
     while not frontier.isEmpty():
-        known = reached.withColumn("known", F.col("n_hops"))
-        found = _extend(frontier, paths).withColumn("known", F.lit(None))
-        best = known.union(found).groupBy("origin", "start")
-        best = materialize(
-            best.agg(F.min("n_hops").alias("n_hops"), F.min("known").alias("known")), "reached"
+        known = lookup(reached, frontier.select("origin").distinct(), ["origin"], "left_semi")
+        best = (
+            known.withColumn("known", F.col("n_hops"))
+            .unionByName(_extend(frontier, paths), allowMissingColumns=True)
+            .groupBy("origin", "start")
+            .agg(F.min("n_hops").alias("n_hops"), F.min("known").alias("known"))
         )
-        frontier = best.where(~F.col("n_hops").eqNullSafe(F.col("known"))).drop("known")
-        reached = best.drop("known")
-    return reached
+        reached = materialize(best, "reached")
+        frontier = reached.where(~F.col("n_hops").eqNullSafe(F.col("known"))).drop("known")
+        findings.append(frontier)
+    every_finding = reduce(DataFrame.union, findings)
+    return every_finding.groupBy("origin", "start").agg(F.min("n_hops").alias("n_hops"))
 
 
 def _extend(reached: DataFrame, paths: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylake.functions import dates, variants
@@ -65,10 +65,10 @@ def _prepare_events(raw: DataFrame) -> DataFrame:
 
 
 def _prepare_invoices(raw: DataFrame) -> DataFrame:
-    def text(name: str, path: str = "$"):
+    def text(name: str, path: str = "$") -> Column:
         return variants.as_text(variants.member(raw, name), path)
 
-    def item(value):
+    def item(value: Column) -> Column:
         return F.struct(
             variants.as_text(value, "$.sku").alias("sku"),
             variants.as_text(value, "$.description").alias("description"),

@@ -119,7 +119,7 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, "event_files")
-    return inputs.landed(files, "csv").whole_files(inputs.extract_days(files))
+    return tables.gathered(inputs.landed(files, "csv").whole_files(inputs.extract_days(files)))
 
 
 def _load_file_by_file(exported: DataFrame, path: str) -> None:

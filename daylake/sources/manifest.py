@@ -1,7 +1,7 @@
 """The dataset manifest: a small JSON file of ``name: [job id, schedule, kind]``."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -43,8 +43,9 @@ def read_manifest(spark: SparkSession, path: str, env: str) -> list[Dataset]:
 def parse_manifest(text: str) -> list[Dataset]:
     """The datasets in a manifest. A repeated name keeps its last entry; numbers count as text.
 
-    An entry is valid if it is an array of three or more values and has a job id. Invalid entries
-    are returned too, so that one bad line is reported and does not hold up the other datasets.
+    An entry is valid if it is an array of three or more values, has a job id and does not share
+    its table with an earlier name. Invalid entries are returned too, so that one bad line is
+    reported and does not hold up the other datasets.
     """
     try:
         entries = json.loads(text, parse_int=str, parse_float=str, parse_constant=_refuse)
@@ -52,7 +53,9 @@ def parse_manifest(text: str) -> list[Dataset]:
         raise ManifestError(f"the manifest is not JSON: {error}") from error
     if not isinstance(entries, dict):
         raise ManifestError("the manifest is not a JSON object")
-    return [_dataset(name, entries[name]) for name in sorted(entries)]
+    datasets = [_dataset(name, entries[name]) for name in sorted(entries)]
+    owners = {dataset.table_name: dataset for dataset in reversed(datasets) if dataset.is_valid}
+    return [replace(each, is_valid=owners.get(each.table_name) is each) for each in datasets]
 
 
 def _dataset(name: str, entry: object) -> Dataset:

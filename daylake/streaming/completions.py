@@ -1,14 +1,16 @@
 """Reporting steps and runs once, when they end.
 
-There is no watermark, because an ending may be repeated or follow its submission after any
-length of time. The state is one small row per step.
+By default there is no watermark, because an ending may be repeated or follow its submission after
+any length of time. The state is then one small row per step, kept for good.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daylake.functions import dates
 from daylake.operators import steps
+from daylake.runtime import as_struct
 from daylake.streaming.batches import (
     BatchTable,
     first_seen_in_this_batch,
@@ -29,24 +31,38 @@ _TALLY_SCHEMA = (
 )
 
 
-def step_completions(polls: DataFrame) -> DataFrame:
-    """A stream, for update mode, with one row per step: its first poll in a terminal state."""
-    ending = F.min(F.struct(*steps.POLL_ORDER, "state", *steps.outcome_columns()))
-    return (
-        group_arrivals(polls.where(steps.is_terminal()), "step_id")
-        .agg(ending.alias("ending"), first_seen_in_this_batch().alias("is_new"))
-        .where("is_new")
-        .select("step_id", "ending.*")
-        .select("step_id", "state", "observed_at", "failure_details", "elapsed_s")
+def step_completions(polls: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """A stream, for update mode, with one row per step: its first poll in a terminal state.
+
+    A delay such as ``forget_after="1 day"`` bounds the state and gives up exactness: polls that
+    arrive later than that are dropped, an ending repeated after it is reported again, and any of
+    a step's terminal polls in one batch may be taken.
+    """
+    endings = polls.where(steps.is_terminal()).select(
+        "step_id", F.struct(*steps.POLL_ORDER, "state", *steps.outcome_columns()).alias("ending")
     )
+    if forget_after:
+        timed = endings.withColumn("seen", dates.as_instant("ending.observed_at"))
+        once = timed.withWatermark("seen", forget_after).dropDuplicatesWithinWatermark(["step_id"])
+    else:
+        once = (
+            group_arrivals(endings, "step_id")
+            .agg(F.min("ending").alias("ending"), first_seen_in_this_batch().alias("is_new"))
+            .where("is_new")
+        )
+    return once.select("step_id", "ending.*").select(as_struct(_STEP_SCHEMA).names)
 
 
 def report_steps(
-    polls: DataFrame, output_path: str, checkpoint: str, every: str | None = None
+    polls: DataFrame,
+    output_path: str,
+    checkpoint: str,
+    every: str | None = None,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Append each step's completion, once, to the output that :func:`completed_steps` reads."""
     output = BatchTable(output_path, _STEP_SCHEMA)
-    return run_batches(step_completions(polls), output.write, checkpoint, every)
+    return run_batches(step_completions(polls, forget_after), output.write, checkpoint, every)
 
 
 def completed_steps(spark: SparkSession, output_path: str) -> DataFrame:

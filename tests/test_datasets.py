@@ -57,6 +57,12 @@ def test_manifest_entries():
     ]
 
 
+def test_two_datasets_cannot_overwrite_one_table():
+    first, second = parse_manifest('{"b_c": ["a", "", ""], "c": ["a_b", "", ""]}')
+    assert first.table_name == second.table_name
+    assert (first.is_valid, second.is_valid) == (True, False)
+
+
 def test_bad_manifests_and_environments_are_refused(spark, manifest_of):
     for text in ("", "[]", '{"a": [NaN]}'):
         with pytest.raises(ManifestError):
@@ -68,8 +74,8 @@ def test_bad_manifests_and_environments_are_refused(spark, manifest_of):
 
 
 def test_failures_do_not_stop_other_datasets(spark, manifest_of, sources, warehouse):
-    transforms = dict.fromkeys("CDE", lambda df: df.where("n = 2")) | {"B": explode_on_executors}
-    manifest = manifest_of("abcdemxz", m="Mongo", x="Mongo")
+    transforms = dict.fromkeys("CDEY", lambda df: df.where("n = 2")) | {"B": explode_on_executors}
+    manifest = manifest_of("abcdemxyz", m="Mongo", x="Mongo")
     report = manifest_loads.load_datasets(
         spark, "dev", "8/1/2022", manifest, sources, warehouse, transforms
     )
@@ -78,6 +84,7 @@ def test_failures_do_not_stop_other_datasets(spark, manifest_of, sources, wareho
         ("b", "failed", 0),
         *((name, "loaded", 1) for name in "cdem"),
         ("x", "failed", 0),
+        ("y", "no_source", 0),
         ("z", "no_source", 0),
     ]
     assert rows(spark.read.parquet(warehouse.path("C_c_trusted"))) == [("c", 2, SATURDAY)]

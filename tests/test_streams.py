@@ -110,6 +110,18 @@ def test_a_step_is_reported_once_by_its_first_ending(spark, rig):
     ]
 
 
+def test_with_a_delay_old_steps_are_forgotten(spark, rig):
+    for wave in (
+        [poll(1, 1, "FAILED"), poll(2, 10, "FAILED")],
+        [poll(2, 11, "COMPLETED"), poll(3, 9, "FAILED"), poll(4, 2, "FAILED")],
+    ):
+        stream = rig.deliver("step_polls", wave)
+        query = completions.report_steps(stream, rig.output, rig.checkpoint, forget_after="2 hours")
+    reported = rows(completions.completed_steps(spark, rig.output), "step_id", "state")
+    assert reported == [(1, "FAILED"), (2, "FAILED"), (3, "FAILED")]
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+
+
 def test_a_run_is_reported_once_its_last_step_has_ended(spark, rig):
     waves = [
         ([submission(1, 10), submission(2, 10)], [poll(1, 1, "COMPLETED"), poll(3, 1, "FAILED")]),
