@@ -31,6 +31,9 @@ RUN_SCHEMA = (
     "run_date string, path_template string, table_template string, url_template string"
 )
 
+# A larger CSV extract is parsed and written by several tasks.
+LINES_PER_TASK = 500_000
+
 _PARTITION = (TABLE, LOAD_DATE)
 
 
@@ -140,8 +143,11 @@ def run_csv_feeds(
     body = F.coalesce(F.col("content").cast("string"), F.raise_error(F.col("error")))
     files = files.select(*_PARTITION, *RUN_ORDER, body.alias("body"))
     latest = latest_per_key(files.where(csv_files.has_records()), _PARTITION, RUN_ORDER)
-    records = F.inline(csv_text.records_by_position("body", schema))
-    sink.overwrite_days(spread(latest, _PARTITION).select(records, *_PARTITION))
+    numbered = F.posexplode(csv_text.after_header(csv_text.lines("body"))).alias("n", "line")
+    lines = latest.select(*_PARTITION, numbered)
+    blocks = spread(lines, [*_PARTITION, F.floor(F.col("n") / LINES_PER_TASK)])
+    records = blocks.withColumn("record", csv_text.parse_line("line", schema))
+    sink.overwrite_days(records.select("record.*", *_PARTITION))
     return _report(decided, "sha256")
 
 

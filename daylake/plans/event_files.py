@@ -135,8 +135,8 @@ def _load_file_by_file(exported: DataFrame, path: str) -> None:
             yield batch.select(["file_id"])
 
     records = F.transform(
-        csv_text.records_by_position("body", EVENT_SCHEMA),
-        lambda record: record.withField("file_id", F.col("file_id")),
+        csv_text.after_header(csv_text.lines("body")),
+        lambda line: csv_text.parse_line(line, EVENT_SCHEMA).withField("file_id", F.col("file_id")),
     )
     files = exported.where(csv_files.has_records()).select("file_id", "extract_day", records)
     evaluate(files.mapInArrow(write_apart, "file_id long"))

@@ -10,7 +10,7 @@ from contextvars import ContextVar, copy_context
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -120,7 +120,7 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(df: DataFrame, by: Sequence[str]) -> DataFrame:
+def spread(df: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     """Use all cores for rows that are small themselves, but each stand for a file to read or write.
 
     Partitioning by a hash of the keys, and not by the keys, keeps Spark from taking an earlier

@@ -1,8 +1,10 @@
 """Names and layouts that the feeds, the tables and the jobs have in common."""
 
+# The column that the lake's tables are partitioned by, and the one that says where a row is from.
 LOAD_DATE = "data_atualizacao"
 SOURCE_FILE = "source_file"
 
+# Development, staging and production.
 ENVIRONMENTS = ("dev", "hlg", "prd")
 DEFAULT_ENVIRONMENT = "dev"
 

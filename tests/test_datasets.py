@@ -1,4 +1,4 @@
-"""Manifest loads, document snapshots and the raw-to-trusted step."""
+"""Manifest loads, document snapshots and the raw-to-trusted step, on made-up bad input too."""
 
 import json
 from datetime import date, datetime

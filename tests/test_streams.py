@@ -1,4 +1,7 @@
-"""Streams across restarts, and across a crash between writing a batch and recording it."""
+"""Streams across restarts, and across a crash between writing a batch and recording it.
+
+The URLs and the cut-off file are made up for these tests.
+"""
 
 import re
 from datetime import date, datetime

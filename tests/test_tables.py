@@ -27,7 +27,8 @@ FRIDAY, SATURDAY = date(2022, 1, 7), date(2022, 1, 8)
 def table(spark, tmp_path) -> str:
     path = str(tmp_path / "table")
     first_load = [("a", FRIDAY), ("b", FRIDAY), ("c", SATURDAY)]
-    tables.write_partitioned(small_frame(spark, first_load, SCHEMA).repartition(3), path)
+    a_file_per_row = small_frame(spark, first_load, SCHEMA).repartitionById(3, F.ascii("value"))
+    tables.write_partitioned(a_file_per_row, path)
     return path
 
 
