@@ -2,7 +2,7 @@
 
 A load reads only the first JSON value of a body, as Spark's multi-line reader does: an array of
 objects is one record per element, an object is one record and a blank body has none. Everything
-else is malformed.
+else is malformed. Where a record is given as text, its fractions have been through a double.
 """
 
 from pyspark.sql import Column
