@@ -78,6 +78,12 @@ def run_backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     return backfills.backfill(*job)
 
 
+def run_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Reload the days of a range whose landed files have changed."""
+    job = (spark, args.format, args.landing, args.table, args.first_day, args.last_day, args.schema)
+    return backfills.reload_changed_days(*job, args.progress)
+
+
 def run_follow(spark: SparkSession, args: Arguments) -> None:
     """Append newly landed files to a table, each of them once."""
     job = (spark, args.format, args.landing, args.table, args.schema, args.checkpoint, args.every)
@@ -167,10 +173,11 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--run-date", "--data_atualizacao", required=True, **day)
     sub.add_argument("--on-empty", choices=("keep", "error"), default="error")
 
-    sub = from_landing(run_backfill)
-    sub.add_argument("--first-day", required=True, **day)
-    sub.add_argument("--last-day", required=True, **day)
-    sub.add_argument("--progress", help="a folder in which to record finished days, to resume")
+    for run in (run_backfill, run_refresh):
+        sub = from_landing(run)
+        sub.add_argument("--first-day", required=True, **day)
+        sub.add_argument("--last-day", required=True, **day)
+        sub.add_argument("--progress", required=run is run_refresh, help="a folder for its record")
 
     sub = from_landing(run_follow)
     sub.add_argument("--checkpoint", required=True)

@@ -76,6 +76,32 @@ def resumable_backfill(
     return small_frame(spark, rows, f"pass_no int, {DAY_LOAD_SCHEMA}")
 
 
+def reload_changed_days(
+    spark: SparkSession,
+    fmt: str,
+    path_template: str,
+    table_path: str,
+    first_day: date | str,
+    last_day: date | str,
+    schema: Schema | None,
+    progress_path: str,
+) -> DataFrame:
+    """Reload those days of a range whose landed files have changed since this job last saw them.
+
+    A daily run misses what lands after it. Run regularly over the last few weeks, this job picks
+    up late and redelivered files, and reads no file of any other day.
+    """
+    zone, progress = LandingZone(spark, path_template), ProgressLog(spark, progress_path)
+    seen = {entry["day"]: entry["fingerprint"] for entry in progress.entries()}
+    # Taken before the load, so that a file that lands during it counts as a change next time.
+    current = zone.fingerprints(dates.days_between(first_day, last_day))
+    changed = [day for day in sorted(current) if seen.get(str(day)) != current[day]]
+    loads = _loader(fmt)(zone, table_path, changed, schema)
+    if changed:
+        progress.append([{"day": str(day), "fingerprint": current[day]} for day in changed])
+    return summarize(spark, table_path, loads)
+
+
 def _loader(fmt: str) -> Callable[..., list[DayLoad]]:
     if fmt not in LOADERS:
         raise ValueError(f"the format must be one of {', '.join(LOADERS)}, not {fmt!r}")

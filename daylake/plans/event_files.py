@@ -72,6 +72,26 @@ def backfill(spark: SparkSession, data_dir: str, first_day: str = REPROCESS_FROM
     )
 
 
+def reload_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that files landing after their run date cause to be reloaded, and what they gain."""
+    files = inputs.as_files(table(spark, data_dir, "event_files"), "csv")
+    zone, days = inputs.new_zone(spark), tables.days_in(files)
+    path, progress_path = new_folder(spark, "events"), new_folder(spark, "progress")
+    span = min(days, default=date.max), max(days, default=date.min)
+
+    def land_and_reload(wave: DataFrame) -> DataFrame:
+        zone.land(wave, LOAD_DATE, F.col(SOURCE_FILE), "body")
+        return backfills.reload_changed_days(
+            spark, "csv", zone.template, path, *span, EVENT_SCHEMA, progress_path
+        )
+
+    is_late = dates.business_date("landed_at") > F.date_add(LOAD_DATE, 1)
+    first = land_and_reload(files.where(~is_late))
+    before = first.select(LOAD_DATE, F.col("n_rows").alias("n_before"))
+    reloaded = land_and_reload(files.where(is_late)).join(before, LOAD_DATE, "left")
+    return reloaded.select(LOAD_DATE, "n_files", "n_before", "n_rows").fillna(0)
+
+
 def validate_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file's header has the event fields, in their order."""
     files = table(spark, data_dir, "event_files").select("file_id", "body")

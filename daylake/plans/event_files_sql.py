@@ -74,6 +74,18 @@ SELECT data_atualizacao, coalesce(earlier.n, 0) AS n_before, coalesce(loaded.n,
 FROM earlier FULL JOIN loaded USING (data_atualizacao)
 """
 
+RELOADED_DAYS = f"""
+WITH files AS (
+    SELECT *, len({lines_of("body")}[2:]) AS n_records,
+        landed_at >= extract_day + INTERVAL '2 days 3 hours' AS is_late
+    FROM event_files
+)
+SELECT extract_day AS data_atualizacao, count(*) AS n_files,
+    coalesce(sum(n_records) FILTER (NOT is_late), 0)::BIGINT AS n_before,
+    sum(n_records)::BIGINT AS n_rows
+FROM files GROUP BY 1 HAVING bool_or(is_late AND body <> '')
+"""
+
 HEADER_VERDICTS = f"""
 WITH {_RECORDS},
 headers AS (

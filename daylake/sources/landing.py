@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daylake.functions import dates
 from daylake.functions.text import ColumnOrName, column, fill_template
-from daylake.runtime import evaluate
+from daylake.runtime import batched_listing, evaluate
 from daylake.schemas import LOAD_DATE, SOURCE_FILE
 from daylake.sources import folders, readers, tables
 from daylake.sources.row_actions import for_each_row
@@ -65,6 +65,14 @@ class LandingZone:
             self.day_of("path").alias(LOAD_DATE), file_name("path").alias(SOURCE_FILE), "body"
         )
 
+    def fingerprints(self, days: Iterable[date]) -> dict[date, int]:
+        """For each day with files, a number that changes when one is added, changed or removed."""
+        paths = [self.path(day) for day in self.file_counts(days)]
+        with batched_listing(self.spark):
+            listing = self.spark.read.load(paths, "binaryFile")
+        fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return dict(listing.groupBy(self.day_of()).agg(fingerprint).collect())
+
     def land(self, files: DataFrame, day: ColumnOrName, name: Column, body: ColumnOrName) -> None:
         """Write each row's body unchanged, as the file ``name`` in the folder of its day."""
         folder = fill_template(F.lit(self._absolute), day=dates.compact_date(day))

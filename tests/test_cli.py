@@ -63,6 +63,7 @@ def test_load_backfill_follow_and_compact(spark, run, tmp_path):
     landing = "json --landing ~/in/{day} --table ~/table"
     assert run(f"load {landing} --run-date 8/1/2022") == 0
     assert run(f"backfill {landing} --first-day 5/1/2022 --last-day 6/1/2022 --progress ~/p") == 0
+    assert run(f"refresh {landing} --first-day 5/1/2022 --last-day 7/1/2022 --progress ~/q") == 0
     assert run("compact ~/table --report ~/report") == 0
     assert rows(spark.read.parquet(f"{tmp_path}/report"), "files_after") == [(1,), (1,)]
     write_files(tmp_path, {"in/20220107/cut": '[{"a":'})

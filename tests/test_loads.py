@@ -162,6 +162,17 @@ def test_a_crashed_backfill_resumes_without_rewriting(spark, land, table, tmp_pa
     assert files_under(f"{table}/{LOAD_DATE}={JAN[2]}") == finished
 
 
+def test_only_days_whose_files_changed_are_reloaded(spark, land, table, tmp_path):
+    template = land({f"2022010{n}/x": f"h\n{n}" for n in (1, 2, 3)})
+    job = (spark, "csv", template, table, JAN[1], JAN[4], SCHEMA, str(tmp_path / "progress"))
+    assert backfills.reload_changed_days(*job).count() == 3
+    land({"20220102/x": "h\nredelivered", "20220103/y": "h\nlate"})
+    assert rows(backfills.reload_changed_days(*job), LOAD_DATE) == [(JAN[2],), (JAN[3],)]
+    before = files_under(table)
+    assert backfills.reload_changed_days(*job).isEmpty() and files_under(table) == before
+    assert rows(spark.read.parquet(table), "a") == [("1",), ("3",), ("late",), ("redelivered",)]
+
+
 def test_loading_by_header_reports_files_of_another_feed(spark, land, table, tmp_path):
     template = land({"20220107/x": ' B ,c,A\r\n"1\r\n2",-,3\r\n4', "20220107/y": "Quota used up"})
     files, quarantine = LandingZone(spark, template).whole_files([JAN[7]]), str(tmp_path / "bad")
