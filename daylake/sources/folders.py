@@ -32,6 +32,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The few paths that a pattern matches."""
+    file_system, target = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(target) or []]
+
+
 def count_files(spark: SparkSession, pattern: str) -> int:
     """The files that a pattern matches, or that a folder shows. Empty files count too."""
     return len(_visible_files(spark, pattern))

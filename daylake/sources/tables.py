@@ -70,15 +70,18 @@ def rewrite_partitions(
     work.remove()
 
 
-def finish_rewrites(spark: SparkSession, path: str) -> None:
-    """Complete a rewrite that was stopped midway. Call it before reading a table to change it."""
-    for name in folders.child_names(spark, f"{path}/{_REWRITES}"):
-        work = f"{path}/{_REWRITES}/{name}"
-        state = folders.child_names(spark, work)
-        if "ready" in state and "done" not in state:
-            intent = json.loads(folders.read_text(spark, f"{work}/ready"))
+def finish_rewrites(spark: SparkSession, path: str, in_subfolders: bool = False) -> None:
+    """Complete the rewrites that were stopped midway in a table, or in all tables of a folder.
+
+    Call it before reading a table in order to change it.
+    """
+    pattern = folders.escape_glob(path) + ("/*" if in_subfolders else "")
+    for ready in folders.matching(spark, f"{pattern}/{_REWRITES}/*/ready"):
+        work = ready.removesuffix("/ready")
+        if not folders.exists(spark, f"{work}/done"):
+            intent = json.loads(folders.read_text(spark, ready))
             saved = read_table(spark, f"{work}/rows", StructType.fromJson(intent["schema"]))
-            _overwrite(saved, path, intent["by"])
+            _overwrite(saved, work.rpartition(f"/{_REWRITES}/")[0], intent["by"])
             folders.create_text(spark, f"{work}/done", "")
 
 

@@ -36,6 +36,7 @@ class Warehouse:
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace the load dates present in ``rows``, in the tables that ``table_name`` names."""
+        tables.finish_rewrites(rows.sparkSession, self.root, in_subfolders=True)
         tables.overwrite_partitions(rows, self.root, (TABLE, LOAD_DATE))
 
     def read_all(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from daylake.runtime import batched_listing, default_settings, task_count, temporary_scratch
-from daylake.sources import folders, tables
+from daylake.sources import tables
 
 BATCH = "batch"
 
+_TURN = "turn"
 _BATCH_TIME = "_batch_time"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -89,12 +90,27 @@ class BatchTable:
         rows = tables.read_table(spark, self.path, f"{self.schema}, {BATCH} long")
         return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
 
-    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return tables.read_table(spark, f"{self.path}/{BATCH}={batch_id}", self.schema)
 
-    def read_latest(self, spark: SparkSession) -> DataFrame:
-        """The rows of the last batch that stored any."""
-        names = (name.partition("=") for name in folders.child_names(spark, self.path))
-        batch_ids = [int(value) for key, _, value in names if key == BATCH]
-        return self.read_batch(spark, max(batch_ids, default=0))
+@dataclass(frozen=True)
+class RollingTable:
+    """A small table of which each micro-batch makes a new version from the one before.
+
+    Two folders take turns, so the table does not grow with time, and a replayed batch still finds
+    the version that it started from.
+    """
+
+    path: str
+    schema: str
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the version of a batch."""
+        marks = {BATCH: F.lit(batch_id).cast("long"), _TURN: F.lit(batch_id % 2)}
+        tables.overwrite_partitions(rows.withColumns(marks), self.path, _TURN)
+
+    def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """The version of a batch, or the latest one."""
+        versions = tables.read_table(spark, self.path, f"{self.schema}, {BATCH} long, {_TURN} int")
+        if batch_id is None:
+            batch_id = versions.select(F.max(BATCH)).first()[0] or 0
+        is_wanted = (F.col(_TURN) == batch_id % 2) & (F.col(BATCH) == batch_id)
+        return versions.where(is_wanted).drop(BATCH, _TURN)

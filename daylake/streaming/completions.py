@@ -13,6 +13,7 @@ from daylake.operators import steps
 from daylake.runtime import as_struct
 from daylake.streaming.batches import (
     BatchTable,
+    RollingTable,
     first_seen_in_this_batch,
     group_arrivals,
     run_batches,
@@ -84,12 +85,12 @@ def report_runs(
     so even a run of a million steps is never held in one place.
     """
     output = BatchTable(output_path, _RUN_SCHEMA)
-    tallies = BatchTable(f"{checkpoint}/run-tallies", _TALLY_SCHEMA)
+    tallies = RollingTable(f"{checkpoint}/run-tallies", _TALLY_SCHEMA)
     is_finished = F.col("n_ended") == F.col("n_steps")
 
     def tally(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        still_open = tallies.read_batch(spark, batch_id - 1).where(~is_finished)
+        still_open = tallies.read(spark, batch_id - 1).where(~is_finished)
         updated = (
             still_open.unionByName(changes)
             .groupBy("run_id")
@@ -101,7 +102,7 @@ def report_runs(
         )
         tallies.write(updated, batch_id)
         succeeded = (F.col("n_completed") == F.col("n_steps")).alias("succeeded")
-        finished = tallies.read_batch(spark, batch_id).where(is_finished)
+        finished = tallies.read(spark, batch_id).where(is_finished)
         output.write(
             finished.select("run_id", "n_steps", succeeded, "submitted_at", "finished_at"), batch_id
         )

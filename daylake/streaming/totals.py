@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daylake.functions import dates
 from daylake.functions.amounts import text_cents
 from daylake.streaming.batches import (
-    BatchTable,
+    RollingTable,
     first_seen_in_this_batch,
     group_arrivals,
     run_batches,
@@ -25,7 +25,7 @@ def keep_totals(
     of time, so the stream's state remembers all of them. Each batch stores a new version of the
     totals, made from the one before, so that a replay counts nothing twice.
     """
-    totals = BatchTable(totals_path, _TOTALS_SCHEMA)
+    totals = RollingTable(totals_path, _TOTALS_SCHEMA)
     timed = events.withColumn("event_ts", dates.parse_utc_time("event_time"))
     countable = timed.where(F.isnotnull("event_id") & F.isnotnull("event_ts"))
     new_events = (
@@ -42,7 +42,7 @@ def keep_totals(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         updated = (
-            totals.read_batch(batch.sparkSession, batch_id - 1)
+            totals.read(batch.sparkSession, batch_id - 1)
             .unionByName(batch)
             .groupBy("business_date", "app_id")
             .agg(*(F.sum(name).alias(name) for name in ("n_events", "revenue_cents")))
@@ -54,4 +54,4 @@ def keep_totals(
 
 def current_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """The totals as of the last batch."""
-    return BatchTable(totals_path, _TOTALS_SCHEMA).read_latest(spark)
+    return RollingTable(totals_path, _TOTALS_SCHEMA).read(spark)

@@ -8,6 +8,8 @@ import pytest
 
 from daylake import cli
 from daylake.jobs import feeds
+from daylake.plans.inputs import TABLES
+from daylake.runtime import small_frame
 from daylake.schemas import LOAD_DATE
 from daylake.sources.api import HttpApi
 from daylake.sources.readers import CORRUPT_RECORD
@@ -112,6 +114,18 @@ def test_upload_copy_and_sync(run, tmp_path):
     assert (tmp_path / "store/four/all/copy.sh").read_text() == "true"
 
 
+@pytest.mark.parametrize(("option", "status", "made"), [("", 1, "ab"), ("--in-order", 0, "abc")])
+def test_copies_feed_each_other_only_in_order(spark, run, tmp_path, option, status, made):
+    write_files(tmp_path, {"store/lake/a.csv": "x"})
+    chain = [
+        (1, None, "lake", "a.csv", "lake", "b.csv"),
+        (2, None, "lake", "b.csv", "lake", "c.csv"),
+    ]
+    small_frame(spark, chain, TABLES["copy_requests"]).write.parquet(f"{tmp_path}/requests")
+    assert run(f"copies --store ~/store ~/requests {option}") == status
+    assert sorted(path.stem for path in (tmp_path / "store/lake").iterdir()) == list(made)
+
+
 def test_a_plan_can_be_run_by_name(spark, run, tmp_path, data_dir):
     assert run(f"plan stamp_load_date {data_dir} run_date=2/1/2022 --report ~/report") == 0
     stamps = spark.read.parquet(f"{tmp_path}/report").select(LOAD_DATE).distinct()

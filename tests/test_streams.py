@@ -188,7 +188,7 @@ def test_totals_count_a_resent_event_once_and_a_late_one_on_its_day(spark, rig):
     schema = "event_id string, event_time string, app_id string, revenue string"
     sale = ("1", "2022-01-08 02:00:00", None, "1.50")
     old_sale = ("2", "2010-05-05 12:00:00", "a", "")
-    for wave in ([sale, sale], [sale, old_sale, ("3", *sale[1:])]):
+    for wave in ([sale, sale], [sale, old_sale], [sale], [("3", *sale[1:])]):
         rig.run_with_crash(totals.keep_totals, rig.deliver("events", wave, schema))
     assert rows(totals.current_totals(spark, rig.output)) == [
         (date(2010, 5, 5), "a", 1, 0),

@@ -84,6 +84,20 @@ def test_compaction_stopped_in_its_commit_loses_no_rows(spark, table, monkeypatc
     assert rows(spark.read.parquet(table), "value") == [("c",), ("new",)]
 
 
+def test_a_stopped_rewrite_cannot_undo_a_later_load_of_the_warehouse(spark, tmp_path):
+    def die(*_):
+        raise InterruptedError
+
+    warehouse = Warehouse(str(tmp_path))
+    old = small_frame(spark, [("old", FRIDAY), ("old", SATURDAY)], SCHEMA)
+    with pytest.raises(InterruptedError):
+        tables.rewrite_partitions(old, warehouse.path("a/b"), arrange=die)
+    new = small_frame(spark, [("a/b", "new", FRIDAY)], f"{TABLE} string, {SCHEMA}")
+    warehouse.overwrite_days(new)
+    tables.finish_rewrites(spark, warehouse.path("a/b"))
+    assert rows(spark.read.parquet(warehouse.path("a/b"))) == [("new", FRIDAY), ("old", SATURDAY)]
+
+
 def test_compaction_splits_large_days_and_leaves_compact_ones_alone(spark, tmp_path):
     path = str(tmp_path / "table")
     values = spark.range(0, 20_000, numPartitions=40).select(F.sha1(F.col("id").cast("string")))
