@@ -185,6 +185,7 @@ def _member_types(files: DataFrame, day: str) -> DataFrame:
     )
     return (
         members.select(day, "field_name", kind.alias("kind"))
+        # This leaves at most seven kinds to collect for a member.
         .distinct()
         .groupBy(day, "field_name")
         .agg(F.collect_list("kind").alias("kinds"))

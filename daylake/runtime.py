@@ -91,22 +91,28 @@ def evaluate(df: DataFrame) -> None:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings that the session's owner has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def settings(
+    spark: SparkSession, values: Mapping[str, object], only_unset: bool = False
+) -> Iterator[None]:
+    """Change session settings, or only those that nobody has chosen, for the length of a block."""
+    current = {key: spark.conf.get(key, None) for key in values}
+    before = {key: value for key, value in current.items() if value is None or not only_unset}
+    for key in before:
+        spark.conf.set(key, values[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List many paths in as many tasks as there are cores; Spark's default is a task per path."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return default_settings(spark, {setting: task_count(spark)})
+    return settings(spark, {setting: task_count(spark)}, only_unset=True)
 
 
 def task_count(spark: SparkSession) -> int:

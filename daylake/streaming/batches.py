@@ -7,15 +7,21 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from daylake.runtime import batched_listing, default_settings, task_count, temporary_scratch
+from daylake.runtime import batched_listing, settings, task_count, temporary_scratch
 from daylake.sources import tables
 
 BATCH = "batch"
 
 _TURN = "turn"
 _BATCH_TIME = "_batch_time"
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State that no watermark bounds belongs on disk, with only its changes checkpointed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 
 
 def run_stream(
@@ -27,14 +33,11 @@ def run_stream(
     scheduler. With an interval such as ``every="1 minute"`` it returns the running stream.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    defaults = {
-        # State that no watermark bounds belongs on disk, with only its changes checkpointed.
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
-        "spark.sql.shuffle.partitions": task_count(spark),
-    }
-    with default_settings(spark, defaults), batched_listing(spark):
-        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+    with settings(spark, _STATE_DEFAULTS, only_unset=True), batched_listing(spark):
+        # State partitions are never merged as a batch job's are, and each costs time per batch.
+        with settings(spark, {"spark.sql.shuffle.partitions": task_count(spark)}):
+            query = writer.start()
         if not every:
             query.awaitTermination()
     return query

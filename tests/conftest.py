@@ -1,11 +1,13 @@
 """A Spark session and the folder of exported tables."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from daylake.runtime import settings
 from tests.odd_tables import OddRows, write_tables
 
 
@@ -44,16 +46,5 @@ def any_data_dir(request, spark, tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def set_all(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield set_all
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(settings(spark, values))

@@ -55,8 +55,12 @@ def test_heavy_values_are_all_found_and_well_estimated(spark, any_data_dir):
 def test_a_value_at_the_threshold_is_found_among_unique_ones(spark):
     n = F.col("id")
     value = F.when(n % 100 == 0, "heavy").when(n % 250 == 1, "light").otherwise(n.cast("string"))
-    values = spark.range(0, 500_000, numPartitions=16).select(value.alias("v"))
-    assert rows(sketches.heavy_values(values, ["v"]), "heavy_value") == [("heavy",)]
+    values = spark.range(0, 500_000, numPartitions=16).select(
+        value.alias("mixed"),
+        n.cast("string").alias("unique"),
+        F.lit(None).cast("string").alias("absent"),
+    )
+    assert rows(sketches.heavy_values(values, values.columns), "heavy_value") == [("heavy",)]
 
 
 def test_duration_quantiles_are_within_half_a_percent_in_rank(spark, any_data_dir):
