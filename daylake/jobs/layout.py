@@ -58,6 +58,8 @@ def file_by_business_date(events: DataFrame, table_path: str) -> None:
     Inside a business date each load date has a folder of its own. Late rows are thus added to old
     partitions without reading or rewriting what is there, and adding a load again replaces its
     own folders and doubles nothing. Events without a valid time go to the null partition.
+
+    If a load date comes again without any row of some business date, that folder keeps its rows.
     """
     by = ("business_date", LOAD_DATE)
     dated = events.withColumn("business_date", event_business_date())

@@ -1,7 +1,5 @@
 """Plans over the raw event table, ``app_events``."""
 
-from contextlib import suppress
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +40,12 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events after a first load into a new table, and a second one that is refused."""
     raw, path = table(spark, data_dir, "app_events"), new_folder(spark, "events")
     tables.write_partitioned(raw, path)
-    with suppress(AnalysisException):
+    try:
         tables.write_partitioned(raw, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+    else:
         raise RuntimeError(f"a second first load into {path} was not refused")
     return tables.read_table(spark, path, RAW_EVENT_SCHEMA)
 

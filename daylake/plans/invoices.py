@@ -18,6 +18,7 @@ from daylake.schemas import INVOICE_SCHEMA, LOAD_DATE, SOURCE_FILE
 from daylake.sources import readers, tables
 from daylake.sources.drifted import read_drifted
 from daylake.sources.landing import file_name
+from daylake.sources.merge import COHORT
 
 
 def scan_json_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +74,22 @@ def resume_invoice_backfill(
     path, progress_path = new_folder(spark, "invoices"), new_folder(spark, "progress")
     template = inputs.landed(invoices.latest_deliveries(files), "json").template
     last_day = max(inputs.extract_days(files), default=date.min)
-    job = (spark, "json", template, path, first_day, last_day, INVOICE_SCHEMA, progress_path)
-    backfills.resumable_backfill(*job, stop_after=dates.as_run_date(stop_after))
-    days = backfills.resumable_backfill(*job).select(LOAD_DATE, "pass_no", "n_files", "n_malformed")
+
+    def run_until(stop: date | None) -> DataFrame:
+        return backfills.resumable_backfill(
+            spark,
+            "json",
+            template,
+            path,
+            first_day,
+            last_day,
+            INVOICE_SCHEMA,
+            progress_path,
+            stop_after=stop,
+        )
+
+    run_until(dates.as_run_date(stop_after))
+    days = run_until(None).select(LOAD_DATE, "pass_no", "n_files", "n_malformed")
     return days.join(_stored_rows(spark, path, "n_rows"), LOAD_DATE, "left").fillna(0)
 
 
@@ -105,7 +119,7 @@ def upsert_invoices(spark: SparkSession, data_dir: str, later_from: str = RUN_DA
     schema = """
         invoice_id string, store string, status string, total_cents long, first_day date,
         last_day date"""
-    return tables.read_table(spark, path, schema).drop("cohort")
+    return tables.read_table(spark, path, schema).drop(COHORT)
 
 
 def invoices_raw_to_trusted(
