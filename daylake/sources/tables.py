@@ -28,12 +28,14 @@ def overwrite_partitions(df: DataFrame, path: str, by: PartitionColumns = LOAD_D
 
     Nothing is shuffled. Pass rows that are scattered over the tasks through :func:`gathered`.
     """
+    _refuse_streamed(df.sparkSession, path)
     finish_rewrites(df.sparkSession, path)
     _overwrite(df, path, by)
 
 
 def append(df: DataFrame, path: str, by: PartitionColumns = LOAD_DATE) -> None:
     """Add rows to a table. To be safe to repeat, a job must pass only rows that are not there."""
+    _refuse_streamed(df.sparkSession, path)
     finish_rewrites(df.sparkSession, path)
     # Jobs otherwise share one staging folder, and would publish what a killed job left in it.
     writer = df.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
@@ -59,6 +61,7 @@ def rewrite_partitions(
     rows and their folder, and may lay them out for the final write.
     """
     spark = df.sparkSession
+    _refuse_streamed(spark, path)
     work = folders.OwnFolder(spark, f"{path}/{_REWRITES}")
     saved_path = f"{work.path}/rows"
     write_partitioned(df, saved_path, by)
@@ -118,6 +121,12 @@ def rows_per_day(
     return dict(stamps.groupBy(LOAD_DATE).count().collect())
 
 
+def _refuse_streamed(spark: SparkSession, path: str) -> None:
+    """Readers of a stream's table go by its log: they would miss new files and seek old ones."""
+    if folders.exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} is written by a stream, so a batch job may not change it")
+
+
 def _overwrite(df: DataFrame, path: str, by: PartitionColumns) -> None:
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*_names(by)).parquet(path)

@@ -70,6 +70,7 @@ def test_load_backfill_follow_and_compact(spark, run, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/report"), "files_after") == [(1,), (1,)]
     write_files(tmp_path, {"in/20220107/cut": '[{"a":'})
     assert run(f"follow {landing}2 --schema struct<a:long> --checkpoint ~/checkpoint") == 0
+    assert run(f"load {landing}2 --run-date 7/1/2022") == 2
     loaded, followed = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("table", "table2"))
     sound = followed.where(f"{CORRUPT_RECORD} IS NULL").drop(CORRUPT_RECORD)
     assert rows(loaded) == rows(sound) and loaded.count() == 4
