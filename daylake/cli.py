@@ -66,7 +66,11 @@ def run_datasets(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run_load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the landed files of the day before a run date."""
-    ingest = daily_loads.ingest_csv_daily if args.format == "csv" else daily_loads.ingest_json_daily
+    ingest = {
+        "csv": daily_loads.ingest_csv_daily,
+        "json": daily_loads.ingest_json_daily,
+        "large_json": daily_loads.ingest_large_json_daily,
+    }[args.format]
     return ingest(spark, args.landing, args.table, args.run_date, args.schema, args.on_empty)
 
 

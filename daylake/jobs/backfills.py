@@ -11,13 +11,14 @@ from daylake.jobs.daily_loads import (
     DayLoad,
     load_csv_days,
     load_json_days,
+    load_large_json_days,
     summarize,
 )
 from daylake.runtime import Schema, small_frame
 from daylake.sources.landing import LandingZone
 from daylake.sources.progress import ProgressLog, next_pass
 
-LOADERS = {"csv": load_csv_days, "json": load_json_days}
+LOADERS = {"csv": load_csv_days, "json": load_json_days, "large_json": load_large_json_days}
 
 
 def backfill(

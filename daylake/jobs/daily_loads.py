@@ -20,7 +20,7 @@ from daylake.operators.rows import stamp_load_date
 from daylake.runtime import Schema, run_concurrently, small_frame
 from daylake.schemas import LOAD_DATE, SOURCE_FILE
 from daylake.sources import folders, readers, tables
-from daylake.sources.landing import LandingZone, set_aside
+from daylake.sources.landing import LandingZone, file_name, set_aside
 
 RunDates = date | str | Sequence[date | str]
 
@@ -84,6 +84,25 @@ def ingest_json_daily(
     return summarize(spark, table_path, loads, on_empty)
 
 
+def ingest_large_json_daily(
+    spark: SparkSession,
+    path_template: str,
+    table_path: str,
+    run_date: RunDates,
+    schema: Schema | None = None,
+    on_empty: str = "keep",
+) -> DataFrame:
+    """:func:`ingest_json_daily` for a feed of a few very large files a day.
+
+    Spark's own multi-line reader parses a file as it streams in, which is faster for these and
+    much slower for many small ones. It infers a member of mixed kinds as text. A malformed file
+    raises an error, and its day keeps its old rows.
+    """
+    zone = LandingZone(spark, path_template)
+    loads = load_large_json_days(zone, table_path, _load_dates(run_date, on_empty), schema)
+    return summarize(spark, table_path, loads, on_empty)
+
+
 def guarded_reload(
     files: DataFrame, table_path: str, schema: Schema | None = None, *, rejects_path: str
 ) -> DataFrame:
@@ -130,6 +149,25 @@ def load_csv_days(
     ]
 
 
+def load_large_json_days(
+    zone: LandingZone, table_path: str, days: Sequence[date], schema: Schema | None
+) -> list[DayLoad]:
+    """Replace the given load dates side by side, each with a scan by Spark's JSON reader."""
+    spark, n_files = zone.spark, zone.file_counts(days)
+
+    def load(day: date) -> DayLoad:
+        if day not in n_files:
+            return DayLoad(day)
+        records = spark.read.json(zone.path(day), schema, multiLine=True, mode="FAILFAST")
+        rows, written = stamp_load_date(records, day), Observation()
+        rows = rows.withColumn(SOURCE_FILE, file_name()).observe(written, F.count("*").alias("n"))
+        tables.overwrite_partitions(rows, table_path)
+        return DayLoad(day, _outcome(written.get["n"]), n_files[day], n_rows=written.get["n"])
+
+    tables.finish_rewrites(spark, table_path)
+    return run_concurrently(spark, load, days)
+
+
 def load_json_days(
     zone: LandingZone,
     table_path: str,

@@ -76,6 +76,7 @@ def test_a_run_loads_the_day_before_and_can_be_repeated(spark, land, table):
         (daily_loads.ingest_csv_daily, "h\n1", "h\n"),
         (daily_loads.ingest_json_daily, '{"a": "1"}', "[]"),
         (daily_loads.ingest_json_daily, '{"a": "1"}', ""),
+        (daily_loads.ingest_large_json_daily, '{"a": "1"}', "[]"),
     ],
 )
 def test_an_empty_day_keeps_its_rows_and_may_raise(spark, land, table, ingest, full, empty):
@@ -115,6 +116,19 @@ def test_malformed_json_is_set_aside_unchanged(spark, land, table, tmp_path):
     assert rows(listed) == [(JAN[7], "é +%.json", 6)]
 
 
+@pytest.mark.parametrize("schema", [None, "a struct<b: array<long>>"])
+def test_a_bad_large_file_leaves_its_day_as_it_was(spark, land, table, schema):
+    def load(body: str):
+        template = land({"20220107/x": body})
+        return daily_loads.ingest_large_json_daily(spark, template, table, JAN[8], schema)
+
+    assert rows(load('[{"a": {"b": [1]}}, {}]'), "outcome", "n_rows") == [("replaced", 2)]
+    assert rows(load("[]"), "outcome") == [("kept_empty",)]
+    with pytest.raises(Exception, match="FAILFAST"):
+        load('[{"a": {"b": [2]}}, {"a":')
+    assert rows(spark.read.parquet(table), "a.b", SOURCE_FILE) == [(None, "x"), ([1], "x")]
+
+
 def test_a_guarded_reload_leaves_a_spoiled_day_untouched(spark, land, table, tmp_path):
     template = land({"20220107/x": '{"a": "old"}', "20220108/x": '{"a": "old"}'})
     backfills.backfill(spark, "json", template, table, JAN[7], JAN[8])
