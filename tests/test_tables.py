@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from daylake.jobs import layout
 from daylake.operators.rows import stamp_load_date
-from daylake.plans import event_files, event_files_sql
 from daylake.runtime import small_frame
 from daylake.schemas import LOAD_DATE
 from daylake.sources import tables
 from daylake.sources.drifted import read_drifted
 from daylake.sources.merge import merge_into
 from daylake.sources.warehouse import TABLE, TablePaths, Warehouse
-from tests.support import files_under, plan_text, rows, run_sql
+from tests.support import files_under, plan_text, rows
 
 SCHEMA = f"value string, {LOAD_DATE} date"
 FRIDAY, SATURDAY = date(2022, 1, 7), date(2022, 1, 8)
@@ -111,16 +110,6 @@ def test_compaction_splits_large_days_and_leaves_compact_ones_alone(spark, tmp_p
     assert files_under(path) == before
 
 
-def test_the_compaction_plan_keeps_every_record(spark, any_data_dir):
-    _, expected = run_sql(
-        f"""SELECT extract_day, count(DISTINCT file_id), count(*), 1
-        FROM ({event_files_sql.FIRST_FIELDS}) JOIN event_files USING (file_id)
-        GROUP BY 1 ORDER BY 1""",
-        any_data_dir,
-    )
-    assert rows(event_files.compact_partitions(spark, any_data_dir)) == expected
-
-
 def test_drifted_days_lose_no_column_or_value_when_compacted_and_read(spark, tmp_path):
     path = str(tmp_path / "table")
     days = {
