@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daylake.jobs.extractor import land_new_targets
 from daylake.operators.extracts import check_requests
-from daylake.runtime import as_struct
+from daylake.runtime import as_struct, materialize
 from daylake.schemas import OBJECT
 from daylake.sources.api import Api
 from daylake.sources.object_store import ObjectStore
@@ -35,10 +35,13 @@ def serve_requests(
     receipts = BatchTable(receipts_path, _RECEIPT_SCHEMA)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
+        asked = materialize(check_requests(batch), "requests")
         earlier = receipts.read(batch.sparkSession, before=batch_id)
-        landed = earlier.where(F.col("outcome") == "landed")
-        taken = landed.select(*OBJECT).union(inventory.select(*OBJECT))
-        served = land_new_targets(check_requests(batch), api, store, taken)
+        known = earlier.where(F.col("outcome") == "landed").select(*OBJECT)
+        known = known.union(inventory.select(*OBJECT))
+        # A small batch filters the inventory where it lies, so that is not shuffled every time.
+        taken = known.join(asked.select(*OBJECT).distinct(), list(OBJECT), "left_semi")
+        served = land_new_targets(asked, api, store, taken)
         receipts.write(served.select(as_struct(_RECEIPT_SCHEMA).names), batch_id)
 
     return run_batches(requests, serve, checkpoint, every)
