@@ -212,7 +212,7 @@ def load_json_files(
     def write(members: Schema) -> None:
         days = alike[members]
         own_files = files.where(F.col(LOAD_DATE).isin([found.day for found in days]))
-        if len(days) > 1 and min(found.file_bytes for found in days) < SMALL_FILE_BYTES:
+        if len(loads) > 1 and min(found.file_bytes for found in days) < SMALL_FILE_BYTES:
             own_files = tables.gathered(own_files)
         sound = not any(found.n_malformed for found in days)
         rows = explode_records(own_files, members, [SOURCE_FILE, LOAD_DATE], known_sound=sound)

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Workers cannot import the library from the working directory, as on a cluster.
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         # Far from UTC and with daylight saving, to show that no result depends on it.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
