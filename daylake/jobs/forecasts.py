@@ -27,7 +27,7 @@ def train_failure_model(submissions: DataFrame, polls: DataFrame, model_path: st
     """Learn failure rates: first by whether a step uses the document store, then by its job."""
     failed = F.when(steps.has_failed(), 1.0).when(steps.has_completed(), 0.0)
     history = steps.with_endings(_features(submissions), polls).withColumn("y", failed)
-    effects.fit(history, "y", ["uses_documents", "job"], model_path, min_prior=1)
+    effects.fit(history, "y", ["uses_documents", "job"], model_path, min_prior=1, max_prior=4)
 
 
 def predict_failures(submissions: DataFrame, model_path: str) -> DataFrame:

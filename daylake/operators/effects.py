@@ -8,6 +8,7 @@ may have any number of levels.
 """
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +20,17 @@ from daylake.sources import folders, tables
 
 
 def fit(
-    examples: DataFrame, target: str, factors: Sequence[str], path: str, min_prior: float = 0
+    examples: DataFrame,
+    target: str,
+    factors: Sequence[str],
+    path: str,
+    min_prior: float = 0,
+    max_prior: float = math.inf,
 ) -> None:
     """Fit a model and save it in the new folder ``path``. Rows without a target are ignored.
 
-    Every effect is shrunk at least as if its level had ``min_prior`` more examples of no effect.
+    An effect is shrunk as if its level had some more examples of no effect. Their number is
+    estimated, which is noisy with few levels, and is kept within ``min_prior`` and ``max_prior``.
     """
     spark, y, n = examples.sparkSession, F.col(target), F.col("n")
     cells = examples.where(y.isNotNull()).groupBy(*factors)
@@ -39,7 +46,7 @@ def fit(
             _sum(total - n * guess).alias("residual"),
             _sum(F.col("squares") - 2 * total * guess + n * guess * guess).alias("squares"),
         )
-        prior = max(min_prior, _prior_examples(levels))
+        prior = min(max(min_prior, _prior_examples(levels)), max_prior)
         effects = levels.select(factor, (F.col("residual") / (n + prior)).alias("effect"))
         effects.write.parquet(f"{path}/{factor}")
         cells = _add_effect(cells, factor, path)
@@ -76,7 +83,7 @@ def _prior_examples(levels: DataFrame) -> float:
         return 0.0
     within = max(0.0, squares - explained) / max(1, n_examples - n_levels)
     between = (explained - (n_levels - 1) * within) / (n_examples - sum_of_n_squared / n_examples)
-    return within / between if between > 0 else float("inf")
+    return within / between if between > 0 else math.inf
 
 
 def _sum(value: Column) -> Column:

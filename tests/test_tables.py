@@ -126,6 +126,8 @@ def test_drifted_days_lose_no_column_or_value_when_compacted_and_read(spark, tmp
         *[('{"added":"new","list":[{"a":"x","b":true}],"n":0.5}',)] * 2,
         *[('{"list":[{"a":1}],"n":9007199254740993}',)] * 2,
     ]
+    narrow = plan_text(read_drifted(spark, path).where("added = 'new'").select("added"))
+    assert "EqualTo(added,new)" in narrow and "ReadSchema: struct<added:string>" in narrow
     assert files_under(path) == before
 
 
