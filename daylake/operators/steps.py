@@ -119,7 +119,7 @@ def cancellation_causes(submissions: DataFrame, polls: DataFrame) -> DataFrame:
     """Each cancelled step with the failed step that cancelled it, which has to be fixed first.
 
     A step sent with ``CANCEL_AND_WAIT`` cancels the rest of its run when it fails. Without such a
-    step before it, the cause is null: somebody cancelled the step by hand.
+    step before it, the cause is null: the step was cancelled otherwise, perhaps by hand.
     """
     ended, place = with_endings(submissions, polls), F.struct("step_no", "step_id", "step_name")
     blockers = (

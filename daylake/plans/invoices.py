@@ -133,7 +133,8 @@ def invoices_raw_to_trusted(
     trusted.promote_day(spark, raw_path, trusted_path, rejects_path, run_date, INVOICE_RULES)
     raw_schema = f"{INVOICE_SCHEMA}, record_no int, {SOURCE_FILE} string, {LOAD_DATE} date"
     layout, _ = INVOICE_RULES.apply(small_frame(spark, [], raw_schema))
-    return tables.read_table(spark, trusted_path, layout.schema)
+    stored = tables.read_table(spark, trusted_path, layout.schema)
+    return stored.withColumn("n_items", F.array_size("items")).drop("items")
 
 
 def validate_json_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
