@@ -47,13 +47,14 @@ class LikelihoodRatio:
         raw: DataFrame,
         text_col: str = "text",
         buckets: int = BUCKETS,
-        smoothing: float = 2.0,
+        smoothing: float = 10.0,
     ) -> "LikelihoodRatio":
         """Count every n-gram of both tables. The driver receives one row per bucket.
 
         Each trusted bucket gets ``smoothing`` extra counts and each raw bucket the same share of
-        its own total, so a bucket that neither table uses weighs 0. If either table has no words,
-        all buckets do.
+        its own total, so rare buckets weigh little. Otherwise, in a small corpus, a document would
+        be marked down merely for being counted as raw and not as trusted. If either table has no
+        words, all buckets weigh 0.
         """
         in_trusted, in_raw = (_bucket_counts(docs, text_col, buckets) for docs in (trusted, raw))
         if not in_trusted or not in_raw:
