@@ -2,14 +2,15 @@
 
 A load reads only the first JSON value of a body, as Spark's multi-line reader does: an array of
 objects is one record per element, an object is one record and a blank body has none. Everything
-else is malformed. Where a record is given as text, its fractions have been through a double.
+else is malformed. A leading byte-order mark is not content. Where a record is given as text, its
+fractions have been through a double.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from daylake.functions.text import ColumnOrName, column, matches
+from daylake.functions.text import ColumnOrName, matches, without_byte_order_mark
 from daylake.runtime import Schema, as_struct
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -17,12 +18,12 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 def is_blank(body: ColumnOrName) -> Column:
     """Whether the body holds only white space."""
-    return matches(body, r"\s*+")
+    return matches(body, r"\uFEFF?+\s*+")
 
 
 def opens_array(body: ColumnOrName) -> Column:
     """Whether the body's first value starts as an array."""
-    return column(body).rlike(r"\A\s*+\[")
+    return F.rlike(body, F.lit(r"\A\uFEFF?+\s*+\["))
 
 
 def record_count(body: ColumnOrName) -> Column:
@@ -31,7 +32,7 @@ def record_count(body: ColumnOrName) -> Column:
     Parsing into empty structs checks the syntax without building any value. A parse that does
     build values cannot serve as the check, because Spark forgives errors inside a wanted field.
     """
-    objects = F.from_json(body, "array<struct<>>", STANDARD_JSON)
+    objects = _parse(body, "array<struct<>>")
     count = F.aggregate(objects, F.lit(0), lambda n, item: F.when(item.isNotNull(), n + 1))
     return F.coalesce(count, F.when(is_blank(body), 0))
 
@@ -42,13 +43,23 @@ def records(body: ColumnOrName, schema: Schema, count: Column | None = None) ->
     Pass the :func:`record_count` if it is at hand, so that the body is not checked again.
     """
     count = record_count(body) if count is None else count
-    return F.when(count > 0, F.from_json(body, ArrayType(as_struct(schema)), STANDARD_JSON))
+    return F.when(count > 0, _parse(body, ArrayType(as_struct(schema))))
+
+
+def record_variants(body: ColumnOrName, count: Column) -> Column:
+    """A variant for each record of a body with ``count`` records, to infer a schema from.
+
+    A record that no variant can hold is an error, as its members would otherwise get no column.
+    """
+    text = without_byte_order_mark(body)
+    many = F.from_json(text, "array<variant>", {"mode": "FAILFAST"})
+    return F.when(count > 0, F.when(opens_array(body), many).otherwise(F.array(F.parse_json(text))))
 
 
 def record_texts(body: ColumnOrName) -> Column:
     """The JSON text of each of the body's records; null if it has none or is malformed."""
-    texts = F.when(opens_array(body), F.from_json(body, "array<string>")).otherwise(
-        F.array(F.get_json_object(body, "$"))
+    texts = F.when(opens_array(body), _parse(body, "array<string>")).otherwise(
+        F.array(F.get_json_object(without_byte_order_mark(body), "$"))
     )
     return F.when(record_count(body) > 0, texts)
 
@@ -78,3 +89,7 @@ def json_lines_texts(body: ColumnOrName) -> Column:
 
     lines = F.filter(F.split(body, r"[\r\n]"), lambda line: ~is_blank(line))
     return F.when(F.forall(lines, is_object), lines)
+
+
+def _parse(body: ColumnOrName, schema: ArrayType | str) -> Column:
+    return F.from_json(without_byte_order_mark(body), schema, STANDARD_JSON)

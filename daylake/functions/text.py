@@ -56,3 +56,9 @@ def parse_flag(text: ColumnOrName) -> Column:
     """The boolean named by ``true`` or ``false`` in any case and padding; otherwise null."""
     word = F.lower(F.trim(text))
     return F.when(word == "true", True).when(word == "false", False)
+
+
+def without_byte_order_mark(text: ColumnOrName) -> Column:
+    """The text without one leading byte-order mark."""
+    text = column(text)
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)

@@ -1,12 +1,21 @@
 """Reading JSON values whose kind is not known in advance. A wrong kind gives null, not an error."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from daylake.functions.text import ColumnOrName
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let a variant hold an object that repeats a member, whose last value counts as in a struct.
+
+    Spark otherwise makes null of the whole value. It looks at the setting when a plan runs and not
+    when it is built, so the setting has to stay on in the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def to_variant(value: Column, data_type: DataType) -> Column:
     """A value of any type as a variant, with its nesting."""
     if isinstance(data_type, (ArrayType, MapType, StructType)):

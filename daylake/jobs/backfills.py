@@ -11,14 +11,13 @@ from daylake.jobs.daily_loads import (
     DayLoad,
     load_csv_days,
     load_json_days,
-    load_large_json_days,
     summarize,
 )
 from daylake.runtime import Schema, small_frame
 from daylake.sources.landing import LandingZone
 from daylake.sources.progress import ProgressLog, next_pass
 
-LOADERS = {"csv": load_csv_days, "json": load_json_days, "large_json": load_large_json_days}
+LOADERS = {"csv": load_csv_days, "json": load_json_days}
 
 
 def backfill(
@@ -29,13 +28,15 @@ def backfill(
     first_day: date | str,
     last_day: date | str,
     schema: Schema | None = None,
+    **options,
 ) -> DataFrame:
     """Reload an inclusive range of load dates in one go, taking each date from its files' path.
 
-    Days with nothing to load are reported and keep their rows. CSV needs a ``schema``.
+    Days with nothing to load are reported and keep their rows. CSV needs a ``schema``. The
+    ``options``, such as ``merge_small_files``, are those of the daily load of the format.
     """
     zone, days = LandingZone(spark, path_template), dates.days_between(first_day, last_day)
-    return summarize(spark, table_path, _loader(fmt)(zone, table_path, days, schema))
+    return summarize(spark, table_path, _loader(fmt)(zone, table_path, days, schema, **options))
 
 
 def resumable_backfill(
@@ -49,6 +50,7 @@ def resumable_backfill(
     progress_path: str,
     days_per_step: int = 16,
     stop_after: date | None = None,
+    **options,
 ) -> DataFrame:
     """A backfill that can be stopped at any moment and started again with the same arguments.
 
@@ -66,7 +68,7 @@ def resumable_backfill(
         if day.isoformat() not in done and day <= (stop_after or date.max)
     ]
     for start in range(0, len(left), days_per_step):
-        loads = load(zone, table_path, left[start : start + days_per_step], schema)
+        loads = load(zone, table_path, left[start : start + days_per_step], schema, **options)
         entries = [{**one._asdict(), "day": str(one.day), "pass_no": pass_no} for one in loads]
         progress.append(entries)
         recorded += entries
@@ -86,6 +88,7 @@ def reload_changed_days(
     last_day: date | str,
     schema: Schema | None,
     progress_path: str,
+    **options,
 ) -> DataFrame:
     """Reload those days of a range whose landed files have changed since this job last saw them.
 
@@ -97,7 +100,7 @@ def reload_changed_days(
     # Taken before the load, so that a file that lands during it counts as a change next time.
     current = zone.fingerprints(dates.days_between(first_day, last_day))
     changed = [day for day in sorted(current) if seen.get(str(day)) != current[day]]
-    loads = _loader(fmt)(zone, table_path, changed, schema)
+    loads = _loader(fmt)(zone, table_path, changed, schema, **options)
     if changed:
         progress.append([{"day": str(day), "fingerprint": current[day]} for day in changed])
     return summarize(spark, table_path, loads)

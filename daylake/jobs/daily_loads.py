@@ -15,18 +15,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.functions import dates, json_schema, json_text
-from daylake.operators.json_files import explode_records
-from daylake.operators.rows import stamp_load_date
+from daylake.operators.json_files import census, explode_records, is_suspect
 from daylake.runtime import Schema, run_concurrently, small_frame
 from daylake.schemas import LOAD_DATE, SOURCE_FILE
-from daylake.sources import folders, readers, tables
-from daylake.sources.landing import LandingZone, file_name, set_aside
+from daylake.sources import readers, tables
+from daylake.sources.landing import LandingZone, set_aside
 
 RunDates = date | str | Sequence[date | str]
 
-# Files below this size are merged by a shuffle when several days are loaded together.
-SMALL_FILE_BYTES = 32 * 1024 * 1024
-
 DAY_LOAD_SCHEMA = f"{LOAD_DATE} date, outcome string, n_files long, n_malformed long, n_rows long"
 
 log = logging.getLogger(__name__)
@@ -53,14 +49,16 @@ def ingest_csv_daily(
     run_date: RunDates,
     schema: Schema,
     on_empty: str = "keep",
+    **options,
 ) -> DataFrame:
     """Load the CSV files of the day before ``run_date`` (a date, or day/month/year text).
 
     Several run dates share one scan and one write. With ``on_empty="error"``, a day without
-    records raises :class:`EmptyDayError` once the other days are loaded.
+    records raises :class:`EmptyDayError` once the other days are loaded. The ``options`` are those
+    of :func:`load_csv_days`.
     """
     zone = LandingZone(spark, path_template)
-    loads = load_csv_days(zone, table_path, _load_dates(run_date, on_empty), schema)
+    loads = load_csv_days(zone, table_path, _load_dates(run_date, on_empty), schema, **options)
     return summarize(spark, table_path, loads, on_empty)
 
 
@@ -71,35 +69,17 @@ def ingest_json_daily(
     run_date: RunDates,
     schema: Schema | None = None,
     on_empty: str = "keep",
-    all_or_nothing: bool = False,
+    **options,
 ) -> DataFrame:
     """Load the whole-file JSON of the day before ``run_date``; see :func:`ingest_csv_daily`.
 
-    Without a ``schema``, each day is stored with all the members and types of its own records.
-    Malformed files are copied to :func:`quarantine_of` the table. The day's other files are
-    loaded, unless ``all_or_nothing`` asks for the caution of :func:`guarded_reload`.
+    Files may have any size. Without a ``schema``, each day is stored with all the members and types
+    of its own records. Malformed files are copied to :func:`quarantine_of` the table. The day's
+    other files are loaded, unless ``all_or_nothing``, one of the ``options`` of
+    :func:`load_json_files`, asks for the caution of :func:`guarded_reload`.
     """
     zone, days = LandingZone(spark, path_template), _load_dates(run_date, on_empty)
-    loads = load_json_days(zone, table_path, days, schema, all_or_nothing)
-    return summarize(spark, table_path, loads, on_empty)
-
-
-def ingest_large_json_daily(
-    spark: SparkSession,
-    path_template: str,
-    table_path: str,
-    run_date: RunDates,
-    schema: Schema | None = None,
-    on_empty: str = "keep",
-) -> DataFrame:
-    """:func:`ingest_json_daily` for a feed of a few very large files a day.
-
-    Spark's own multi-line reader parses a file as it streams in, which is faster for these and
-    much slower for many small ones. It infers a member of mixed kinds as text. A malformed file
-    raises an error, and its day keeps its old rows.
-    """
-    zone = LandingZone(spark, path_template)
-    loads = load_large_json_days(zone, table_path, _load_dates(run_date, on_empty), schema)
+    loads = load_json_days(zone, table_path, days, schema, **options)
     return summarize(spark, table_path, loads, on_empty)
 
 
@@ -121,26 +101,31 @@ def quarantine_of(table_path: str) -> str:
 
 
 def load_csv_days(
-    zone: LandingZone, table_path: str, days: Sequence[date], schema: Schema
+    zone: LandingZone,
+    table_path: str,
+    days: Sequence[date],
+    schema: Schema,
+    merge_small_files: bool = False,
+    every_line: bool = False,
 ) -> list[DayLoad]:
-    """Replace the given load dates with the records of their CSV files, read once."""
+    """Replace the given load dates with the records of their CSV files, read once.
+
+    Nothing is shuffled unless ``merge_small_files`` asks for few data files a day, which is worth
+    it for many days of small files. ``every_line`` reads with ``readers.scan_csv_lines``.
+    """
     if not schema:
         raise ValueError("CSV files are read by position, so they need a schema")
     spark, n_files = zone.spark, zone.file_counts(days)
     n_rows = {}
     if n_files:
-        rows = readers.scan_csv_declared(spark, [zone.path(day) for day in n_files], schema)
-        if len(n_files) == 1:
-            rows = stamp_load_date(rows, *n_files)
+        paths = [zone.path(day) for day in n_files]
+        day = F.lit(*n_files) if len(n_files) == 1 else zone.day_of()
+        if every_line:
+            rows = readers.scan_csv_lines(spark, paths, schema, day.alias("_day"))
+            rows = rows.withColumn(LOAD_DATE, F.col("_day")).drop("_day")
         else:
-            rows = rows.withColumn(LOAD_DATE, zone.day_of())
-            busiest = zone.path(max(n_files, key=n_files.get))
-            if folders.typical_file_bytes(spark, busiest) < SMALL_FILE_BYTES:
-                rows = tables.gathered(rows)
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(LOAD_DATE).alias("days"))
-        tables.overwrite_partitions(observed, table_path)
-        n_rows = tables.rows_per_day(spark, table_path, written.get["days"])
+            rows = readers.scan_csv_declared(spark, paths, schema).withColumn(LOAD_DATE, day)
+        n_rows = _replace_days(tables.gathered(rows) if merge_small_files else rows, table_path)
     return [
         DayLoad(day, _outcome(n_rows.get(day)), n_files[day], n_rows=n_rows.get(day, 0))
         if day in n_files
@@ -149,38 +134,14 @@ def load_csv_days(
     ]
 
 
-def load_large_json_days(
-    zone: LandingZone, table_path: str, days: Sequence[date], schema: Schema | None
-) -> list[DayLoad]:
-    """Replace the given load dates side by side, each with a scan by Spark's JSON reader."""
-    spark, n_files = zone.spark, zone.file_counts(days)
-
-    def load(day: date) -> DayLoad:
-        if day not in n_files:
-            return DayLoad(day)
-        records = spark.read.json(zone.path(day), schema, multiLine=True, mode="FAILFAST")
-        rows, written = stamp_load_date(records, day), Observation()
-        rows = rows.withColumn(SOURCE_FILE, file_name()).observe(written, F.count("*").alias("n"))
-        tables.overwrite_partitions(rows, table_path)
-        return DayLoad(day, _outcome(written.get["n"]), n_files[day], n_rows=written.get["n"])
-
-    tables.finish_rewrites(spark, table_path)
-    return run_concurrently(spark, load, days)
-
-
 def load_json_days(
-    zone: LandingZone,
-    table_path: str,
-    days: Sequence[date],
-    schema: Schema | None,
-    all_or_nothing: bool = False,
+    zone: LandingZone, table_path: str, days: Sequence[date], schema: Schema | None, **options
 ) -> list[DayLoad]:
-    """Replace the given load dates with the records of their JSON files."""
+    """Replace the given load dates with their JSON files' records; see :func:`load_json_files`."""
     n_files = zone.file_counts(days)
     loads = {day: DayLoad(day, "kept_empty") for day in n_files}
     if n_files:
-        files = zone.whole_files(n_files)
-        done = load_json_files(files, table_path, schema, all_or_nothing=all_or_nothing)
+        done = load_json_files(zone.json_bodies(n_files), table_path, schema, **options)
         loads |= {load.day: load for load in done}
     return [
         loads[day]._replace(n_files=n_files[day]) if day in loads else DayLoad(day) for day in days
@@ -193,34 +154,37 @@ def load_json_files(
     schema: Schema | None = None,
     quarantine_path: str | None = None,
     all_or_nothing: bool = False,
+    merge_small_files: bool = False,
 ) -> list[DayLoad]:
     """Replace load dates with the records of ``files``: the date, ``source_file`` and ``body``.
 
     A first pass checks every file and infers each day's schema, before any partition is touched.
-    It brings back one row per day. The days that have the same schema then share a write.
+    It brings back one row per day. The days that have the same schema then share a write, which
+    shuffles nothing unless ``merge_small_files`` asks for few data files a day.
     """
+    counted = sorted(census(files, [LOAD_DATE], SOURCE_FILE, infer=not schema).collect())
     loads, alike = [], defaultdict(list)
-    for found in sorted(_census(files, infer=not schema).collect()):
-        load = DayLoad(found.day, _outcome(found.n_rows), found.n_files, found.n_malformed)
-        if all_or_nothing and found.n_malformed:
+    for found in counted:
+        load = DayLoad(
+            found[LOAD_DATE], _outcome(found.n_rows), found.n_files, len(found.malformed)
+        )
+        if all_or_nothing and found.malformed:
             load = load._replace(outcome="rejected")
         elif found.n_rows:
             load = load._replace(n_rows=found.n_rows)
-            alike[schema or json_schema.record_schema(found.inferred)].append(found)
+            alike[schema or json_schema.record_schema(found.inferred)].append(load.day)
         loads.append(load)
+    suspect = is_suspect(SOURCE_FILE, counted)
 
     def write(members: Schema) -> None:
-        days = alike[members]
-        own_files = files.where(F.col(LOAD_DATE).isin([found.day for found in days]))
-        if len(loads) > 1 and min(found.file_bytes for found in days) < SMALL_FILE_BYTES:
+        own_files = files.where(F.col(LOAD_DATE).isin(alike[members]))
+        if merge_small_files:
             own_files = tables.gathered(own_files)
-        sound = not any(found.n_malformed for found in days)
-        rows = explode_records(own_files, members, [SOURCE_FILE, LOAD_DATE], known_sound=sound)
+        rows = explode_records(own_files, members, [SOURCE_FILE, LOAD_DATE], known_sound=~suspect)
         tables.overwrite_partitions(rows, table_path)
 
-    if spoiled := [load.day for load in loads if load.n_malformed]:
-        suspects = files.where(F.col(LOAD_DATE).isin(spoiled))
-        malformed = suspects.where(json_text.record_count("body").isNull())
+    if any(load.n_malformed for load in loads):
+        malformed = files.where(suspect).where(json_text.record_count("body").isNull())
         set_aside(malformed, quarantine_path or quarantine_of(table_path))
     tables.finish_rewrites(files.sparkSession, table_path)
     run_concurrently(files.sparkSession, write, alike)
@@ -240,24 +204,17 @@ def summarize(
     return small_frame(spark, rows, f"table_path string, {DAY_LOAD_SCHEMA}")
 
 
-def _census(files: DataFrame, infer: bool) -> DataFrame:
-    """Per day: its files, malformed files and records, their size and their inferred schema."""
-    n_records = F.col("n_records")
-    specimens = F.when(F.lit(infer), json_schema.specimens("body", n_records))
-    starts_a_file = F.zeroifnull("position") == 0
-    return (
-        files.withColumn("n_records", json_text.record_count("body"))
-        .withColumn("n_bytes", F.octet_length("body"))
-        .select("*", F.posexplode_outer(specimens).alias("position", "specimen"))
-        .groupBy(F.col(LOAD_DATE).alias("day"))
-        .agg(
-            F.count_if(starts_a_file).alias("n_files"),
-            F.count_if(n_records.isNull()).alias("n_malformed"),
-            F.sum(F.when(starts_a_file, n_records)).alias("n_rows"),
-            F.avg(F.when(starts_a_file, F.col("n_bytes"))).alias("file_bytes"),
-            F.schema_of_variant_agg("specimen").alias("inferred"),
-        )
+def _replace_days(rows: DataFrame, table_path: str) -> dict[date, int]:
+    """Write the rows and count them by day, looking at no other day of the table."""
+    written = Observation()
+    observed = rows.observe(
+        written, F.collect_set(LOAD_DATE).alias("days"), F.count("*").alias("n")
     )
+    tables.overwrite_partitions(observed, table_path)
+    days = written.get["days"]
+    if len(days) <= 1:
+        return dict.fromkeys(days, written.get["n"])
+    return tables.rows_per_day(rows.sparkSession, table_path, days)
 
 
 def _outcome(n_rows: int | None) -> str:

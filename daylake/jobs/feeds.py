@@ -1,7 +1,8 @@
 """The two daily jobs from end to end: check the arguments, extract, land, read, stamp, replace.
 
 Both take a table of runs (see :func:`daylake.operators.extracts.plan_extracts`) and leave the
-store and the tables as running them one by one would, in a fixed number of Spark jobs.
+store and the tables as running them one by one would. All runs share the same few Spark jobs, but
+for one write per distinct schema.
 """
 
 from collections import defaultdict
@@ -11,17 +12,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.functions import csv_text, dates, json_text
+from daylake.functions import dates, json_schema
 from daylake.jobs.extractor import land_new_targets
-from daylake.operators import csv_files
 from daylake.operators.extracts import fetch_urls, plan_extracts, require_text
-from daylake.operators.json_files import explode_records, infer_schema
-from daylake.operators.keyed import latest_per_key, lookup, only_ids
+from daylake.operators.json_files import census, explode_records
+from daylake.operators.keyed import latest_per_key, lookup
 from daylake.operators.rows import with_error
-from daylake.runtime import Schema, materialize, small_frame, spread
+from daylake.runtime import Schema, materialize, new_folder, run_concurrently, small_frame
 from daylake.schemas import LAT_SCHEMA, LOAD_DATE, OBJECT, SOURCE_FILE
+from daylake.sources import folders, readers
 from daylake.sources.api import Api, HttpApi
 from daylake.sources.config import read_config
+from daylake.sources.landing import bare_path, decoded_path, file_name, write_files
 from daylake.sources.object_store import ObjectStore
 from daylake.sources.warehouse import TABLE, TablePaths, Warehouse
 
@@ -31,9 +33,6 @@ RUN_SCHEMA = (
     "run_date string, path_template string, table_template string, url_template string"
 )
 
-# A larger CSV extract is parsed and written by several tasks.
-LINES_PER_TASK = 500_000
-
 _PARTITION = (TABLE, LOAD_DATE)
 
 
@@ -61,14 +60,12 @@ def extract_and_load(
     for extract_id, (name, feed) in enumerate(config["feeds"].items(), start=1):
         fmt, templates = feed["format"], (feed["path"], feed["table"], feed["url"])
         schema = feed.get("schema", LAT_SCHEMA if fmt == "csv" else None)
-        run = (extract_id, now, name, fmt, env, day, *templates)
-        # Feeds of one declared schema share their jobs; an inferred schema is a feed's own.
-        alike[fmt, schema, None if schema else name].append(run)
-    if not alike or any(fmt not in ("json", "csv") for fmt, _, _ in alike):
+        alike[fmt, schema].append((extract_id, now, name, fmt, env, day, *templates))
+    if not alike or any(fmt not in ("json", "csv") for fmt, _ in alike):
         raise ValueError(f"{config_path} must name feeds of the formats json or csv")
 
     reports = []
-    for (fmt, schema, _), listed in alike.items():
+    for (fmt, schema), listed in alike.items():
         runs = small_frame(spark, listed, RUN_SCHEMA)
         if fmt == "json":
             reports.append(run_json_feeds(runs, api, store, sink, schema))
@@ -89,34 +86,35 @@ def run_json_feeds(
 
     A fetched body is landed unchanged, replacing an older one. A run loads the very bytes that
     it landed, so a failed extraction can never pick up an older file, and only a loaded run
-    changes a partition. Without a ``schema``, one is inferred from all the bodies to load.
+    changes a partition. Without a ``schema``, each partition gets that of its own records.
     """
-    body, n_records = F.col("content").cast("string"), F.col("n_records")
+    spark, run_file = runs.sparkSession, F.col("extract_id").cast("string")
+    # Each body first gets a file of its own, as a later run may land on the same path.
+    inbox = folders.create(spark, new_folder(spark, "fetched"))
     fetched = require_text(fetch_urls(_planned(runs), api))
-    fetched = materialize(fetched.withColumn("n_records", json_text.record_count(body)), "fetched")
-
-    def last_run_per(keys: tuple[str, ...], candidates: DataFrame) -> DataFrame:
-        chosen = latest_per_key(candidates.select(*keys, *RUN_ORDER), keys, RUN_ORDER)
-        return only_ids(fetched, chosen, "extract_id")
+    fetched = fetched.withColumn("path", F.concat(F.lit(f"{inbox}/"), run_file))
+    facts = [name for name in fetched.columns if name != "content"]
+    fetched = materialize(write_files(fetched, F.col("path"), "content", facts), "runs")
 
-    to_land = last_run_per(OBJECT, fetched.where(F.col("error").isNull()))
-    receipts = store.put(to_land.select(*OBJECT, "content"))
+    to_land = latest_per_key(fetched.where(F.col("error").isNull()), OBJECT, RUN_ORDER)
+    receipts = store.upload(to_land.select(*OBJECT, "path"))
     not_landed = receipts.select(*OBJECT, F.col("error").alias("store_error")).dropna()
     checked = with_error(lookup(fetched, not_landed, OBJECT), F.col("store_error"))
-    decided = checked.withColumn(
+
+    bodies = readers.scan_json_bodies(spark, folders.escape_glob(inbox))
+    bodies = bodies.withColumn("extract_id", file_name("path").cast("long"))
+    counted = census(bodies, ["extract_id"], "extract_id", infer=not schema)
+    decided = checked.join(counted, "extract_id", "left").withColumn(
         "outcome",
         F.when(F.col(TABLE).isNull(), "invalid")
         .when(F.col("error").isNotNull(), "failed")
-        .when(n_records.isNull(), "malformed")
-        .when(n_records == 0, "empty")
-        .otherwise("loaded"),
-    )
-    files = last_run_per(_PARTITION, decided.where(F.col("outcome") == "loaded")).select(
-        *_PARTITION, F.col("object_key").alias(SOURCE_FILE), body.alias("body")
+        .when(F.array_size("malformed") > 0, "malformed")
+        .when(F.col("n_rows") > 0, "loaded")
+        .otherwise("empty"),
     )
-    schema = schema or infer_schema(files)
-    records = explode_records(spread(files, _PARTITION), schema, [SOURCE_FILE, *_PARTITION])
-    sink.overwrite_days(records)
+    decided = materialize(decided, "runs")
+    winners = latest_per_key(decided.where(F.col("outcome") == "loaded"), _PARTITION, RUN_ORDER)
+    _load_json(bodies, materialize(winners, "winners"), sink, schema)
     return _report(decided)
 
 
@@ -139,18 +137,47 @@ def run_csv_feeds(
     outcome = F.col("outcome")
     renamed = F.when(F.col(TABLE).isNull(), "invalid").when(outcome == "landed", "loaded")
     decided = materialize(served.withColumn("outcome", renamed.otherwise(outcome)), "runs")
-    files = store.get(decided.where(outcome == "loaded").select(*OBJECT, *_PARTITION, *RUN_ORDER))
-    body = F.coalesce(F.col("content").cast("string"), F.raise_error(F.col("error")))
-    files = files.select(*_PARTITION, *RUN_ORDER, body.alias("body"))
-    latest = latest_per_key(files.where(csv_files.has_records()), _PARTITION, RUN_ORDER)
-    numbered = F.posexplode(csv_text.after_header(csv_text.lines("body"))).alias("n", "line")
-    lines = latest.select(*_PARTITION, numbered)
-    blocks = spread(lines, [*_PARTITION, F.floor(F.col("n") / LINES_PER_TASK)])
-    records = blocks.withColumn("record", csv_text.parse_line("line", schema))
-    sink.overwrite_days(records.select("record.*", *_PARTITION))
+    loaded = store.readable(
+        decided.where(outcome == "loaded").select(*OBJECT, *_PARTITION, *RUN_ORDER)
+    )
+    # Where several runs load one partition, the last that has any records wins.
+    loaded = lookup(loaded, loaded.groupBy(*_PARTITION).count(), _PARTITION)
+    rivals = _scan_csv(loaded.where("count > 1"), schema).select("_run.*").distinct()
+    winners = latest_per_key(rivals, _PARTITION, RUN_ORDER).unionByName(loaded.where("count = 1"))
+    records = _scan_csv(winners, schema)
+    partition = {name: F.col("_run")[name] for name in _PARTITION}
+    sink.overwrite_days(records.withColumns(partition).drop("_run"))
     return _report(decided, "sha256")
 
 
+def _load_json(
+    bodies: DataFrame, runs: DataFrame, sink: Warehouse | TablePaths, schema: Schema | None
+) -> None:
+    """Replace the runs' partitions. Each write reads only the files that have its schema."""
+    alike = defaultdict(list)
+    for inferred, ids in runs.groupBy("inferred").agg(F.collect_list("extract_id")).collect():
+        alike[schema or json_schema.record_schema(inferred)] += ids
+    targets = runs.select("extract_id", *_PARTITION, F.col("object_key").alias(SOURCE_FILE))
+
+    def write(members: Schema) -> None:
+        files = bodies.where(F.col("extract_id").isin(alike[members])).join(targets, "extract_id")
+        kept = [SOURCE_FILE, *_PARTITION]
+        sink.overwrite_days(explode_records(files, members, kept, known_sound=True))
+
+    run_concurrently(bodies.sparkSession, write, alike)
+
+
+def _scan_csv(runs: DataFrame, schema: Schema) -> DataFrame:
+    """The records in the files at the runs' ``location``, each with its ``_run``."""
+    runs = materialize(runs, "scanned")
+    paths = [folders.escape_glob(row.location) for row in runs.select("location").collect()]
+    own_file = bare_path(decoded_path()).alias("_file")
+    records = readers.scan_csv_lines(runs.sparkSession, paths, schema, own_file)
+    by_file = runs.select(bare_path("location").alias("_file"), F.struct("*").alias("_run"))
+    run = F.coalesce("_run", F.raise_error(F.concat(F.lit("no run landed "), "_file")))
+    return records.join(by_file, "_file", "left").withColumn("_run", run).drop("_file")
+
+
 def _planned(runs: DataFrame) -> DataFrame:
     names = {"path": "object_key", "table_path": TABLE, "start_date": LOAD_DATE}
     planned = plan_extracts(runs).withColumnsRenamed(names)

@@ -31,6 +31,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def control_totals(deliveries: DataFrame) -> DataFrame:
     """Invoices, items and cents in each delivery, to check a load against. Nothing is shuffled."""
+    variants.accept_repeated_members(deliveries.sparkSession)
     parsed = json_text.records("body", "invoice_id string, total variant, items variant")
     facts = F.transform(
         parsed,
@@ -82,6 +83,7 @@ def redelivery_diff(deliveries: DataFrame) -> DataFrame:
     by one. Both sides are tallied in one aggregation, so invoices are never joined pairwise, and
     deliveries that were never repeated are not parsed at all.
     """
+    variants.accept_repeated_members(deliveries.sparkSession)
     pair = ["file_id", "previous_file_id"]
     history = OrderedGroups.of(_receipts(deliveries), DELIVERY_SLOT, DELIVERY_ORDER)
     pairs = history.with_previous("previous_file_id", F.col("file_id")).rows.select(pair).dropna()

@@ -2,22 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daylake.functions import dates, json_schema, json_text, variants
-from daylake.functions.text import matches
+from daylake.functions.text import matches, without_byte_order_mark
 from daylake.runtime import Schema, as_struct, materialize
 from daylake.schemas import LOAD_DATE
 from daylake.sources import tables
 
+# An optional column for files that come in several rows: the file's records in earlier rows.
+RECORDS_BEFORE = "records_before"
 
-def infer_schema(files: DataFrame) -> StructType:
-    """The schema that holds every member of every record in the well-formed files."""
-    specimens = json_schema.specimens("body", json_text.record_count("body"))
-    records = files.select(F.explode(specimens).alias("specimen"))
-    return json_schema.record_schema(records.select(F.schema_of_variant_agg("specimen")).first()[0])
+
+def census(files: DataFrame, keys: Sequence[str], name: str, infer: bool = True) -> DataFrame:
+    """For each group of files: ``n_files``, ``n_rows``, and the ``name`` of each ``malformed`` one.
+
+    ``inferred`` describes all the members of the group's records, for
+    ``json_schema.record_schema``.
+    """
+    variants.accept_repeated_members(files.sparkSession)
+    n_records = F.col("_n_records")
+    records = F.when(F.lit(infer), json_text.record_variants("body", n_records))
+    starts_a_row = F.zeroifnull("_position") == 0
+    return (
+        files.withColumn("_n_records", json_text.record_count("body"))
+        .select("*", F.posexplode_outer(records).alias("_position", "_record"))
+        .groupBy(*keys)
+        .agg(
+            F.count_if(starts_a_row & (_records_before(files) == 0)).alias("n_files"),
+            F.zeroifnull(F.sum(F.when(starts_a_row, n_records))).alias("n_rows"),
+            F.collect_list(F.when(n_records.isNull(), F.col(name))).alias("malformed"),
+            F.schema_of_variant_agg("_record").alias("inferred"),
+        )
+    )
+
+
+def is_suspect(name: str, counted: Sequence[Row]) -> Column:
+    """Whether a file has the name of one that a :func:`census` found malformed."""
+    return F.col(name).isin([each for found in counted for each in found.malformed])
 
 
 def explode_records(
@@ -25,16 +48,18 @@ def explode_records(
     schema: Schema,
     keep: Sequence[str],
     corrupt_column: str | None = None,
-    known_sound: bool = False,
+    known_sound: Column | bool = False,
 ) -> DataFrame:
     """One row per record: the members of ``schema``, ``record_no`` and the ``keep`` columns.
 
     A malformed file gives no rows, or one with its text in ``corrupt_column`` if that is named.
     Files that are ``known_sound`` are not checked again. A member whose name is taken by another
-    column gets a suffix.
+    column gets a suffix, and one that an object repeats has its last value.
     """
+    variants.accept_repeated_members(files.sparkSession)
     schema, keep, count = as_struct(schema), list(keep), F.col("_count")
-    files = files.withColumn("_count", F.lit(1) if known_sound else json_text.record_count("body"))
+    checked = F.when(F.lit(known_sound), 1).otherwise(json_text.record_count("body"))
+    files = files.withColumns({"_count": checked, "_first": _records_before(files) + 1})
     found = json_text.records("body", schema, count)
     if corrupt_column:
         files = files.withColumn(corrupt_column, F.when(count.isNull(), F.col("body")))
@@ -42,8 +67,8 @@ def explode_records(
         keep.append(corrupt_column)
     names = json_schema.column_names(schema.names, taken=["record_no", *keep]).values()
     return (
-        files.select(*keep, F.posexplode(found).alias("_n", "_record"))
-        .select("_record.*", F.col("_n") + 1, *keep)
+        files.select(*keep, "_first", F.posexplode(found).alias("_n", "_record"))
+        .select("_record.*", F.col("_first") + F.col("_n"), *keep)
         .toDF(*names, "record_no", *keep)
     )
 
@@ -76,10 +101,11 @@ def with_shape(files: DataFrame) -> DataFrame:
     )
     all_records = F.coalesce(records, F.when(is_object, F.array("body")), F.array())
     return (
-        files.withColumn("_layout", outline)
+        files.withColumns({"_sent": F.col("body"), "body": without_byte_order_mark("body")})
+        .withColumn("_layout", outline)
         .withColumn("_found", found)
-        .withColumns({"shape": shape, "records": all_records})
-        .drop("_layout", "_found")
+        .withColumns({"shape": shape, "records": all_records, "body": F.col("_sent")})
+        .drop("_sent", "_layout", "_found")
     )
 
 
@@ -138,6 +164,10 @@ def schema_drift(files: DataFrame, day: str = LOAD_DATE) -> DataFrame:
     )
 
 
+def _records_before(files: DataFrame) -> Column:
+    return F.col(RECORDS_BEFORE) if RECORDS_BEFORE in files.columns else F.lit(0)
+
+
 def _n_delivered() -> Column:
     shape, n_records = F.col("shape"), F.size("records")
     return F.when(shape == "envelope", 0).when(shape == "json_lines", 1).otherwise(n_records)
@@ -145,6 +175,7 @@ def _n_delivered() -> Column:
 
 def _member_types(files: DataFrame, day: str) -> DataFrame:
     """Each day's members and types. Records without members show as a null ``field_name``."""
+    variants.accept_repeated_members(files.sparkSession)
     records = files.select(day, F.explode(json_text.record_texts("body")).alias("record"))
     # A variant tells text from the other kinds; the member's text tells 1 from 1.0.
     texts = F.from_json("record", "map<string,string>")

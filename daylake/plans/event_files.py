@@ -26,8 +26,10 @@ def scan_csv_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first field of every record, which the one-field schema calls ``is_lat``."""
     files = table(spark, data_dir, "event_files")
     paths = map(inputs.landed(files, "csv").path, inputs.extract_days(files))
-    records = readers.scan_csv_declared(spark, list(paths), LAT_SCHEMA)
-    return records.select(inputs.file_id_of("_metadata.file_name"), "is_lat")
+    file_id = inputs.file_id_of("_metadata.file_name")
+    return readers.scan_csv_lines(
+        spark, list(paths), LAT_SCHEMA, file_id
+    ).select("file_id", "is_lat")
 
 
 def ingest_csv_daily(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
@@ -35,8 +37,10 @@ def ingest_csv_daily(spark: SparkSession, data_dir: str, run_date: str = RUN_DAT
     files, path = table(spark, data_dir, "event_files"), new_folder(spark, "events")
     template = inputs.landed(files, "csv").template
     all_runs = [day + timedelta(days=1) for day in inputs.extract_days(files)]
-    for runs in (all_runs, run_date):
-        daily_loads.ingest_csv_daily(spark, template, path, runs, EVENT_SCHEMA)
+    daily_loads.ingest_csv_daily(
+        spark, template, path, all_runs, EVENT_SCHEMA, merge_small_files=True
+    )
+    daily_loads.ingest_csv_daily(spark, template, path, run_date, EVENT_SCHEMA)
     return tables.read_table(spark, path, RAW_EVENT_SCHEMA)
 
 
@@ -46,7 +50,9 @@ def overwrite_partitions(spark: SparkSession, data_dir: str, run_date: str = RUN
     tables.write_partitioned(raw, path)
     files = table(spark, data_dir, "event_files")
     zone = inputs.landed(files.where(F.col("extract_day") == dates.load_date_of(run_date)), "csv")
-    daily_loads.ingest_csv_daily(spark, zone.template, path, run_date, EVENT_SCHEMA)
+    daily_loads.ingest_csv_daily(
+        spark, zone.template, path, run_date, EVENT_SCHEMA, every_line=True
+    )
     tables.overwrite_partitions(small_frame(spark, [], RAW_EVENT_SCHEMA), path)
     return tables.read_table(spark, path, RAW_EVENT_SCHEMA)
 
@@ -58,7 +64,8 @@ def backfill(spark: SparkSession, data_dir: str, first_day: str = REPROCESS_FROM
     before = tables.rows_per_day(spark, path)
     last_day = max(inputs.extract_days(files), default=date.min)
     template = inputs.landed(files, "csv").template
-    loaded = backfills.backfill(spark, "csv", template, path, first_day, last_day, EVENT_SCHEMA)
+    job = (spark, "csv", template, path, first_day, last_day, EVENT_SCHEMA)
+    loaded = backfills.backfill(*job, merge_small_files=True, every_line=True)
     counts = [(day, before.get(day), n) for day, n in tables.rows_per_day(spark, path).items()]
     return (
         small_frame(spark, counts, f"{LOAD_DATE} date, n_before long, n_rows long")
@@ -77,9 +84,8 @@ def reload_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def land_and_reload(wave: DataFrame) -> DataFrame:
         zone.land(wave, LOAD_DATE, F.col(SOURCE_FILE), "body")
-        return backfills.reload_changed_days(
-            spark, "csv", zone.template, path, *span, EVENT_SCHEMA, progress_path
-        )
+        job = (spark, "csv", zone.template, path, *span, EVENT_SCHEMA, progress_path)
+        return backfills.reload_changed_days(*job, merge_small_files=True)
 
     is_late = dates.business_date("landed_at") > F.date_add(LOAD_DATE, 1)
     first = land_and_reload(files.where(~is_late))

@@ -4,6 +4,7 @@ from daylake.plans.events_sql import ALL_EVENTS, FIELDS
 from daylake.schemas import EVENT_FIELDS
 
 _FIELD = r'(?:"(?:[^"]|"")*"?)?[^,\n]*'
+_CLOSED_FIELD = r'(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?'
 
 
 def _unmarked(text: str) -> str:
@@ -17,15 +18,11 @@ def lines_of(text: str) -> str:
         lambda line: trim(line, ' ' || chr(9)) <> '')"""
 
 
-def values_of(record: str, lone_quote: str = "") -> str:
-    """SQL for the list of a record's unquoted fields.
-
-    ``lone_quote`` is the value of a last field that was cut off right after its opening quote.
-    Spark's CSV reader keeps that quote.
-    """
+def values_of(record: str) -> str:
+    """SQL for the list of a record's unquoted fields."""
     return f"""list_transform(
         regexp_extract_all(',' || {record}, ',({_FIELD})', 1),
-        lambda field: CASE WHEN field = '"' THEN '{lone_quote}' WHEN starts_with(field, '"')
+        lambda field: CASE WHEN starts_with(field, '"')
             THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"') ELSE field END)"""
 
 
@@ -40,15 +37,28 @@ _BY_NAME = ", ".join(
     f"nullif(cells[list_position(names, '{name}')], '') AS {name}" for name in EVENT_FIELDS
 )
 
-_RECORDS = f"""
-split AS (SELECT file_id, extract_day, {lines_of("body")} AS lines FROM event_files),
-lines AS (SELECT file_id, extract_day, lines[1] AS head, unnest(lines[2:]) AS line FROM split),
-parsed AS (SELECT *, {values_of("line", lone_quote='"')} AS cells FROM lines),
-records AS (SELECT file_id, {_BY_POSITION}, extract_day AS data_atualizacao FROM parsed)"""
+
+def _records(lines: str) -> str:
+    return f"""
+    split AS (SELECT file_id, extract_day, {lines} AS lines FROM event_files),
+    lines AS (SELECT file_id, extract_day, lines[1] AS head, unnest(lines[2:]) AS line FROM split),
+    parsed AS (SELECT *, {values_of("line")} AS cells FROM lines),
+    records AS (SELECT file_id, {_BY_POSITION}, extract_day AS data_atualizacao FROM parsed)"""
+
+
+_RECORDS = _records(lines_of("body"))
+
+# The daily load skips lines of only control characters, and a final opening quote is its own value.
+_DAILY_RECORDS = _records(rf"""list_transform(
+    list_filter({lines_of("body")}, lambda line: regexp_matches(line, '[^\x00-\x20]')),
+    lambda line: line
+        || repeat('"', 3 * regexp_full_match(line, '(?:{_CLOSED_FIELD},)*"')::INT))""")
 
 FIRST_FIELDS = f"WITH {_RECORDS} SELECT file_id, is_lat FROM records"
 
-LOADED_EVENTS = f"WITH {_RECORDS} SELECT {FIELDS}, data_atualizacao FROM records"
+ALL_RECORDS = f"WITH {_RECORDS} SELECT {FIELDS}, data_atualizacao FROM records"
+
+LOADED_EVENTS = f"WITH {_DAILY_RECORDS} SELECT {FIELDS}, data_atualizacao FROM records"
 
 EVENTS_AFTER_RELOAD = f"""
 WITH {_RECORDS},

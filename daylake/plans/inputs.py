@@ -9,7 +9,7 @@ from daylake.jobs.feeds import RUN_SCHEMA
 from daylake.operators.inventory import describe_objects
 from daylake.runtime import new_folder
 from daylake.schemas import LOAD_DATE, RAW_EVENT_SCHEMA, SOURCE_FILE
-from daylake.sources import tables
+from daylake.sources import folders, tables
 from daylake.sources.api import RecordedApi
 from daylake.sources.landing import LandingZone
 from daylake.sources.object_store import ObjectStore
@@ -43,6 +43,7 @@ TABLES = {
     "step_polls": """
         poll_id long, step_id long, observed_at timestamp_ntz, state string,
         started_at timestamp_ntz, ended_at timestamp_ntz, failure_details string""",
+    "trusted_rules": "job_id string, rule_name string, sql_condition string",
 }
 
 
@@ -84,7 +85,7 @@ def file_id_of(file_name: Column | str) -> Column:
 
 def new_zone(spark: SparkSession) -> LandingZone:
     """An empty landing zone with a folder per day."""
-    return LandingZone(spark, new_folder(spark, "landing") + "/{day}")
+    return LandingZone(spark, folders.create(spark, new_folder(spark, "landing")) + "/{day}")
 
 
 def landed(exported: DataFrame, extension: str) -> LandingZone:

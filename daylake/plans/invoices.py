@@ -42,8 +42,8 @@ def ingest_json_daily(spark: SparkSession, data_dir: str, run_date: str = RUN_DA
     files, path = table(spark, data_dir, "invoice_files"), new_folder(spark, "invoices")
     template = inputs.landed(invoices.latest_deliveries(files), "json").template
     all_runs = [day + timedelta(days=1) for day in inputs.extract_days(files)]
-    for runs in (all_runs, run_date):
-        daily_loads.ingest_json_daily(spark, template, path, runs)
+    daily_loads.ingest_json_daily(spark, template, path, all_runs, merge_small_files=True)
+    daily_loads.ingest_json_daily(spark, template, path, run_date)
     raw = read_drifted(spark, path)
     return raw.select(
         LOAD_DATE,
@@ -86,6 +86,7 @@ def resume_invoice_backfill(
             INVOICE_SCHEMA,
             progress_path,
             stop_after=stop,
+            merge_small_files=True,
         )
 
     run_until(dates.as_run_date(stop_after))
@@ -149,6 +150,7 @@ def recover_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "recovered")
     files = _latest_files(spark, data_dir).select("file_id", "store", LOAD_DATE, "body")
     curation.recover_json_records(files, path)
+    variants.accept_repeated_members(spark)
     schema = f"file_id long, record_no int, shape string, record string, {LOAD_DATE} date"
     return (
         tables.read_table(spark, path, schema)

@@ -15,11 +15,12 @@ def objects_in(array: str) -> str:
 def with_invoices(files: str) -> str:
     """SQL for a table of bodies with their list of ``invoices``, which is null if malformed."""
     return rf"""
-    SELECT *, CASE WHEN regexp_full_match(body, '\s*') THEN []::JSON[]
+    SELECT *, CASE WHEN regexp_full_match(unmarked, '\s*') THEN []::JSON[]
         WHEN json_type(doc) = 'OBJECT' THEN [doc] ELSE {objects_in("doc")} END AS invoices
     FROM (
-        SELECT *, coalesce(
-            try_cast(body AS JSON), try_cast(regexp_extract(body, '\S[^\r\n]*') AS JSON)) AS doc
+        SELECT *, regexp_replace(body, '^\x{{FEFF}}', '') AS unmarked, coalesce(
+            try_cast(unmarked AS JSON), try_cast(regexp_extract(unmarked, '\S[^\r\n]*') AS JSON)
+        ) AS doc
         FROM {files}
     )"""
 

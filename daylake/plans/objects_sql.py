@@ -17,7 +17,7 @@ FROM lake_objects
 UPLOAD_RECEIPTS = """
 SELECT 'example-archive' AS bucket,
     format('events/{}/{}.csv', strftime(extract_day, '%Y%m%d'), file_id) AS object_key,
-    strlen(body) AS n_bytes, sha256(body) AS sha256
+    strlen(body) AS n_bytes, sha256(body) AS sha256, NULL::VARCHAR AS error
 FROM event_files
 """
 

@@ -67,6 +67,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def create(spark: SparkSession, path: str) -> str:
+    """Make a folder, and give its :func:`absolute` path."""
+    file_system, folder = _resolve(spark, path)
+    file_system.mkdirs(folder)
+    return absolute(spark, path)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. An existing one is refused."""
     file_system, target = _resolve(spark, path)

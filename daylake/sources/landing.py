@@ -14,7 +14,7 @@ from daylake.runtime import batched_listing, evaluate
 from daylake.schemas import LOAD_DATE, SOURCE_FILE
 from daylake.sources import folders, readers, tables
 from daylake.sources.row_actions import for_each_row
-from daylake.workers.files import write
+from daylake.workers.files import copy, fingerprint, write
 
 _LIST = "list"
 _DAY = "{day}"
@@ -60,10 +60,11 @@ class LandingZone:
 
     def whole_files(self, days: Iterable[date]) -> DataFrame:
         """The load date, ``source_file`` and ``body`` of the days' files, but for empty ones."""
-        files = readers.scan_whole_files(self.spark, [self.path(day) for day in days])
-        return files.select(
-            self.day_of("path").alias(LOAD_DATE), file_name("path").alias(SOURCE_FILE), "body"
-        )
+        return self._dated(readers.scan_whole_files(self.spark, [self.path(day) for day in days]))
+
+    def json_bodies(self, days: Iterable[date]) -> DataFrame:
+        """Like :meth:`whole_files` for JSON files of any size; see ``readers.scan_json_bodies``."""
+        return self._dated(readers.scan_json_bodies(self.spark, [self.path(day) for day in days]))
 
     def fingerprints(self, days: Iterable[date]) -> dict[date, int]:
         """For each day with files, a number that changes when one is added, changed or removed."""
@@ -76,7 +77,11 @@ class LandingZone:
     def land(self, files: DataFrame, day: ColumnOrName, name: Column, body: ColumnOrName) -> None:
         """Write each row's body unchanged, as the file ``name`` in the folder of its day."""
         folder = fill_template(F.lit(self._absolute), day=dates.compact_date(day))
-        evaluate(_write_files(files, F.concat(folder, F.lit("/"), name), body, keep=[]))
+        evaluate(write_files(files, F.concat(folder, F.lit("/"), name), body, keep=[]))
+
+    def _dated(self, files: DataFrame) -> DataFrame:
+        place = self.day_of("path").alias(LOAD_DATE), file_name("path").alias(SOURCE_FILE)
+        return files.select(*place, "*").drop("path")
 
     @property
     def _absolute(self) -> str:
@@ -84,10 +89,26 @@ class LandingZone:
 
 
 def set_aside(files: DataFrame, folder: str) -> None:
-    """Copy bad files unchanged to ``<folder>/<yyyyMMdd>/<source_file>``, and list them there."""
+    """Copy bad files unchanged to ``<folder>/<yyyyMMdd>/<source_file>``, and list them there.
+
+    A file is copied from its ``origin`` if it names one, and is otherwise its ``body``.
+    """
+
+    def keep_one(target: str, origin: str, content: bytes) -> tuple[int]:
+        if origin:
+            copy(origin, target)
+        else:
+            write(target, [content])
+        return fingerprint(target)[:1]
+
     root = F.lit(folders.absolute(files.sparkSession, folder))
-    location = F.concat_ws("/", root, dates.compact_date(LOAD_DATE), SOURCE_FILE)
-    listed = _write_files(tables.gathered(files), location, "body", keep=[LOAD_DATE, SOURCE_FILE])
+    arguments = [
+        F.concat_ws("/", root, dates.compact_date(LOAD_DATE), SOURCE_FILE),
+        F.coalesce("origin", F.lit("")) if "origin" in files.columns else F.lit(""),
+        F.col("body").cast("binary"),
+    ]
+    names = [LOAD_DATE, SOURCE_FILE]
+    listed = for_each_row(tables.gathered(files), keep_one, arguments, "n_bytes long", names)
     listed.write.mode("append").parquet(f"{folder}/{_LIST}")
 
 
@@ -99,13 +120,24 @@ def files_set_aside(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_name(file_path: ColumnOrName = "_metadata.file_path") -> Column:
     """The name of a file as it is on disk; Spark reports paths percent-encoded."""
-    encoded = F.substring_index(file_path, "/", -1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return decoded_path(F.substring_index(file_path, "/", -1))
 
 
-def _write_files(
+def decoded_path(file_path: ColumnOrName = "_metadata.file_path") -> Column:
+    """A path that Spark reports, as it is on disk."""
+    return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+
+
+def bare_path(location: ColumnOrName) -> Column:
+    """A location without scheme and repeated slashes, in which its spellings differ."""
+    return F.regexp_replace(location, "^[^:/]+:/+|//+", "/")
+
+
+def write_files(
     files: DataFrame, location: Column, body: ColumnOrName, keep: list[str]
 ) -> DataFrame:
+    """Write each body that is not null to its location, and give its ``n_bytes``. This is lazy."""
+
     def write_one(target: str, content: bytes) -> tuple[int]:
         write(target, [content])
         return (len(content),)

@@ -2,14 +2,13 @@
 
 import json
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daylake.runtime import Schema, batched_listing, small_frame
+from daylake.runtime import Schema, batched_listing, run_concurrently, small_frame
 from daylake.schemas import LOAD_DATE
 from daylake.sources import folders
 
@@ -33,6 +32,30 @@ def overwrite_partitions(df: DataFrame, path: str, by: PartitionColumns = LOAD_D
     _overwrite(df, path, by)
 
 
+def rebuild_partitions(
+    df: DataFrame, path: str, wanted: Iterable[str], by: PartitionColumns = LOAD_DATE
+) -> None:
+    """Make the ``wanted`` partition folders of a derived table hold exactly the rows of ``df``.
+
+    Unlike in :func:`overwrite_partitions`, one that gets no rows is overwritten with none.
+    """
+    spark = df.sparkSession
+    before = {folder: folders.child_names(spark, folder) for folder in wanted}
+    overwrite_partitions(df, path, by)
+
+    def empty_if_stale(folder: str) -> None:
+        # Every write names its files afresh.
+        if folders.child_names(spark, folder) == before[folder]:
+            df.drop(*_names(by)).limit(0).write.mode("overwrite").parquet(folder)
+
+    run_concurrently(spark, empty_if_stale, filter(before.get, before))
+
+
+def rebuild_days(df: DataFrame, path: str, days: Iterable[date]) -> None:
+    """:func:`rebuild_partitions` for load dates."""
+    rebuild_partitions(df, path, [f"{path}/{LOAD_DATE}={day}" for day in days])
+
+
 def append(df: DataFrame, path: str, by: PartitionColumns = LOAD_DATE) -> None:
     """Add rows to a table. To be safe to repeat, a job must pass only rows that are not there."""
     _refuse_streamed(df.sparkSession, path)
@@ -96,6 +119,18 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
         return spark.read.schema(schema).parquet(folders.escape_glob(path))
 
 
+def read_days(
+    spark: SparkSession, path: str, schema: Schema, days: Iterable[date], by: str = LOAD_DATE
+) -> DataFrame:
+    """Read some dates of a table without listing the files of the others."""
+    wanted = (f"{path}/{by}={day}" for day in days)
+    patterns = [folders.escape_glob(folder) for folder in wanted if folders.exists(spark, folder)]
+    if not patterns:
+        return small_frame(spark, [], schema)
+    with batched_listing(spark):
+        return spark.read.schema(schema).option("basePath", path).parquet(*patterns)
+
+
 def stored_days(spark: SparkSession, path: str) -> dict[date, str]:
     """The folder of each load date in a table."""
     prefix = f"{LOAD_DATE}="
@@ -115,9 +150,10 @@ def rows_per_day(
     spark: SparkSession, path: str, days: Sequence[date] | None = None
 ) -> dict[date, int]:
     """The row count of each load date, or of the given ones. No data column is read."""
-    stamps = read_table(spark, path, f"{LOAD_DATE} date")
-    if days is not None:
-        stamps = stamps.where(F.col(LOAD_DATE).isin(*days))
+    schema = f"{LOAD_DATE} date"
+    stamps = read_table(spark, path, schema) if days is None else read_days(
+        spark, path, schema, days
+    )
     return dict(stamps.groupBy(LOAD_DATE).count().collect())
 
 

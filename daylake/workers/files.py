@@ -14,6 +14,12 @@ from pyarrow import fs
 
 CHUNK_BYTES = 8 * 1024 * 1024
 
+# The suffixes of files that Spark's readers unpack, and the codecs of those that can be streamed.
+PACKED_SUFFIXES = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
+CODECS = {
+    "bz2": "bz2", "deflate": "gzip", "gz": "gzip", "gzip": "gzip", "zst": "zstd", "zstd": "zstd"
+}
+
 _LOCATION = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
 _WITHOUT_FOLDERS = ("s3", "gcs")
@@ -46,22 +52,30 @@ def read_chunks(location: str) -> Iterator[bytes]:
             yield stream.read(min(CHUNK_BYTES, size - start))
 
 
+def read_unpacked(location: str, chunk_bytes: int) -> Iterator[bytes]:
+    """The content of a file, a piece at a time, unpacked if its suffix is one of ``CODECS``."""
+    file_system, path = resolve(location)
+    with file_system.open_input_stream(path, CODECS.get(path.rpartition(".")[2])) as stream:
+        while chunk := stream.read(chunk_bytes):
+            yield chunk
+
+
 def write(location: str, chunks: Iterable[bytes]) -> None:
     """Create or replace a file. It is written under a hidden name and shown only when whole."""
-    file_system, path = resolve(location)
-    folder = path.rpartition("/")[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    if file_system.type_name not in _WITHOUT_FOLDERS:
-        file_system.create_dir(folder)
-    try:
+    with _draft_of(location) as (file_system, draft):
         with file_system.open_output_stream(draft, compression=None) as stream:
             for chunk in chunks:
                 stream.write(chunk)
-        file_system.move(draft, path)
-    except OSError:
-        with contextlib.suppress(OSError):
-            file_system.delete_file(draft)
-        raise
+
+
+def copy(source: str, destination: str) -> None:
+    """Like :func:`write` from another file. Inside one store, the store itself copies."""
+    source_system, source_path = resolve(source)
+    if not source_system.equals(resolve(destination)[0]):
+        write(destination, read_chunks(source))
+        return
+    with _draft_of(destination) as (file_system, draft):
+        file_system.copy_file(source_path, draft)
 
 
 def fingerprint(location: str) -> tuple[int, str]:
@@ -80,6 +94,21 @@ def store(location: str, chunks: Iterable[bytes], replace: bool = True) -> tuple
     return fingerprint(location)
 
 
+def store_copy(source: str, destination: str) -> tuple[int, str]:
+    """Copy a file, and read the fingerprint of the copy back."""
+    copy(source, destination)
+    return fingerprint(destination)
+
+
+def has_plain_name(location: str) -> bool:
+    """Whether Spark's file sources would find the file, and read it without unpacking it."""
+    path = resolve(location)[1]
+    name = path.rpartition("/")[2]
+    is_hidden = name.startswith(("_", ".")) or name.endswith("._COPYING_")
+    is_unreachable = not name or any(part in path for part in (":", "//", "/./", "/../"))
+    return not (is_hidden or is_unreachable or name.rpartition(".")[2].lower() in PACKED_SUFFIXES)
+
+
 def entries(folder: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
     """What is in a folder, by relative path, but for the drafts of interrupted writes."""
     file_system, base = resolve(folder)
@@ -87,3 +116,20 @@ def entries(folder: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
     for info in file_system.get_file_info(selector):
         if not re.fullmatch(r"\.[0-9a-f]{32}\.draft", info.base_name):
             yield info.path.removeprefix(f"{base}/"), info
+
+
+@contextlib.contextmanager
+def _draft_of(location: str) -> Iterator[tuple[fs.FileSystem, str]]:
+    """A hidden path to fill, which then takes the place of the file at ``location``."""
+    file_system, path = resolve(location)
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    if file_system.type_name not in _WITHOUT_FOLDERS:
+        file_system.create_dir(folder)
+    try:
+        yield file_system, draft
+        file_system.move(draft, path)
+    except OSError:
+        with contextlib.suppress(OSError):
+            file_system.delete_file(draft)
+        raise

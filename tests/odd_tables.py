@@ -215,6 +215,15 @@ class OddRows:
             "shop": [7, "", "Csv"]}"""
         return [("prd", body), ("dev", body)]
 
+    def trusted_rules(self):
+        return [
+            ("7", "has_id", "Event_ID IS NOT NULL"),
+            ("7", "may_track", "NOT (is_lat = 'true')\nOR event_value like '%_%'"),
+            ("J", "in_time", "exported_at <= written_at + INTERVAL '1' DAY"),
+            ("1.5", "unwritten", None),
+            ("..", "cut_off", "event_id IN ("),
+        ]
+
     def document_versions(self):
         def version(n: int) -> tuple:
             body = self.pick(None, "", "{}", '{"a": "é"}')

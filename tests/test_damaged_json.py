@@ -14,6 +14,7 @@ from daylake.operators.json_files import with_shape
 from daylake.runtime import small_frame
 from daylake.schemas import LOAD_DATE, SOURCE_FILE
 from daylake.sources.drifted import read_drifted
+from daylake.workers import json_parts
 from tests.support import rows
 
 LEAVES = [None, True, 0, -7, 2**63, 10**23, 0.25, -1.5e-7, 3e30, "", "1", "é\n\"", "[{}]"]
@@ -61,12 +62,16 @@ def parsed(text: str):
         return None
 
 
-def count_by_hand(body: str) -> int | None:
+def records_by_hand(body: str) -> list | None:
     try:
         first, _ = json.JSONDecoder().raw_decode(body.strip() or "[]")
     except ValueError:
         return None
-    records = objects_in([first] if isinstance(first, dict) else first)
+    return objects_in([first] if isinstance(first, dict) else first)
+
+
+def count_by_hand(body: str) -> int | None:
+    records = records_by_hand(body)
     return None if records is None else len(records)
 
 
@@ -88,6 +93,15 @@ def test_record_counts(spark, bodies):
     assert [(body, n) for body, n in counts if n != count_by_hand(body)] == []
 
 
+@pytest.mark.parametrize("size", [1, 7, 1000])
+def test_parts_are_sound_and_hold_the_records_only_if_the_whole_does(bodies, size):
+    for body in [*sorted(bodies)[:: 10 if size == 1 else 1], "[,{}]", "[{},]", "[{}, ,{}]", "[ ]"]:
+        content = body.encode()
+        chunks = (content[at : at + size] for at in range(0, len(content), size))
+        parts = [records_by_hand(part.decode()) for part in json_parts.cut(chunks)]
+        assert (None if None in parts else sum(parts, [])) == records_by_hand(body)
+
+
 def test_shapes_and_their_records(spark, bodies):
     shaped = with_shape(small_frame(spark, [(body,) for body in bodies], "body string")).collect()
     found = {body: (shape, [*map(parsed, texts)]) for body, shape, texts in shaped}
@@ -95,13 +109,11 @@ def test_shapes_and_their_records(spark, bodies):
 
 
 def is_same(stored, original) -> bool:
-    """Equality, but that a table takes absent for null and may hold an integer as a double."""
+    """Equality of kind and value, but that a table takes absent for null."""
     if isinstance(stored, dict) and isinstance(original, dict):
         return all(is_same(stored.get(name), original.get(name)) for name in {*stored, *original})
     if isinstance(stored, list) and isinstance(original, list):
         return len(stored) == len(original) and all(map(is_same, stored, original))
-    if type(stored) is float and type(original) is int:
-        return stored == float(original)
     return type(stored) is type(original) and stored == original
 
 

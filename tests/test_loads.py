@@ -3,6 +3,7 @@
 import gzip
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -47,6 +48,35 @@ def test_csv_binds_by_position(spark, tmp_path, body, options, expected):
     assert rows(readers.scan_csv_declared(spark, str(tmp_path), SCHEMA, **options)) == expected
 
 
+@pytest.mark.parametrize("split_bytes", [7, 1000])
+def test_the_line_scan_counts_every_line_however_files_are_split(
+    spark, tmp_path, configure, split_bytes
+):
+    configure(
+        {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1}
+    )
+    bodies = [
+        '\ufeff \nh\ntrue,"\n"\n"x,"\n\x01\r\n\t\nh', "\x0c\nfirst\rsecond", "header only", ""
+    ]
+    write_files(
+        tmp_path, {f"{n}-{copy}.csv": body for n, body in enumerate(bodies) for copy in range(9)}
+    )
+    records = [
+        (None, None), ("\x01", None), *((a, None) for a in ("first", "h", "second", "true", "x,"))
+    ]
+    assert rows(readers.scan_csv_lines(spark, str(tmp_path), SCHEMA)) == [
+        row for row in records for _ in range(9)
+    ]
+
+
+def test_counting_loaded_days_lists_no_other_day(spark, land, table):
+    template = land({f"2022010{n}/x": f"h\n{n}" for n in (1, 2, 3)})
+    # A listing of the whole table would fail on this folder.
+    write_files(Path(table), {f"{LOAD_DATE}={JAN[9]}/other=1/x.parquet": "not read"})
+    summary = backfills.backfill(spark, "csv", template, table, JAN[1], JAN[3], SCHEMA)
+    assert rows(summary, "n_rows") == [(1,)] * 3
+
+
 def test_json_scan_keeps_nesting_and_digits_and_flags_unreadable_files(spark, tmp_path):
     key = 770000002021122900000027
     write_files(tmp_path, {"a": f'[{{"key": {key}, "data": [{{"n": 1}}]}}]', "b": "[{", "c": "[]"})
@@ -76,7 +106,6 @@ def test_a_run_loads_the_day_before_and_can_be_repeated(spark, land, table):
         (daily_loads.ingest_csv_daily, "h\n1", "h\n"),
         (daily_loads.ingest_json_daily, '{"a": "1"}', "[]"),
         (daily_loads.ingest_json_daily, '{"a": "1"}', ""),
-        (daily_loads.ingest_large_json_daily, '{"a": "1"}', "[]"),
     ],
 )
 def test_an_empty_day_keeps_its_rows_and_may_raise(spark, land, table, ingest, full, empty):
@@ -117,15 +146,18 @@ def test_malformed_json_is_set_aside_unchanged(spark, land, table, tmp_path):
 
 
 @pytest.mark.parametrize("schema", [None, "a struct<b: array<long>>"])
-def test_a_bad_large_file_leaves_its_day_as_it_was(spark, land, table, schema):
+def test_a_bad_large_file_leaves_its_day_as_it_was(spark, land, table, monkeypatch, schema):
+    monkeypatch.setattr(readers, "WHOLE_FILE_BYTES", 1)
+
     def load(body: str):
         template = land({"20220107/x": body})
-        return daily_loads.ingest_large_json_daily(spark, template, table, JAN[8], schema)
+        return daily_loads.ingest_json_daily(
+            spark, template, table, JAN[8], schema, all_or_nothing=True
+        )
 
     assert rows(load('[{"a": {"b": [1]}}, {}]'), "outcome", "n_rows") == [("replaced", 2)]
     assert rows(load("[]"), "outcome") == [("kept_empty",)]
-    with pytest.raises(Exception, match="FAILFAST"):
-        load('[{"a": {"b": [2]}}, {"a":')
+    assert rows(load('[{"a": {"b": [2]}}, {"a":'), "outcome") == [("rejected",)]
     assert rows(spark.read.parquet(table), "a.b", SOURCE_FILE) == [(None, "x"), ([1], "x")]
 
 
@@ -208,6 +240,10 @@ def test_bad_lines_are_quarantined_unchanged(spark, land, tmp_path):
         ("x", 4, " 1 ", "wrong_width"),
     ]
 
+    mended = LandingZone(spark, land({"20220107/x": "a,b\n1,2"})).whole_files([JAN[7]])
+    curation.load_sound_csv_lines(mended, SCHEMA, warehouse, "t")
+    assert spark.read.parquet(warehouse.path("t_quarantine")).isEmpty()
+
 
 def test_validation_copies_malformed_files_and_sees_trailing_text(spark, tmp_path):
     bodies = {"a": "[{}] x", "b": "{} {}", "c": '{"data": [{}]}\n{}', "d": '{"data": []}'}
@@ -228,3 +264,7 @@ def test_invoices_without_an_id_are_quarantined_once(spark, table, tmp_path):
         curation.upsert_invoices(deliveries, table, str(tmp_path / "bad"))
     assert rows(spark.read.parquet(table), "invoice_id", "status") == [("A", None)]
     assert rows(spark.read.parquet(str(tmp_path / "bad")), "status", "record_no") == [("lost", 2)]
+
+    mended = small_frame(spark, [(2, "S", JAN[7], 1, '{"invoice_id": "B"}')], schema)
+    curation.upsert_invoices(mended, table, str(tmp_path / "bad"))
+    assert spark.read.parquet(str(tmp_path / "bad")).isEmpty()

@@ -199,3 +199,8 @@ def test_existing_finds_objects_without_listing(spark, store):
     fill(spark, store, {"a/b": b""})
     names = small_frame(spark, [("b", "a/b"), ("b", "a/b"), ("b", "a"), (None, "a")], NAME_SCHEMA)
     assert rows(store.existing(names), *OBJECT) == [("b", "a/b")]
+
+
+def test_uploading_a_missing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        ObjectStore(str(tmp_path)).upload_folder(spark, f"{tmp_path}/typo", "bucket", "prefix/")
