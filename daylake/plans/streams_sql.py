@@ -1,12 +1,12 @@
 """The final results of :mod:`daylake.plans.streams` in DuckDB's SQL, as batch queries."""
 
-from daylake.plans.event_files_sql import LOADED_EVENTS
+from daylake.plans.event_files_sql import ALL_RECORDS
 from daylake.plans.events_sql import TYPED_EVENTS
 from daylake.plans.extracts_sql import SERVED_REQUESTS
 from daylake.plans.invoices_sql import DELIVERIES
 from daylake.plans.steps_sql import STEPS
 
-APPENDED_EVENTS = LOADED_EVENTS
+APPENDED_EVENTS = ALL_RECORDS
 
 STANDING_DELIVERIES = f"""
 WITH {DELIVERIES}

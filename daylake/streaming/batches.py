@@ -1,18 +1,20 @@
 """What the streams share: running them, and storing the output of their micro-batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from daylake.operators.keyed import latest_per_key
 from daylake.runtime import batched_listing, settings, task_count, temporary_scratch
 from daylake.sources import tables
 
 BATCH = "batch"
 
 _TURN = "turn"
+_LEVEL = "level"
 _BATCH_TIME = "_batch_time"
 
 # State that no watermark bounds belongs on disk, with only its changes checkpointed.
@@ -117,3 +119,40 @@ class RollingTable:
             batch_id = versions.select(F.max(BATCH)).first()[0] or 0
         is_wanted = (F.col(_TURN) == batch_id % 2) & (F.col(BATCH) == batch_id)
         return versions.where(is_wanted).drop(BATCH, _TURN)
+
+
+@dataclass(frozen=True)
+class LayeredTable:
+    """The last row of each key in ``order``, at a cost that follows the batch and not the table.
+
+    A batch is stored as a layer of its own, and reading resolves the layers. Every ``fan_in``
+    layers of a level are merged into one layer of the next, after which their folders take new
+    layers in turn. A row is thus rewritten once per level, and a replayed batch only repeats its
+    own writes. The table belongs to the stream whose batch ids number its layers.
+    """
+
+    path: str
+    schema: str
+    keys: Sequence[str]
+    order: Sequence[str]
+    fan_in: int = 16
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch."""
+        level, layer = 0, batch_id
+        while True:
+            layer, turn = divmod(layer, self.fan_in)
+            folder = f"{self.path}/{_LEVEL}={level}"
+            tables.overwrite_partitions(
+                self._latest(rows).withColumn(_TURN, F.lit(turn)), folder, _TURN
+            )
+            if turn < self.fan_in - 1:
+                return
+            rows, level = tables.read_table(rows.sparkSession, folder, self.schema), level + 1
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of each key."""
+        return self._latest(tables.read_table(spark, self.path, self.schema))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows.drop(_LEVEL, _TURN), self.keys, self.order)

@@ -1,42 +1,28 @@
 """A current copy of the document store, kept from the stream of its writes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daylake.operators import documents
-from daylake.sources import tables
-from daylake.sources.merge import merge_into
-from daylake.streaming.batches import run_batches
+from daylake.streaming.batches import LayeredTable, run_batches
 
 
 def replicate_documents(
     versions: DataFrame, table_path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge every batch of writes into the table that :func:`current_documents` reads."""
+    """Merge every batch of writes into the table that :func:`current_documents` reads.
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_versions(batch, table_path)
-
-    return run_batches(versions, merge, checkpoint, every)
-
-
-def merge_versions(versions: DataFrame, table_path: str) -> None:
-    """Merge writes in any order, any number of times.
-
-    A deletion stays in the table as a row without a body, so that an older write that arrives
-    late cannot bring the document back.
+    Writes may come in any order, any number of times. A deletion stays in the table as a row
+    without a body, so that an older write that arrives late cannot bring the document back.
     """
-    merge_into(
-        versions.select(*documents.VERSION_COLUMNS),
-        table_path,
-        documents.DOCUMENT,
-        documents.VERSION_ORDER,
-        cohort=F.col("written_at").cast("date"),
-    )
+    writes = versions.select(*documents.VERSION_COLUMNS)
+    return run_batches(writes, _replica(table_path).write, checkpoint, every)
 
 
 def current_documents(spark: SparkSession, table_path: str) -> DataFrame:
     """The documents that exist now, each in its latest version."""
-    stored = tables.read_table(spark, table_path, documents.VERSION_SCHEMA)
-    return documents.without_deleted(stored).select(*documents.VERSION_COLUMNS)
+    return documents.without_deleted(_replica(table_path).read(spark))
+
+
+def _replica(path: str) -> LayeredTable:
+    return LayeredTable(path, documents.VERSION_SCHEMA, documents.DOCUMENT, documents.VERSION_ORDER)

@@ -1,13 +1,13 @@
 """The extractor as a service on a stream of requests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daylake.jobs.extractor import land_new_targets
 from daylake.operators.extracts import check_requests
 from daylake.runtime import as_struct, materialize
 from daylake.schemas import OBJECT
+from daylake.sources import folders, tables
 from daylake.sources.api import Api
 from daylake.sources.object_store import ObjectStore
 from daylake.streaming.batches import BatchTable, run_batches
@@ -22,25 +22,21 @@ def serve_requests(
     requests: DataFrame,
     api: Api,
     store: ObjectStore,
-    inventory: DataFrame,
     receipts_path: str,
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
     """Land each target once, by its first successful request, and keep a receipt per request.
 
-    A target is taken if it is in ``inventory`` or an earlier batch landed it. A replayed batch
-    finds its own objects in the store, leaves them as they are and issues the same receipts.
+    A target is taken if the store has it. A batch asks the store for its own targets only, and
+    records the answer before it lands anything. A replay goes by that record, so it leaves its own
+    objects as they are and issues the same receipts.
     """
     receipts = BatchTable(receipts_path, _RECEIPT_SCHEMA)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         asked = materialize(check_requests(batch), "requests")
-        earlier = receipts.read(batch.sparkSession, before=batch_id)
-        known = earlier.where(F.col("outcome") == "landed").select(*OBJECT)
-        known = known.union(inventory.select(*OBJECT))
-        # A small batch filters the inventory where it lies, so that is not shuffled every time.
-        taken = known.join(asked.select(*OBJECT).distinct(), list(OBJECT), "left_semi")
+        taken = _taken(asked, store, f"{receipts_path}/_taken/{batch_id}")
         served = land_new_targets(asked, api, store, taken)
         receipts.write(served.select(as_struct(_RECEIPT_SCHEMA).names), batch_id)
 
@@ -50,3 +46,12 @@ def serve_requests(
 def served_requests(spark: SparkSession, receipts_path: str) -> DataFrame:
     """The receipts so far: each request ``landed``, ``failed``, or its target ``exists``."""
     return BatchTable(receipts_path, _RECEIPT_SCHEMA).read(spark)
+
+
+def _taken(asked: DataFrame, store: ObjectStore, record: str) -> DataFrame:
+    spark = asked.sparkSession
+    if not folders.exists(spark, f"{record}/complete"):
+        found = store.existing(asked.where("error IS NULL"))
+        found.write.mode("append").parquet(f"{record}/targets")
+        folders.create_text(spark, f"{record}/complete", "")
+    return tables.read_table(spark, f"{record}/targets", asked.select(*OBJECT).schema)

@@ -6,14 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daylake.functions import dates
 from daylake.functions.amounts import text_cents
-from daylake.streaming.batches import (
-    RollingTable,
-    first_seen_in_this_batch,
-    group_arrivals,
-    run_batches,
-)
+from daylake.operators.keyed import lookup
+from daylake.runtime import as_struct, materialize
+from daylake.sources import tables
+from daylake.streaming.batches import BATCH, RollingTable, run_batches
 
-_TOTALS_SCHEMA = "business_date date, app_id string, n_events long, revenue_cents long"
+_DAY = "business_date"
+_TOTALS_SCHEMA = f"{_DAY} date, app_id string, n_events long, revenue_cents long"
+_EVENT_SCHEMA = (
+    f"event_id string, event_ts timestamp_ntz, app_id string, revenue string, {_DAY} date"
+)
 
 
 def keep_totals(
@@ -22,36 +24,48 @@ def keep_totals(
     """Add each new event to the totals of its own business date, however late it comes.
 
     Rows equal in id, time, app and revenue are one event. Events are sent again after any length
-    of time, so the stream's state remembers all of them. Each batch stores a new version of the
-    totals, made from the one before, so that a replay counts nothing twice.
+    of time, so all of them are remembered: not as the stream's state, but in a table by business
+    date, of which a batch reads only its own dates. Each batch stores a new version of the totals,
+    made from the one before, so that a replay counts nothing twice.
     """
     totals = RollingTable(totals_path, _TOTALS_SCHEMA)
-    timed = events.withColumn("event_ts", dates.parse_utc_time("event_time"))
-    countable = timed.where(F.isnotnull("event_id") & F.isnotnull("event_ts"))
-    new_events = (
-        group_arrivals(countable, "event_id", "event_ts", "app_id", "revenue")
-        .agg(first_seen_in_this_batch().alias("is_new"))
-        .where("is_new")
-        .select(
-            dates.business_date("event_ts").alias("business_date"),
+    countable = (
+        events.withColumn("event_ts", dates.parse_utc_time("event_time"))
+        .where(F.isnotnull("event_id") & F.isnotnull("event_ts"))
+        .withColumn(_DAY, dates.business_date("event_ts"))
+        .select(as_struct(_EVENT_SCHEMA).names)
+    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new_events = _first_seen(batch, batch_id, f"{totals_path}/_seen").select(
+            _DAY,
             "app_id",
             F.lit(1).alias("n_events"),
             F.zeroifnull(text_cents("revenue")).alias("revenue_cents"),
         )
-    )
-
-    def add(batch: DataFrame, batch_id: int) -> None:
         updated = (
             totals.read(batch.sparkSession, batch_id - 1)
-            .unionByName(batch)
-            .groupBy("business_date", "app_id")
+            .unionByName(new_events)
+            .groupBy(_DAY, "app_id")
             .agg(*(F.sum(name).alias(name) for name in ("n_events", "revenue_cents")))
         )
         totals.write(updated, batch_id)
 
-    return run_batches(new_events, add, checkpoint, every)
+    return run_batches(countable, add, checkpoint, every)
 
 
 def current_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     """The totals as of the last batch."""
     return RollingTable(totals_path, _TOTALS_SCHEMA).read(spark)
+
+
+def _first_seen(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """Record and return the events that no earlier batch brought."""
+    incoming = materialize(batch.distinct(), "events")
+    schema, days = f"{_EVENT_SCHEMA}, {BATCH} long", tables.days_in(incoming, _DAY)
+    seen = tables.read_days(batch.sparkSession, seen_path, schema, days, _DAY)
+    earlier = seen.where(F.col(BATCH) < batch_id).drop(BATCH)
+    new = materialize(lookup(incoming, earlier, incoming.columns, "left_anti"), "new-events")
+    marked = tables.gathered(new, _DAY).withColumn(BATCH, F.lit(batch_id))
+    tables.overwrite_partitions(marked, seen_path, (_DAY, BATCH))
+    return new

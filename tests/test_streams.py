@@ -3,7 +3,9 @@
 The URLs and the cut-off file are made up for these tests.
 """
 
+import os
 import re
+import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -16,6 +18,7 @@ from daylake.sources.api import RecordedApi
 from daylake.sources.landing import files_set_aside
 from daylake.sources.object_store import ObjectStore
 from daylake.streaming import completions, ingest, replica, requests, totals
+from daylake.streaming.batches import LayeredTable
 from tests.support import files_under, rows, write_files
 
 
@@ -98,6 +101,45 @@ def test_only_a_newer_good_delivery_replaces_its_stores_day(spark, rig):
     assert files_set_aside(spark, f"{rig.folder}/bad").count() == 1
 
 
+def test_files_dated_a_month_back_are_loaded_once_and_leave_other_stores_alone(spark, rig):
+    template, appended = f"{rig.folder}/in/{{day}}", f"{rig.folder}/appended"
+
+    def deliver(store: str, number: int, days_old: int) -> None:
+        name = f"in/20220107/store-{store}@2022-01-08T00_00_00@{number}.json"
+        write_files(rig.folder, {name: f'{{"status": "{store}{number}"}}'})
+        os.utime(rig.folder / name, (0, time.time() - days_old * 86_400))
+        for _ in range(2):
+            ingest.ingest_incremental(
+                spark, "json", template, appended, "status string", f"{appended}-log"
+            )
+            ingest.apply_redeliveries(
+                spark, template, rig.output, f"{rig.folder}/bad", rig.checkpoint
+            )
+
+    deliver("A", 1, days_old=0)
+    of_first_store = files_under(rig.output, "*.parquet")
+    deliver("B", 2, days_old=30)
+    deliver("B", 3, days_old=60)
+    assert rows(spark.read.parquet(appended), "status") == [("A1",), ("B2",), ("B3",)]
+    assert rows(spark.read.parquet(rig.output), "status") == [("A1",), ("B3",)]
+    assert of_first_store.items() <= files_under(rig.output, "*.parquet").items()
+
+
+def test_a_layer_leaves_the_others_alone_and_merging_bounds_their_number(spark, tmp_path):
+    table, expected = LayeredTable(str(tmp_path), "key int, n int", ["key"], ["n"], fan_in=3), {}
+    for batch_id in range(14):
+        batch = {100 + batch_id: 0, batch_id % 4: batch_id * 5 % 7}
+        expected |= {key: max(n, expected.get(key, n)) for key, n in batch.items()}
+        before = files_under(tmp_path, "*.parquet")
+        for _ in range(1 + batch_id % 2):
+            table.write(small_frame(spark, batch.items(), table.schema), batch_id)
+        if batch_id % 3 < 2:
+            replaced = before.keys() - files_under(tmp_path, "*.parquet").keys()
+            assert all(name.startswith(f"level=0/turn={batch_id % 3}/") for name in replaced)
+    assert dict(rows(table.read(spark))) == expected
+    assert len(files_under(tmp_path, "*.parquet")) == 7
+
+
 def test_a_step_is_reported_once_by_its_first_ending(spark, rig):
     waves = [
         [poll(1, 3, "COMPLETED"), poll(1, 2, "FAILED"), poll(2, 2, "RUNNING")],
@@ -144,7 +186,7 @@ def test_a_replayed_batch_of_requests_rewrites_no_object(spark, rig):
     answers = [(f"http://{name}", 1, 200, 1, name.encode()) for name in ("one", "two")]
     api = RecordedApi(small_frame(spark, answers, TABLES["api_responses"]))
     store = ObjectStore(f"{rig.folder}/store")
-    inventory = small_frame(spark, [("b", "old")], "bucket string, object_key string")
+    write_files(rig.folder, {"store/b/old.csv": "there before"})
     schema = "request_id long, requested_at long, bucket string, object_key string, url string"
     written = []
 
@@ -155,9 +197,9 @@ def test_a_replayed_batch_of_requests_rewrites_no_object(spark, rig):
 
     for wave in (
         [(1, 1, "b", "x.csv", "http://gone"), (2, 2, "b", "x.csv", "http://one")],
-        [(3, 3, "b", "x.csv", "http://two"), (4, 4, "b", "old", "http://two")],
+        [(3, 3, "b", "x.csv", "http://two"), (4, 4, "b", "old.csv", "http://two")],
     ):
-        rig.run_with_crash(job, rig.deliver("requests", wave, schema), api, store, inventory)
+        rig.run_with_crash(job, rig.deliver("requests", wave, schema), api, store)
     assert rows(requests.served_requests(spark, rig.output), "request_id", "outcome", "error") == [
         (1, "failed", "fetch_failed"),
         (2, "landed", None),
@@ -194,6 +236,7 @@ def test_totals_count_a_resent_event_once_and_a_late_one_on_its_day(spark, rig):
         (date(2010, 5, 5), "a", 1, 0),
         (date(2022, 1, 7), None, 2, 300),
     ]
+    assert not files_under(f"{rig.checkpoint}/state")
 
 
 def test_a_stream_can_keep_running_and_leaves_the_session_as_it_was(spark, rig):
