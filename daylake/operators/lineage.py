@@ -7,15 +7,18 @@ place with several sources. Pointer jumping finds that junction in a logarithmic
 with one row per link, and the search then only has to go from junction to junction.
 """
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylake.operators.copies import is_usable
 from daylake.operators.keyed import lookup, with_presence
-from daylake.runtime import materialize
+from daylake.runtime import materialize, materialize_at, new_folder, spread
 from daylake.schemas import DESTINATION, OBJECT, SOURCE
+from daylake.sources import tables
+
+PATHS_PER_BUNDLE = 256
 
 
 def reachable_copies(requests: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -27,9 +30,9 @@ def reachable_copies(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     stored = inventory.select(_place(OBJECT, "start"))
     paths = _paths_from_junctions(materialize(links.distinct(), "links"), stored)
     origins = stored.join(paths.select("start").distinct(), "start", "left_semi")
-    reached = _search(materialize(origins, "origins"), paths.where("ends_at_junction"))
+    reached = _search(materialize(origins, "origins"), _bundles(paths.where("ends_at_junction")))
     return (
-        _extend(reached, paths.where("not ends_at_junction"))
+        _extend(reached, _bundles(paths.where("not ends_at_junction")))
         .union(reached.where(F.col("n_hops") > 0))
         .select(
             F.col("origin.bucket").alias("origin_bucket"),
@@ -71,32 +74,43 @@ def _paths_from_junctions(links: DataFrame, stored: DataFrame) -> DataFrame:
     return paths.where("is_anchored")
 
 
-def _search(origins: DataFrame, paths: DataFrame) -> DataFrame:
+def _search(origins: DataFrame, bundles: DataFrame) -> DataFrame:
     """The fewest hops from each ``origin`` to each junction, itself included, as ``start``.
 
-    An origin drops out as soon as a pass finds it nothing new, so a few long searches do not
-    drag the many short ones along.
+    A pass stores only the pairs that it found or shortened. An origin drops out as soon as a pass
+    finds it nothing new, so a few long searches do not drag the many short ones along.
     """
-    frontier = reached = origins.select(
-        F.col("start").alias("origin"), "start", F.lit(0).alias("n_hops")
-    )
-    findings = [frontier]
-    while not frontier.isEmpty():
-        known = lookup(reached, frontier.select("origin").distinct(), ["origin"], "left_semi")
-        best = (
+    spark, folder = origins.sparkSession, new_folder(origins.sparkSession, "reached")
+    found = origins.select(F.col("start").alias("origin"), "start", F.lit(0).alias("n_hops"))
+    for number in count():
+        frontier = materialize_at(found, f"{folder}/pass={number}")
+        reached = tables.read_table(spark, folder, frontier.schema).drop("pass")
+        if frontier.isEmpty():
+            return reached.groupBy("origin", "start").agg(F.min("n_hops").alias("n_hops"))
+        known = lookup(reached, frontier.select("origin"), ["origin"], "left_semi")
+        found = (
             known.withColumn("known", F.col("n_hops"))
-            .unionByName(_extend(frontier, paths), allowMissingColumns=True)
+            .unionByName(_extend(frontier, bundles), allowMissingColumns=True)
             .groupBy("origin", "start")
             .agg(F.min("n_hops").alias("n_hops"), F.min("known").alias("known"))
+            .where(~F.col("n_hops").eqNullSafe(F.col("known")))
+            .drop("known")
         )
-        reached = materialize(best, "reached")
-        frontier = reached.where(~F.col("n_hops").eqNullSafe(F.col("known"))).drop("known")
-        findings.append(frontier)
-    every_finding = reduce(DataFrame.union, findings)
-    return every_finding.groupBy("origin", "start").agg(F.min("n_hops").alias("n_hops"))
 
 
-def _extend(reached: DataFrame, paths: DataFrame) -> DataFrame:
-    return reached.join(paths, "start").select(
+def _bundles(paths: DataFrame) -> DataFrame:
+    """The paths from each ``start``, in ``onward`` lists of a bounded length."""
+    n_bundles = F.ceil(F.count("*") / PATHS_PER_BUNDLE).alias("n_bundles")
+    counted = lookup(paths, paths.groupBy("start").agg(n_bundles), ["start"])
+    bundled = counted.groupBy("start", F.pmod(F.xxhash64("end"), "n_bundles").alias("bundle"))
+    return materialize(
+        bundled.agg(F.collect_list(F.struct("end", "length")).alias("onward")), "bundles"
+    )
+
+
+def _extend(reached: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Follow every path. A busy junction's pairs arise only after its bundles are dealt out."""
+    dealt = spread(reached.join(bundles, "start"), ["origin", "start", "bundle"])
+    return dealt.select("origin", "n_hops", F.inline("onward")).select(
         "origin", F.col("end").alias("start"), (F.col("n_hops") + F.col("length")).alias("n_hops")
     )
