@@ -54,44 +54,45 @@ def run_datasets(spark: SparkSession, args: Arguments) -> DataFrame:
     sources, warehouse = Sources(by_kind.pop("default"), by_kind), Warehouse(config["trusted"])
     today = datetime.now(UTC) + timedelta(hours=dates.BUSINESS_OFFSET_HOURS)
     job = (spark, args.env, args.run_date or today.date(), config["manifest"], sources)
-    if "rules" in config:
-        if args.stop_on_failure:
-            raise ValueError("--stop-on-failure does not apply to a config with rules")
-        rule_book, rejects = trusted.RuleBook(config["rules"]), Warehouse(config["rejects"])
-        return trusted.promote_datasets(*job, rule_book, warehouse, rejects)
     if args.stop_on_failure:
+        if "rules" in config or args.only:
+            raise ValueError("--stop-on-failure goes with neither --only nor a config with rules")
         return manifest_loads.load_until_failure(*job, warehouse, config["progress"])
-    return manifest_loads.load_datasets(*job, warehouse)
+    if "rules" in config:
+        rule_book = trusted.RuleBook(config["rules"])
+        return trusted.promote_datasets(*job, rule_book, warehouse, names=args.only)
+    return manifest_loads.load_datasets(*job, warehouse, names=args.only)
 
 
 def run_load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the landed files of the day before a run date."""
-    ingest = {
-        "csv": daily_loads.ingest_csv_daily,
-        "json": daily_loads.ingest_json_daily,
-        "large_json": daily_loads.ingest_large_json_daily,
-    }[args.format]
-    return ingest(spark, args.landing, args.table, args.run_date, args.schema, args.on_empty)
+    ingest = daily_loads.ingest_csv_daily if args.format == "csv" else daily_loads.ingest_json_daily
+    job = (spark, args.landing, args.table, args.run_date, args.schema, args.on_empty)
+    return ingest(*job, merge_small_files=args.merge_small_files)
 
 
 def run_backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Reload a range of days from the landed files."""
     job = (spark, args.format, args.landing, args.table, args.first_day, args.last_day, args.schema)
     if args.progress:
-        return backfills.resumable_backfill(*job, args.progress)
-    return backfills.backfill(*job)
+        return backfills.resumable_backfill(
+            *job, args.progress, merge_small_files=args.merge_small_files
+        )
+    return backfills.backfill(*job, merge_small_files=args.merge_small_files)
 
 
 def run_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Reload the days of a range whose landed files have changed."""
     job = (spark, args.format, args.landing, args.table, args.first_day, args.last_day, args.schema)
-    return backfills.reload_changed_days(*job, args.progress)
+    return backfills.reload_changed_days(
+        *job, args.progress, merge_small_files=args.merge_small_files
+    )
 
 
 def run_follow(spark: SparkSession, args: Arguments) -> None:
     """Append newly landed files to a table, each of them once."""
     job = (spark, args.format, args.landing, args.table, args.schema, args.checkpoint, args.every)
-    ingest_incremental(*job).awaitTermination()
+    ingest_incremental(*job, args.merge_small_files, args.max_bytes_per_batch).awaitTermination()
 
 
 def run_compact(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -163,6 +164,9 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--landing", required=True, help="the files' path, with {day} in it")
         sub.add_argument("--table", required=True)
         sub.add_argument("--schema", required=run is run_follow, help="such as 'id long, a string'")
+        sub.add_argument(
+            "--merge-small-files", action="store_true", help="at the cost of a shuffle"
+        )
         return sub
 
     def on_store(run: Callable) -> argparse.ArgumentParser:
@@ -171,7 +175,9 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     configured(run_feeds)
-    configured(run_datasets).add_argument("--stop-on-failure", action="store_true")
+    sub = configured(run_datasets)
+    sub.add_argument("--stop-on-failure", action="store_true")
+    sub.add_argument("--only", nargs="+", metavar="NAME", help="load just these datasets")
 
     sub = from_landing(run_load)
     sub.add_argument("--run-date", "--data_atualizacao", required=True, **day)
@@ -186,6 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = from_landing(run_follow)
     sub.add_argument("--checkpoint", required=True)
     sub.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    sub.add_argument("--max-bytes-per-batch", type=int, help="work off a backlog in steps")
 
     command(run_compact).add_argument("table")
 

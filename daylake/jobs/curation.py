@@ -2,9 +2,11 @@
 
 ``files`` are rows of a load date, ``source_file`` and ``body``, such as a landing zone gives. The
 CSV loads do not shuffle them; pass many small ones through :func:`daylake.sources.tables.gathered`.
+A rerun leaves nothing of a day's earlier result, so mended rows are gone from the quarantine.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from daylake.operators import csv_files, events, json_files
 from daylake.operators.invoices import DELIVERY_ORDER
 from daylake.runtime import Schema, as_struct, materialize
 from daylake.schemas import INVOICE_SCHEMA, LOAD_DATE
-from daylake.sources import tables
+from daylake.sources import folders, tables
 from daylake.sources.landing import set_aside
 from daylake.sources.merge import merge_into
 from daylake.sources.warehouse import TABLE, Warehouse
@@ -44,7 +46,7 @@ def load_sound_csv_lines(files: DataFrame, schema: Schema, warehouse: Warehouse,
     is_sound, line = F.isnull("reason"), F.col("line")
     fields = F.when(is_sound, csv_text.parse_line(line, schema))
     rows = lines.withColumns({"_fields": fields, "line": F.when(~is_sound, line)})
-    _store_apart(rows.select("_fields.*", *lines.columns), is_sound, warehouse, name)
+    _store_apart(rows.select("_fields.*", *lines.columns), is_sound, warehouse, name, files)
 
 
 def validate_json_files(files: DataFrame, id_member: str, quarantine_path: str) -> DataFrame:
@@ -58,7 +60,7 @@ def validate_json_files(files: DataFrame, id_member: str, quarantine_path: str)
 
 def recover_json_records(files: DataFrame, table_path: str) -> None:
     """Store the whole text of every record that the daily load misses in JSON files."""
-    tables.overwrite_partitions(tables.gathered(json_files.lost_records(files)), table_path)
+    _rebuild(json_files.lost_records(files), table_path, files)
 
 
 def load_typed_events(raw: DataFrame, warehouse: Warehouse, name: str) -> None:
@@ -66,12 +68,12 @@ def load_typed_events(raw: DataFrame, warehouse: Warehouse, name: str) -> None:
 
     The same pass stores those that have ``problems`` in ``<name>_quarantine`` instead.
     """
-    _store_apart(events.type_events(raw), F.isnull("problems"), warehouse, name)
+    _store_apart(events.type_events(raw), F.isnull("problems"), warehouse, name, raw)
 
 
 def load_deduplicated_events(raw: DataFrame, table_path: str) -> None:
     """Store each event once, under the date on which it was first loaded."""
-    tables.overwrite_partitions(tables.gathered(events.dedupe_events(raw)), table_path)
+    _rebuild(events.dedupe_events(raw), table_path, raw)
 
 
 def upsert_invoices(deliveries: DataFrame, table_path: str, quarantine_path: str) -> None:
@@ -85,7 +87,7 @@ def upsert_invoices(deliveries: DataFrame, table_path: str, quarantine_path: str
     origin = ["store", *DELIVERY_ORDER, LOAD_DATE]
     invoices = json_files.explode_records(dated, INVOICE_SCHEMA, origin)
     has_id, day = F.isnotnull("invoice_id"), F.col(LOAD_DATE)
-    tables.overwrite_partitions(tables.gathered(invoices.where(~has_id)), quarantine_path)
+    _rebuild(invoices.where(~has_id), quarantine_path, dated)
     added = {"total_cents": json_cents("total"), "first_day": day, "last_day": day}
     merge_into(
         invoices.where(has_id).withColumns(added).drop(LOAD_DATE),
@@ -97,6 +99,17 @@ def upsert_invoices(deliveries: DataFrame, table_path: str, quarantine_path: str
     )
 
 
-def _store_apart(rows: DataFrame, is_sound: Column, warehouse: Warehouse, name: str) -> None:
-    table = F.when(is_sound, name).otherwise(f"{name}_quarantine")
-    warehouse.overwrite_days(rows.withColumn(TABLE, table))
+def _store_apart(
+    rows: DataFrame, is_sound: Column, warehouse: Warehouse, name: str, source: DataFrame
+) -> None:
+    names = name, f"{name}_quarantine"
+    routed = rows.withColumn(TABLE, F.when(is_sound, names[0]).otherwise(names[1]))
+    warehouse.rebuild_days(routed, names, _days_to_rebuild(source, warehouse.root))
+
+
+def _rebuild(rows: DataFrame, path: str, source: DataFrame) -> None:
+    tables.rebuild_days(tables.gathered(rows), path, _days_to_rebuild(source, path))
+
+
+def _days_to_rebuild(source: DataFrame, path: str) -> list[date]:
+    return tables.days_in(source) if folders.exists(source.sparkSession, path) else []

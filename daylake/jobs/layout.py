@@ -2,14 +2,11 @@
 
 import math
 from datetime import date
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from daylake.functions.dates import date_array
 from daylake.operators.events import event_business_date
-from daylake.runtime import small_frame
+from daylake.runtime import run_concurrently, small_frame
 from daylake.schemas import LOAD_DATE
 from daylake.sources import folders, tables
 from daylake.sources.drifted import scans_by_schema
@@ -22,31 +19,27 @@ def compact_partitions(
 ) -> DataFrame:
     """Rewrite the days that have more files than their size calls for, each with its own schema.
 
-    Returns ``files_before`` and ``files_after`` for every day. If the job is stopped midway, the
-    next write to the table completes it; see :func:`daylake.sources.tables.rewrite_partitions`.
+    Files are merged as they are read, without a shuffle. Returns ``files_before`` and
+    ``files_after`` for every day. If the job is stopped midway, the next write to the table
+    completes it; see :func:`daylake.sources.tables.rewrite_partitions`.
     """
 
     def files_needed(day_path: str) -> int:
         return max(1, math.ceil(folders.total_bytes(spark, day_path) / target_bytes))
 
-    def one_task_per_file(saved: DataFrame, saved_path: str) -> DataFrame:
-        # The saved copy is measured, as tiny files overstate a day's size several times over.
-        days = tables.stored_days(spark, saved_path)
-        n_files = [files_needed(path) for path in days.values()]
-        *first_tasks, n_tasks = accumulate(n_files, initial=0)
+    def merged(rows: DataFrame, stored_at: str) -> DataFrame:
+        return rows.coalesce(files_needed(stored_at))
 
-        def of_day(values: list[int]) -> Column:
-            return F.map_from_arrays(date_array(days), F.lit(values))[F.col(LOAD_DATE)]
-
-        row = F.hash("_metadata.file_name", "_metadata.row_index")
-        return saved.repartitionById(n_tasks, of_day(first_tasks) + F.pmod(row, of_day(n_files)))
+    def compact(day_path: str) -> None:
+        (rows,) = scans_by_schema(spark, table_path, [day_path])
+        # The saved copy is measured again, as tiny files overstate a day's size several times over.
+        tables.rewrite_partitions(merged(rows, day_path), table_path, arrange=merged)
 
     tables.finish_rewrites(spark, table_path)
     days = tables.stored_days(spark, table_path)
     before = _file_counts(spark, days)
     crowded = [path for day, path in days.items() if before[day] > files_needed(path)]
-    for rows in scans_by_schema(spark, table_path, crowded):
-        tables.rewrite_partitions(tables.gathered(rows), table_path, arrange=one_task_per_file)
+    run_concurrently(spark, compact, crowded)
     after = _file_counts(spark, days)
     report = [(day, before[day], after[day]) for day in days]
     return small_frame(spark, report, f"{LOAD_DATE} date, files_before long, files_after long")
@@ -58,12 +51,15 @@ def file_by_business_date(events: DataFrame, table_path: str) -> None:
     Inside a business date each load date has a folder of its own. Late rows are thus added to old
     partitions without reading or rewriting what is there, and adding a load again replaces its
     own folders and doubles nothing. Events without a valid time go to the null partition.
-
-    If a load date comes again without any row of some business date, that folder keeps its rows.
     """
-    by = ("business_date", LOAD_DATE)
+    spark, by = events.sparkSession, ("business_date", LOAD_DATE)
+    root = folders.escape_glob(table_path)
+    days = tables.days_in(events) if folders.exists(spark, table_path) else []
+    own = [
+        found for day in days for found in folders.matching(spark, f"{root}/*/{LOAD_DATE}={day}")
+    ]
     dated = events.withColumn("business_date", event_business_date())
-    tables.overwrite_partitions(tables.gathered(dated, by), table_path, by)
+    tables.rebuild_partitions(tables.gathered(dated, by), table_path, own, by)
 
 
 def _file_counts(spark: SparkSession, days: dict[date, str]) -> dict[date, int]:

@@ -5,9 +5,10 @@ Every load replaces one partition, that of the run date. A dataset's ``outcome``
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -50,13 +51,14 @@ def load_datasets(
     sources: Sources,
     warehouse: Warehouse,
     transforms: Transforms | None = None,
+    names: Collection[str] | None = None,
 ) -> DataFrame:
-    """Load every dataset of an environment's manifest, going on past failures.
+    """Load every dataset of an environment's manifest, or the named ones, going on past failures.
 
     ``transforms`` maps job ids to the function that turns the source into the trusted rows.
     """
     loader = DatasetLoader(spark, as_run_date(run_date), sources, warehouse, transforms or {})
-    return loader.report(loader.load_all(read_manifest(spark, manifest_path, env)))
+    return loader.report(loader.load_all(read_manifest(spark, manifest_path, env, names)))
 
 
 def load_until_failure(
@@ -82,8 +84,12 @@ def load_until_failure(
     pass_no = next_pass(recorded)
     reached = {entry["name"] for entry in recorded if entry["outcome"] != "cancelled"}
     left = [dataset for dataset in datasets if dataset.name not in reached]
+    parts = {}
+    for group in sources.group(list(takewhile(lambda dataset: dataset.is_valid, left))):
+        parts |= loader.split(group)
     while left:
-        result = loader.load_one(left.pop(0))
+        dataset = left.pop(0)
+        result = loader.load_one(dataset, parts.get(dataset.name))
         cancelled = [] if result.outcome == "loaded" else left
         entries = [{**result._asdict(), "pass_no": pass_no, "n_cancelled": len(cancelled)}]
         for dataset in cancelled:
@@ -101,7 +107,7 @@ def load_until_failure(
 def table_of(key: str, datasets: Sequence[Dataset]) -> Column:
     """The trusted table of each row, from the column that holds its dataset's name."""
     names = F.lit([dataset.name for dataset in datasets])
-    table_names = F.lit([dataset.table_name for dataset in datasets])
+    table_names = F.lit([dataset.stored_name for dataset in datasets])
     return F.map_from_arrays(names, table_names)[F.col(key)]
 
 
@@ -126,7 +132,7 @@ class DatasetLoader:
         """Load a dataset from its source, or from ``rows``. A failure is returned, not raised."""
         if not dataset.is_valid:
             return Result(dataset.name, None, "bad_entry")
-        path, written = self.warehouse.path(dataset.table_name), Observation()
+        path, written = self.warehouse.path(dataset.stored_name), Observation()
         try:
             if rows is None:
                 rows = self.sources.of(dataset.kind).read(self.spark, dataset.name)
@@ -140,21 +146,31 @@ class DatasetLoader:
             log.exception("could not load the dataset %s", dataset.name)
             return Result(dataset.name, dataset.table_name, "failed", error=error_text(error))
 
+    def split(self, datasets: Sequence[Dataset]) -> dict[str, DataFrame]:
+        """The rows of datasets of one source, by name, if one scan for all of them is worth it."""
+        if len(datasets) > MAX_REPEATED_SCANS:
+            source = self.sources.of(datasets[0].kind)
+            try:
+                if isinstance(source, SharedSource):
+                    return source.split([dataset.name for dataset in datasets])
+            except Exception:
+                log.exception("a shared scan failed; its datasets are now read one by one")
+        return {}
+
     def report(self, results: Sequence[Result]) -> DataFrame:
         """The results as a table, stamped with the run date."""
         return stamp_load_date(small_frame(self.spark, results, RESULT_SCHEMA), self.run_date)
 
     def _load_group(self, datasets: Sequence[Dataset]) -> list[Result]:
-        source, results, parts = self.sources.of(datasets[0].kind), [], {}
+        source, results = self.sources.of(datasets[0].kind), []
         if isinstance(source, SharedSource) and TABLE not in source.table.columns:
             plain = [dataset for dataset in datasets if dataset.job_id not in self.transforms]
             try:
                 results = self._fan_out(source, plain) if plain else []
                 datasets = [dataset for dataset in datasets if dataset not in plain]
-                if len(datasets) > MAX_REPEATED_SCANS:
-                    parts = source.split([dataset.name for dataset in datasets])
             except Exception:
                 log.exception("a shared scan failed; its datasets are now loaded one by one")
+        parts = self.split(datasets)
         return results + run_concurrently(
             self.spark, lambda dataset: self.load_one(dataset, parts.get(dataset.name)), datasets
         )
@@ -164,7 +180,7 @@ class DatasetLoader:
         rows = source.read_many([dataset.name for dataset in datasets])
         routed = rows.withColumn(TABLE, table_of(source.key, datasets))
         n_rows = self.warehouse.replace_day(routed, self.run_date)
-        return [_counted(dataset, n_rows.get(dataset.table_name, 0)) for dataset in datasets]
+        return [_counted(dataset, n_rows.get(dataset.stored_name, 0)) for dataset in datasets]
 
 
 def _counted(dataset: Dataset, n_rows: int) -> Result:

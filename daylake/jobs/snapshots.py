@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylake.functions.dates import as_run_date
+from daylake.functions.dates import as_run_date, days_between
 from daylake.jobs.manifest_loads import DatasetLoader
 from daylake.operators import documents
 from daylake.sources.datasets import SharedSource, Sources
@@ -28,6 +28,11 @@ def load_snapshots(
 def reprocess_snapshots(
     versions: DataFrame, first_day: date | str, last_day: date | str, warehouse: Warehouse
 ) -> None:
-    """Rebuild the snapshots of a range of dates, in a table per collection; keep other dates."""
+    """Rebuild the snapshots of a range of dates, in a table per collection; keep other dates.
+
+    A date on which a collection turns out to have had no documents loses those it was stored with.
+    """
+    table = F.concat("collection_name", F.lit("_trusted"))
+    names = [name for (name,) in versions.select(table).distinct().collect()]
     rows = documents.daily_snapshots(versions, as_run_date(first_day), as_run_date(last_day))
-    warehouse.overwrite_days(rows.withColumn(TABLE, F.concat("collection_name", F.lit("_trusted"))))
+    warehouse.rebuild_days(rows.withColumn(TABLE, table), names, days_between(first_day, last_day))

@@ -2,17 +2,17 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.functions import dates
 from daylake.jobs.manifest_loads import table_of
 from daylake.operators.rows import stamp_load_date
-from daylake.operators.rules import STARTING_POINTS, Rules
+from daylake.operators.rules import BROKEN_RULES, IS_TRUSTED, N_SOURCE_ROWS, STARTING_POINTS, Rules
 from daylake.runtime import error_text, run_concurrently, small_frame
 from daylake.sources import tables
 from daylake.sources.datasets import SharedSource, Sources
@@ -40,6 +40,14 @@ class RuleBook:
     by_kind: Mapping[str, Rules] = field(default_factory=dict)
     default: Rules = field(default_factory=Rules)
 
+    @classmethod
+    def from_table(cls, rules: DataFrame) -> "RuleBook":
+        """The book in a small table of ``job_id``, ``rule_name`` and ``sql_condition``."""
+        required = defaultdict(dict)
+        for rule in rules.orderBy("rule_name").collect():
+            required[rule.job_id][rule.rule_name] = rule.sql_condition
+        return cls({job_id: {"require": tests} for job_id, tests in required.items()})
+
     def of(self, dataset: Dataset) -> Rules:
         """The rules of a dataset."""
         own = dict(self.by_job.get(dataset.job_id, {}))
@@ -60,11 +68,12 @@ def promote_day(
 
     No other day is read or changed, and a day that was never loaded is left as it is.
     """
-    day_path = tables.stored_days(spark, raw_path).get(dates.load_date_of(run_date))
+    day = dates.load_date_of(run_date)
+    day_path = tables.stored_days(spark, raw_path).get(day)
     for raw in scans_by_schema(spark, raw_path, [day_path] if day_path else []):
         trusted, rejected = rules.apply(raw)
-        tables.overwrite_partitions(tables.gathered(rejected), rejects_path)
-        tables.overwrite_partitions(trusted, trusted_path)
+        tables.rebuild_days(tables.gathered(rejected), rejects_path, [day])
+        tables.rebuild_days(trusted, trusted_path, [day])
 
 
 def promote_datasets(
@@ -74,53 +83,106 @@ def promote_datasets(
     manifest_path: str,
     sources: Sources,
     rule_book: RuleBook,
-    trusted: Warehouse,
-    rejects: Warehouse,
+    warehouse: Warehouse,
+    names: Collection[str] | None = None,
 ) -> DataFrame:
-    """Apply each manifest job's rules to its dataset and replace the run date's partition.
+    """Apply each manifest job's rules to its dataset, or to the named ones, for the run date.
+
+    Rows that pass replace that partition of the dataset's table, and the others that of the table
+    :func:`rejects_of` it. The result accounts for every source row: it is rejected, superseded (by
+    another row of its record, or by a deletion) or among the ``n_rows`` trusted.
 
-    The result accounts for every source row: it is rejected, superseded (by another row of its
-    record, or by a deletion) or among the ``n_rows`` trusted. Datasets with the same source and
-    rules share their scans, and rules that fail do not stop the others.
+    Datasets of one source share a single pass even if their conditions differ. One with a rule that
+    cannot be evaluated fails, publishes nothing and does not stop the others.
     """
-    day, manifest = dates.as_run_date(run_date), read_manifest(spark, manifest_path, env)
+    day, manifest = dates.as_run_date(run_date), read_manifest(spark, manifest_path, env, names)
 
     def read(datasets: Sequence[Dataset]) -> DataFrame:
         source, first = sources.of(datasets[0].kind), datasets[0]
         if isinstance(source, SharedSource):
             rows = source.read_many([dataset.name for dataset in datasets])
             return rows.withColumn(TABLE, table_of(source.key, datasets))
-        return source.read(spark, first.name).withColumn(TABLE, F.lit(first.table_name))
+        return source.read(spark, first.name).withColumn(TABLE, F.lit(first.stored_name))
 
     def promote(datasets: Sequence[Dataset]) -> list[tuple]:
         try:
-            raw = read(datasets)
-            passed, rejected = rule_book.of(datasets[0]).apply(raw, scope=[TABLE])
-            n_source = dict(raw.groupBy(TABLE).count().collect())
-            n_rejected = rejects.replace_day(tables.gathered(rejected, TABLE), day)
-            n_rows = trusted.replace_day(passed, day)
+            return _promote(read(datasets), datasets, rule_book, warehouse, day)
         except Exception as error:
-            log.exception("could not apply the rules of %s", datasets[0].job_id)
-            return [_unloaded(dataset, "failed", error_text(error)) for dataset in datasets]
-        counts = (n_source, n_rejected, n_rows)
-        return [
-            _account(dataset, *(count.get(dataset.table_name, 0) for count in counts))
-            for dataset in datasets
-        ]
+            if len(datasets) == 1:
+                return [_failed(datasets[0], error)]
+            log.exception("a shared pass failed; its datasets are now promoted one by one")
+            return [row for dataset in datasets for row in promote([dataset])]
 
+    rows = [_unloaded(dataset, "bad_entry") for dataset in manifest if not dataset.is_valid]
     alike = defaultdict(list)
     for dataset in filter(lambda entry: entry.is_valid, manifest):
-        source = sources.of(dataset.kind)
-        scan = id(source) if isinstance(source, SharedSource) else dataset.name
-        alike[scan, repr(rule_book.of(dataset))].append(dataset)
-    rows = [row for group in run_concurrently(spark, promote, alike.values()) for row in group]
-    rows += [_unloaded(dataset, "bad_entry") for dataset in manifest if not dataset.is_valid]
+        source, rules = sources.of(dataset.kind), rule_book.of(dataset)
+        if not isinstance(source, SharedSource):
+            alike[dataset.name].append(dataset)
+            continue
+        try:
+            # Planning alone shows whether the rules make sense for the source.
+            rules.judge(source.table)
+            alike[id(source), repr(replace(rules, require={}))].append(dataset)
+        except Exception as error:
+            rows.append(_failed(dataset, error))
+    rows += [row for group in run_concurrently(spark, promote, alike.values()) for row in group]
     return stamp_load_date(small_frame(spark, sorted(rows), ACCOUNT_SCHEMA), day)
 
 
-def _account(dataset: Dataset, n_source: int, n_rejected: int, n_rows: int) -> tuple:
-    counts = (n_source, n_rejected, n_source - n_rejected - n_rows, n_rows)
-    return (dataset.name, dataset.table_name, "loaded" if n_source else "no_source", *counts, None)
+def rejects_of(table_name: str) -> str:
+    """The table of the rows that a trusted table's rules turned away."""
+    return f"{table_name}_rejects"
+
+
+def _promote(
+    raw: DataFrame, datasets: Sequence[Dataset], book: RuleBook, warehouse: Warehouse, day: date
+) -> list[tuple]:
+    """Judge, route and count the rows of datasets whose rules differ only in their conditions."""
+    table, is_rejected = F.col(TABLE), F.isnotnull(BROKEN_RULES)
+    by_table = {dataset.stored_name: dataset for dataset in datasets}
+    broken = (
+        F.when(table == name, book.of(dataset).broken()) for name, dataset in by_table.items()
+    )
+    judged = book.of(datasets[0]).judge(raw, [TABLE], F.coalesce(*broken))
+
+    def totals(count: Column) -> Column:
+        return F.array(*(F.zeroifnull(F.sum(F.when(table == name, count))) for name in by_table))
+
+    counted, n_source = Observation(), F.col(N_SOURCE_ROWS)
+    routed = (
+        judged.observe(
+            counted,
+            totals(n_source).alias("source"),
+            totals(F.when(is_rejected, n_source)).alias("rejected"),
+            totals(
+                F.when(~is_rejected, n_source - F.col(IS_TRUSTED).cast("int"))
+            ).alias("superseded"),
+        )
+        .where(is_rejected | F.col(IS_TRUSTED))
+        .withColumn(
+            TABLE, F.when(is_rejected, F.concat(table, F.lit(rejects_of("")))).otherwise(table)
+        )
+        .drop(N_SOURCE_ROWS, IS_TRUSTED)
+    )
+    n_rows = warehouse.replace_day(routed, day, [*by_table, *map(rejects_of, by_table)])
+    counts = zip(*(counted.get[kind] for kind in ("source", "rejected", "superseded")))
+    return [
+        (
+            each.name,
+            each.table_name,
+            "loaded" if own[0] else "no_source",
+            *own,
+            n_rows.get(name, 0),
+            None,
+        )
+        for (name, each), own in zip(by_table.items(), counts)
+    ]
+
+
+def _failed(dataset: Dataset, error: Exception) -> tuple:
+    log.error("could not apply the rules of %s: %s", dataset.job_id, error_text(error))
+    return _unloaded(dataset, "failed", error_text(error))
 
 
 def _unloaded(dataset: Dataset, outcome: str, error: str | None = None) -> tuple:

@@ -14,6 +14,8 @@ from daylake.operators.keyed import earliest_per_key, latest_per_key
 from daylake.schemas import EVENT_FIELDS, LOAD_DATE, SOURCE_FILE
 
 BROKEN_RULES = "broken_rules"
+N_SOURCE_ROWS = "_n_source_rows"
+IS_TRUSTED = "_is_trusted"
 
 
 @dataclass(frozen=True)
@@ -41,21 +43,44 @@ class Rules:
         require = {**self.require, **changes.pop("require", {})}
         return replace(self, columns=columns, require=require, **changes)
 
-    def apply(self, raw: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-        """The trusted rows, and the rejected ones with the names of their ``broken_rules``.
-
-        Records are told apart within ``scope``, so that several datasets can share one pass.
+    def broken(self) -> Column:
+        """The names of the conditions that a row does not meet; null if it meets them all."""
+        if missing := [name for name, test in self.require.items() if test is None]:
+            raise ValueError(f"there is no condition for the rule {', '.join(missing)}")
+        names = [F.when(F.expr(test), None).otherwise(name) for name, test in self.require.items()]
+        return empty_to_null(F.concat_ws(",", *names))
+
+    def judge(
+        self, raw: DataFrame, scope: Sequence[str] = (), broken: Column | None = None
+    ) -> DataFrame:
+        """In one pass, every rejected row and the kept row of every record.
+
+        Rejected rows have ``broken_rules``. Two helper columns say whether a row is trusted and how
+        many source rows it stands for. Several datasets can share the pass: their records are told
+        apart within ``scope``, and ``broken`` may stand in for :meth:`broken`.
         """
         rows = self.prepare(raw) if self.prepare else raw
         for name, expression in self.columns.items():
             rows = rows.withColumn(name, F.expr(expression))
-        broken = [F.when(F.expr(test), None).otherwise(name) for name, test in self.require.items()]
-        rows = rows.withColumn(BROKEN_RULES, empty_to_null(F.concat_ws(",", *broken)))
-        accepted = rows.where(F.col(BROKEN_RULES).isNull()).drop(BROKEN_RULES)
+        rows = rows.withColumn(BROKEN_RULES, self.broken() if broken is None else broken)
         if self.key:
+            # A rejected row is a group of its own, so that it passes through.
+            alone = F.when(F.isnotnull(BROKEN_RULES), F.monotonically_increasing_id())
             pick = earliest_per_key if self.keep_first else latest_per_key
-            accepted = pick(accepted, [*scope, *self.key], self.order)
-        return accepted.where(self.publish_if), rows.where(F.col(BROKEN_RULES).isNotNull())
+            keys, count = [*scope, *self.key, "_alone"], F.count("*").alias(N_SOURCE_ROWS)
+            rows = pick(rows.withColumn("_alone", alone), keys, self.order, count).drop("_alone")
+        else:
+            rows = rows.withColumn(N_SOURCE_ROWS, F.lit(1))
+        is_trusted = F.when(F.isnull(BROKEN_RULES), F.expr(self.publish_if)).eqNullSafe(True)
+        return rows.withColumn(IS_TRUSTED, is_trusted)
+
+    def apply(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The trusted rows, and the rejected ones with the names of their ``broken_rules``."""
+        helpers = N_SOURCE_ROWS, IS_TRUSTED
+        rejected = replace(self, key=()).judge(raw).where(F.isnotnull(BROKEN_RULES))
+        return self.judge(raw).where(IS_TRUSTED).drop(BROKEN_RULES, *helpers), rejected.drop(
+            *helpers
+        )
 
 
 def _prepare_events(raw: DataFrame) -> DataFrame:

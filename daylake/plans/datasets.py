@@ -1,8 +1,6 @@
 """Plans over the ``manifests`` and their datasets: apps' events and document collections."""
 
-import json
 import logging
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +9,18 @@ from daylake.functions import dates
 from daylake.jobs import manifest_loads, snapshots, trusted
 from daylake.operators import job_health
 from daylake.operators.documents import DOCUMENT, VERSION_SCHEMA
-from daylake.operators.rules import DOCUMENT_RULES, EVENT_RULES
 from daylake.plans.inputs import REPROCESS_FROM, RUN_DATE, new_warehouse, step_logs, table
 from daylake.runtime import new_folder
 from daylake.schemas import LOAD_DATE
 from daylake.sources import folders
 from daylake.sources.datasets import SharedSource, Sources
-from daylake.sources.manifest import DOCUMENT_KIND, ManifestError, parse_manifest, read_manifest
+from daylake.sources.manifest import (
+    DOCUMENT_KIND,
+    NUMBER_SIGN,
+    ManifestError,
+    parse_manifest,
+    read_manifest,
+)
 from daylake.sources.warehouse import TABLE
 
 REPROCESS_UNTIL = "23/01/2022"
@@ -52,17 +55,11 @@ def load_datasets_stop_on_failure(
 def apply_trusted_rules(
     spark: SparkSession, data_dir: str, env: str = "prd", run_date: str = RUN_DATE
 ) -> DataFrame:
-    """Where each dataset's rows go under its job's rules; see ``job_rules.json``."""
-    job_rules = json.loads(resources.files(__package__).joinpath("job_rules.json").read_text())
+    """Where each dataset's rows go under the conditions that ``trusted_rules`` has for its job."""
+    manifest_path, sources = _manifest_file(spark, data_dir, env), _sources(spark, data_dir)
+    rule_book = trusted.RuleBook.from_table(table(spark, data_dir, "trusted_rules"))
     return trusted.promote_datasets(
-        spark,
-        env,
-        run_date,
-        _manifest_file(spark, data_dir, env),
-        _sources(spark, data_dir),
-        trusted.RuleBook(job_rules, {DOCUMENT_KIND: DOCUMENT_RULES}, default=EVENT_RULES),
-        trusted=new_warehouse(spark),
-        rejects=new_warehouse(spark),
+        spark, env, run_date, manifest_path, sources, rule_book, new_warehouse(spark)
     )
 
 
@@ -74,7 +71,8 @@ def load_document_snapshots(
     manifest_path = _manifest_file(spark, data_dir, env)
     snapshots.load_snapshots(versions, env, run_date, manifest_path, warehouse)
     stored = warehouse.read_all(spark, VERSION_SCHEMA)
-    return stored.select(*DOCUMENT, TABLE, "version_id", "body", LOAD_DATE)
+    table_name = F.regexp_replace(TABLE, f"{NUMBER_SIGN}[0-9]+$", "").alias(TABLE)
+    return stored.select(*DOCUMENT, table_name, "version_id", "body", LOAD_DATE)
 
 
 def reprocess_document_snapshots(

@@ -1,6 +1,8 @@
 """The dataset manifest: a small JSON file of ``name: [job id, schedule, kind]``."""
 
 import json
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,8 @@ from daylake.sources.config import for_environment
 # The kind, compared exactly, of the datasets that come from the document store.
 DOCUMENT_KIND = "Mongo"
 
+NUMBER_SIGN = "~"
+
 
 class ManifestError(ValueError):
     """The manifest is missing, or it is not a JSON object."""
@@ -25,27 +29,40 @@ class Dataset:
     schedule: str | None
     kind: str | None
     is_valid: bool = True
+    n_namesakes: int = 0
+    """How many earlier datasets have the same ``table_name``."""
 
     @property
     def table_name(self) -> str | None:
         """The trusted table, which is also the name of the dataset's job in the step logs."""
         return None if self.job_id is None else f"{self.job_id}_{self.name}_trusted"
 
+    @property
+    def stored_name(self) -> str | None:
+        """The table's name in a warehouse, where datasets of one ``table_name`` are numbered."""
+        if self.n_namesakes:
+            return f"{self.table_name}{NUMBER_SIGN}{self.n_namesakes + 1}"
+        return self.table_name
+
 
-def read_manifest(spark: SparkSession, path: str, env: str) -> list[Dataset]:
-    """The datasets in an environment's manifest file, in order of name."""
+def read_manifest(
+    spark: SparkSession, path: str, env: str, names: Collection[str] | None = None
+) -> list[Dataset]:
+    """The datasets in an environment's manifest file, or the named ones, in order of name."""
     path = for_environment(path, env)
     if not folders.exists(spark, path):
         raise ManifestError(f"there is no manifest at {path}")
-    return parse_manifest(folders.read_text(spark, path))
+    datasets = parse_manifest(folders.read_text(spark, path))
+    if unknown := set(names or ()) - {dataset.name for dataset in datasets}:
+        raise ManifestError(f"{path} has no dataset {', '.join(sorted(unknown))}")
+    return [dataset for dataset in datasets if names is None or dataset.name in names]
 
 
 def parse_manifest(text: str) -> list[Dataset]:
     """The datasets in a manifest. A repeated name keeps its last entry; numbers count as text.
 
-    An entry is valid if it is an array of three or more values, has a job id and does not share
-    its table with an earlier name. Invalid entries are returned too, so that one bad line is
-    reported and does not hold up the other datasets.
+    An entry is valid if it is an array of three or more values and has a job id. Invalid entries
+    are returned too, so that one bad line is reported and does not hold up the other datasets.
     """
     try:
         entries = json.loads(text, parse_int=str, parse_float=str, parse_constant=_refuse)
@@ -53,9 +70,11 @@ def parse_manifest(text: str) -> list[Dataset]:
         raise ManifestError(f"the manifest is not JSON: {error}") from error
     if not isinstance(entries, dict):
         raise ManifestError("the manifest is not a JSON object")
-    datasets = [_dataset(name, entries[name]) for name in sorted(entries)]
-    owners = {dataset.table_name: dataset for dataset in reversed(datasets) if dataset.is_valid}
-    return [replace(each, is_valid=owners.get(each.table_name) is each) for each in datasets]
+    datasets, taken = [], Counter()
+    for dataset in (_dataset(name, entries[name]) for name in sorted(entries)):
+        datasets.append(replace(dataset, n_namesakes=taken[dataset.table_name]))
+        taken[dataset.table_name] += dataset.is_valid
+    return datasets
 
 
 def _dataset(name: str, entry: object) -> Dataset:

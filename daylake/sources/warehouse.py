@@ -1,6 +1,7 @@
 """Sinks for rows that belong to many tables, each row naming its own in ``table_name``."""
 
 import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -36,8 +37,13 @@ class Warehouse:
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace the load dates present in ``rows``, in the tables that ``table_name`` names."""
+        self.rebuild_days(rows, names=(), days=())
+
+    def rebuild_days(self, rows: DataFrame, names: Iterable[str], days: Sequence[date]) -> None:
+        """Like :meth:`overwrite_days`, but these days of these tables keep no old rows."""
+        wanted = [f"{self.path(name)}/{LOAD_DATE}={day}" for name in names for day in days]
         tables.finish_rewrites(rows.sparkSession, self.root, in_subfolders=True)
-        tables.overwrite_partitions(rows, self.root, (TABLE, LOAD_DATE))
+        tables.rebuild_partitions(rows, self.root, wanted, (TABLE, LOAD_DATE))
 
     def read_all(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
         """``table_name``, the load date and the given columns of all tables together."""
@@ -46,11 +52,17 @@ class Warehouse:
             columns.add(field)
         return tables.read_table(spark, self.root, columns)
 
-    def replace_day(self, rows: DataFrame, day: date) -> dict[str, int]:
-        """Stamp ``rows`` and replace that day; count the rows back in each table written."""
+    def replace_day(
+        self, rows: DataFrame, day: date, rebuilt: Iterable[str] = ()
+    ) -> dict[str, int]:
+        """Stamp ``rows`` and replace that day; count the rows back in each table written.
+
+        The ``rebuilt`` tables lose the day's old rows even if they get no new ones.
+        """
         written = Observation()
         stamped = stamp_load_date(rows, day)
-        self.overwrite_days(stamped.observe(written, F.collect_set(TABLE).alias("names")))
+        observed = stamped.observe(written, F.collect_set(TABLE).alias("names"))
+        self.rebuild_days(observed, rebuilt, [day])
         paths = [f"{self.path(name)}/{LOAD_DATE}={day}" for name in written.get["names"]]
         if not paths:
             return {}

@@ -3,21 +3,24 @@
 import json
 from datetime import date, datetime
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from daylake.jobs import daily_loads, manifest_loads, snapshots, trusted
 from daylake.operators.documents import VERSION_SCHEMA
 from daylake.operators.rules import INVOICE_RULES
-from daylake.plans import datasets, datasets_sql, invoices, invoices_sql
+from daylake.plans import datasets, invoices, invoices_sql
 from daylake.runtime import small_frame
 from daylake.schemas import LOAD_DATE
 from daylake.sources.datasets import SeparateSource, SharedSource, Sources
 from daylake.sources.manifest import Dataset, ManifestError, parse_manifest, read_manifest
 from daylake.sources.warehouse import Warehouse
+from tests.odd_tables import write_tables
 from tests.support import files_under, rows, run_sql, write_files
 
 FRIDAY, SATURDAY = date(2022, 1, 7), date(2022, 1, 8)
+SOURCE_TABLES = [("app_events", "app_id"), ("document_versions", "collection_name")]
 
 
 @pytest.fixture
@@ -57,10 +60,48 @@ def test_manifest_entries():
     ]
 
 
-def test_two_datasets_cannot_overwrite_one_table():
-    first, second = parse_manifest('{"b_c": ["a", "", ""], "c": ["a_b", "", ""]}')
-    assert first.table_name == second.table_name
-    assert (first.is_valid, second.is_valid) == (True, False)
+def test_datasets_of_one_table_name_load_into_separate_tables(spark, tmp_path):
+    manifest = '{"b_c": ["a", "", "Mongo"], "c": ["a_b", "", "Mongo"]}'
+    written = datetime(2022, 1, 1)
+    versions = [(n, name, n, written, written, "{}") for n, name in enumerate(["b_c", "c", "c"])]
+    exported = {"manifests": [("prd", manifest), ("dev", manifest)], "document_versions": versions}
+    data_dir = write_tables(tmp_path, exported)
+    for plan in (datasets.load_datasets, datasets.load_datasets_stop_on_failure):
+        assert rows(plan(spark, data_dir), "name", "table_name", "outcome", "n_rows") == [
+            ("b_c", "a_b_c_trusted", "loaded", 1),
+            ("c", "a_b_c_trusted", "loaded", 2),
+        ]
+    stored = rows(datasets.load_document_snapshots(spark, data_dir), "document_id", "table_name")
+    assert stored == [(n, "a_b_c_trusted") for n in range(3)]
+
+
+def test_one_dataset_can_be_loaded_by_name(spark, manifest_of, sources, warehouse):
+    job = (spark, "dev", FRIDAY, manifest_of("abc"), sources, warehouse)
+    assert rows(manifest_loads.load_datasets(*job, names=["b"]), "name", "n_rows") == [("b", 2)]
+    assert all("B_b_trusted" in name for name in files_under(warehouse.root, "*.parquet"))
+    with pytest.raises(ManifestError, match="no dataset typo"):
+        manifest_loads.load_datasets(*job, names=["typo"])
+
+
+def test_a_shared_source_is_scanned_once(spark, manifest_of, sources, warehouse, tmp_path):
+    n_read, table = spark.sparkContext.accumulator(0), sources.default.table
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    counted = Sources(SharedSource(table.mapInArrow(counting, table.schema), "dataset"))
+    job = (spark, "dev", FRIDAY, manifest_of("abcdef"), counted)
+    manifest_loads.load_until_failure(*job, warehouse, f"{tmp_path}/progress")
+    assert n_read.value == table.count()
+    rules = {job_id: {"require": {job_id: f"n > {n}"}} for n, job_id in enumerate("ABC")}
+    report = trusted.promote_datasets(*job, trusted.RuleBook(rules), warehouse)
+    assert n_read.value == 2 * table.count()
+    assert rows(report, "name", "n_rejected", "n_rows")[:3] == [
+        ("a", 0, 2), ("b", 1, 1), ("c", 2, 0)
+    ]
+    assert spark.read.parquet(warehouse.path("C_c_trusted")).isEmpty()
 
 
 def test_bad_manifests_and_environments_are_refused(spark, manifest_of):
@@ -135,8 +176,13 @@ def test_reprocessing_snapshots_replaces_only_its_range(spark, warehouse):
     stored = rows(spark.read.parquet(warehouse.path("c_trusted")), LOAD_DATE, "body")
     assert [body for _, body in stored] == ["v1", "v2", "v1"]
 
+    with_deletion = small_frame(spark, [first, (*late[:-1], None)], VERSION_SCHEMA)
+    snapshots.reprocess_snapshots(with_deletion, "6/1/2022", "7/1/2022", warehouse)
+    stored = rows(spark.read.parquet(warehouse.path("c_trusted")), LOAD_DATE)
+    assert stored == [(date(2022, 1, 6),), (SATURDAY,)]
+
 
-def test_each_job_gets_its_own_rules(spark, manifest_of, sources, warehouse, tmp_path):
+def test_each_job_gets_its_own_rules(spark, manifest_of, sources, warehouse):
     rule_book = trusted.RuleBook(
         {
             "A": {"columns": {"twice": "2 * n"}, "require": {"is_large": "twice > 2"}},
@@ -144,10 +190,8 @@ def test_each_job_gets_its_own_rules(spark, manifest_of, sources, warehouse, tmp
             "C": {"require": {"typo": "no_such_column > 0"}},
         }
     )
-    rejects, manifest = Warehouse(f"{tmp_path}/rejects"), manifest_of("abcdm", m="Mongo")
-    report = trusted.promote_datasets(
-        spark, "dev", FRIDAY, manifest, sources, rule_book, warehouse, rejects
-    )
+    manifest = manifest_of("abcdm", m="Mongo")
+    report = trusted.promote_datasets(spark, "dev", FRIDAY, manifest, sources, rule_book, warehouse)
     assert rows(report, "name", "outcome", "n_source", "n_rejected", "n_superseded", "n_rows") == [
         ("a", "loaded", 2, 1, 0, 1),
         ("b", "loaded", 2, 0, 1, 1),
@@ -156,15 +200,33 @@ def test_each_job_gets_its_own_rules(spark, manifest_of, sources, warehouse, tmp
         ("m", "loaded", 1, 0, 0, 1),
     ]
     assert rows(spark.read.parquet(warehouse.path("A_a_trusted")), "twice") == [(4,)]
-    rejected = spark.read.parquet(rejects.path("A_a_trusted"))
+    rejected = spark.read.parquet(warehouse.path(trusted.rejects_of("A_a_trusted")))
     assert rows(rejected, "n", "broken_rules") == [(1, "is_large")]
 
 
 def test_the_rules_plan_accounts_for_every_source_row(spark, any_data_dir):
-    sql = f"SELECT name, outcome, n_rows FROM ({datasets_sql.DATASET_LOADS}) ORDER BY name"
-    report = datasets.apply_trusted_rules(spark, any_data_dir)
-    assert rows(report, "name", "outcome", "n_source") == run_sql(sql, any_data_dir)[1]
-    assert report.where("n_superseded < 0").isEmpty()
+    def query(sql: str) -> list[tuple]:
+        return run_sql(sql, any_data_dir)[1]
+
+    def account(dataset: Dataset) -> tuple:
+        if not dataset.is_valid:
+            return dataset.name, "bad_entry", 0, 0, 0, 0
+        tests = [f"({test})" for job_id, _, test in rules if job_id == dataset.job_id]
+        table, key = SOURCE_TABLES[dataset.kind == "Mongo"]
+        passing = f"count(*) FILTER ({' AND '.join(['true', *tests])})"
+        try:
+            ((n, n_good),) = query(
+                f"SELECT count(*), {passing} FROM {table} WHERE {key} = '{dataset.name}'"
+            )
+        except (duckdb.ParserException, duckdb.BinderException):
+            return dataset.name, "failed", 0, 0, 0, 0
+        return dataset.name, "loaded" if n else "no_source", n, n - n_good, 0, n_good
+
+    rules, manifests = query("FROM trusted_rules"), dict(query("FROM manifests"))
+    report = datasets.apply_trusted_rules(spark, any_data_dir).drop(
+        "table_name", "error", LOAD_DATE
+    )
+    assert rows(report) == list(map(account, parse_manifest(manifests.get("prd", "{}"))))
 
 
 def test_one_raw_day_becomes_trusted_invoices(spark, tmp_path):

@@ -195,3 +195,12 @@ def test_each_table_of_a_warehouse_can_be_read_on_its_own(spark, tmp_path):
     for name in names:
         assert rows(tables.read_table(spark, warehouse.path(name), SCHEMA)) == [(name, FRIDAY)]
     assert [path.name for path in tmp_path.iterdir()] == ["warehouse"]
+
+
+def test_a_reloaded_date_leaves_no_rows_under_business_dates_that_it_no_longer_has(spark, tmp_path):
+    schema = f"event_time string, {LOAD_DATE} date"
+    first = [("2022-01-01 12:00:00", FRIDAY), (None, FRIDAY), ("2022-01-01 12:00:00", SATURDAY)]
+    for events in (first, [("2022-01-07 12:00:00", FRIDAY)]):
+        layout.file_by_business_date(small_frame(spark, events, schema), str(tmp_path))
+    stored = rows(spark.read.parquet(str(tmp_path)), LOAD_DATE, "business_date")
+    assert stored == [(FRIDAY, FRIDAY), (SATURDAY, date(2022, 1, 1))]
