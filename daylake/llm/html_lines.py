@@ -18,7 +18,9 @@ UNSEEN = _names(
 RUNNING_TEXT = _names("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th")
 GROUPING = _names("dl figure hgroup ol table tbody tfoot thead tr ul")
 FURNITURE = _names("aside dialog footer form header menu nav")
-CONTAINERS = FURNITURE | _names("address article body center details div fieldset html main section")
+CONTAINERS = FURNITURE | _names(
+    "address article body center details div fieldset html main section td"
+)
 BLOCKS = RUNNING_TEXT | GROUPING | CONTAINERS | _names("hr summary")
 
 # For elements whose end tag is optional: the open elements that the start of one ends.
@@ -70,10 +72,9 @@ class Element:
     has_main: bool = False
 
     @property
-    def prominence(self) -> int:
-        """A factor on the element's text when it competes for being the article."""
-        titled = (self.article or self).has_headline
-        return (3 if self.article else 1) * (3 if titled else 1)
+    def n_lines(self) -> int:
+        """How many lines the element holds."""
+        return self.end_line - self.first_line
 
     @property
     def is_named(self) -> bool:
@@ -98,6 +99,10 @@ class Line:
     link_chars: int
     block: Element
     container: Element
+    """The nearest container that holds other lines too."""
+    wrapper: Element | None = None
+    """The outermost container that holds this line alone, as when paragraphs are divs."""
+    is_headline: bool = False
 
     @property
     def is_furniture(self) -> bool:
@@ -105,9 +110,9 @@ class Line:
         return self.block.is_furniture
 
     @property
-    def is_headline(self) -> bool:
-        """Whether it is a top-level heading."""
-        return self.block.tag == "h1"
+    def series(self) -> tuple:
+        """What the paragraphs of one text have in common: their container and their wrapping."""
+        return self.container, self.wrapper and (self.wrapper.tag, self.wrapper.classes)
 
     @property
     def is_running_text(self) -> bool:
@@ -145,12 +150,15 @@ class _LineParser(HTMLParser):
         self._parts: list[str] = []
         self._n_tags = self._link_chars = 0
         self._after_break = False
+        self._title = ""
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS or tag == "br" and self._after_break:
             self._end_line()
         if tag in BLOCKS:
-            while (open_block := self._open[-1].block.tag) == "p" or open_block in ENDS.get(tag, ()):
+            while (
+                open_block := self._open[-1].block.tag
+            ) == "p" or open_block in ENDS.get(tag, ()):
                 self._close_through(open_block)
         self._n_tags += 1
         if tag == "br":
@@ -168,7 +176,9 @@ class _LineParser(HTMLParser):
 
     def handle_data(self, data):
         element = self._open[-1]
-        if not element.is_unseen:
+        if element.tag == "title" and not self._title:
+            self._title = " ".join(data.split())
+        elif not element.is_unseen:
             self._parts.append(data)
             self._after_break &= data.isspace()
             if element.is_link:
@@ -191,6 +201,19 @@ class _LineParser(HTMLParser):
             is_wrapper = block.has_main or block.has_headline and is_most
             around = block.parent.block
             block.is_furniture = around.is_furniture or block.is_furniture and not is_wrapper
+        for line in self.lines:
+            while line.container.parent and line.container.n_lines == 1:
+                line.wrapper, line.container = line.container, line.container.parent.container
+        if headlines := [line for line in self.lines if self._headline_rank(line)]:
+            max(headlines, key=self._headline_rank).is_headline = True
+
+    def _headline_rank(self, line: Line) -> float:
+        """A heading is the likelier headline the more of the page's title it repeats."""
+        if line.is_furniture or line.block.tag not in ("h1", "h2", "h3"):
+            return 0
+        is_top = line.block.tag == "h1"
+        repeated = len(line.text) / len(self._title) if line.text in self._title else 0
+        return is_top / 10 + repeated if is_top or repeated > 0.3 else 0
 
     def _push(self, tag: str, attrs: dict[str, str | None]) -> None:
         parent = self._open[-1]
@@ -199,8 +222,6 @@ class _LineParser(HTMLParser):
         element.article = element if is_article else parent.article
         element.block = element if tag in BLOCKS else parent.block
         element.container = element if tag in CONTAINERS else parent.container
-        if tag in RUNNING_TEXT and parent.block.tag == "td" and not parent.article:
-            element.container = parent.block
         element.is_link = parent.is_link or tag == "a" and "href" in attrs
         element.is_furniture = _is_furniture(tag, attrs, parent.article is not None)
         element.is_unseen = parent.is_unseen or tag in UNSEEN or _is_hidden(attrs)
@@ -249,4 +270,6 @@ def _is_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> b
 
 
 def _is_hidden(attrs: dict[str, str | None]) -> bool:
-    return "hidden" in attrs or "style" in attrs and bool(_HIDING_STYLE.search(attrs["style"] or ""))
+    return "hidden" in attrs or "style" in attrs and bool(
+        _HIDING_STYLE.search(attrs["style"] or "")
+    )

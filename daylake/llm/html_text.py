@@ -8,6 +8,7 @@ region is then fitted to the element that holds it, so that a short first or las
 and a wordy neighbour does not.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,6 +21,12 @@ from daylake.llm.html_lines import Element, Line, parse_lines
 
 SIGMA = 1.0
 
+# How much more text counts inside an article element, and right below the headline. The latter
+# fades with the characters in between, which sets an article apart from the comments after it.
+_ARTICLE_WEIGHT = 3
+_HEADLINE_WEIGHT = 10
+_HEADLINE_REACH = 150
+
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", sigma: float = SIGMA) -> DataFrame:
     """Add ``text`` and ``n_chars`` to every row, replacing input columns of those names.
@@ -72,44 +79,61 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _main_region(lines: list[Line], is_content: list[bool]) -> list[Line]:
-    strength: Counter[Element] = Counter()
+    core = _strongest(lines, is_content)
+    if article := core.block.article:
+        region = [line for line in lines if line.block.article is article]
+    else:
+        own = [n for n, line in enumerate(lines) if _belongs(line, is_content[n], core)]
+        first = _grow(lines, is_content, own[0], -1, core.container)
+        region = lines[first : _grow(lines, is_content, own[-1], 1, core.container) + 1]
+    return [line for line in region if not _interrupts(line, core)]
+
+
+def _strongest(lines: list[Line], is_content: list[bool]) -> Line:
+    """The first line of the series that has the most text in content regions."""
+    strength, weights, firsts = Counter(), {}, {}
+    since_headline = math.inf
     for line, chosen in zip(lines, is_content):
-        if chosen and line.prose_chars:
-            strength[line.container] += line.prose_chars
-    core = max(strength, key=lambda element: strength[element] * element.prominence)
-    holder = core.article or core
-    inside = [n for n, line in enumerate(lines) if holder.holds(n) and not line.is_furniture]
-    if not core.article:
-        # Nothing marks the article's edges, so lines there have to earn their place.
-        inside = [n for n in inside if _belongs(lines[n], is_content[n], core)] or inside
-    first, last = (
-        _grow(lines, is_content, edge, step, holder)
-        for edge, step in ((inside[0], -1), (inside[-1], 1))
-    )
-    return [line for line in lines[first : last + 1] if not (line.is_furniture or line.is_links)]
-
-
-def _belongs(line: Line, is_content: bool, core: Element) -> bool:
-    if line.container is core:
-        return not line.is_links and (is_content or line.is_running_text)
-    return line.is_headline
+        if line.prose_chars:
+            if line.series not in firsts:
+                nearness = _HEADLINE_WEIGHT * math.exp(-since_headline / _HEADLINE_REACH)
+                weights[line.series] = (1 + nearness) * (
+                    _ARTICLE_WEIGHT if line.block.article else 1
+                )
+                firsts[line.series] = line
+            strength[line.series] += chosen * line.prose_chars * weights[line.series]
+        since_headline = 0 if line.is_headline else since_headline + line.prose_chars
+    return firsts[max(strength, key=strength.get)]
+
+
+def _belongs(line: Line, is_content: bool, core: Line) -> bool:
+    """Whether the line may be the first or the last of an article whose edges nothing marks."""
+    if line.container is not core.container or not line.prose_chars:
+        return False
+    if line.wrapper:
+        return line.series == core.series
+    return line.is_running_text or is_content or not core.is_running_text
+
+
+def _interrupts(line: Line, core: Line) -> bool:
+    """Whether the line is furniture, links or a box of its own kind among the paragraphs."""
+    is_box = line.wrapper and line.wrapper.classes and not line.is_running_text
+    return bool(line.is_furniture or line.is_links or is_box and line.series[1] != core.series[1])
 
 
 def _grow(lines: list[Line], is_content: list[bool], edge: int, step: int, holder: Element) -> int:
     """Move an edge of the region over the headline and over further parts of a split article."""
-    if holder.article or not holder.parent:
-        return edge
     at, unbroken = edge + step, True
-    while 0 <= at < len(lines) and not (step < 0 and lines[edge].is_headline):
+    while holder.parent and 0 <= at < len(lines) and not (step < 0 and lines[edge].is_headline):
         line = lines[at]
         if line.is_furniture or line.is_links:
             unbroken = False
         elif line.is_headline and step < 0 and (unbroken or holder.parent.holds(at)):
             edge = at
-        elif line.container is holder.parent and line.is_running_text and unbroken:
-            edge = at
+        elif line.series == (holder.parent, None) and line.is_running_text and unbroken:
+            edge = at if is_content[at] else edge
         elif line.container.is_twin_of(holder) and (is_content[at] or line.is_running_text):
-            edge = at if unbroken or holder.is_named else edge
+            edge = at if holder.is_named or unbroken and not holder.has_headline else edge
         else:
             unbroken = False
         at += step

@@ -38,6 +38,12 @@ LAYOUTS = {
         </div><div class="x1">{"".join(P[3:])}</div></div><div class="x2"><p>{NOISE}</p></div>""",
     "wrapped paragraphs": f"<div>{LINKS}</div><div>{H1}<div>{'</div><div>'.join(P)}</div></div>",
     "divs as paragraphs": f"{LINKS}<div>{H1}<div>{'</div><div>'.join(PARAGRAPHS)}</div></div>{LINKS}",
+    "meaningless classes": f"""<title>{TITLE} - Site</title><div class="q"><h1>Site</h1>{LINKS}</div>
+        <div class="w">{NOISE}</div><div class="e"><div class="r"><h2>{TITLE}</h2></div><div class="t">
+        {"".join(P[:2])}<div class="y">{NOISE}</div>{"".join(P[2:])}</div><div class="u">
+        {f'<div class="i"><p>{NOISE * 4}</p></div>' * 6}</div></div><div class="o">{NOISE}</div>""",
+    "line breaks in a cell": f"""<table><tr><td>{NOISE}<td>{H1}{"<br><br>".join(PARAGRAPHS)}
+        <td>{NOISE}<br><br>{NOISE}</table>""",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{H1}{BODY}</div></form>",
     "interrupted": f"""<article>{H1}{P[0]}<script>x="</p><p>{NOISE}"</script>{P[1]}<!-- {NOISE} -->
         <div hidden>{NOISE}</div>{P[2]}<form><p>{NOISE}</p></form>{"".join(P[3:])}{LINKS}</article>""",
@@ -100,6 +106,8 @@ def test_odd_rows_and_no_rows(spark, cluttered_docs, empty_dir):
     found = extract_main_text(pages)
     assert found.columns == pages.columns
     assert rows(found, "doc_id", "html") == rows(pages, "doc_id", "html")
-    for page, text, n_chars in rows(found.where("doc_id IS DISTINCT FROM 7"), "html", "text", "n_chars"):
+    for page, text, n_chars in rows(
+        found.where("doc_id IS DISTINCT FROM 7"), "html", "text", "n_chars"
+    ):
         assert (text, n_chars) == ((page or "").strip(), len(text))
     assert plans.page_texts(spark, empty_dir).isEmpty()
