@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daylake.functions import dates, json_schema, json_text, variants
 from daylake.functions.text import matches, without_byte_order_mark
@@ -38,6 +39,12 @@ def census(files: DataFrame, keys: Sequence[str], name: str, infer: bool = True)
     )
 
 
+def infer_schema(files: DataFrame) -> StructType:
+    """The schema that holds every member of every record in the well-formed files."""
+    unnamed = files.select("body", F.lit(None).cast("string").alias("name"))
+    return json_schema.record_schema(census(unnamed, [], "name").first().inferred)
+
+
 def is_suspect(name: str, counted: Sequence[Row]) -> Column:
     """Whether a file has the name of one that a :func:`census` found malformed."""
     return F.col(name).isin([each for found in counted for each in found.malformed])
