@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the text of one batch of rows. They run inside tasks."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,8 @@ import xxhash
 
 SLICE_BYTES = 4 * 1024 * 1024
 
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Words(NamedTuple):
     """The words of several texts, dictionary-encoded."""
@@ -33,6 +35,18 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield rows
 
 
+def gathered(parts: Iterable, size_of: Callable, least: int) -> Iterator[list]:
+    """Runs of parts whose sizes add up to ``least``, and a last run of what is left."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        if (size := size + size_of(part)) >= least:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def split_words(texts: pa.Array, lower: bool) -> Words:
     """Split at ASCII white space, optionally lower-casing A to Z. Null has no words."""
     texts = texts.fill_null("")
@@ -41,7 +55,12 @@ def split_words(texts: pa.Array, lower: bool) -> Words:
     is_word = pc.binary_length(parts).to_numpy() > 0
     encoded = (parts if is_word.all() else parts.filter(is_word)).dictionary_encode()
     counts = sum_by_run(is_word, lists.value_lengths().to_numpy(), np.int64)
-    return Words(encoded.dictionary.cast(pa.binary()).to_pylist(), encoded.indices.to_numpy(), counts)
+    return Words(as_bytes(encoded.dictionary), encoded.indices.to_numpy(), counts)
+
+
+def as_bytes(texts: pa.Array) -> list[bytes]:
+    """Each text's bytes, and none for null. By way of NumPy this is many times faster."""
+    return np.asarray(texts.cast(pa.large_binary()).fill_null(b"")).tolist()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
@@ -79,7 +98,7 @@ def sum_by_run(values: np.ndarray, lengths: np.ndarray, dtype=None) -> np.ndarra
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values, with the constants of SplitMix64."""
-    mixed = values + np.uint64(0x9E3779B97F4A7C15)
+    mixed = values + _GOLDEN_RATIO
     mixed ^= mixed >> np.uint64(30)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(27)
@@ -92,9 +111,10 @@ def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of integer columns, which depends on their order."""
     hashes = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
-        hashes ^= column.astype(np.uint64, copy=False)
-        hashes = scramble(hashes)
-    return hashes
+        np.bitwise_xor(hashes, column, out=hashes, dtype=np.uint64, casting="unsafe")
+        hashes *= _GOLDEN_RATIO
+        hashes ^= hashes >> np.uint64(32)
+    return scramble(hashes)
 
 
 def narrowed(values: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Column expressions and join helpers that the corpus operators share."""
+"""Column expressions that the corpus operators share."""
 
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def text_or_empty(name: str) -> Column:
     """A text column in which null reads as the empty text."""
@@ -45,11 +43,6 @@ def ceil_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend + divisor - 1, F.lit(divisor))
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark stored rows of a few numbers for broadcast if they are few; more of them are shuffled."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
-
-
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names."""
     holder = unused_name(df, "record")

@@ -16,11 +16,23 @@ from pyarrow import fs
 from daylake.llm.arrays import hash_rows, narrowed, runs
 from daylake.workers import files
 
+ENTRIES_PER_SHARD = 1_000_000
+
 # What a reader keeps open: a process may hold only so many mappings, and only so many copies.
 _MAX_OPEN_SHARDS = 8192
 _MAX_COPIED_BYTES = 128 * 1024 * 1024
 
 
+def shards_for(n_entries: int, entries_per_shard: int = ENTRIES_PER_SHARD) -> int:
+    """Enough shards for the entries. It is a power of two, so neighbouring shards can be joined."""
+    return 1 << (max(n_entries - 1, 0) // entries_per_shard).bit_length()
+
+
+def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each hash. It never falls as the hash rises."""
+    return (keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
+
+
 @dataclass(frozen=True)
 class HashTable:
     """Where a table lies, in how many shards, and how many counts each hash has."""
@@ -29,10 +41,6 @@ class HashTable:
     n_shards: int
     width: int
 
-    def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        """The shard of each hash. It never falls as the hash rises."""
-        return (keys >> np.uint64(32)) * np.uint64(self.n_shards) >> np.uint64(32)
-
     def file(self, shard: int) -> str:
         """The location of a shard."""
         return f"{self.path}/shard-{shard:07d}.arrow"
@@ -46,7 +54,7 @@ class HashTable:
         example = np.zeros(len(codes.dictionary), np.int64)
         example[codes.indices.to_numpy()] = np.arange(len(keys))
         combinations = pa.FixedSizeListArray.from_arrays(
-            counts[:, example].T.astype(np.int64).ravel(), self.width
+            narrowed(counts[:, example].T).ravel(), self.width
         )
         encoded = pa.DictionaryArray.from_arrays(narrowed(codes.indices.to_numpy()), combinations)
         batch = pa.record_batch({"hash": keys, "counts": encoded})
@@ -68,7 +76,7 @@ class HashReader:
         """The counts of each hash, as ``width`` rows. A hash that is absent has zeros."""
         distinct, where = np.unique(keys, return_inverse=True)
         found = np.zeros((len(distinct), self._table.width), np.int64)
-        for shard, wanted in runs(self._table.shard_of(distinct)):
+        for shard, wanted in runs(shard_of(distinct, self._table.n_shards)):
             hashes, counts = self._shard(shard).columns
             if len(hashes):
                 stored = hashes.to_numpy()

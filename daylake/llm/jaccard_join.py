@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daylake.llm.arrays import runs, slices
-from daylake.llm.columns import broadcast_if_small, ceil_div
+from daylake.llm.columns import ceil_div
 from daylake.llm.components import connected_components, relabel
 from daylake.llm.parity_sketch import Similarity, hamming_distances
+from daylake.llm.stages import broadcast_if_small
 from daylake.operators.keyed import lookup
 from daylake.runtime import materialize
 

@@ -5,22 +5,24 @@ a column per n-gram: its first row is the model's number, and the others are the
 
 Counting takes one shuffle per order. Tasks add up equal grams and send them, in compressed blocks,
 to the shard that the hash of the whole gram names, so a frequent word or context overloads nobody.
-A shard is written as a sorted hash array and hands the next lower order its suffixes, as
-continuation counts, and its contexts, as counts of what follows them. Nothing is pruned.
+A shard hands the next lower order its suffixes, as continuation counts, and its contexts, as counts
+of what follows them. It is then written as a sorted hash array. Nothing is pruned.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from daylake.llm.arrays import hash_rows, narrowed, positions, run_starts, runs
-from daylake.llm.hash_arrays import HashReader, HashTable
+from daylake.llm.arrays import as_bytes, gathered, hash_rows, narrowed, positions, run_starts, runs
+from daylake.llm.hash_arrays import ENTRIES_PER_SHARD, HashReader, HashTable, shard_of, shards_for
+from daylake.llm.stages import store
+from daylake.runtime import temporary_scratch
 
 # The symbols that pad a text's start, mark its end and stand for anything unseen.
 START, END, UNKNOWN = 0, 1, 2
@@ -34,10 +36,11 @@ _WIDTH = 5
 # The usual discounts for counts of one, two and more, for when the data are too few to tell.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_MERGE_EVERY = 2_000_000
+# How many grams a task gathers before it sends them, and before it adds up those it received.
+_SEND_EVERY = 500_000
+_MERGE_EVERY = 1_500_000
 
-# A row is either a block of grams or a tally: order, model, and how many grams have count 1 to 4.
-_MESSAGES = pa.schema({"shard": pa.int64(), "block": pa.binary(), "tally": pa.list_(pa.int64())})
+_BLOCKS = pa.schema({"shard": pa.int64(), "n_grams": pa.int64(), "block": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -47,42 +50,6 @@ class NgramModels:
     tables: tuple[HashTable, ...]
     discounts: np.ndarray
 
-    @classmethod
-    def count(
-        cls,
-        rows: DataFrame,
-        grams_of: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]],
-        path: str,
-        order: int,
-        n_models: int,
-        n_shards: int,
-    ) -> "NgramModels":
-        """Count into the new folder ``path`` the ``(grams, counts)`` that tasks make of rows."""
-        if order < 1:
-            raise ValueError("the order must be at least 1")
-        tables = tuple(
-            HashTable(f"{path}/order-{n}", n_shards if n else 1, _WIDTH) for n in range(order + 1)
-        )
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for grams, counts in grams_of(batches):
-                yield _to_shards(tables[order], grams, counts[np.newaxis])
-
-        schema = from_arrow_schema(_MESSAGES)
-        messages = rows.mapInArrow(send, schema)
-        for n in range(order, -1, -1):
-            # Shards without grams are written too, so that a missing file is always an error.
-            every_shard = rows.sparkSession.range(0, tables[n].n_shards, 1, 1).toDF("shard")
-            addressed = messages.unionByName(every_shard, allowMissingColumns=True)
-            messages = addressed.groupBy("shard").applyInArrow(_shard_writer(tables, n), schema)
-        tallies = messages.groupBy(F.col("tally")[0], F.col("tally")[1]).agg(
-            *(F.sum(F.col("tally")[at]) for at in range(2, 6))
-        )
-        discounts = np.tile([0, *_FALLBACK_DISCOUNTS], (order + 1, n_models, 1))
-        for n, model, *counts_of_counts in tallies.collect():
-            discounts[n, model, 1:] = modified_discounts(*counts_of_counts)
-        return cls(tables, discounts)
-
     @property
     def order(self) -> int:
         """The length of the longest grams."""
@@ -113,6 +80,36 @@ class NgramModels:
         return log10
 
 
+def count_models(
+    rows: DataFrame,
+    grams_of: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]],
+    path: str,
+    order: int,
+    n_models: int,
+    n_shards: int,
+    entries_per_shard: int = ENTRIES_PER_SHARD,
+) -> NgramModels:
+    """Count into the new folder ``path`` the ``(grams, counts)`` that tasks make of the rows.
+
+    They are added up in ``n_shards`` or more, which are joined if few distinct grams remain.
+    """
+    if order < 1:
+        raise ValueError("the order must be at least 1")
+    n_shards = shards_for(n_shards, 1)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in gathered(grams_of(batches), lambda part: len(part[1]), _SEND_EVERY):
+            grams, counts = map(np.hstack, zip(*parts))
+            yield _to_shards(grams, counts[np.newaxis], n_shards)
+
+    blocks = rows.mapInArrow(send, from_arrow_schema(_BLOCKS))
+    tables, tallies = _build(blocks, path, order, n_shards, entries_per_shard)
+    discounts = np.tile([0, *_FALLBACK_DISCOUNTS], (order + 1, n_models, 1))
+    for n, model, *counts_of_counts in tallies:
+        discounts[n, model, 1:] = modified_discounts(*counts_of_counts)
+    return NgramModels(tuple(tables), discounts)
+
+
 def ngrams(symbols: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
     """The gram of model 0 that ends at each symbol, for texts of ``lengths`` laid end to end."""
     grams = np.zeros((order + 1, len(symbols)), symbols.dtype)
@@ -131,34 +128,81 @@ def modified_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _shard_writer(tables: tuple[HashTable, ...], order: int) -> Callable:
-    def write(
+def _build(
+    blocks: DataFrame, path: str, order: int, n_shards: int, entries_per_shard: int
+) -> tuple[list[HashTable], list[Row]]:
+    """The tables of this order and all lower ones, and how many grams have counts 1 to 4.
+
+    The added-up counts are kept, compressed, only until their own table is written. That comes
+    after the lower orders, so that the largest table and the shuffles never take up room together.
+    """
+    with temporary_scratch(blocks.sparkSession):
+        counted = _reduce(blocks, order, n_shards)
+        needed = shards_for(counted.agg(F.sum("n_grams")).first()[0], entries_per_shard)
+        if (excess := n_shards // needed) > 2:
+            joined = counted.withColumn("shard", F.floor(F.col("shard") / excess))
+            counted, n_shards = _reduce(joined, order, needed), needed
+        tables, tallies = [], []
+        if order:
+            lower = _hand_down(counted, order, n_shards)
+            tables, tallies = _build(lower, path, order - 1, n_shards, entries_per_shard)
+        table = HashTable(f"{path}/order-{order}", n_shards, _WIDTH)
+        return [*tables, table], tallies + _write(counted, order, table)
+
+
+def _reduce(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
+    """One block for each shard, even an empty one, so that a missing file is always an error."""
+
+    def add_up(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        shard, tallies = key[0].as_py(), []
+        arrived = (block for batch in batches for block in as_bytes(batch["block"]) if block)
+        yield pa.RecordBatch.from_pylist([_block(key[0].as_py(), _merge(arrived, order))], _BLOCKS)
 
-        def blocks() -> Iterator[bytes]:
-            for batch in batches:
-                tallies.extend(batch["tally"].drop_null().to_pylist())
-                yield from (block.as_py() for block in batch["block"].drop_null())
+    every_shard = blocks.sparkSession.range(0, n_shards, 1, 1).toDF("shard")
+    addressed = blocks.unionByName(every_shard, allowMissingColumns=True)
+    return store(addressed.groupBy("shard").applyInArrow(add_up, blocks.schema), "gram-counts")
 
-        keys, grams, counts = _merge(blocks(), order)
-        tables[order].write_shard(shard, keys, counts)
-        lower = tables[max(order - 1, 0)]
-        if order:
+
+def _hand_down(counted: DataFrame, order: int, n_shards: int) -> DataFrame:
+    """The blocks of the next lower order."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, grams, counts in _shards(batches, order):
             # Grams of start padding alone are contexts, but have no count of their own.
             occurs = counts[_COUNT] > 0
-            grams, count = grams[:, occurs], counts[_COUNT, occurs]
-            as_context = [np.zeros_like(count), count, count == 1, count == 2, count > 2]
-            yield _to_shards(lower, np.delete(grams, 1, axis=0), np.ones((1, len(count)), np.uint8))
-            yield _to_shards(lower, grams[:-1], np.stack(as_context))
-            for model in np.unique(grams[0]).tolist():
-                of_model = count[grams[0] == model]
-                tallies.append([order, model, *(np.sum(of_model == n) for n in range(1, 5))])
-        passed_on = [{"shard": shard % lower.n_shards, "tally": tally} for tally in tallies]
-        yield pa.RecordBatch.from_pylist(passed_on, _MESSAGES)
+            grams, count = grams.compress(occurs, axis=1), counts[_COUNT][occurs]
+            as_suffix = np.ones((1, len(count)), np.uint8)
+            as_context = np.stack([np.zeros_like(count), count, count == 1, count == 2, count > 2])
+            yield _to_shards(np.delete(grams, 1, axis=0), as_suffix, n_shards)
+            yield _to_shards(grams[:-1], as_context, n_shards)
+
+    return counted.mapInArrow(shorten, counted.schema)
+
+
+def _write(counted: DataFrame, order: int, table: HashTable) -> list[Row]:
+    """Write the table. For each model: the order, the model, and its grams with counts 1 to 4."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, grams, counts in _shards(batches, order):
+            table.write_shard(shard, hash_rows(grams), counts)
+            n_models = int(grams[0].max()) + 1 if grams.size else 0
+            tallies = {
+                f"n{n}": np.bincount(grams[0][counts[_COUNT] == n].astype(int), minlength=n_models)
+                for n in range(1, 5)
+            }
+            yield pa.record_batch({"model": np.arange(n_models), **tallies})
 
-    return write
+    tallies = counted.mapInArrow(write, "model long, n1 long, n2 long, n3 long, n4 long")
+    by_model = tallies.withColumn("order", F.lit(order)).groupBy("order", "model")
+    return by_model.sum("n1", "n2", "n3", "n4").collect()
+
+
+def _shards(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple]:
+    """The number, grams and counts of each added-up shard."""
+    for batch in batches:
+        for shard, block in zip(batch["shard"], batch["block"]):
+            yield shard.as_py(), *np.split(_unpack(block.as_py(), order), [order + 1])
 
 
 def _add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,49 +214,52 @@ def _add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[by_key[starts]], grams.take(by_key[starts], axis=1), np.stack(sums)
 
 
-def _to_shards(table: HashTable, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _to_shards(grams: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
     keys, grams, counts = _add_up(grams, counts)
-    blocks = [
-        {"shard": shard, "block": _pack([*grams[:, part], *counts[:, part]])}
-        for shard, part in runs(table.shard_of(keys))
-    ]
-    return pa.RecordBatch.from_pylist(blocks, _MESSAGES)
+    parts = runs(shard_of(keys, n_shards))
+    blocks = [_block(shard, [*grams[:, part], *counts[:, part]]) for shard, part in parts]
+    return pa.RecordBatch.from_pylist(blocks, _BLOCKS)
 
 
-def _merge(blocks: Iterable[bytes], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Add blocks up as they come, so that memory follows the distinct grams and not their repeats."""
-    height = order + 1 + _WIDTH
-    pending, n_pending = [np.zeros((height, 0), np.uint8)], 0
+def _merge(blocks: Iterable[bytes], order: int) -> np.ndarray:
+    """Add blocks up as they come, so that memory follows the distinct grams and not the repeats."""
+    pending, n_pending = [np.zeros((order + 1 + _WIDTH, 0), np.uint8)], 0
 
-    def added_up() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return _add_up(*np.split(np.hstack(pending), [order + 1]))
+    def added_up() -> np.ndarray:
+        return np.vstack(_add_up(*np.split(np.hstack(pending), [order + 1]))[1:])
 
     for block in blocks:
-        pending.append(_unpack(block, height))
+        pending.append(_unpack(block, order))
         n_pending += pending[-1].shape[1]
         if n_pending > max(_MERGE_EVERY, pending[0].shape[1]):
-            pending, n_pending = [np.vstack(added_up()[1:])], 0
+            pending, n_pending = [added_up()], 0
     return added_up()
 
 
-def _pack(rows: list[np.ndarray]) -> bytes:
+def _block(shard: int, rows: Sequence[np.ndarray]) -> dict:
+    return {"shard": shard, "n_grams": len(rows[0]), "block": _pack(rows)}
+
+
+def _pack(rows: Sequence[np.ndarray]) -> bytes:
     """Rows of small integers. Bytes of equal rank lie together, where they compress well."""
-    rows = [narrowed(row) for row in rows]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(row.nbytes for row in rows))
-    parts = [bytes([len(rows), *(row.itemsize for row in rows)])]
-    for row in rows:
-        for plane in row.view(np.uint8).reshape(len(row), -1).T:
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    widths = [(int(row.max(initial=0)).bit_length() + 7) // 8 for row in rows]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * len(rows[0]))
+    parts = [bytes([len(rows), *widths])]
+    for row, width in zip(rows, widths):
+        for rank in range(width):
+            parts.append(stream.compress((row >> 8 * rank).astype(np.uint8)))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 
-def _unpack(block: bytes, height: int) -> np.ndarray:
-    """The rows of a block, followed by rows of zeros up to ``height``."""
+def _unpack(block: bytes, order: int) -> np.ndarray:
+    """The grams of a block above their counts. Counts that it leaves out are 0."""
     widths = block[1 : 1 + block[0]]
-    content = zstandard.decompress(block[1 + block[0] :])
-    planes = np.frombuffer(content, np.uint8).reshape(sum(widths), -1)
-    digits = np.zeros((height, planes.shape[1], max(widths)), np.uint8)
-    places = ((row, rank) for row, width in enumerate(widths) for rank in range(width))
+    content = np.frombuffer(zstandard.decompress(block[1 + block[0] :]), np.uint8)
+    planes = content.reshape(sum(widths), len(content) // max(sum(widths), 1))
+    dtype = np.min_scalar_type(256 ** max(widths) - 1)
+    rows = np.zeros((order + 1 + _WIDTH, planes.shape[1]), dtype)
+    places = ((row, rank) for row, width in zip(rows, widths) for rank in range(width))
     for (row, rank), plane in zip(places, planes):
-        digits[row, :, rank] = plane
-    return digits.view(f"<u{max(widths)}")[:, :, 0]
+        row |= plane.astype(dtype) << 8 * rank
+    return rows

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daylake.llm.arrays import hash_rows, offsets, slices, sum_by_run
+from daylake.llm.arrays import as_bytes, hash_rows, offsets, slices, sum_by_run
 from daylake.llm.columns import unused_name, with_fields
-from daylake.llm.kneser_ney import NgramModels, ngrams
+from daylake.llm.kneser_ney import NgramModels, count_models, ngrams
 from daylake.runtime import new_folder, task_count
 
 UNDETERMINED = "und"
@@ -54,9 +54,9 @@ class LanguageIdentifier:
         - ``confidence``: its share, from 0 to 1, of the evidence for all languages
         - ``bits``: its cross-entropy per character; ``rejected``: whether that is too high
 
-        Only the text is looked at, all of it, and nothing is shuffled. A text that is null or has no
-        letter is ``und`` and rejected, with confidence 0. If no language was learned, all texts are
-        ``und``, but those with a letter are not rejected.
+        Only the text is looked at, all of it, and nothing is shuffled. A text that is null or has
+        no letter is ``und`` and rejected, with confidence 0. If no language was learned, all texts
+        are ``und``, but those with a letter are not rejected.
         """
         return with_fields(docs, self._verdict(text_col))
 
@@ -123,10 +123,12 @@ def learn_languages(
     languages = sorted(row.lang for row in found)
     examples = labelled.select(
         "text",
-        (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).alias("language"),
+        (
+            F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+        ).alias("language"),
         (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("is_spared"),
     )
-    models = NgramModels.count(
+    models = count_models(
         examples,
         _training_grams(len(languages), order),
         path or new_folder(spark, "language-models"),
@@ -142,8 +144,7 @@ def learn_languages(
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points that models see, and how many each text has: none, if it has no letter."""
-    sources = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    decoded = [source.decode(errors="replace") + " " for source in sources]
+    decoded = [source.decode(errors="replace") + " " for source in as_bytes(texts)]
     points = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32)
     lengths = np.fromiter(map(len, decoded), np.int64, len(decoded))
 
@@ -225,7 +226,9 @@ def _calibrate(
         return typical, 0.0
     for number in np.unique(language):
         typical[number] = _quantile(bits[language == number], count[language == number], 0.5)
-    return typical, _quantile(_excess(bits, typical[language], length), count, 1 - false_rejection_rate)
+    return typical, _quantile(
+        _excess(bits, typical[language], length), count, 1 - false_rejection_rate
+    )
 
 
 def _cross_entropy(log10: np.ndarray, lengths: np.ndarray) -> np.ndarray:

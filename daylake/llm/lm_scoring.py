@@ -5,7 +5,6 @@ one end token. The vocabulary and the Kneser-Ney tables are counted in Spark, wr
 as sorted hash arrays, and memory-mapped by the workers that score.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,11 +15,10 @@ from pyspark.sql import functions as F
 
 from daylake.llm.arrays import narrowed, offsets, slices, split_words, sum_by_run
 from daylake.llm.columns import with_fields
-from daylake.llm.hash_arrays import HashReader, HashTable
-from daylake.llm.kneser_ney import END, FIRST_SYMBOL, UNKNOWN, NgramModels, ngrams
-from daylake.runtime import evaluate, materialize, new_folder
-
-ENTRIES_PER_SHARD = 1_000_000
+from daylake.llm.hash_arrays import ENTRIES_PER_SHARD, HashReader, HashTable, shards_for
+from daylake.llm.kneser_ney import END, FIRST_SYMBOL, UNKNOWN, NgramModels, count_models, ngrams
+from daylake.llm.stages import store
+from daylake.runtime import evaluate, new_folder, temporary_scratch
 
 
 @dataclass(frozen=True)
@@ -79,7 +77,8 @@ class LanguageModel:
         """
         path = path or new_folder(docs.sparkSession, "language-model")
         texts = docs.select(F.col(text_col).alias("text"))
-        vocabulary = _count_vocabulary(texts, f"{path}/vocabulary", entries_per_shard)
+        with temporary_scratch(docs.sparkSession):
+            vocabulary = _count_vocabulary(texts, f"{path}/vocabulary", entries_per_shard)
 
         def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             reader = HashReader(vocabulary.table)
@@ -88,8 +87,9 @@ class LanguageModel:
                     symbols, _, lengths = vocabulary.encode(reader, batch["text"][rows])
                     yield ngrams(symbols, lengths, order), np.ones(len(symbols), np.uint8)
 
-        n_shards = _shards_for(vocabulary.n_tokens, entries_per_shard)
-        return cls(vocabulary, NgramModels.count(texts, grams_of, path, order, 1, n_shards))
+        n_shards = shards_for(vocabulary.n_tokens, entries_per_shard)
+        grams = count_models(texts, grams_of, path, order, 1, n_shards, entries_per_shard)
+        return cls(vocabulary, grams)
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add scores to every row, replacing input columns of the same names. Nothing is shuffled.
@@ -104,7 +104,9 @@ class LanguageModel:
         add_one_total = vocabulary.n_tokens + vocabulary.n_distinct_tokens + 1
         names = ["n_tokens", "n_known", "unigram_log10", "log10", "perplexity"]
 
-        @F.arrow_udf("n_tokens long, n_known long, unigram_log10 double, log10 double, perplexity double")
+        @F.arrow_udf(
+            "n_tokens long, n_known long, unigram_log10 double, log10 double, perplexity double"
+        )
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             reader, log10_of = HashReader(vocabulary.table), grams.scorer()
             for texts in batches:
@@ -126,9 +128,9 @@ class LanguageModel:
 def _count_vocabulary(texts: DataFrame, path: str, entries_per_shard: int) -> Vocabulary:
     """Count the words of the column ``text`` into the new folder ``path``."""
     partial = texts.mapInArrow(_count_words, "hash long, count long")
-    counts = materialize(partial.groupBy("hash").agg(F.sum("count").alias("count")), "words")
+    counts = store(partial.groupBy("hash").agg(F.sum("count").alias("count")), "words")
     n_distinct, n_words = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    table = HashTable(path, _shards_for(n_distinct, entries_per_shard), width=2)
+    table = HashTable(path, shards_for(n_distinct, entries_per_shard), width=2)
 
     def write(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:
         shard, entries = key[0].as_py(), entries.drop_null()
@@ -153,7 +155,3 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = split_words(batch["text"][rows], lower=True)
             hashes = found.distinct_hashes().view(np.int64)
             yield pa.record_batch({"hash": hashes, "count": np.bincount(found.codes)})
-
-
-def _shards_for(entries: int, entries_per_shard: int) -> int:
-    return max(1, math.ceil(entries / entries_per_shard))

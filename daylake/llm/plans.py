@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daylake.llm.columns import broadcast_if_small, text_or_empty, word_count
+from daylake.llm.columns import text_or_empty, word_count
 from daylake.llm.exact_dedup import mark_duplicates
 from daylake.llm.html_text import extract_main_text
 from daylake.llm.jaccard_join import JaccardJoin
@@ -16,6 +16,7 @@ from daylake.llm.mixing import Recipe, Source, plan_mix
 from daylake.llm.packing import pack_documents
 from daylake.llm.parity_sketch import Similarity
 from daylake.llm.quality import LikelihoodRatio, assess_quality
+from daylake.llm.stages import broadcast_if_small
 from daylake.llm.token_shards import write_token_shards
 from daylake.llm.tokens import Tokenization, load_tokenization
 from daylake.operators.keyed import lookup

@@ -13,7 +13,7 @@ of three NumPy files, which a trainer can memory-map:
 
 import hashlib
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylake.llm.arrays import offsets, positions
+from daylake.llm.arrays import gathered, offsets, positions
 from daylake.llm.best_fit import best_fit_decreasing
 from daylake.llm.tokens import Pieces, Tokenization, piece_schema
 from daylake.runtime import materialize_at
@@ -77,8 +77,8 @@ def write_token_shards(
     they are named by their content, so a task that runs again cannot damage them.
 
     Every input row is a document of its own, even if it is repeated or its id is null. A null or
-    empty text is its end id alone. Other columns are ignored, and no rows give no shards. An id that
-    ``dtype`` cannot hold is an error.
+    empty text is its end id alone. Other columns are ignored, and no rows give no shards. An id
+    that ``dtype`` cannot hold is an error.
     """
     spark = docs.sparkSession
     if folders.exists(spark, path):
@@ -86,8 +86,10 @@ def write_token_shards(
     path = folders.absolute(spark, path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loads = _gathered(tokenization.pieces(batches), tokens_per_shard)
-        for number, pieces in enumerate(loads):
+        loads = gathered(tokenization.pieces(batches), lambda part: len(part.ids), tokens_per_shard)
+        for number, parts in enumerate(loads):
+            rows, ids = zip(*parts)
+            pieces = Pieces(pa.concat_batches(rows), np.concatenate(ids))
             lengths = pieces.rows["length"].to_numpy()
             row, offset = best_fit_decreasing(lengths, tokenization.max_tokens)
             matrix = np.full((row.max() + 1, tokenization.max_tokens), pad_id, dtype)
@@ -104,23 +106,6 @@ def write_token_shards(
     return materialize_at(texts.mapInArrow(write, schema), f"{path}/index")
 
 
-def _gathered(found: Iterable[Pieces], n_tokens: int) -> Iterator[Pieces]:
-    """Join runs of pieces until they have ``n_tokens`` or there are no more."""
-    held: list[Pieces] = []
-
-    def released() -> Pieces:
-        rows, ids = zip(*held)
-        held.clear()
-        return Pieces(pa.concat_batches(rows), np.concatenate(ids))
-
-    for pieces in found:
-        held.append(pieces)
-        if sum(len(part.ids) for part in held) >= n_tokens:
-            yield released()
-    if held:
-        yield released()
-
-
 def _fill(matrix: np.ndarray, ids: np.ndarray, lengths: np.ndarray, at: np.ndarray) -> TokenShard:
     """Copy the pieces to their places ``at`` in the flattened matrix."""
     if ids.max() > np.iinfo(matrix.dtype).max:

@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from daylake.llm.arrays import offsets, positions, slices, split_words, sum_by_run
+from daylake.llm.arrays import as_bytes, offsets, positions, slices, split_words, sum_by_run
 from daylake.sources.folders import read_text
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -86,7 +86,7 @@ def piece_schema(id_type: str) -> str:
 
 
 class _Encoder:
-    """Encodes each distinct word only once, if the tokenizer is one that white space merely splits."""
+    """Encodes each distinct word only once, if the tokenizer merely splits at white space."""
 
     def __init__(self, definition: str):
         # A task has one core.
@@ -101,8 +101,7 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids laid end to end, and how many each has."""
         if not self._is_wordwise:
-            whole = texts.cast(pa.large_binary()).fill_null(b"")
-            calls = (whole[rows].to_pylist() for rows in slices(whole, _WHOLE_TEXT_BYTES_PER_CALL))
+            calls = (as_bytes(texts[rows]) for rows in slices(texts, _WHOLE_TEXT_BYTES_PER_CALL))
             lists = _as_lists([ids for call in calls for ids in self._ids_of(call)])
             return lists.values.to_numpy(), lists.value_lengths().to_numpy()
         found = split_words(texts, lower=False)
