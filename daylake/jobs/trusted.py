@@ -25,6 +25,8 @@ ACCOUNT_SCHEMA = (
     "n_source long, n_rejected long, n_superseded long, n_rows long, error string"
 )
 
+_REJECTS = "_rejects"
+
 log = logging.getLogger(__name__)
 
 
@@ -132,7 +134,7 @@ def promote_datasets(
 
 def rejects_of(table_name: str) -> str:
     """The table of the rows that a trusted table's rules turned away."""
-    return f"{table_name}_rejects"
+    return table_name + _REJECTS
 
 
 def _promote(
@@ -150,36 +152,30 @@ def _promote(
         return F.array(*(F.zeroifnull(F.sum(F.when(table == name, count))) for name in by_table))
 
     counted, n_source = Observation(), F.col(N_SOURCE_ROWS)
+    fates = {
+        "source": n_source,
+        "rejected": F.when(is_rejected, n_source),
+        "superseded": F.when(~is_rejected, n_source - F.col(IS_TRUSTED).cast("int")),
+    }
+    destination = F.when(is_rejected, F.concat(table, F.lit(_REJECTS))).otherwise(table)
     routed = (
-        judged.observe(
-            counted,
-            totals(n_source).alias("source"),
-            totals(F.when(is_rejected, n_source)).alias("rejected"),
-            totals(
-                F.when(~is_rejected, n_source - F.col(IS_TRUSTED).cast("int"))
-            ).alias("superseded"),
-        )
+        judged.observe(counted, *(totals(count).alias(fate) for fate, count in fates.items()))
         .where(is_rejected | F.col(IS_TRUSTED))
-        .withColumn(
-            TABLE, F.when(is_rejected, F.concat(table, F.lit(rejects_of("")))).otherwise(table)
-        )
+        .withColumn(TABLE, destination)
         .drop(N_SOURCE_ROWS, IS_TRUSTED)
     )
     n_rows = warehouse.replace_day(routed, day, [*by_table, *map(rejects_of, by_table)])
-    counts = zip(*(counted.get[kind] for kind in ("source", "rejected", "superseded")))
     return [
-        (
-            each.name,
-            each.table_name,
-            "loaded" if own[0] else "no_source",
-            *own,
-            n_rows.get(name, 0),
-            None,
-        )
-        for (name, each), own in zip(by_table.items(), counts)
+        _account(dataset, *counts, n_rows.get(dataset.stored_name, 0))
+        for dataset, *counts in zip(datasets, *(counted.get[fate] for fate in fates))
     ]
 
 
+def _account(dataset: Dataset, n_source: int, *counts: int) -> tuple:
+    outcome = "loaded" if n_source else "no_source"
+    return (dataset.name, dataset.table_name, outcome, n_source, *counts, None)
+
+
 def _failed(dataset: Dataset, error: Exception) -> tuple:
     log.error("could not apply the rules of %s: %s", dataset.job_id, error_text(error))
     return _unloaded(dataset, "failed", error_text(error))
