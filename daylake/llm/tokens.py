@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,8 +18,8 @@ from daylake.sources.folders import read_text
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_MAX_CACHED_WORDS = 500_000
-_WORDS_PER_CALL = 10_000
+_MAX_CACHED_WORDS = 750_000
+_WORDS_PER_CALL = 256
 _WHOLE_TEXT_BYTES_PER_CALL = 256 * 1024
 
 
@@ -26,7 +27,7 @@ _WHOLE_TEXT_BYTES_PER_CALL = 256 * 1024
 class Tokenization:
     """How texts become ids: a ``tokenizers`` definition, an id that ends each, a piece's length."""
 
-    definition: Broadcast
+    tokenizer: Broadcast
     end_id: int
     max_tokens: int
 
@@ -36,10 +37,13 @@ class Tokenization:
         Only a document of more than ``max_tokens`` is cut, and only its last piece is shorter. A
         null or empty text is its end id alone.
         """
-        encoder = _Encoder(self.definition.value)
+        # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
+        held = self.tokenizer.value
+        if "encoder" not in held:
+            held["encoder"] = _Encoder(held["definition"])
         for batch in batches:
             for rows in slices(batch["text"]):
-                ids, lengths = encoder.encode(batch["text"][rows])
+                ids, lengths = held["encoder"].encode(batch["text"][rows])
                 ids = np.insert(ids, offsets(lengths)[1:], self.end_id)
                 yield self._cut(batch["doc_id"][rows], ids, lengths + 1)
 
@@ -70,7 +74,8 @@ def load_tokenization(
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"
-    return Tokenization(spark.sparkContext.broadcast(read_text(spark, path)), end_id, max_tokens)
+    tokenizer = spark.sparkContext.broadcast({"definition": read_text(spark, path)})
+    return Tokenization(tokenizer, end_id, max_tokens)
 
 
 class Pieces(NamedTuple):
@@ -105,19 +110,25 @@ class _Encoder:
             lists = _as_lists([ids for call in calls for ids in self._ids_of(call)])
             return lists.values.to_numpy(), lists.value_lengths().to_numpy()
         found = split_words(texts, lower=False)
-        if len(self._cache) > _MAX_CACHED_WORDS:
-            self._cache.clear()
-        unseen = [word for word in found.distinct if word not in self._cache]
+        lists = _as_lists(self._recall(found.distinct)).take(found.codes)
+        return lists.values.to_numpy(), sum_by_run(lists.value_lengths().to_numpy(), found.counts)
+
+    def _recall(self, words: list[bytes]) -> list[bytes]:
+        known = list(map(self._cache.get, words))
+        unseen = [n for n, ids in enumerate(known) if ids is None]
+        # The words that came last are the rarest, so they make room first.
+        for _ in range(min(len(self._cache) + len(unseen) - _MAX_CACHED_WORDS, len(self._cache))):
+            self._cache.popitem()
         for at in range(0, len(unseen), _WORDS_PER_CALL):
             call = unseen[at : at + _WORDS_PER_CALL]
-            self._cache.update(zip(call, self._ids_of(call)))
-        lists = _as_lists([self._cache[word] for word in found.distinct]).take(found.codes)
-        return lists.values.to_numpy(), sum_by_run(lists.value_lengths().to_numpy(), found.counts)
+            for n, ids in zip(call, self._ids_of([words[n] for n in call])):
+                known[n] = self._cache[words[n]] = ids
+        return known
 
     def _ids_of(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, np.uint32).tobytes() for encoding in encodings]
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
 def _as_lists(packed_ids: list[bytes]) -> pa.LargeListArray:
