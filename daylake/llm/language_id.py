@@ -29,6 +29,7 @@ MAX_LANGUAGES = 1000
 _SPACE = ord(" ")
 _SLICE_BYTES = 1024 * 1024
 _CALIBRATION_FOLDS = 10
+_LEAST_CALIBRATION_TEXTS = 5
 _BITS_PER_DIGIT = np.log2(10)
 _STEPS_PER_BIT = 100
 
@@ -43,7 +44,7 @@ class LanguageIdentifier:
     languages: Sequence[str]
     models: NgramModels
     typical_bits: np.ndarray
-    """For each language, the median cross-entropy of unseen texts; infinite if there were none."""
+    """For each language, the usual cross-entropy of unseen texts; infinite if they were too few."""
     max_excess_bits: float
     """How far above that a long text may lie. A short one gets more room."""
 
@@ -80,20 +81,22 @@ class LanguageIdentifier:
     def _judge(self, texts: pa.Array, log10_of: Callable) -> pa.StructArray:
         symbols, lengths = _letters(texts)
         grams, codes = _distinct(ngrams(symbols, lengths, self.models.order))
-        bits = np.zeros((max(len(self.languages), 1), len(texts)))
+        bits = np.full((len(self.languages) + 1, len(texts)), np.inf)
         for language in range(len(self.languages)):
             grams[0] = language
             bits[language] = _cross_entropy(log10_of(grams)[codes], lengths)
+        # The last row stands for no language. It wins only where no model has anything to say.
+        is_known = np.isfinite(bits).any(axis=0)
+        bits[-1, ~is_known] = 0
         best, least = bits.argmin(axis=0), bits.min(axis=0)
         # Overlapping grams are not independent evidence, so one in every `order` is counted.
-        odds = np.exp2((least - bits) * lengths / self.models.order)
-        is_known = (lengths > 0) & bool(self.languages)
-        typical = self.typical_bits[best] if self.languages else np.inf
+        odds = np.exp2((least - bits) * np.maximum(lengths, 1) / self.models.order)
+        excess = _excess(least, np.append(self.typical_bits, np.inf)[best], lengths)
         fields = {
-            "lang_pred": np.array([*self.languages, UNDETERMINED])[np.where(is_known, best, -1)],
+            "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best),
             "confidence": is_known / odds.sum(axis=0),
             "bits": pa.array(least, mask=~is_known),
-            "rejected": (lengths == 0) | (_excess(least, typical, lengths) > self.max_excess_bits),
+            "rejected": (lengths == 0) | (excess > self.max_excess_bits),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -113,21 +116,16 @@ def learn_languages(
     below ``min_excess_bits``. Texts without a letter teach nothing. A language that has too few
     texts to spare any for calibration rejects nothing.
     """
-    spark = docs.sparkSession
-    labelled = docs.select(
-        F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    found = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
+    spark, lang = docs.sparkSession, F.col(lang_col).cast("string")
+    labelled = docs.where(lang.isNotNull())
+    languages = sorted(name for (name,) in labelled.select(lang).distinct().take(MAX_LANGUAGES + 1))
+    if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} languages")
-    languages = sorted(row.lang for row in found)
     examples = labelled.select(
-        "text",
-        (
-            F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-        ).alias("language"),
-        (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("is_spared"),
-    )
+        F.col(text_col).alias("text"),
+        F.xxhash64(text_col).alias("text_hash"),
+        (F.array_position(F.lit(languages).cast("array<string>"), lang) - 1).alias("language"),
+    ).withColumn("is_spared", F.col("text_hash") % _CALIBRATION_FOLDS == 0)
     models = count_models(
         examples,
         _training_grams(len(languages), order),
@@ -198,9 +196,10 @@ def _training_grams(n_languages: int, order: int) -> Callable:
 def _calibrate(
     spared: DataFrame, models: NgramModels, n_languages: int, false_rejection_rate: float
 ) -> tuple[np.ndarray, float]:
-    """Each language's median cross-entropy, and the excess that only the given share goes beyond.
+    """Each language's typical cross-entropy, and the excess that only the given share goes beyond.
 
-    The driver receives a histogram by language, cross-entropy and power of two of the length.
+    Copies of a text count once. The driver receives a histogram by language, cross-entropy and
+    power of two of the length.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,27 +211,31 @@ def _calibrate(
                 bits = _cross_entropy(log10_of(grams)[codes], lengths)
                 yield pa.record_batch(
                     {
+                        "text_hash": batch["text_hash"][rows],
                         "language": batch["language"][rows],
                         "bits": np.ceil(bits * _STEPS_PER_BIT) / _STEPS_PER_BIT,
                         "length": np.exp2(np.ceil(np.log2(np.maximum(lengths, 1)))),
                     }
-                )
+                ).filter(np.isfinite(bits))
 
-    measured = spared.mapInArrow(measure, "language long, bits double, length double")
+    schema = "text_hash long, language long, bits double, length double"
+    measured = spared.mapInArrow(measure, schema).distinct()
     cells = measured.groupBy("language", "bits", "length").count().toArrow()
     language, bits, length, count = (column.to_numpy() for column in cells.columns)
     typical = np.full(n_languages, np.inf)
-    if not len(cells):
-        return typical, 0.0
     for number in np.unique(language):
-        typical[number] = _quantile(bits[language == number], count[language == number], 0.5)
-    return typical, _quantile(
-        _excess(bits, typical[language], length), count, 1 - false_rejection_rate
-    )
+        own = language == number
+        if (n_texts := count[own].sum()) >= _LEAST_CALIBRATION_TEXTS:
+            # Two standard errors above the median, so a few easy texts cannot set the standard.
+            typical[number] = _quantile(bits[own], count[own], 0.5 + n_texts**-0.5)
+    excess = _excess(bits, typical[language], length)
+    return typical, _quantile(excess, count, 1 - false_rejection_rate) if len(cells) else 0.0
 
 
 def _cross_entropy(log10: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return -_BITS_PER_DIGIT * sum_by_run(log10, lengths) / np.maximum(lengths, 1)
+    """Bits per character. An empty text, or a model that has learned nothing, gives infinity."""
+    bits = -_BITS_PER_DIGIT * sum_by_run(log10, lengths) / np.maximum(lengths, 1)
+    return np.where(bits > 0, bits, np.inf)
 
 
 def _excess(bits: np.ndarray, typical: np.ndarray | float, lengths: np.ndarray) -> np.ndarray:

@@ -77,7 +77,9 @@ def test_scores_match_the_textbook_model(spark, corpus_dir):
         seen = [counts[token] for token in tokens_of(doc["text"])]
         base = sum(math.log10((count + 1) / (n_train + len(counts) + 1)) for count in seen)
         sizes = len(seen), sum(map(bool, seen)), n_train
-        expected.append((doc["doc_id"], fold_of(doc, 7) == 2, *sizes, base, model.log10(doc["text"])))
+        expected.append(
+            (doc["doc_id"], fold_of(doc, 7) == 2, *sizes, base, model.log10(doc["text"]))
+        )
     expected.sort(key=lambda row: [(value is not None, value) for value in row])
     found = rows(plans.language_model_scores(spark, corpus_dir).drop("perplexity"))
     assert [row[:5] for row in found] == [row[:5] for row in expected]
@@ -113,7 +115,9 @@ def test_scoring_keeps_other_columns_and_shuffles_nothing(cluttered_docs):
 
 def test_languages_of_held_out_documents(spark, corpus_dir):
     docs = read_documents(corpus_dir)
-    found = rows(plans.identify_languages(spark, corpus_dir), "doc_id", "held_out", "lang_pred", "score")
+    found = rows(
+        plans.identify_languages(spark, corpus_dir), "doc_id", "held_out", "lang_pred", "score"
+    )
     assert Counter((n, held_out, lang == "und") for n, held_out, lang, _ in found) == Counter(
         (doc["doc_id"], fold_of(doc, 5) == 0, not any(map(str.isalpha, doc["text"] or "")))
         for doc in docs
@@ -141,7 +145,9 @@ def test_unseen_texts_of_learned_languages_are_accepted(spark, identifier):
 
 def test_other_languages_and_gibberish_are_rejected(spark, identifier):
     noise = "".join(random.Random(3).choices("abcdefghijklmnopqrstuvwxyz ", k=300))
-    texts = ["это совсем другой язык", "the quick brown fox jumps over it", noise, "12 !", "́", None]
+    texts = [
+        "это совсем другой язык", "the quick brown fox jumps over it", noise, "12 !", "́", None
+    ]
     found = identifier.identify(frame(spark, texts)).orderBy("doc_id").collect()
     assert all(row.rejected for row in found)
     assert [row.lang_pred == "und" for row in found] == [False] * 3 + [True] * 3
@@ -154,15 +160,32 @@ def test_the_whole_text_decides(spark, identifier):
 
 
 def test_equal_languages_tie_by_name_and_no_languages_reject_no_prose(spark):
-    twins = small_frame(spark, [("same words", "y"), ("same words", "x")], "text string, lang string")
-    assert rows(learn_languages(twins).identify(twins), "lang_pred", "confidence") == [("x", 0.5)] * 2
+    twins = small_frame(
+        spark, [("same words", "y"), ("same words", "x")], "text string, lang string"
+    )
+    assert rows(
+        learn_languages(twins).identify(twins), "lang_pred", "confidence"
+    ) == [("x", 0.5)] * 2
     unlabelled = learn_languages(twins.limit(0)).identify(twins)
     assert rows(unlabelled, "lang_pred", "rejected") == [("und", False)] * 2
 
 
+def test_tiny_and_letterless_languages_spoil_no_verdict(spark):
+    rng = random.Random(5)
+    labelled = [
+        (prose(rng, 40), f"only-{n}") for n in range(30)
+    ] + [("123", "digits"), (None, "none")]
+    docs = small_frame(spark, labelled, "text string, lang string")
+    found = rows(learn_languages(docs).identify(docs), "lang", "lang_pred", "rejected")
+    assert found[:2] == [("digits", "und", True), ("none", "und", True)]
+    assert all(lang == predicted and not rejected for lang, predicted, rejected in found[2:])
+
+
 def test_dropping_rejected_rows_leaves_the_others_unchanged(cluttered_docs, identifier):
     kept = identifier.drop_rejected(cluttered_docs)
     assert kept.columns == cluttered_docs.columns
     assert set(rows(kept)) <= set(rows(cluttered_docs))
-    assert [n for (n,) in rows(kept.where("n_chars > 3"), "doc_id")] == [None, None, -9, 8, 8, 8, 2**62]
+    assert [
+        n for (n,) in rows(kept.where("n_chars > 3"), "doc_id")
+    ] == [None, None, -9, 8, 8, 8, 2**62]
     assert plan_text(kept).count("ArrowEvalPython") == 1
