@@ -6,7 +6,7 @@ import numpy as np
 
 
 class CapacityTree:
-    """Open bins by their free room, under a segment tree that finds the tightest fit in log time."""
+    """Open bins by their free room, under a segment tree that finds the tightest fit."""
 
     def __init__(self, capacity: int):
         self._leaves = 1 << capacity.bit_length()

@@ -102,7 +102,9 @@ def _digest(text_col: str) -> Column:
 
 def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     row = F.monotonically_increasing_id().alias("row")
-    return materialize(docs.select(F.col(id_col).alias("doc_id"), _digest(text_col), row), "digests")
+    return materialize(
+        docs.select(F.col(id_col).alias("doc_id"), _digest(text_col), row), "digests"
+    )
 
 
 def _groups(rows: DataFrame) -> DataFrame:

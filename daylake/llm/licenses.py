@@ -47,7 +47,9 @@ def find_licenses(
     described, grams = _template_tables(docs.sparkSession, templates, max_shift)
     diagonals = (
         _matches(docs, grams, id_col, text_col)
-        .groupBy(*_TEXT_AND_TEMPLATE, "max_shift", (F.col("at") - F.col("offset")).alias("diagonal"))
+        .groupBy(
+            *_TEXT_AND_TEMPLATE, "max_shift", (F.col("at") - F.col("offset")).alias("diagonal")
+        )
         .agg(F.collect_set("offset").alias("votes"))
     )
     spans = _merge_neighbours(diagonals).join(F.broadcast(described), "template")
@@ -65,7 +67,7 @@ def find_licenses(
 
 
 def _matches(docs: DataFrame, grams: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The document's grams that a template has too. Their words are compared, after their hashes."""
+    """The document's grams that a template has too. Equal hashes are checked by the words."""
     tokenized = docs.select(
         F.col(id_col).alias("doc_id"),
         F.xxhash64(text_col).alias("text_hash"),

@@ -92,6 +92,8 @@ def _group_packer(capacity: int) -> Callable[[pa.Table], pa.Table]:
         loads = np.bincount(bins, length).astype(np.int64)
         first_items = np.zeros(len(loads), np.int64)
         first_items[bins[offset == 0]] = item[offset == 0]
-        return pa.table({"item": item, "bin": first_items[bins], "offset": offset, "load": loads[bins]})
+        return pa.table(
+            {"item": item, "bin": first_items[bins], "offset": offset, "load": loads[bins]}
+        )
 
     return pack

@@ -104,7 +104,9 @@ def assess_quality(
             "n_words": F.size(tokens),
             "word_chars": F.length(F.concat_ws("", tokens)),
             "n_symbols": word_count(text, SYMBOL),
-            "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+            "n_dup_lines": let(
+                lines, lambda found: F.size(found) - F.size(F.array_distinct(found))
+            ),
             "n_repeat_words": _repeated_words(tokens),
         }
         fields = (count.cast("long").alias(name) for name, count in counts.items())

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import odd_documents, write_corpus
 
 # Names that operators use for results or on their way there.
-CLASHING = """bin bits component copies count digest document group heavy item kept key language log10
-    lot n_words node offset rank record row shard size text_hash verdict winner words""".split()
+CLASHING = """bin bits component copies count digest document group heavy item kept key language
+    log10 lot n_words node offset rank record row shard size text_hash verdict winner
+    words""".split()
 
 
 @pytest.fixture(scope="session")

@@ -26,8 +26,9 @@ NOISE = prose(rng, 25)
 REPLIES = "".join(f'<div><a href="/u">user</a><p>{prose(rng, 60)}</p></div>' for _ in range(9))
 
 LAYOUTS = {
-    "semantic": f"""<header><h1>Site</h1>{NOISE}</header><nav>{LINKS}</nav><main><article><header>{H1}
-        </header>{BODY}<footer>{NOISE}</footer></article><aside><p>{NOISE * 20}</p></aside></main>""",
+    "semantic": f"""<header><h1>Site</h1>{NOISE}</header><nav>{LINKS}</nav><main>
+        <article><header>{H1}</header>{BODY}<footer>{NOISE}</footer></article>
+        <aside><p>{NOISE * 20}</p></aside></main>""",
     "named divs": f"""<div class="page has-sidebar"><div id="cookieNotice"><p>{NOISE}</p></div>
         <div class="post">{H1}{BODY}<div class="comments">{REPLIES}</div></div></div>""",
     "bare divs": f"""<div>{LINKS}</div><div>{NOISE}</div><div><div>{H1}{BODY}</div><div>{REPLIES}
@@ -37,16 +38,19 @@ LAYOUTS = {
     "split by an advert": f"""<div>{H1}<div class="x1">{"".join(P[:3])}</div><div class="ad">{NOISE}
         </div><div class="x1">{"".join(P[3:])}</div></div><div class="x2"><p>{NOISE}</p></div>""",
     "wrapped paragraphs": f"<div>{LINKS}</div><div>{H1}<div>{'</div><div>'.join(P)}</div></div>",
-    "divs as paragraphs": f"{LINKS}<div>{H1}<div>{'</div><div>'.join(PARAGRAPHS)}</div></div>{LINKS}",
-    "meaningless classes": f"""<title>{TITLE} - Site</title><div class="q"><h1>Site</h1>{LINKS}</div>
-        <div class="w">{NOISE}</div><div class="e"><div class="r"><h2>{TITLE}</h2></div><div class="t">
+    "divs as paragraphs": f"""{LINKS}<div>{H1}
+        <div>{"</div><div>".join(PARAGRAPHS)}</div></div>{LINKS}""",
+    "meaningless classes": f"""<title>{TITLE} - Site</title>
+        <div class="q"><h1>Site</h1>{LINKS}</div><div class="w">{NOISE}</div>
+        <div class="e"><div class="r"><h2>{TITLE}</h2></div><div class="t">
         {"".join(P[:2])}<div class="y">{NOISE}</div>{"".join(P[2:])}</div><div class="u">
         {f'<div class="i"><p>{NOISE * 4}</p></div>' * 6}</div></div><div class="o">{NOISE}</div>""",
     "line breaks in a cell": f"""<table><tr><td>{NOISE}<td>{H1}{"<br><br>".join(PARAGRAPHS)}
         <td>{NOISE}<br><br>{NOISE}</table>""",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{H1}{BODY}</div></form>",
     "interrupted": f"""<article>{H1}{P[0]}<script>x="</p><p>{NOISE}"</script>{P[1]}<!-- {NOISE} -->
-        <div hidden>{NOISE}</div>{P[2]}<form><p>{NOISE}</p></form>{"".join(P[3:])}{LINKS}</article>""",
+        <div hidden>{NOISE}</div>{P[2]}<form><p>{NOISE}</p></form>
+        {"".join(P[3:])}{LINKS}</article>""",
     "unclosed": f"<title>{NOISE}</title><article>{H1}" + BODY.replace("</p>", "<br><b>"),
 }
 
@@ -73,8 +77,9 @@ def test_small_pages(page, text):
     assert main_text(page) == text
 
 
-FRAGMENTS = """<p> </p> <div> </div> <a_href=x> </a> <article> </article> <nav> <h1> <td> <tr> <li> <br>
-    <b> </b> </html> <html> <![ <!-- --> < & &#x110000; &#55296; <script> word _ <span_class=ad>"""
+FRAGMENTS = """<p> </p> <div> </div> <a_href=x> </a> <article> </article> <nav> <h1> <td> <tr> <li>
+    <br> <b> </b> </html> <html> <![ <!-- --> < &
+    &#x110000; &#55296; <script> word _ <span_class=ad>"""
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS.split()), max_size=30))

@@ -69,7 +69,9 @@ def test_groups_match_all_pairs(spark, corpus_dir):
     assert Counter(rows(plans.similar_document_groups(spark, corpus_dir))) == expected
 
 
-@pytest.mark.parametrize("width, percent, tile", [(3, 90, 512), (5, 80, 7), (1, 50, 30), (2, 100, 512)])
+@pytest.mark.parametrize(
+    "width, percent, tile", [(3, 90, 512), (5, 80, 7), (1, 50, 30), (2, 100, 512)]
+)
 def test_no_link_is_lost_or_invented(spark, configure, width, percent, tile):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 101})
     texts = hard_corpus(percent)
@@ -108,7 +110,9 @@ def test_a_large_group_takes_about_one_verification_per_member(spark, monkeypatc
 def test_sketches_never_overstate_a_difference(tokens, flipped):
     similarity, pair = Similarity(1, 70), [tokens, tokens ^ flipped]
     sets = similarity.shingles(pa.array([" ".join(map(str, own)) for own in pair]))
-    left, right = ({found["band"]: found for found in own} for own in similarity.sketches(sets).to_pylist())
+    left, right = (
+        {found["band"]: found for found in own} for own in similarity.sketches(sets).to_pylist()
+    )
     bands = left.keys() & right.keys()
     for band in bands:
         bits = (np.frombuffer(side[band]["parity"], np.uint64)[None] for side in (left, right))

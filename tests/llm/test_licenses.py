@@ -12,7 +12,9 @@ from daylake.llm.licenses import find_licenses
 from tests.llm.corpus import frame, prose, read_documents, write_corpus
 from tests.support import plan_text, rows
 
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"
+}
 BASE = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"]
 NOTICE = {template.label: template.text for template in NOTICES}
 
@@ -33,7 +35,9 @@ def plain_search(doc: dict) -> tuple:
 
 def check_report(spark, data_dir):
     found = rows(plans.license_report(spark, data_dir), *BASE, "labels", "score")
-    assert Counter(row[:-2] for row in found) == Counter(map(plain_search, read_documents(data_dir)))
+    assert Counter(row[:-2] for row in found) == Counter(
+        map(plain_search, read_documents(data_dir))
+    )
     for *_, base_labels, labels, score in found:
         assert set(base_labels.split(",")) - {""} <= set(labels.split(","))
         assert 0.7 <= score <= 1 if labels else score == 0
@@ -54,7 +58,9 @@ def test_adjacent_and_broken_statements(spark, tmp_path):
 def test_edits_move_votes_to_neighbouring_diagonals_of_one_span(spark):
     changed = NOTICE["mit"].replace("any person", "any natural or legal person")
     changed = changed.replace("including without limitation", "including").upper()
-    docs = frame(spark, [f"one two {changed} three", f"{changed} {prose(random.Random(1), 50)} {changed}"])
+    docs = frame(
+        spark, [f"one two {changed} three", f"{changed} {prose(random.Random(1), 50)} {changed}"]
+    )
     length = len(re.findall(r"\w+", changed))
     found = rows(find_licenses(docs), "doc_id", "label", "first_word", "last_word", "coverage")
     assert [row[:4] for row in found] == [
@@ -67,7 +73,9 @@ def test_edits_move_votes_to_neighbouring_diagonals_of_one_span(spark):
 
 def test_fragments_scattered_phrases_and_other_versions_are_not_enough(spark):
     tokens = NOTICE["mit"].split()
-    scattered = f" {'filler ' * 20}".join(" ".join(tokens[n : n + 8]) for n in range(0, len(tokens), 8))
+    scattered = f" {'filler ' * 20}".join(
+        " ".join(tokens[n : n + 8]) for n in range(0, len(tokens), 8)
+    )
     texts = [" ".join(tokens[:20]), scattered, NOTICE["gpl-2"], NOTICE["gpl-2"].replace("2", "9")]
     assert rows(find_licenses(frame(spark, texts)), "doc_id", "label") == [(2, "gpl-2")]
 

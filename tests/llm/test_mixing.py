@@ -62,7 +62,9 @@ def test_a_hot_source_is_spread_over_shards_and_reruns_agree(skewed_docs):
     plan = plan_mix(skewed_docs, RECIPE)
     totals = rows(plan.groupBy("source", "target", "source_size").sum("taken"))
     assert all(taken == pytest.approx(target, rel=0.005) for _, target, _, taken in totals)
-    assert {source: target / size for source, target, size, _ in totals[2:]} == {"rare": 3, "unwanted": 0}
+    assert {
+        source: target / size for source, target, size, _ in totals[2:]
+    } == {"rare": 3, "unwanted": 0}
     assert rows(plan) == rows(plan_mix(skewed_docs.repartition(5), RECIPE))
     reseeded = Recipe(RECIPE.weights, docs_per_shard=100, seed=1)
     assert rows(plan) != rows(plan_mix(skewed_docs, reseeded))
