@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daylake.llm.stages import store
 from daylake.operators.keyed import lookup
-from daylake.runtime import materialize
 
 EDGES_PER_TASK = 1_000_000
 
@@ -25,16 +25,19 @@ def connected_components(
     """
     if edges.count() <= edges_per_task:
         settled = edges.repartition(1).mapInArrow(_settle, "node long, component long")
-        return materialize(settled, "components")
+        return store(settled, "components")
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    lots = (F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("name")) for end in "ab")
+    lots = (
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("name"))
+        for end in "ab"
+    )
     names = ends.groupBy("node").agg(F.min(F.least(*lots))["name"].alias("component"))
-    names = materialize(names, "contraction")
+    names = store(names, "contraction")
     contracted = relabel(relabel(edges, "a", names), "b", names).where("a != b")
     simple = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = connected_components(materialize(simple.distinct(), "edges"), edges_per_task, seed + 1)
-    return materialize(relabel(names, "component", rest), "components")
+    rest = connected_components(store(simple.distinct(), "edges"), edges_per_task, seed + 1)
+    return store(relabel(names, "component", rest), "components")
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

@@ -2,35 +2,31 @@
 
 1. Every text is sketched (see ``parity_sketch``). Equal sets become one node, so any number of
    exact copies costs no more than one.
-2. Segments are counted over the corpus. A set that may differ from a partner by ``d`` shingles is
-   filed under its ``d + 1`` rarest segments, where any partner is bound to be filed too. Boilerplate
-   thus pairs nothing up, and most sets have enough segments of their own to drop out here.
-3. Sets in one bucket are compared by the Hamming distance of their sketches, in tiles of bounded
-   size, and the pairs that pass are verified on their whole shingle sets.
+2. The sketches of a size band are joined on their segments, by the pigeonhole principle, and then
+   compared by Hamming distance (see ``sketch_buckets``).
+3. The pairs that pass are verified on their whole shingle sets.
 
 No step can lose a link. Shingles are compared by 64-bit hash.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylake.llm.arrays import runs, slices
-from daylake.llm.columns import ceil_div
+from daylake.llm.arrays import slices
 from daylake.llm.components import connected_components, relabel
-from daylake.llm.parity_sketch import Similarity, hamming_distances
-from daylake.llm.stages import broadcast_if_small
+from daylake.llm.parity_sketch import Similarity
+from daylake.llm.sketch_buckets import close_pairs, file_under_rarest, toward_centres
+from daylake.llm.stages import broadcast_if_small, store, store_at
 from daylake.operators.keyed import lookup
-from daylake.runtime import materialize
+from daylake.runtime import new_folder, temporary_scratch
 
 SETS_PER_TILE = 512
 
 _SLICE_BYTES = 2 * 1024 * 1024
-_PARITY_BYTES_PER_TILE = 8 * 1024 * 1024
 _FIRST_PROPOSALS = 4
 _PROPOSAL_GROWTH = 16
 
@@ -48,7 +44,7 @@ class JaccardJoin:
     members: DataFrame
     """``doc_id, text_hash, size, node`` for every input row. The node stands for its set."""
     entries: DataFrame
-    """``key, node, size, parity, n_own``: the buckets with more than one set."""
+    """The nodes' sketches in the buckets that have several."""
     texts: DataFrame
     """``node, text`` for the nodes in those buckets."""
     similarity: Similarity
@@ -70,20 +66,20 @@ class JaccardJoin:
             F.col(text_col).alias("text"),
             F.struct("*").alias("document"),
         )
-        sketched = _sketch(docs, similarity)
-        first_rows = sketched.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"))
-        members = lookup(sketched.drop("sketches"), first_rows, ["digest"]).select(
-            "doc_id", "text_hash", "size", "row", F.coalesce("node", "row").alias("node")
-        )
-        members = materialize(members, "members")
-        copies = broadcast_if_small(members.where("row != node").select("row"))
-        nodes = sketched.join(copies, "row", "left_anti").withColumnRenamed("row", "node")
-        entries = _file_under_rarest(nodes.select("node", "size", F.inline("sketches")), similarity)
+        kept = new_folder(docs.sparkSession, "jaccard-join")
+        # The sketches take about as much room as the texts, and are not needed beyond this block.
+        with temporary_scratch(docs.sparkSession):
+            sketched = _sketch(docs, similarity)
+            members = store_at(_number_sets(sketched.drop("sketches")), f"{kept}/members")
+            copies = broadcast_if_small(members.where("row != node").select("row"))
+            nodes = sketched.join(copies, "row", "left_anti").withColumnRenamed("row", "node")
+            sketches = nodes.select("node", "size", F.inline("sketches"))
+            entries = store_at(file_under_rarest(sketches, similarity), f"{kept}/buckets")
 
         contenders = members.where("row = node").join(entries.select("node"), "node", "left_semi")
-        wanted = materialize(contenders.select("doc_id", "text_hash", "node"), "contenders")
+        wanted = store(contenders.select("doc_id", "text_hash", "node"), "contenders")
         texts = _join_rows(docs, wanted, "inner").groupBy("node").agg(F.first("text").alias("text"))
-        return cls(docs, members, entries, materialize(texts, "texts"), similarity, sets_per_tile)
+        return cls(docs, members, entries, store(texts, "texts"), similarity, sets_per_tile)
 
     def links(self) -> DataFrame:
         """Every linked pair of different sets: ``left_id, right_id, jaccard``.
@@ -91,15 +87,14 @@ class JaccardJoin:
         A set goes by the smallest id of its documents, which :meth:`copies` lists. There are
         quadratically many links in a group of near copies; :meth:`groups` does without them.
         """
-        apart = self.entries.withColumn("component", F.col("node"))
-        linked = self._verify(self._propose(apart, limit=None))
+        linked = self._verify(self._propose())
         names = self.members.groupBy("node").agg(F.min("doc_id"))
         named = lookup(lookup(linked, names.toDF("a", "x"), ["a"]), names.toDF("b", "y"), ["b"])
         pair = F.sort_array(F.array("x", "y"))
         return named.select(pair[0].alias("left_id"), pair[1].alias("right_id"), "jaccard")
 
     def copies(self) -> DataFrame:
-        """For every input row, ``doc_id`` and ``set_id``: the smallest id with the same shingles."""
+        """For every input row, ``doc_id`` and ``set_id``: the smallest id with its shingles."""
         names = self.members.groupBy("node").agg(F.min("doc_id").alias("set_id"))
         return lookup(self.members, names, ["node"]).select("doc_id", "set_id")
 
@@ -125,10 +120,10 @@ class JaccardJoin:
             F.col("text_hash") == F.col("first.text_hash")
         )
         losers = self._grouped().where(~stays).select("doc_id", "text_hash")
-        return _join_rows(self.docs, materialize(losers, "losers"), "left_anti").select("document.*")
+        return _join_rows(self.docs, store(losers, "losers"), "left_anti").select("document.*")
 
     def _grouped(self) -> DataFrame:
-        labelled = relabel(self.members, "node", self._components())
+        labelled = relabel(self.members, "node", broadcast_if_small(self._components()))
         order = F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "text_hash")
         totals = labelled.groupBy("node").agg(
             F.min(order).alias("first"), F.count("*").alias("component_size")
@@ -140,15 +135,14 @@ class JaccardJoin:
 
         First every node is tried against the most central node of its buckets, which connects most
         of a group. Then buckets that still hold several components are searched for links between
-        those. A node proposes only its nearest few partners, since one link is enough, and the search
-        is repeated with a higher limit until no proposal was held back.
+        those. A node proposes only its nearest few partners, since one link is enough, and the
+        search is repeated with a higher limit until no proposal was held back.
         """
-        links = self._verify(self._toward_centres())
+        links = self._verify(toward_centres(self.entries))
         components = connected_components(links)
         limit = _FIRST_PROPOSALS
         while True:
-            placed = relabel(self.entries.withColumn("component", F.col("node")), "component", components)
-            proposals = self._propose(placed, limit)
+            proposals = self._propose(components, limit)
             n_proposals, n_held_back = proposals.agg(F.count("*"), F.count_if("held_back")).first()
             if n_proposals:
                 links = links.unionByName(self._verify(proposals))
@@ -157,76 +151,33 @@ class JaccardJoin:
                 return components
             limit *= _PROPOSAL_GROWTH
 
-    def _toward_centres(self) -> DataFrame:
-        """Pair each node with the one in its buckets that has the fewest segments of its own."""
-        centres = self.entries.groupBy("key").agg(F.min(F.struct("n_own", "node")).alias("centre"))
-        nearest = lookup(self.entries.select("key", "node"), centres, ["key"]).groupBy("node")
-        pairs = nearest.agg(F.min("centre")["node"]).toDF("a", "b")
-        return pairs.where("a != b")
-
-    def _propose(self, entries: DataFrame, limit: int | None) -> DataFrame:
-        """Pairs ``a, b`` of one bucket and different components whose sketches are close enough.
-
-        One component of each bucket, most likely its largest, is the *host*, and the other sets are
-        *guests*. Guests are compared with all sets, but the host's sets never with each other. Both
-        sides are cut into chunks, and each pair of chunks is a tile that any task can take.
-        """
-        parts = entries.groupBy("key", "component").agg(
-            F.count("*").alias("n"), F.max(F.length("parity")).alias("width")
-        )
-        buckets = parts.groupBy("key").agg(
-            F.max(F.struct("n", "component"))["component"].alias("host"),
-            F.sum("n").alias("n_sets"),
-            (F.sum("n") - F.max("n")).alias("n_guests"),
-            F.least(ceil_div(F.lit(_PARITY_BYTES_PER_TILE), F.max("width")), F.lit(self.sets_per_tile)).alias("chunk"),
-        )
-        seated = lookup(entries, buckets.where("n_guests > 0"), ["key"], "inner")
-        n_rows, n_columns = (ceil_div(F.col(n), F.col("chunk")) for n in ("n_guests", "n_sets"))
-        row, column = (F.pmod(F.xxhash64("node"), n) for n in (n_rows, n_columns))
-        is_guest = F.col("component") != F.col("host")
-
-        def seats(n_tiles: Column, tile: Callable[[Column], Column], asks: bool) -> Column:
-            numbers = F.sequence(F.lit(0), n_tiles - 1)
-            return F.transform(numbers, lambda n: F.struct(tile(n).alias("tile"), F.lit(asks).alias("asks")))
-
-        answering = seats(n_rows, lambda n: n * n_columns + column, asks=False)
-        asking = seats(n_columns, lambda n: row * n_columns + n, asks=True)
-        tiled = seated.select(
-            "key",
-            F.inline(F.when(is_guest, F.concat(answering, asking)).otherwise(answering)),
-            "node",
-            "component",
-            "size",
-            "parity",
-            is_guest.alias("is_guest"),
-        )
-        close = (
-            tiled.repartition("key", "tile")
-            .sortWithinPartitions("key", "tile")
-            .mapInArrow(_tile_comparer(self.similarity, limit), "a long, b long, held_back boolean")
-        )
-        pairs = close.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        return materialize(pairs.agg(F.bool_or("held_back").alias("held_back")), "proposals")
+    def _propose(self, components: DataFrame | None = None, limit: int | None = None) -> DataFrame:
+        """Candidate pairs, but for those that are known to be in one component."""
+        entries = self.entries.withColumn("component", F.col("node"))
+        if components:
+            entries = relabel(entries, "component", broadcast_if_small(components))
+        return close_pairs(entries, self.similarity, self.sets_per_tile, limit)
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose sets are indeed linked: ``a, b, jaccard``."""
+        """Those of the stored pairs whose sets are indeed linked: ``a, b, jaccard``."""
         similarity = self.similarity
 
         def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in slices(batch["left"], _SLICE_BYTES):
-                    left, right = (similarity.shingles(batch[side][rows]) for side in ("left", "right"))
-                    both = zip(left.split(), right.split())
-                    common = np.array([len(np.intersect1d(*sets, assume_unique=True)) for sets in both])
+                    left = similarity.shingles(batch["left"][rows])
+                    right = similarity.shingles(batch["right"][rows])
+                    common = left.overlaps(right)
                     counts = {"common": common, "either": left.sizes + right.sizes - common}
                     yield pa.record_batch({"a": batch["a"][rows], "b": batch["b"][rows]} | counts)
 
-        with_left = pairs.select("a", "b").join(self.texts.toDF("a", "left"), "a")
-        with_both = with_left.join(self.texts.toDF("b", "right"), "b")
+        wanted = broadcast_if_small(pairs.select("a", "b"))
+        partners = self.texts.toDF("b", "right").join(wanted, "b", "left_semi")
+        with_both = lookup(self.texts.toDF("a", "left").join(wanted, "a"), partners, ["b"], "inner")
         counted = with_both.mapInArrow(overlaps, "a long, b long, common long, either long")
         linked = counted.where(100 * F.col("common") >= similarity.percent * F.col("either"))
         jaccard = (F.col("common") / F.col("either")).alias("jaccard")
-        return materialize(linked.select("a", "b", jaccard), "links")
+        return store(linked.select("a", "b", jaccard), "links")
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -243,76 +194,16 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     schema = f"""doc_id {docs.dtypes[0][1]}, text_hash long, size long, digest binary,
         sketches array<struct<band: int, parity: binary, keys: array<long>>>"""
     sketched = docs.drop("document").mapInArrow(sketch, schema)
-    return materialize(sketched.withColumn("row", F.monotonically_increasing_id()), "sketches")
-
+    return store(sketched.withColumn("row", F.monotonically_increasing_id()), "sketches")
 
-def _file_under_rarest(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """File each sketch under those of its rarest segments that other sketches are filed under too.
 
-    All sketches rank their segments in one order, so of the segments that two linked sets share, the
-    first is among the first ``reach + 1`` of both.
-    """
-    segments = sketches.select("node", "band", F.explode("keys").alias("key"))
-    shared = materialize(segments.groupBy("key").count().where("count > 1"), "shared-segments")
-    ranked = segments.join(broadcast_if_small(shared), "key").groupBy("node", "band")
-    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("shared"))
-
-    n_own = F.col("n_keys") - F.size("shared")
-    reach = F.expr(f"size * {100 - similarity.percent} div {similarity.percent}")
-    n_filed = (reach + 1 - n_own).cast("int")
-    filed = (
-        sketches.select("node", "band", "size", "parity", F.size("keys").alias("n_keys"))
-        .join(ranked, ["node", "band"])
-        .where(n_filed > 0)
-        .select(F.explode(F.slice("shared", 1, n_filed)).alias("key"), "node", "size", "parity", n_own.alias("n_own"))
-    )
-    filed = materialize(filed, "filed")
-    crowded = filed.groupBy("key").count().where("count > 1").drop("count")
-    return materialize(lookup(filed, crowded, ["key"], "left_semi"), "buckets")
+def _number_sets(rows: DataFrame) -> DataFrame:
+    """Add the ``node``: the first row with the same set, or the row itself if its set is empty."""
+    first_rows = rows.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"))
+    numbered = lookup(rows, first_rows, ["digest"])
+    return numbered.withColumn("node", F.coalesce("node", "row")).drop("digest")
 
 
 def _join_rows(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     """Join by id and text. If the stored side is small, the texts are not shuffled."""
     return lookup(docs, broadcast_if_small(stored), ["doc_id", "text_hash"], how)
-
-
-def _tile_comparer(similarity: Similarity, limit: int | None) -> Callable:
-    def compare_tile(tile: dict[str, np.ndarray]) -> Iterator[tuple[int, int, bool]]:
-        parity = np.frombuffer(b"".join(tile["parity"]), np.uint64).reshape(len(tile["node"]), -1)
-        asks, node, component = tile["asks"], tile["node"], tile["component"]
-        distance = hamming_distances(parity[asks], parity[~asks])
-        is_close = distance <= similarity.max_difference(tile["size"][asks, None], tile["size"][~asks])
-        is_close &= component[asks, None] != component[~asks]
-        # Two guests meet twice, once from each side.
-        is_close &= ~tile["is_guest"][~asks] | (node[asks, None] > node[~asks])
-        askers, partners = node[asks], node[~asks]
-        for asker in np.flatnonzero(is_close.any(axis=1)):
-            close = np.flatnonzero(is_close[asker])
-            nearest = close[np.lexsort((partners[close], distance[asker, close]))][:limit]
-            for partner in partners[nearest].tolist():
-                yield int(askers[asker]), partner, len(nearest) < len(close)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in _whole_tiles(batches):
-            if pairs := {pair for tile in tiles for pair in compare_tile(tile)}:
-                yield pa.record_batch(list(map(list, zip(*pairs))), ["a", "b", "held_back"])
-
-    return compare
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict[str, np.ndarray]]]:
-    """Regroup sorted rows into tiles. The last tile of a batch waits for the next batch."""
-    waiting: list[dict[str, np.ndarray]] = []
-    for batch in batches:
-        columns = {
-            name: np.concatenate([*(tile[name] for tile in waiting), np.asarray(batch[name])])
-            for name in batch.schema.names
-        }
-        begins = (np.diff(columns["key"], prepend=0) != 0) | (np.diff(columns["tile"], prepend=0) != 0)
-        tiles = [
-            {name: values[rows] for name, values in columns.items()}
-            for _, rows in runs(begins.cumsum())
-        ]
-        yield tiles[:-1]
-        waiting = tiles[-1:]
-    yield waiting

@@ -28,6 +28,9 @@ _SEGMENTS_PER_DIFFERENCE = 1.5
 _SPARE_SEGMENTS = 8
 _SEGMENTS_PER_WORD = 4
 
+# Beyond this, segments share their parity bits. The distance is then a looser bound, but still one.
+_MAX_PARITY_FIELDS = 2048
+
 
 class ShingleSets(NamedTuple):
     """The sorted, distinct 64-bit shingle hashes of several texts, laid end to end."""
@@ -39,6 +42,11 @@ class ShingleSets(NamedTuple):
         """Each text's own hashes."""
         return np.split(self.hashes, offsets(self.sizes)[1:-1])
 
+    def overlaps(self, others: "ShingleSets") -> np.ndarray:
+        """How many shingles each set shares with its counterpart."""
+        pairs = zip(self.split(), others.split())
+        return np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
+
     def digests(self) -> pa.Array:
         """Sixteen bytes per text that are equal only for equal sets."""
         halves = [sum_by_run(values, self.sizes) for values in (self.hashes, scramble(self.hashes))]
@@ -100,11 +108,10 @@ class Similarity:
 
         hashes = sets.hashes[np.repeat(offsets(sets.sizes)[owner], size) + positions(size)]
         spot = (hashes >> np.uint64(33)).astype(np.int64) * np.repeat(n_segments, size) >> 31
-        segment = np.repeat(offsets(n_segments)[:-1], size) + spot
-        parity = np.zeros(n_segments.sum(), np.uint16)
-        checks = np.zeros(n_segments.sum(), np.uint64)
-        np.bitwise_xor.at(parity, segment, np.uint16(1) << (hashes & np.uint64(15)).astype(np.uint16))
-        np.bitwise_xor.at(checks, segment, scramble(hashes))
+        checks = _xor_into(n_segments, size, spot, scramble(hashes))
+        n_fields = np.minimum(n_segments, _MAX_PARITY_FIELDS)
+        bit = np.uint16(1) << (hashes & np.uint64(15)).astype(np.uint16)
+        parity = _xor_into(n_fields, size, spot % _MAX_PARITY_FIELDS, bit)
 
         has_key = checks != 0
         lacking = self.reach(size) + 1 - sum_by_run(has_key, n_segments, np.int64)
@@ -119,7 +126,7 @@ class Similarity:
 
         fields = [
             pa.array(band, pa.int32()),
-            _as_binary(parity, n_segments * parity.itemsize),
+            _as_binary(parity, n_fields * parity.itemsize),
             pa.ListArray.from_arrays(offsets(n_keys), keys.view(np.int64)),
         ]
         records = pa.StructArray.from_arrays(fields, ["band", "parity", "keys"])
@@ -140,6 +147,15 @@ def hamming_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return distances
 
 
+def _xor_into(
+    widths: np.ndarray, sizes: np.ndarray, places: np.ndarray, values: np.ndarray
+) -> np.ndarray:
+    """Rows of ``widths`` fields, laid end to end, into which runs of ``sizes`` values are XORed."""
+    fields = np.zeros(widths.sum(), values.dtype)
+    np.bitwise_xor.at(fields, np.repeat(offsets(widths)[:-1], sizes) + places, values)
+    return fields
+
+
 def _as_binary(values: np.ndarray, n_bytes: np.ndarray) -> pa.Array:
     bounds = offsets(n_bytes).astype(np.int32)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values.tobytes())]

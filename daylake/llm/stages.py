@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylake.runtime import materialize, settings
+from daylake.runtime import materialize_at, new_folder, settings
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -11,12 +11,17 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` into the shared folder, where it outlives any executor, and return it.
+    """Compute ``df`` into the shared folder, where it outlives any executor, and return it."""
+    return store_at(df, new_folder(df.sparkSession, label))
+
+
+def store_at(df: DataFrame, path: str) -> DataFrame:
+    """Like :func:`store`, into a new folder of the caller's choice.
 
     Spark releases the shuffle files behind it at once, and not when the driver collects garbage.
     """
     with settings(df.sparkSession, _RELEASE_SHUFFLES, only_unset=True):
-        return materialize(df, label)
+        return materialize_at(df, path)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
