@@ -18,9 +18,9 @@ def connected_components(
 ) -> DataFrame:
     """For stored edges ``a, b``: every ``node`` with a ``component``, which is one of its nodes.
 
-    Each round contracts the graph: a node takes the name of whichever of itself and its neighbours
+    Each pass contracts the graph: a node takes the name of whichever of itself and its neighbours
     draws the lowest lot, and nodes of one name merge (Łącki et al., "Connected Components at Scale
-    via Local Contractions", 2018). Even a long chain takes only logarithmically many rounds, and no
+    via Local Contractions", 2018). Even a long chain takes only logarithmically many passes, and no
     neighbourhood is ever gathered. A remainder of at most ``edges_per_task`` is settled in a task.
     """
     if edges.count() <= edges_per_task:

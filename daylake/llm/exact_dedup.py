@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daylake.llm.columns import text_or_empty
-from daylake.runtime import materialize
+from daylake.llm.stages import store
 
 COUNTERS = 1024
 
@@ -65,7 +65,7 @@ def heavy_groups(rows: DataFrame, counters: int) -> DataFrame:
     candidates = misra_gries(rows.select(item.alias("item")), counters)
     suspects = rows.join(F.broadcast(candidates), item == F.col("item"), "left_semi")
     least = max(1, rows.count() // (counters + 1))
-    return materialize(_groups(suspects).where(F.col("group_size") > least), "heavy-digests")
+    return store(_groups(suspects).where(F.col("group_size") > least), "heavy-digests")
 
 
 def misra_gries(items: DataFrame, counters: int) -> DataFrame:
@@ -102,9 +102,7 @@ def _digest(text_col: str) -> Column:
 
 def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     row = F.monotonically_increasing_id().alias("row")
-    return materialize(
-        docs.select(F.col(id_col).alias("doc_id"), _digest(text_col), row), "digests"
-    )
+    return store(docs.select(F.col(id_col).alias("doc_id"), _digest(text_col), row), "digests")
 
 
 def _groups(rows: DataFrame) -> DataFrame:

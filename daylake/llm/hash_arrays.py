@@ -1,7 +1,7 @@
 """Tables of counts by 64-bit hash, stored as sorted arrays that workers search in place.
 
 A table is a folder of Arrow files, each holding one range of the hashes. Tasks write the files and
-tasks read them; the driver never sees their content. A file on a mounted file system is
+tasks read them, so no one machine handles them all. A file on a mounted file system is
 memory-mapped, so the workers of a machine share the pages they touch. Other stores cannot be
 mapped, and their files are read whole.
 """

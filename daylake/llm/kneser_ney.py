@@ -50,6 +50,17 @@ class NgramModels:
     tables: tuple[HashTable, ...]
     discounts: np.ndarray
 
+    @classmethod
+    def at(cls, path: str, n_shards: Sequence[int], discounts: Sequence) -> "NgramModels":
+        """The models in a folder, given what :meth:`description` said of them."""
+        tables = (_table(path, order, shards) for order, shards in enumerate(n_shards))
+        return cls(tuple(tables), np.array(discounts))
+
+    def description(self) -> dict:
+        """What has to be kept beside the tables to use them again, as plain data."""
+        n_shards = [table.n_shards for table in self.tables]
+        return {"n_shards": n_shards, "discounts": self.discounts.tolist()}
+
     @property
     def order(self) -> int:
         """The length of the longest grams."""
@@ -146,10 +157,14 @@ def _build(
         if order:
             lower = _hand_down(counted, order, n_shards)
             tables, tallies = _build(lower, path, order - 1, n_shards, entries_per_shard)
-        table = HashTable(f"{path}/order-{order}", n_shards, _WIDTH)
+        table = _table(path, order, n_shards)
         return [*tables, table], tallies + _write(counted, order, table)
 
 
+def _table(path: str, order: int, n_shards: int) -> HashTable:
+    return HashTable(f"{path}/order-{order}", n_shards, _WIDTH)
+
+
 def _reduce(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
     """One block for each shard, even an empty one, so that a missing file is always an error."""
 

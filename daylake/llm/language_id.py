@@ -9,19 +9,22 @@ The limit is calibrated on texts that the models have not seen: beside each lang
 second one is counted, which leaves out a tenth of the texts and is then tried on them.
 """
 
+import json
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.llm.arrays import as_bytes, hash_rows, offsets, slices, sum_by_run
 from daylake.llm.columns import unused_name, with_fields
 from daylake.llm.kneser_ney import NgramModels, count_models, ngrams
-from daylake.runtime import new_folder, task_count
+from daylake.llm.stages import output_folder
+from daylake.runtime import task_count
+from daylake.sources import folders
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -43,7 +46,7 @@ class LanguageIdentifier:
 
     languages: Sequence[str]
     models: NgramModels
-    typical_bits: np.ndarray
+    typical_bits: Sequence[float]
     """For each language, the usual cross-entropy of unseen texts; infinite if they were too few."""
     max_excess_bits: float
     """How far above that a long text may lie. A short one gets more room."""
@@ -117,6 +120,7 @@ def learn_languages(
     texts to spare any for calibration rejects nothing.
     """
     spark, lang = docs.sparkSession, F.col(lang_col).cast("string")
+    path = output_folder(spark, path, "language-models")
     labelled = docs.where(lang.isNotNull())
     languages = sorted(name for (name,) in labelled.select(lang).distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
@@ -129,7 +133,7 @@ def learn_languages(
     models = count_models(
         examples,
         _training_grams(len(languages), order),
-        path or new_folder(spark, "language-models"),
+        path,
         order,
         n_models=2 * len(languages),
         n_shards=task_count(spark),
@@ -137,7 +141,21 @@ def learn_languages(
     typical, limit = _calibrate(
         examples.where("is_spared"), models, len(languages), false_rejection_rate
     )
-    return LanguageIdentifier(languages, models, typical, max(limit, min_excess_bits))
+    facts = {
+        "languages": languages,
+        "models": models.description(),
+        "typical_bits": typical.tolist(),
+        "max_excess_bits": max(limit, min_excess_bits),
+    }
+    folders.create_text(spark, f"{path}/model.json", json.dumps(facts))
+    return load_languages(spark, path)
+
+
+def load_languages(spark: SparkSession, path: str) -> LanguageIdentifier:
+    """What :func:`learn_languages` completed in ``path``, in this session or an earlier one."""
+    facts = json.loads(folders.read_text(spark, f"{path}/model.json"))
+    models = NgramModels.at(folders.absolute(spark, path), **facts.pop("models"))
+    return LanguageIdentifier(models=models, **facts)
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -198,7 +216,7 @@ def _calibrate(
 ) -> tuple[np.ndarray, float]:
     """Each language's typical cross-entropy, and the excess that only the given share goes beyond.
 
-    Copies of a text count once. The driver receives a histogram by language, cross-entropy and
+    Copies of a text count once. What is collected is a histogram by language, cross-entropy and
     power of two of the length.
     """
 

@@ -5,20 +5,22 @@ one end token. The vocabulary and the Kneser-Ney tables are counted in Spark, wr
 as sorted hash arrays, and memory-mapped by the workers that score.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.llm.arrays import narrowed, offsets, slices, split_words, sum_by_run
 from daylake.llm.columns import with_fields
 from daylake.llm.hash_arrays import ENTRIES_PER_SHARD, HashReader, HashTable, shards_for
 from daylake.llm.kneser_ney import END, FIRST_SYMBOL, UNKNOWN, NgramModels, count_models, ngrams
-from daylake.llm.stages import store
-from daylake.runtime import evaluate, new_folder, temporary_scratch
+from daylake.llm.stages import output_folder, store
+from daylake.runtime import evaluate, temporary_scratch
+from daylake.sources import folders
 
 
 @dataclass(frozen=True)
@@ -69,13 +71,13 @@ class LanguageModel:
         text_col: str = "text",
         entries_per_shard: int = ENTRIES_PER_SHARD,
     ) -> "LanguageModel":
-        """Count every token of every row into ``path``, by default in the shared scratch folder.
+        """Count every token of every row into the new folder ``path``, by default a scratch one.
 
         A large model should lie on a file system that the executors have mounted, where it can be
         mapped. A null text counts as empty, and a repeated row as often as it is there. A model of
         no rows knows only the unknown token, to which it gives probability 1.
         """
-        path = path or new_folder(docs.sparkSession, "language-model")
+        path = output_folder(docs.sparkSession, path, "language-model")
         texts = docs.select(F.col(text_col).alias("text"))
         with temporary_scratch(docs.sparkSession):
             vocabulary = _count_vocabulary(texts, f"{path}/vocabulary", entries_per_shard)
@@ -89,8 +91,21 @@ class LanguageModel:
 
         n_shards = shards_for(vocabulary.n_tokens, entries_per_shard)
         grams = count_models(texts, grams_of, path, order, 1, n_shards, entries_per_shard)
+        sizes = [vocabulary.n_texts, vocabulary.n_words, vocabulary.n_distinct_words]
+        facts = {
+            "n_shards": vocabulary.table.n_shards, "sizes": sizes, "grams": grams.description()
+        }
+        folders.create_text(docs.sparkSession, f"{path}/model.json", json.dumps(facts))
         return cls(vocabulary, grams)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that :meth:`fit` completed in ``path``, in this session or an earlier one."""
+        path = folders.absolute(spark, path)
+        facts = json.loads(folders.read_text(spark, f"{path}/model.json"))
+        words = HashTable(f"{path}/vocabulary", facts["n_shards"], width=2)
+        return cls(Vocabulary(words, *facts["sizes"]), NgramModels.at(path, **facts["grams"]))
+
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add scores to every row, replacing input columns of the same names. Nothing is shuffled.
 

@@ -1,7 +1,7 @@
 """Packing documents into few sequences, by hierarchical residual packing.
 
 The pieces are dealt into groups of bounded size, and each group is packed best-fit-decreasing.
-Nearly full bins are final. The others become the items of the next round, in which several groups
+Nearly full bins are final. The others become the items of the next level, in which several groups
 are merged, so that remainders which did not fit together in one group meet those of others. Only
 lengths are shuffled, never tokens.
 """
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylake.llm.best_fit import best_fit_decreasing
+from daylake.llm.stages import store
 from daylake.llm.tokens import Tokenization, piece_schema
-from daylake.runtime import materialize
 
 ITEMS_PER_GROUP = 50_000
 FAN_IN = 16
@@ -41,7 +41,7 @@ def pack_documents(
         lambda batches: (found.rows for found in tokenization.pieces(batches)),
         piece_schema(texts.dtypes[0][1]),
     )
-    stored = materialize(pieces.withColumn("item", F.monotonically_increasing_id()), "pieces")
+    stored = store(pieces.withColumn("item", F.monotonically_increasing_id()), "pieces")
     places = pack_items(stored.select("item", "length"), tokenization.max_tokens, items_per_group)
     return stored.join(places, "item").drop("item").withColumnRenamed("bin", "sequence_id")
 
@@ -54,28 +54,28 @@ def pack_items(
 ) -> DataFrame:
     """For stored rows of a unique number ``item`` and a ``length``: ``item, bin, offset``.
 
-    A bin is numbered after its first item. Rounds end with a single group, or when the underfull
+    A bin is numbered after its first item. Merging ends with a single group, or when the underfull
     bins are too many for fewer groups than before, as when hardly any two of them fit together.
     """
-    rounds: list[DataFrame] = []
+    levels: list[DataFrame] = []
     n_groups = max(1, math.ceil(items.count() / items_per_group))
     while True:
-        group = F.pmod(F.xxhash64("item", F.lit(len(rounds))), F.lit(n_groups))
+        group = F.pmod(F.xxhash64("item", F.lit(len(levels))), F.lit(n_groups))
         packed = items.withColumn("group", group).groupBy("group").applyInArrow(
             _group_packer(capacity), "item long, bin long, offset long, load long"
         )
-        rounds.append(materialize(packed, "bins"))
+        levels.append(store(packed, "bins"))
         if n_groups == 1:
             break
         underfull = (F.col("offset") == 0) & (F.col("load") < nearly_full * capacity)
-        items = rounds[-1].where(underfull).select("item", F.col("load").alias("length"))
+        items = levels[-1].where(underfull).select("item", F.col("load").alias("length"))
         fewer = max(math.ceil(n_groups / FAN_IN), math.ceil(items.count() / items_per_group))
         if fewer >= n_groups:
             break
         n_groups = fewer
 
-    places = rounds.pop().drop("load")
-    for inner in reversed(rounds):
+    places = levels.pop().drop("load")
+    for inner in reversed(levels):
         places = inner.join(places.toDF("bin", "outer_bin", "shift"), "bin", "left").select(
             "item",
             F.coalesce("outer_bin", "bin").alias("bin"),

@@ -49,7 +49,7 @@ class LikelihoodRatio:
         buckets: int = BUCKETS,
         smoothing: float = 10.0,
     ) -> "LikelihoodRatio":
-        """Count every n-gram of both tables. The driver receives one row per bucket.
+        """Count every n-gram of both tables. Only a row per bucket is collected.
 
         Each trusted bucket gets ``smoothing`` extra counts and each raw bucket the same share of
         its own total, so rare buckets weigh little. Otherwise, in a small corpus, a document would

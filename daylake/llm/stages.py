@@ -1,13 +1,18 @@
 """Storing the result of one stage of a job, and joining with it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daylake.runtime import materialize_at, new_folder, settings
+from daylake.sources import folders
 
 MAX_BROADCAST_ROWS = 1_000_000
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+_STAGE_DEFAULTS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # Tasks work on a few megabytes at a time, so larger batches would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
@@ -18,12 +23,19 @@ def store(df: DataFrame, label: str) -> DataFrame:
 def store_at(df: DataFrame, path: str) -> DataFrame:
     """Like :func:`store`, into a new folder of the caller's choice.
 
-    Spark releases the shuffle files behind it at once, and not when the driver collects garbage.
+    Spark releases the shuffle files behind it at once, and not at some later garbage collection.
     """
-    with settings(df.sparkSession, _RELEASE_SHUFFLES, only_unset=True):
+    with settings(df.sparkSession, _STAGE_DEFAULTS, only_unset=True):
         return materialize_at(df, path)
 
 
+def output_folder(spark: SparkSession, path: str | None, label: str) -> str:
+    """The full name of a new folder for tasks to fill: ``path``, or one in the shared folder."""
+    if path and folders.exists(spark, path):
+        raise FileExistsError(path)
+    return folders.absolute(spark, path or new_folder(spark, label))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark stored rows of a few numbers for broadcast if they are few. More are shuffled."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

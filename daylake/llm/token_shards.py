@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from daylake.llm.arrays import gathered, offsets, positions
 from daylake.llm.best_fit import best_fit_decreasing
+from daylake.llm.stages import output_folder
 from daylake.llm.tokens import Pieces, Tokenization, piece_schema
 from daylake.runtime import materialize_at
-from daylake.sources import folders
 from daylake.workers import files
 
 TOKENS_PER_SHARD = 8 * 1024 * 1024
@@ -80,10 +80,7 @@ def write_token_shards(
     empty text is its end id alone. Other columns are ignored, and no rows give no shards. An id
     that ``dtype`` cannot hold is an error.
     """
-    spark = docs.sparkSession
-    if folders.exists(spark, path):
-        raise FileExistsError(path)
-    path = folders.absolute(spark, path)
+    path = output_folder(docs.sparkSession, path, "token-shards")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loads = gathered(tokenization.pieces(batches), lambda part: len(part.ids), tokens_per_shard)

@@ -69,7 +69,7 @@ def load_tokenization(
 ) -> Tokenization:
     """Read a tokenizer file, by default the word BPE in the folder ``$TOKENIZER_DIR``.
 
-    Only the driver has to reach the file. Its size follows the vocabulary, not the corpus.
+    It is broadcast, so executors need not reach it. Its size follows the vocabulary only.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")

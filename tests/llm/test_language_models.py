@@ -106,6 +106,14 @@ def test_probabilities_after_any_context_add_up_to_one(spark):
         assert (10 ** model.grams.scorer()(grams)).sum() == pytest.approx(1)
 
 
+def test_a_stored_model_can_be_used_again_but_not_overwritten(spark, tmp_path):
+    docs, path = frame(spark, ["a b a b c", "b c"]), str(tmp_path / "model")
+    scores = rows(LanguageModel.fit(docs, path, order=2).score(docs))
+    assert rows(LanguageModel.load(spark, path).score(docs)) == scores
+    with pytest.raises(FileExistsError):
+        LanguageModel.fit(docs, path)
+
+
 def test_scoring_keeps_other_columns_and_shuffles_nothing(cluttered_docs):
     scored = LanguageModel.fit(cluttered_docs).score(cluttered_docs)
     assert len(set(scored.columns)) == len(scored.columns)

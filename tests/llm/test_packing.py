@@ -83,7 +83,7 @@ def test_merging_remainders_beats_packing_each_group_alone(spark):
     assert merged < 1.02 * sum(sizes) / 1000 < 0.97 * alone
 
 
-def test_rounds_end_when_nothing_fits_together(spark):
+def test_merging_ends_when_nothing_fits_together(spark):
     items = small_frame(spark, enumerate([6] * 100), "item long, length long")
     assert rows(pack_items(items, 10, items_per_group=10)) == [(n, n, 0) for n in range(100)]
 
