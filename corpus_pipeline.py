@@ -14,7 +14,7 @@ from daylake.llm.language_id import learn_languages
 from daylake.llm.mixing import mix_documents
 from daylake.llm.packing import pack_documents
 from daylake.llm.parity_sketch import Similarity
-from daylake.runtime import materialize
+from daylake.llm.stages import store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in the folder ``sf_dir``."""
     docs = plans.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = store(stage(spark, docs, sf_dir), name)
     return docs
