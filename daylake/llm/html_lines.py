@@ -48,6 +48,10 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*"
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A character reference with more digits than Python agrees to convert.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{600,};?")
+_MARKUP = re.compile("<[a-zA-Z/!?]")
+
 
 @dataclass(eq=False)
 class Element:
@@ -133,7 +137,7 @@ class Line:
 def parse_lines(html: str) -> list[Line]:
     """The visible lines of a page, in order."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_ENDLESS_NUMBER.sub("\ufffd", html))
     parser.close()
     return parser.lines
 
@@ -189,7 +193,9 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self):
-        super().close()
+        # Browsers drop a tag or comment that never ends; the base class takes quadratic time on it.
+        if not _MARKUP.match(self.rawdata):
+            super().close()
         self._end_line()
         while len(self._open) > 1:
             self._close_through(self._open[-1].tag)

@@ -70,8 +70,10 @@ def test_the_article_and_nothing_else(layout):
         ("no markup", "no markup"),
         (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
         ("<div>" * 50_000 + "deep", "deep"),
+        ("<p>cut off" + "<a " * 100_000, "cut off"),
+        ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_small_pages(page, text):
     assert main_text(page) == text
