@@ -72,18 +72,19 @@ class HashReader:
         self._open: OrderedDict[int, pa.RecordBatch] = OrderedDict()
         self._is_mapped = isinstance(files.resolve(table.path)[0], fs.LocalFileSystem)
 
-    def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """The counts of each hash, as ``width`` rows. A hash that is absent has zeros."""
+    def lookup(self, keys: np.ndarray, width: int | None = None) -> np.ndarray:
+        """A row for each of the hashes' counts, or the first ``width``. Absent ones have zeros."""
+        width = width or self._table.width
         distinct, where = np.unique(keys, return_inverse=True)
-        found = np.zeros((len(distinct), self._table.width), np.int64)
+        found = np.zeros((len(distinct), width), np.int64)
         for shard, wanted in runs(shard_of(distinct, self._table.n_shards)):
             hashes, counts = self._shard(shard).columns
             if len(hashes):
                 stored = hashes.to_numpy()
                 at = np.minimum(stored.searchsorted(distinct[wanted]), len(stored) - 1)
-                hit = stored[at] == distinct[wanted]
                 combinations = counts.dictionary.values.to_numpy().reshape(-1, self._table.width)
-                found[wanted][hit] = combinations[counts.indices.to_numpy()[at[hit]]]
+                nearest = combinations.take(counts.indices.to_numpy()[at], axis=0)[:, :width]
+                found[wanted] = nearest * (stored[at] == distinct[wanted])[:, np.newaxis]
         return found.take(where, axis=0).T
 
     def _shard(self, shard: int) -> pa.RecordBatch:

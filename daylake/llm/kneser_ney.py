@@ -78,7 +78,7 @@ class NgramModels:
             model = grams[0]
             for n in range(1, self.order + 1):
                 context = readers[n - 1].lookup(hash_rows([model, *grams[-n:-1]]))
-                count = readers[n].lookup(hash_rows([model, *grams[-n:]]))[_COUNT]
+                count = readers[n].lookup(hash_rows([model, *grams[-n:]]), width=1)[_COUNT]
                 if n == 1:
                     probability = 1 / (context[_FOLLOWERS].sum(axis=0) + 1)
                 discounts = self.discounts[n]

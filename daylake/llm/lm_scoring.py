@@ -22,6 +22,8 @@ from daylake.llm.stages import output_folder, store
 from daylake.runtime import evaluate, temporary_scratch
 from daylake.sources import folders
 
+_SCORED_BYTES = 2 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -125,7 +127,7 @@ class LanguageModel:
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             reader, log10_of = HashReader(vocabulary.table), grams.scorer()
             for texts in batches:
-                for rows in slices(texts):
+                for rows in slices(texts, _SCORED_BYTES):
                     symbols, counts, lengths = vocabulary.encode(reader, texts[rows])
                     log10 = sum_by_run(log10_of(ngrams(symbols, lengths, grams.order)), lengths)
                     columns = [
