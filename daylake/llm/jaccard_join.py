@@ -44,9 +44,11 @@ class JaccardJoin:
     members: DataFrame
     """``doc_id, text_hash, size, node`` for every input row. The node stands for its set."""
     entries: DataFrame
-    """The nodes' sketches in the buckets that have several."""
+    """The nodes of each bucket that has several."""
+    parities: DataFrame
+    """``node, band, size, parity`` for the nodes in those buckets."""
     texts: DataFrame
-    """``node, text`` for the nodes in those buckets."""
+    """``node, text`` for the same nodes."""
     similarity: Similarity
     sets_per_tile: int
 
@@ -75,11 +77,15 @@ class JaccardJoin:
             nodes = sketched.join(copies, "row", "left_anti").withColumnRenamed("row", "node")
             sketches = nodes.select("node", "size", F.inline("sketches"))
             entries = store_at(file_under_rarest(sketches, similarity), f"{kept}/buckets")
+            filed = broadcast_if_small(store(entries.select("node", "band").distinct(), "nodes"))
+            parities = sketches.drop("keys").join(filed, ["node", "band"], "left_semi")
+            parities = store_at(parities, f"{kept}/parities")
 
-        contenders = members.where("row = node").join(entries.select("node"), "node", "left_semi")
+        contenders = members.where("row = node").join(parities, "node", "left_semi")
         wanted = store(contenders.select("doc_id", "text_hash", "node"), "contenders")
         texts = _join_rows(docs, wanted, "inner").groupBy("node").agg(F.first("text").alias("text"))
-        return cls(docs, members, entries, store(texts, "texts"), similarity, sets_per_tile)
+        texts = store(texts, "texts")
+        return cls(docs, members, entries, parities, texts, similarity, sets_per_tile)
 
     def links(self) -> DataFrame:
         """Every linked pair of different sets: ``left_id, right_id, jaccard``.
@@ -87,7 +93,7 @@ class JaccardJoin:
         A set goes by the smallest id of its documents, which :meth:`copies` lists. There are
         quadratically many links in a group of near copies; :meth:`groups` does without them.
         """
-        linked = self._verify(self._propose())
+        linked = self._verify(self._propose(self.entries))
         names = self.members.groupBy("node").agg(F.min("doc_id"))
         named = lookup(lookup(linked, names.toDF("a", "x"), ["a"]), names.toDF("b", "y"), ["b"])
         pair = F.sort_array(F.array("x", "y"))
@@ -136,27 +142,31 @@ class JaccardJoin:
         First every node is tried against the most central node of its buckets, which connects most
         of a group. Then buckets that still hold several components are searched for links between
         those. A node proposes only its nearest few partners, since one link is enough, and the
-        search is repeated with a higher limit until no proposal was held back.
+        buckets in which it had more are searched again with a higher limit, until there are none.
         """
         links = self._verify(toward_centres(self.entries))
         components = connected_components(links)
-        limit = _FIRST_PROPOSALS
+        entries, limit = self.entries, _FIRST_PROPOSALS
         while True:
-            proposals = self._propose(components, limit)
-            n_proposals, n_held_back = proposals.agg(F.count("*"), F.count_if("held_back")).first()
+            proposals = self._propose(entries, components, limit)
+            n_proposals, n_unfinished = proposals.agg(F.count("*"), F.count("unfinished")).first()
             if n_proposals:
                 links = links.unionByName(self._verify(proposals))
                 components = connected_components(links)
-            if not n_held_back:
+            if not n_unfinished:
                 return components
+            unfinished = proposals.select(F.col("unfinished").alias("key")).dropna()
+            entries = lookup(self.entries, unfinished.distinct(), ["key"], "left_semi")
             limit *= _PROPOSAL_GROWTH
 
-    def _propose(self, components: DataFrame | None = None, limit: int | None = None) -> DataFrame:
+    def _propose(
+        self, entries: DataFrame, components: DataFrame | None = None, limit: int | None = None
+    ) -> DataFrame:
         """Candidate pairs, but for those that are known to be in one component."""
-        entries = self.entries.withColumn("component", F.col("node"))
+        entries = entries.withColumn("component", F.col("node"))
         if components:
             entries = relabel(entries, "component", broadcast_if_small(components))
-        return close_pairs(entries, self.similarity, self.sets_per_tile, limit)
+        return close_pairs(entries, self.parities, self.similarity, self.sets_per_tile, limit)
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """Those of the stored pairs whose sets are indeed linked: ``a, b, jaccard``."""
@@ -171,7 +181,7 @@ class JaccardJoin:
                     counts = {"common": common, "either": left.sizes + right.sizes - common}
                     yield pa.record_batch({"a": batch["a"][rows], "b": batch["b"][rows]} | counts)
 
-        wanted = broadcast_if_small(pairs.select("a", "b"))
+        wanted = broadcast_if_small(pairs.select("a", "b").distinct())
         partners = self.texts.toDF("b", "right").join(wanted, "b", "left_semi")
         with_both = lookup(self.texts.toDF("a", "left").join(wanted, "a"), partners, ["b"], "inner")
         counted = with_both.mapInArrow(overlaps, "a long, b long, common long, either long")

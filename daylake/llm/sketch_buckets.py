@@ -10,28 +10,31 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from daylake.llm.arrays import hash_rows, runs
 from daylake.llm.columns import ceil_div
 from daylake.llm.parity_sketch import Similarity, hamming_distances
-from daylake.llm.stages import broadcast_if_small, store
+from daylake.llm.stages import store
 from daylake.operators.keyed import lookup
 
 Tile = dict[str, np.ndarray]
 
+_SAMPLE_ONE_IN = 64
+_MAX_COMMON_SEGMENTS = 250_000
+_SHUFFLE_PARTS = 2
+
 
 def file_under_rarest(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries ``key, node, size, parity, oddity`` of the buckets that have several sets.
+    """The entries ``key, node, band, oddity`` of the buckets that have several sets.
 
     ``oddity`` is least for the set that most resembles the rest of its group. Of buckets with the
     same members only one is kept, or two long texts would meet once for every few words they have.
     """
-    segments = sketches.select("node", "band", F.explode("keys").alias("key"))
-    counts = store(segments.groupBy("key").count().where("count > 1"), "shared-segments")
     ranked = (
-        segments.join(broadcast_if_small(counts), "key")
+        _shared_segments(sketches.select("node", "band", F.explode("keys").alias("key")))
         .groupBy("node", "band")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("shared"),
@@ -52,8 +55,7 @@ def file_under_rarest(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     membership = F.struct(F.min("node"), F.bit_xor(F.xxhash64("node"))).alias("membership")
     crowded = filed.groupBy("key").agg(F.count("*").alias("n"), membership).where("n > 1")
     distinct = crowded.groupBy("membership").agg(F.min("key").alias("key")).drop("membership")
-    bits = sketches.select("node", "band", "size", "parity")
-    return lookup(filed, distinct, ["key"], "left_semi").join(bits, ["node", "band"]).drop("band")
+    return lookup(filed, distinct, ["key"], "left_semi")
 
 
 def toward_centres(entries: DataFrame) -> DataFrame:
@@ -65,24 +67,45 @@ def toward_centres(entries: DataFrame) -> DataFrame:
 
 
 def close_pairs(
-    entries: DataFrame, similarity: Similarity, sets_per_tile: int, limit: int | None
+    entries: DataFrame,
+    parities: DataFrame,
+    similarity: Similarity,
+    sets_per_tile: int,
+    limit: int | None,
 ) -> DataFrame:
     """Stored pairs ``a, b`` of one bucket but not one ``component``, at a small Hamming distance.
 
-    With a ``limit``, a node names only so many nearest partners in each tile, and its pairs say
-    whether any were ``held_back``.
+    With a ``limit``, a node names only so many nearest partners in each tile. If it has more, its
+    pairs name the bucket as ``unfinished``. A pair may be listed once for each such bucket.
     """
+    columns = pa.schema(dict.fromkeys(["a", "b", "unfinished"], pa.int64()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
             if found := {pair for tile in tiles for pair in _compare(tile, similarity, limit)}:
-                yield pa.record_batch(list(map(list, zip(*found))), ["a", "b", "held_back"])
+                yield pa.record_batch(list(map(list, zip(*found))), columns)
+
+    tiled = _deal_out(entries, sets_per_tile).join(parities, ["node", "band"])
+    ordered = tiled.repartition("key", "tile").sortWithinPartitions("key", "tile")
+    return store(ordered.mapInArrow(compare, from_arrow_schema(columns)).distinct(), "proposals")
+
 
-    tiled = _deal_out(entries, sets_per_tile).repartition("key", "tile")
-    schema = "a long, b long, held_back boolean"
-    close = tiled.sortWithinPartitions("key", "tile").mapInArrow(compare, schema)
-    pairs = close.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return store(pairs.agg(F.bool_or("held_back").alias("held_back")), "proposals")
+def _shared_segments(segments: DataFrame) -> DataFrame:
+    """The segments that more than one sketch has, each with the ``count`` of those.
+
+    Very common ones are counted and matched where they lie. A sample names them, which decides
+    only the way they take. The others are shuffled once, a part at a time to spare the disks.
+    """
+    sampled = segments.where(F.xxhash64("node") % _SAMPLE_ONE_IN == 0).groupBy("key").count()
+    suspects = sampled.where("count > 2").orderBy(F.desc("count")).limit(_MAX_COMMON_SEGMENTS)
+    counted = segments.join(F.broadcast(suspects), "key", "left_semi").groupBy("key").count()
+    common = F.broadcast(store(counted, "common-segments"))
+    shared, others = segments.join(common, "key"), segments.join(common, "key", "left_anti")
+    for part in range(_SHUFFLE_PARTS):
+        own = others.where(F.pmod("key", F.lit(_SHUFFLE_PARTS)) == part)
+        counted = own.withColumn("count", F.count("*").over(Window.partitionBy("key")))
+        shared = shared.unionByName(store(counted.where("count > 1"), "shared-segments"))
+    return shared
 
 
 def _deal_out(entries: DataFrame, sets_per_tile: int) -> DataFrame:
@@ -112,9 +135,7 @@ def _deal_out(entries: DataFrame, sets_per_tile: int) -> DataFrame:
     asking = seats(n_columns, lambda n: row * n_columns + n, asks=True)
     places = F.inline(F.when(is_guest, F.concat(answering, asking)).otherwise(answering))
     seated = lookup(entries, buckets.where("n_rows > 0"), ["key"], "inner")
-    return seated.select(
-        "key", places, "node", "component", "size", "parity", is_guest.alias("is_guest")
-    )
+    return seated.select("key", places, "node", "band", "component", is_guest.alias("is_guest"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Tile]]:
@@ -142,8 +163,9 @@ def _compare(tile: Tile, similarity: Similarity, limit: int | None) -> Iterator[
     for asker in np.flatnonzero(is_close.any(axis=1)):
         close = partners["node"][is_close[asker]]
         nearest = close[np.lexsort((close, distance[asker][is_close[asker]]))][:limit]
+        unfinished = int(tile["key"][0]) if len(nearest) < len(close) else None
         for partner in nearest.tolist():
-            yield int(askers["node"][asker]), partner, len(nearest) < len(close)
+            yield *sorted([int(askers["node"][asker]), partner]), unfinished
 
 
 def _rows(tile: Tile, chosen: np.ndarray | slice) -> Tile:
