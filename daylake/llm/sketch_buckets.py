@@ -7,6 +7,7 @@ most sets have enough segments of their own to drop out at once.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -93,19 +94,22 @@ def close_pairs(
 def _shared_segments(segments: DataFrame) -> DataFrame:
     """The segments that more than one sketch has, each with the ``count`` of those.
 
-    Very common ones are counted and matched where they lie. A sample names them, which decides
-    only the way they take. The others are shuffled once, a part at a time to spare the disks.
+    Very common ones are counted apart, over all sketches, and salted. A sample names them, which
+    decides only the way they take. Segments are shuffled once, a part at a time to spare the disks.
     """
     sampled = segments.where(F.xxhash64("node") % _SAMPLE_ONE_IN == 0).groupBy("key").count()
     suspects = sampled.where("count > 2").orderBy(F.desc("count")).limit(_MAX_COMMON_SEGMENTS)
-    counted = segments.join(F.broadcast(suspects), "key", "left_semi").groupBy("key").count()
-    common = F.broadcast(store(counted, "common-segments"))
-    shared, others = segments.join(common, "key"), segments.join(common, "key", "left_anti")
-    for part in range(_SHUFFLE_PARTS):
-        own = others.where(F.pmod("key", F.lit(_SHUFFLE_PARTS)) == part)
-        counted = own.withColumn("count", F.count("*").over(Window.partitionBy("key")))
-        shared = shared.unionByName(store(counted.where("count > 1"), "shared-segments"))
-    return shared
+    marked = segments.join(F.broadcast(suspects), "key", "left")
+    totals = marked.groupBy(F.when(F.isnotnull("count"), F.col("key"))).count().toDF("key", "total")
+    segments = segments.join(F.broadcast(store(totals, "common-segments")), "key", "left")
+    alike = Window.partitionBy("key", F.when(F.isnotnull("total"), F.col("node")))
+    count = F.coalesce("total", F.count("*").over(alike))
+
+    def shared(part: int) -> DataFrame:
+        own = segments.where(F.pmod("key", F.lit(_SHUFFLE_PARTS)) == part)
+        return store(own.withColumn("count", count).where("count > 1"), "shared-segments")
+
+    return reduce(DataFrame.union, map(shared, range(_SHUFFLE_PARTS)))
 
 
 def _deal_out(entries: DataFrame, sets_per_tile: int) -> DataFrame:
