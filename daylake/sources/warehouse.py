@@ -1,6 +1,5 @@
 """Sinks for rows that belong to many tables, each row naming its own in ``table_name``."""
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -12,14 +11,13 @@ from daylake.operators.rows import stamp_load_date
 from daylake.runtime import Schema, as_struct, materialize, run_concurrently
 from daylake.schemas import LOAD_DATE
 from daylake.sources import folders, tables
+from daylake.sources.small_partitions import overwrite_small_partitions
+from daylake.workers.partitions import folder_name
 
 TABLE = "table_name"
 
 _PARTITION_SCHEMA = f"{TABLE} string, {LOAD_DATE} date"
 
-# The characters that Spark percent-encodes in the name of a partition folder.
-_ENCODED = re.compile(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -33,12 +31,17 @@ class Warehouse:
 
     def path(self, name: str) -> str:
         """The folder of a table. No name can lead outside the root."""
-        return f"{self.root}/{TABLE}={_ENCODED.sub(lambda hit: f'%{ord(hit[0]):02X}', name)}"
+        return f"{self.root}/{folder_name(TABLE, name)}"
 
     def overwrite_days(self, rows: DataFrame) -> None:
         """Replace the load dates present in ``rows``, in the tables that ``table_name`` names."""
         self.rebuild_days(rows, names=(), days=())
 
+    def overwrite_small_days(self, rows: DataFrame) -> None:
+        """Like :meth:`overwrite_days`, for very many days that each fit into a task's memory."""
+        tables.finish_rewrites(rows.sparkSession, self.root, in_subfolders=True)
+        overwrite_small_partitions(rows, self.root, (TABLE, LOAD_DATE))
+
     def rebuild_days(self, rows: DataFrame, names: Iterable[str], days: Sequence[date]) -> None:
         """Like :meth:`overwrite_days`, but these days of these tables keep no old rows."""
         wanted = [f"{self.path(name)}/{LOAD_DATE}={day}" for name in names for day in days]
@@ -83,3 +86,5 @@ class TablePaths:
 
         paths = [row[TABLE] for row in rows.select(TABLE).distinct().collect()]
         run_concurrently(rows.sparkSession, write, paths)
+
+    overwrite_small_days = overwrite_days
