@@ -38,7 +38,8 @@ def daily_snapshots(versions: DataFrame, first_day: date, last_day: date) -> Dat
 
     A document is first cut down to its last version of each day, with all earlier history folded
     into the first day, so its window has a row per day however often it was written. Versions
-    are repeated for the days that they stand only after the last shuffle.
+    are repeated for the days that they stand before the last shuffle, so that Spark sizes the tasks
+    by the rows that they will hold, however long the range is.
     """
     since = F.greatest(dates.business_date("written_at"), F.lit(first_day))
     dated = _written_until(versions, last_day).withColumn("since", since)
@@ -48,8 +49,8 @@ def daily_snapshots(versions: DataFrame, first_day: date, last_day: date) -> Dat
     return (
         without_deleted(spans)
         .where(F.col("since") <= F.col("until"))
-        .hint("rebalance", "collection_name")
         .select(*VERSION_COLUMNS, F.explode(F.sequence("since", "until")).alias(LOAD_DATE))
+        .hint("rebalance", "collection_name", LOAD_DATE)
     )
 
 
