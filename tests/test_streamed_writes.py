@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daylake.jobs import manifest_loads
+from daylake.jobs import manifest_loads, trusted
 from daylake.schemas import EVENT_FIELDS, LOAD_DATE
 from daylake.sources.datasets import SharedSource, Sources
 from daylake.sources.warehouse import Warehouse
@@ -40,3 +40,10 @@ def test_datasets_are_written_while_their_source_is_read(spark, tmp_path):
     job, warehouse = manifest_job(spark, tmp_path), Warehouse(f"{tmp_path}/tables")
     assert rows(manifest_loads.load_datasets(*job, warehouse), "outcome") == [("loaded",)] * 2
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_trusted_and_rejected_rows_are_written_while_they_are_judged(spark, tmp_path):
+    job, warehouse = manifest_job(spark, tmp_path), Warehouse(f"{tmp_path}/tables")
+    book = trusted.RuleBook({"J1": {"require": {"has_no_id": "event_id IS NULL"}}})
+    passed, rejected = sorted(trusted.promote_datasets(*job, book, warehouse).collect())
+    assert passed.n_rows == passed.n_source == rejected.n_rejected > rejected.n_rows == 0
