@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylake.jobs import manifest_loads, trusted
+from daylake.plans import event_files, inputs
 from daylake.schemas import EVENT_FIELDS, LOAD_DATE
 from daylake.sources.datasets import SharedSource, Sources
 from daylake.sources.warehouse import Warehouse
@@ -47,3 +48,20 @@ def test_trusted_and_rejected_rows_are_written_while_they_are_judged(spark, tmp_
     book = trusted.RuleBook({"J1": {"require": {"has_no_id": "event_id IS NULL"}}})
     passed, rejected = sorted(trusted.promote_datasets(*job, book, warehouse).collect())
     assert passed.n_rows == passed.n_source == rejected.n_rejected > rejected.n_rows == 0
+
+
+def run_on_flowing_events(plan, spark, folder: Path, monkeypatch) -> DataFrame:
+    def table(_spark, _data_dir: str, name: str) -> DataFrame:
+        if name == "app_events":
+            return events_until_written(spark, folder)
+        return spark.createDataFrame([], inputs.TABLES[name])
+
+    monkeypatch.setattr("daylake.runtime.shared_root", lambda _: str(folder))
+    monkeypatch.setattr(f"{plan.__module__}.table", table)
+    return plan(spark, str(folder))
+
+
+def test_a_backfill_writes_its_starting_table_while_reading_it(spark, tmp_path, monkeypatch):
+    report = run_on_flowing_events(event_files.backfill, spark, tmp_path, monkeypatch)
+    first, second = report.collect()
+    assert first.n_before == first.n_rows == second.n_rows > 0
