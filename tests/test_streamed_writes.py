@@ -65,3 +65,8 @@ def test_a_backfill_writes_its_starting_table_while_reading_it(spark, tmp_path,
     report = run_on_flowing_events(event_files.backfill, spark, tmp_path, monkeypatch)
     first, second = report.collect()
     assert first.n_before == first.n_rows == second.n_rows > 0
+
+
+def test_a_reload_writes_its_starting_table_while_reading_it(spark, tmp_path, monkeypatch):
+    stored = run_on_flowing_events(event_files.overwrite_partitions, spark, tmp_path, monkeypatch)
+    assert rows(stored.select("app_id", F.day(LOAD_DATE)).distinct()) == [("0", 1), ("1", 2)]
