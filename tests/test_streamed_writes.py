@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylake.jobs import manifest_loads, trusted
-from daylake.plans import event_files, inputs
+from daylake.plans import event_files, events, inputs
 from daylake.schemas import EVENT_FIELDS, LOAD_DATE
 from daylake.sources.datasets import SharedSource, Sources
 from daylake.sources.warehouse import Warehouse
@@ -70,3 +70,8 @@ def test_a_backfill_writes_its_starting_table_while_reading_it(spark, tmp_path,
 def test_a_reload_writes_its_starting_table_while_reading_it(spark, tmp_path, monkeypatch):
     stored = run_on_flowing_events(event_files.overwrite_partitions, spark, tmp_path, monkeypatch)
     assert rows(stored.select("app_id", F.day(LOAD_DATE)).distinct()) == [("0", 1), ("1", 2)]
+
+
+def test_a_first_load_is_written_while_it_is_read(spark, tmp_path, monkeypatch):
+    stored = run_on_flowing_events(events.write_partitioned, spark, tmp_path, monkeypatch)
+    assert rows(stored.select("app_id", F.day(LOAD_DATE)).distinct()) == [("0", 1), ("1", 2)]
