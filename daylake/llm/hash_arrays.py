@@ -74,6 +74,13 @@ class HashReader:
 
     def lookup(self, keys: np.ndarray, width: int | None = None) -> np.ndarray:
         """A row for each of the hashes' counts, or the first ``width``. Absent ones have zeros."""
+        found, where = self.lookup_distinct(keys, width)
+        return found.T.take(where, axis=0).T
+
+    def lookup_distinct(
+        self, keys: np.ndarray, width: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`lookup` for the distinct hashes, followed by each hash's place among them."""
         width = width or self._table.width
         distinct, where = np.unique(keys, return_inverse=True)
         found = np.zeros((len(distinct), width), np.int64)
@@ -85,7 +92,7 @@ class HashReader:
                 combinations = counts.dictionary.values.to_numpy().reshape(-1, self._table.width)
                 nearest = combinations.take(counts.indices.to_numpy()[at], axis=0)[:, :width]
                 found[wanted] = nearest * (stored[at] == distinct[wanted])[:, np.newaxis]
-        return found.take(where, axis=0).T
+        return found.T, where
 
     def _shard(self, shard: int) -> pa.RecordBatch:
         if shard not in self._open:

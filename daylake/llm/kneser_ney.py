@@ -90,6 +90,34 @@ class NgramModels:
 
         return log10
 
+    def text_scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """Like :meth:`scorer` under model 0, for the symbols of texts of ``lengths``.
+
+        In running text, a gram's context is the shorter gram that ends one symbol earlier. That
+        has just been looked up, so each table is searched once instead of twice.
+        """
+        readers = [HashReader(table) for table in self.tables]
+
+        def log10(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            # An added last gram of start padding alone is the context of every first symbol.
+            padded = np.pad(symbols, (0, 1), constant_values=START)
+            grams = ngrams(padded, np.append(lengths, 1), self.order)
+            earlier = np.where(positions(lengths) > 0, np.arange(len(symbols)), 0) - 1
+            contexts, at = readers[0].lookup(hash_rows(grams[:1, :1])), 0
+            probability = np.full(len(symbols), 1 / (contexts[_FOLLOWERS].sum() + 1))
+            for n in range(1, self.order + 1):
+                keys, width = hash_rows([grams[0], *grams[-n:]]), 1 if n == self.order else None
+                entries, where = readers[n].lookup_distinct(keys, width)
+                count, discounts = entries[_COUNT], self.discounts[n, 0]
+                own = (count - discounts[np.minimum(count, 3)])[where[:-1]]
+                spare = np.einsum("i,ij->j", discounts[1:], contexts[_FOLLOWERS])[at]
+                total = contexts[_TOTAL][at]
+                np.divide(own + spare * probability, total, out=probability, where=total > 0)
+                contexts, at = entries, where[earlier]
+            return np.log10(probability)
+
+        return log10
+
 
 def count_models(
     rows: DataFrame,

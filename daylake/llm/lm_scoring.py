@@ -125,11 +125,11 @@ class LanguageModel:
             "n_tokens long, n_known long, unigram_log10 double, log10 double, perplexity double"
         )
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            reader, log10_of = HashReader(vocabulary.table), grams.scorer()
+            reader, log10_of = HashReader(vocabulary.table), grams.text_scorer()
             for texts in batches:
                 for rows in slices(texts, _SCORED_BYTES):
                     symbols, counts, lengths = vocabulary.encode(reader, texts[rows])
-                    log10 = sum_by_run(log10_of(ngrams(symbols, lengths, grams.order)), lengths)
+                    log10 = sum_by_run(log10_of(symbols, lengths), lengths)
                     columns = [
                         lengths,
                         sum_by_run(counts > 0, lengths, np.int64),

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from daylake.llm import plans
-from daylake.llm.kneser_ney import FIRST_SYMBOL, START
+from daylake.llm.hash_arrays import HashReader
+from daylake.llm.kneser_ney import FIRST_SYMBOL, START, ngrams
 from daylake.llm.language_id import learn_languages
 from daylake.llm.lm_scoring import LanguageModel
 from daylake.runtime import small_frame
@@ -197,3 +198,19 @@ def test_dropping_rejected_rows_leaves_the_others_unchanged(cluttered_docs, iden
         n for (n,) in rows(kept.where("n_chars > 3"), "doc_id")
     ] == [None, None, -9, 8, 8, 8, 2**62]
     assert plan_text(kept).count("ArrowEvalPython") == 1
+
+
+def test_running_text_searches_each_table_once_for_the_same_scores(spark, monkeypatch):
+    texts = [("a b c a b d",), ("b",), ("",), ("a b c c",)]
+    models = LanguageModel.fit(small_frame(spark, texts, "text string")).grams
+    symbols, lengths = np.random.default_rng(1).integers(1, 7, 200), np.array([1, 2, 97, 100])
+    expected = models.scorer()(ngrams(symbols, lengths, models.order))
+    searched, search = [], HashReader.lookup_distinct
+
+    def spy(reader, *arguments):
+        searched.append(reader)
+        return search(reader, *arguments)
+
+    monkeypatch.setattr(HashReader, "lookup_distinct", spy)
+    assert models.text_scorer()(symbols, lengths) == pytest.approx(expected, rel=1e-12)
+    assert len(searched) == len(models.tables)
