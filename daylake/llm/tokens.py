@@ -3,17 +3,18 @@
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from daylake.llm.arrays import as_bytes, offsets, positions, slices, split_words, sum_by_run
+from daylake.llm.arrays import Words, as_bytes, offsets, positions, slices, split_words, sum_by_run
 from daylake.sources.folders import read_text
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -99,7 +100,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _WordCache(_MAX_CACHED_WORDS)
         probe = b" The cat's  12 hats,\tor\n\nnot?\r\n\x0b\x0c(Yes) . ! "
         self._is_wordwise = b"".join(self._ids_of(probe.split())) == self._ids_of([probe])[0]
 
@@ -110,27 +111,51 @@ class _Encoder:
             lists = _as_lists([ids for call in calls for ids in self._ids_of(call)])
             return lists.values.to_numpy(), lists.value_lengths().to_numpy()
         found = split_words(texts, lower=False)
-        lists = _as_lists(self._recall(found.distinct)).take(found.codes)
+        lists = self._cache.recall(found, self._ids_of).take(found.codes)
         return lists.values.to_numpy(), sum_by_run(lists.value_lengths().to_numpy(), found.counts)
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        known = list(map(self._cache.get, words))
-        unseen = [n for n, ids in enumerate(known) if ids is None]
-        # The words that came last are the rarest, so they make room first.
-        for _ in range(min(len(self._cache) + len(unseen) - _MAX_CACHED_WORDS, len(self._cache))):
-            self._cache.popitem()
-        for at in range(0, len(unseen), _WORDS_PER_CALL):
-            call = unseen[at : at + _WORDS_PER_CALL]
-            for n, ids in zip(call, self._ids_of([words[n] for n in call])):
-                known[n] = self._cache[words[n]] = ids
-        return known
-
     def _ids_of(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
+class _WordCache:
+    """Words and their ids in flat arrays, which take a fraction of the memory of Python objects.
+
+    The words that come first are the commonest, so a full cache takes no others.
+    """
+
+    def __init__(self, capacity: int):
+        self._capacity = capacity
+        # No word is empty, so this entry matches none. It ends every search of the sorted hashes.
+        self._words, self._ids = pa.array([b""], pa.large_binary()), _as_lists([b""])
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def recall(
+        self, found: Words, ids_of: Callable[[list[bytes]], list[bytes]]
+    ) -> pa.LargeListArray:
+        """The ids of each distinct word. Only those that are not cached go to ``ids_of``."""
+        words, hashes = pa.array(found.distinct, pa.large_binary()), found.distinct_hashes()
+        rows, by_hash = np.empty(len(words), np.int32), hashes.argsort()
+        rows[by_hash] = self._rows[self._hashes.searchsorted(hashes[by_hash])]
+        unseen = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
+        new = [found.distinct[n] for n in unseen.tolist()]
+        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        encoded = _as_lists([ids for call in calls for ids in ids_of(call)])
+        known = pa.concat_arrays([self._ids, encoded])
+        rows[unseen] = np.arange(len(self._ids), len(known))
+
+        if len(kept := unseen[: self._capacity + 1 - len(self._words)]):
+            self._words = pa.concat_arrays([self._words, words.take(kept)])
+            self._ids = known[: len(self._words)]
+            kept = kept[hashes[kept].argsort()]
+            places = self._hashes.searchsorted(hashes[kept])
+            self._hashes = np.insert(self._hashes, places, hashes[kept])
+            self._rows = np.insert(self._rows, places, rows[kept])
+        return known.take(rows)
+
+
 def _as_lists(packed_ids: list[bytes]) -> pa.LargeListArray:
     ids = np.frombuffer(b"".join(packed_ids), np.uint32)
     n_bytes = np.fromiter(map(len, packed_ids), np.int64, len(packed_ids))
