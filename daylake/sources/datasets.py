@@ -51,7 +51,8 @@ class SharedSource:
         spark, schema = self.table.sparkSession, self.table.schema
         path = new_folder(spark, "datasets")
         position = F.array_position(F.lit(list(names)), F.col(self.key))
-        tables.write_partitioned(self.read_many(names).withColumn("_n", position), path, "_n")
+        numbered = self.read_many(names).withColumn("_n", position)
+        tables.write_partitioned(numbered, path, "_n", n_partitions=len(names))
         return {
             name: tables.read_table(spark, f"{path}/_n={n}", schema)
             for n, name in enumerate(names, start=1)

@@ -1,15 +1,18 @@
 """Partitioned writes pass rows on to their files, and do not hold a task's whole input."""
 
 import time
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daylake.jobs import manifest_loads, trusted
 from daylake.plans import event_files, events, inputs
 from daylake.schemas import EVENT_FIELDS, LOAD_DATE
+from daylake.sources import tables
 from daylake.sources.datasets import SharedSource, Sources
 from daylake.sources.warehouse import Warehouse
 from tests.support import rows, write_files
@@ -75,3 +78,29 @@ def test_a_reload_writes_its_starting_table_while_reading_it(spark, tmp_path, mo
 def test_a_first_load_is_written_while_it_is_read(spark, tmp_path, monkeypatch):
     stored = run_on_flowing_events(events.write_partitioned, spark, tmp_path, monkeypatch)
     assert rows(stored.select("app_id", F.day(LOAD_DATE)).distinct()) == [("0", 1), ("1", 2)]
+
+
+@pytest.fixture
+def small_tasks(configure):
+    """Let a few rows fill a task after a shuffle, as many do in a large table."""
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1})
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionNum": 8})
+
+
+def files_per_task(folder: Path) -> list[int]:
+    return list(Counter(path.name.split("-")[1] for path in folder.rglob("part-*")).values())
+
+
+@pytest.mark.parametrize("by", [LOAD_DATE, "load.date"])
+def test_a_first_load_deals_out_more_days_than_a_task_can_stream(spark, tmp_path, small_tasks, by):
+    day = F.expr("date_add(DATE'2021-01-01', int(nullif(id % 48, 0)))").alias(by)
+    raw = spark.range(0, 480, 1, 1).select((F.col("id") % 96).alias("n"), day)
+    tables.write_partitioned(raw, f"{tmp_path}/table", by)
+    assert max(files_per_task(tmp_path)) <= 32
+    assert rows(tables.read_table(spark, f"{tmp_path}/table", raw.schema)) == rows(raw)
+
+
+def test_a_first_load_leaves_many_days_in_place_if_each_task_has_few(spark, tmp_path, small_tasks):
+    day = F.expr("date_add(DATE'2021-01-01', int(id))").alias(LOAD_DATE)
+    tables.write_partitioned(spark.range(0, 48, 1, 2).select("id", day), f"{tmp_path}/table")
+    assert files_per_task(tmp_path) == [24, 24]
