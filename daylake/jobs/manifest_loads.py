@@ -176,9 +176,10 @@ class DatasetLoader:
         )
 
     def _fan_out(self, source: SharedSource, datasets: Sequence[Dataset]) -> list[Result]:
-        """Write all the datasets' tables from one scan, without a shuffle."""
+        """Write all the datasets' tables from one scan, with a shuffle only if they are many."""
         rows = source.read_many([dataset.name for dataset in datasets])
         routed = rows.withColumn(TABLE, table_of(source.key, datasets))
+        routed = tables.gathered_if_many(routed, len(datasets), TABLE)
         n_rows = self.warehouse.replace_day(routed, self.run_date)
         return [_counted(dataset, n_rows.get(dataset.stored_name, 0)) for dataset in datasets]
 

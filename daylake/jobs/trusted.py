@@ -147,6 +147,9 @@ def _promote(
         F.when(table == name, book.of(dataset).broken()) for name, dataset in by_table.items()
     )
     judged = book.of(datasets[0]).judge(raw, [TABLE], F.coalesce(*broken))
+    targets = [*by_table, *map(rejects_of, by_table)]
+    # Gather before counting: a stage ahead of a shuffle may run again and count its rows twice.
+    judged = tables.gathered_if_many(judged, len(targets), TABLE)
 
     def totals(count: Column) -> Column:
         return F.array(*(F.zeroifnull(F.sum(F.when(table == name, count))) for name in by_table))
@@ -164,7 +167,7 @@ def _promote(
         .withColumn(TABLE, destination)
         .drop(N_SOURCE_ROWS, IS_TRUSTED)
     )
-    n_rows = warehouse.replace_day(routed, day, [*by_table, *map(rejects_of, by_table)])
+    n_rows = warehouse.replace_day(routed, day, targets)
     return [
         _account(dataset, *counts, n_rows.get(dataset.stored_name, 0))
         for dataset, *counts in zip(datasets, *(counted.get[fate] for fate in fates))

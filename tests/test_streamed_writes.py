@@ -1,5 +1,6 @@
 """Partitioned writes pass rows on to their files, and do not hold a task's whole input."""
 
+import json
 import time
 from collections import Counter
 from pathlib import Path
@@ -104,3 +105,31 @@ def test_a_first_load_leaves_many_days_in_place_if_each_task_has_few(spark, tmp_
     day = F.expr("date_add(DATE'2021-01-01', int(id))").alias(LOAD_DATE)
     tables.write_partitioned(spark.range(0, 48, 1, 2).select("id", day), f"{tmp_path}/table")
     assert files_per_task(tmp_path) == [24, 24]
+
+
+def job_of_many_apps(spark, folder: Path, n_apps: int, n_rows: int) -> tuple:
+    manifest = {str(n): ["J", "", "App"] for n in range(n_apps)}
+    write_files(folder, {"prd.json": json.dumps(manifest)})
+    ids = spark.range(0, n_apps * n_rows, 1, 1)
+    raw = ids.selectExpr(f"string(id % {n_apps}) AS app_id", f"id DIV {n_apps} AS n")
+    return spark, "prd", "08/01/2022", f"{folder}/prd.json", Sources(SharedSource(raw, "app_id"))
+
+
+def test_rules_deal_out_more_tables_than_a_task_can_stream(spark, tmp_path, small_tasks):
+    book = trusted.RuleBook({"J": {"require": {"is_positive": "n > 0"}}})
+
+    def promote(n_rows: int) -> list[tuple]:
+        job = job_of_many_apps(spark, tmp_path, 20, n_rows)
+        report = trusted.promote_datasets(*job, book, Warehouse(f"{tmp_path}/tables"))
+        return rows(report, "outcome", "n_source", "n_rejected", "n_rows")
+
+    assert promote(3) == [("loaded", 3, 1, 2)] * 20
+    assert max(files_per_task(tmp_path)) <= 32
+    assert promote(0) == [("no_source", 0, 0, 0)] * 20
+
+
+def test_a_load_deals_out_more_tables_than_a_task_can_stream(spark, tmp_path, small_tasks):
+    job, warehouse = job_of_many_apps(spark, tmp_path, 40, 3), Warehouse(f"{tmp_path}/tables")
+    report = manifest_loads.load_datasets(*job, warehouse)
+    assert rows(report, "outcome", "n_rows") == [("loaded", 3)] * 40
+    assert max(files_per_task(tmp_path)) <= 32
