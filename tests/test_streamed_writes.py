@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,3 +134,13 @@ def test_a_load_deals_out_more_tables_than_a_task_can_stream(spark, tmp_path, sm
     report = manifest_loads.load_datasets(*job, warehouse)
     assert rows(report, "outcome", "n_rows") == [("loaded", 3)] * 40
     assert max(files_per_task(tmp_path)) <= 32
+
+
+@pytest.mark.parametrize("write", [tables.write_partitioned, tables.overwrite_partitions])
+def test_an_open_file_does_not_hold_all_rows_of_a_large_day(spark, tmp_path, write):
+    columns = "sha2(string(id), 512) AS value", f"DATE'2022-01-07' AS {LOAD_DATE}"
+    write(spark.range(0, 300_000, 1, 1).selectExpr(*columns), f"{tmp_path}/table")
+    (footer,) = map(pq.read_metadata, tmp_path.rglob("part-*"))
+    sizes = [footer.row_group(n).total_byte_size for n in range(footer.num_row_groups)]
+    assert footer.num_rows == 300_000
+    assert max(sizes) < 20 * 1024 * 1024 < sum(sizes)
