@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daylake.jobs import manifest_loads, trusted
 from daylake.plans import event_files, events, inputs
+from daylake.runtime import materialize
 from daylake.schemas import EVENT_FIELDS, LOAD_DATE
 from daylake.sources import tables
 from daylake.sources.datasets import SharedSource, Sources
@@ -97,14 +98,15 @@ def files_per_task(folder: Path) -> list[int]:
 def test_a_first_load_deals_out_more_days_than_a_task_can_stream(spark, tmp_path, small_tasks, by):
     day = F.expr("date_add(DATE'2021-01-01', int(nullif(id % 48, 0)))").alias(by)
     raw = spark.range(0, 480, 1, 1).select((F.col("id") % 96).alias("n"), day)
-    tables.write_partitioned(raw, f"{tmp_path}/table", by)
+    tables.write_partitioned(materialize(raw, "raw"), f"{tmp_path}/table", by)
     assert max(files_per_task(tmp_path)) <= 32
     assert rows(tables.read_table(spark, f"{tmp_path}/table", raw.schema)) == rows(raw)
 
 
 def test_a_first_load_leaves_many_days_in_place_if_each_task_has_few(spark, tmp_path, small_tasks):
     day = F.expr("date_add(DATE'2021-01-01', int(id))").alias(LOAD_DATE)
-    tables.write_partitioned(spark.range(0, 48, 1, 2).select("id", day), f"{tmp_path}/table")
+    raw = materialize(spark.range(0, 48, 1, 2).select("id", day), "raw")
+    tables.write_partitioned(raw, f"{tmp_path}/table")
     assert files_per_task(tmp_path) == [24, 24]
 
 
